@@ -42,6 +42,17 @@ def haversine_km(start: Position, end: Position) -> str:
     return f"({2 * EARTH_RADIUS_KM} * {half_angle})"
 
 
+def destination(start: Position, bearing: str, distance_km: str) -> Position:
+    """Where a great circle leads from `start`; the bearing is in radians, clockwise from north."""
+    latitude, arc = f"radians({start.latitude})", f"({distance_km}) / {EARTH_RADIUS_KM}"
+    height = f"(sin({latitude}) * cos({arc}) + cos({latitude}) * sin({arc}) * cos({bearing}))"
+    outward = f"cos({latitude}) * cos({arc}) - sin({latitude}) * sin({arc}) * cos({bearing})"
+    return Position(
+        f"degrees(asin(greatest(-1, least(1, {height}))))",
+        f"({start.longitude} + degrees(atan2(sin({bearing}) * sin({arc}), {outward})))",
+    )
+
+
 def cartesian_km(position: Position) -> tuple[str, str, str]:
     """A position as x, y and z from the Earth's centre, free of seams and poles."""
     latitude, longitude = (f"radians({degrees})" for degrees in position)

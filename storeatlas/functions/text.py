@@ -45,6 +45,16 @@ def plain_words(name: str) -> str:
     return rf"trim(regexp_replace({unmarked}, r'\P{{L}}+', ' '))"
 
 
+def without_first_word(words: str) -> str:
+    """What follows the brand in `plain_words`; a single word stays."""
+    return f"substr({words}, instr({words}, ' ') + 1)"
+
+
+def without_last_word(words: str) -> str:
+    """What precedes a suffix such as 'GARE' in `plain_words`; null for a single word."""
+    return f"nullif(regexp_extract({words}, '^(.*) ', 1), '')"
+
+
 def grams(text: str, size: int) -> str:
     """The different runs of `size` letters in a text; a shorter text is its own only run."""
     starts = f"sequence(1, greatest(length({text}) - {size - 1}, 1))"

@@ -51,13 +51,15 @@ class StoreChain:
         """Grade and correct the stores' positions."""
         return validation.validate_positions(self.stores, self.commune_places, self.rules)
 
-    def deduplicate(self, validated: DataFrame) -> DataFrame:
-        """Merge the validated stores that both feeds list."""
+    def deduplicate(self, validated: DataFrame | None = None) -> DataFrame:
+        """Merge the stores that both feeds list, starting from a stored table if given one."""
+        validated = self.validated if validated is None else validated
         links = duplicates.profile_links(validated, self.rules)
         return merging.deduplicate(validated, links, self.rules)
 
-    def enrich(self, deduplicated: DataFrame) -> DataFrame:
-        """Add commune data to the deduplicated stores."""
+    def enrich(self, deduplicated: DataFrame | None = None) -> DataFrame:
+        """Add commune data to the stores, starting from a stored table if given one."""
+        deduplicated = self.deduplicate() if deduplicated is None else deduplicated
         return enrichment.enrich(deduplicated, self.clean_communes, self.rules)
 
     @cached_property
@@ -73,9 +75,19 @@ class StoreChain:
     @cached_property
     def deduplicated(self) -> DataFrame:
         """The result of `deduplicate`."""
-        return materialize(self.deduplicate(self.validated))
-
-    @cached_property
-    def enriched(self) -> DataFrame:
-        """The result of `enrich`."""
-        return materialize(self.enrich(self.deduplicated))
+        return materialize(self.deduplicate())
+
+    def table(self, name: str) -> DataFrame:
+        """A step's result by the name of its table; the 'dimension' is the one among the inputs."""
+        match name:
+            case "feeds":
+                return self.feeds
+            case "validated":
+                return self.validated
+            case "deduplicated":
+                return self.deduplicated
+            case "enriched":
+                return self.enrich(self.deduplicated)
+            case "dimension":
+                return self.inputs.table("dim_magasin")
+        raise ValueError(f"the chain has no table {name!r}")

@@ -1,0 +1 @@
+SELECT line_no, csv_line, problem FROM commune_lines WHERE problem IS NOT NULL

@@ -48,6 +48,11 @@ class Rules:
     reliable_similarity: float = 0.7
     reliable_radius_km: float = 50.0
 
+    # How many rows the checks expect in a table; validated stores still include duplicates.
+    min_rows: int = 60_000
+    max_rows: int = 65_000
+    max_validated_rows: int = 70_000
+
     # Keep an unpaired store whose number is also that of a paired store of the other feed.
     keep_id_clashes: bool = False
 

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 from storeatlas.session import new_work_folder
+from storeatlas.sources.files import Location
 from storeatlas.sources.tables import Table, TableSpec
 
 TABLES = (
@@ -78,7 +83,11 @@ TABLES = (
         "Stores that both feeds sent at about the same time as the same shop.",
         key=["th_id", "gi_id"],
     ),
-    TableSpec("model_quality", "How well each model does on data it was not trained on."),
+    TableSpec(
+        "model_quality",
+        "How well each model does on data it was not trained on.",
+        key=["model", "metric"],
+    ),
 )
 
 COLUMN_NOTES = {
@@ -152,6 +161,20 @@ class Warehouse:
         """Where a stream keeps its progress and state."""
         return f"{self.folder}/_streams/{job}"
 
+    @contextmanager
+    def new_model_folder(self, model: str) -> Iterator[str]:
+        """A folder for a model's next version, which counts only if the block runs to its end."""
+        folder = f"{self.folder}/_models/{model}/{time.time_ns()}"
+        yield folder
+        Location(self.spark, f"{folder}/complete").publish_text("")
+
+    def model_folder(self, model: str) -> str:
+        """The folder of a model's latest complete version."""
+        marker = Location(self.spark, f"{self.folder}/_models/{model}/*/complete").last_match()
+        if marker is None:
+            raise FileNotFoundError(f"no model {model} has been saved in {self.folder}")
+        return marker.removesuffix("/complete")
+
     def register_views(self) -> list[str]:
         """Offer every written table to `spark.sql` under its name, and return those names."""
         written = [name for name, table in self._tables.items() if table.exists()]

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from storeatlas.functions.geo import Position, haversine_km
 from storeatlas.functions.sql import exprs, literal
 from storeatlas.operators.lookalikes import lookalike_pairs
-from storeatlas.rules import DEFAULT_RULES, Rules
+from storeatlas.operators.skew import lookup
+from storeatlas.rules import DEFAULT_RULES, SOURCES, Rules
 from storeatlas.session import materialize
 from storeatlas.stores.staging import STORE_KEY, from_source
 from storeatlas.stores.validation import CORRECTED, DECLARED
@@ -50,6 +51,17 @@ def comparable(validated: DataFrame, position: Position = CORRECTED, *extra: str
     )
 
 
+def with_both_stores(pairs: DataFrame, stores: DataFrame) -> DataFrame:
+    """Add the stores named by `th_id` and `gi_id` as structs `th` and `gi`, where both exist."""
+    for source in SOURCES:
+        side = source.lower()
+        known = from_source(stores, source).selectExpr(
+            f"magasin_id AS {side}_id", f"struct(*) AS {side}"
+        )
+        pairs = lookup(pairs, known, [f"{side}_id"], "inner")
+    return pairs
+
+
 def _across_feeds(rows: DataFrame, rules: Rules, **options) -> DataFrame:
     return lookalike_pairs(
         from_source(rows, "TH"),

@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from storeatlas.functions.geo import EARTH_RADIUS_KM, POSITION, has_two_decimals, in_mainland
 from storeatlas.functions.sql import literal, unless_null
 from storeatlas.operators.skew import spread
 from storeatlas.rules import DEFAULT_RULES, Rules
+from storeatlas.session import materialize
 from storeatlas.stores.communes import CENTRE, as_places
 from storeatlas.stores.staging import STORE_KEY
 
@@ -20,6 +22,9 @@ MATCH = (
     "best.km AS distance_km",
 )
 
+# Enough stores to measure a share of a few percent to within half a point.
+CALIBRATION_STORES = 2000
+
 
 def _reliable(rules: Rules) -> str:
     alike = f"-best.unlikeness >= {literal(rules.reliable_similarity)}"
@@ -69,3 +74,40 @@ def match_in_box(
         .selectExpr(*STORE_KEY, f"{unless_null(best)} AS best")
         .selectExpr(*STORE_KEY, *MATCH, _reliable(rules))
     )
+
+
+def match_nearby_first(
+    stores: DataFrame,
+    clean_communes: DataFrame,
+    miss_share: float = 0.03,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """The match of `enrich`, except for about `miss_share` of the stores, at a lower cost.
+
+    A corrected store lies near the commune it names, so the communes around it are tried first.
+    Only stores that fit none of them well are searched nationwide. How well is enough is
+    measured on a sample that is searched both ways.
+    """
+    communes, radius = as_places(clean_communes), rules.correct_above_km
+    best = communes.best("candidates", "nom_magasin", POSITION, rules.name_similarity)
+    kept = (*STORE_KEY, "nom_magasin", *POSITION)
+    tried = materialize(
+        communes.grid(radius)
+        .with_places_around(spread(stores.selectExpr(*kept)), POSITION, radius, "candidates")
+        .selectExpr(*kept, f"{best} AS nearby")
+    )
+
+    def searched(rows: DataFrame, settled: str) -> DataFrame:
+        asked = rows.selectExpr("*", f"if({settled}, NULL, nom_magasin) AS asked")
+        found = communes.with_closest_names(asked, "asked", rules.name_similarity, "candidates")
+        return found.selectExpr("*", f"{unless_null(f'coalesce({best}, nearby)')} AS best")
+
+    sample = tried.orderBy(F.xxhash64(*STORE_KEY)).limit(CALIBRATION_STORES)
+    misled = "if(nearby.place != best.place, -nearby.unlikeness, NULL)"
+    tolerated = f"int(count(*) * {literal(miss_share)})"
+    (enough,) = (
+        searched(sample, settled="false")
+        .selectExpr(f"coalesce(get(sort_array(collect_list({misled}), false), {tolerated}), 0)")
+        .first()
+    )
+    return searched(tried, f"-nearby.unlikeness > {literal(enough)}").selectExpr(*STORE_KEY, *MATCH)

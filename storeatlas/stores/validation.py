@@ -48,14 +48,17 @@ def cities(feeds: DataFrame) -> DataFrame:
 
 
 def nearest_communes(
-    stores: DataFrame, communes: PlaceList, rules: Rules = DEFAULT_RULES
+    stores: DataFrame,
+    communes: PlaceList,
+    rules: Rules = DEFAULT_RULES,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Each store's nearest commune; stores with none in reach are left out."""
+    """Each store's nearest commune, after the columns `carried`; stores with none are left out."""
     return (
         communes.widening_grid(rules.geocode_radius_km)
-        .with_nearest(spread(stores.selectExpr(*STORE_KEY, *POSITION)), POSITION, "nearest")
-        .selectExpr(*STORE_KEY, f"{unless_null('nearest')} AS nearest")
-        .selectExpr(*STORE_KEY, *FROM_GPS, "nearest.km AS distance_km")
+        .with_nearest(spread(stores), POSITION, "nearest")
+        .selectExpr(*STORE_KEY, *carried, f"{unless_null('nearest')} AS nearest")
+        .selectExpr(*STORE_KEY, *carried, *FROM_GPS, "nearest.km AS distance_km")
     )
 
 
