@@ -87,10 +87,9 @@ def with_communes_in_reach(
     """Each store once for every commune, `code_insee`, strictly within `radius_km` of it."""
     communes = as_places(clean_communes)
     return (
-        communes.grid(radius_km)
-        .with_places_around(stores, POSITION, radius_km, "around")
+        communes.with_places_around(stores, "around", radius_km)
         .selectExpr(*stores.columns, "explode(around) AS place")
-        .where(f"{communes.distance(POSITION)} < {literal(radius_km)}")
+        .where(f"{communes.km} < {literal(radius_km)}")
         .selectExpr(*stores.columns, "place.code_insee")
     )
 

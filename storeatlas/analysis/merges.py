@@ -166,10 +166,11 @@ def candidate_counts(validated: DataFrame, half_side: float = 0.01) -> DataFrame
     th, gi = from_source(stores, "TH"), from_source(stores, "GI")
     site = [*POSITION, "commune"]
     scopes = "explode(array('any', concat('in ', commune))) AS scope"
+    weight = "count(*) AS weight"
     squares = (
         count_in_squares(
             th.selectExpr(*site).distinct().selectExpr("*", scopes),
-            gi.selectExpr(*POSITION, scopes),
+            gi.selectExpr(*POSITION, scopes).groupBy("scope", *POSITION).agg(*exprs(weight)),
             half_side,
         )
         .groupBy(*site)

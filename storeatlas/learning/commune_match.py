@@ -60,7 +60,7 @@ def with_candidates(
     )
     kept = rows.columns
     for reading in ("tail", "stem"):
-        rows = communes.with_closest_names(rows, reading, rules.city_similarity, f"by_{reading}")
+        rows = communes.with_closest_names(rows, f"by_{reading}", reading, rules.city_similarity)
     pooled = "array_distinct(flatten(array_compact(array(array(nearest), by_tail, by_stem))))"
     ranked = struct([f"{FIT} AS fit", f"-{KM} AS nearness"])
     return (

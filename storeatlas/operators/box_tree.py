@@ -19,9 +19,20 @@ from storeatlas.operators.skew import MAX_BROADCAST_ROWS, spread
 from storeatlas.session import materialize, task_count
 
 FAN_OUT = 16
+MAX_PARTITIONS = 2**24
 XYZ = ("x", "y", "z")
 
 
+def _length(side: str) -> str:
+    """The length of the straight line whose extent along each axis is `side`."""
+    return "sqrt(" + " + ".join(f"pow({side.format(axis)}, 2D)" for axis in XYZ) + ")"
+
+
+# From a point to the nearest and to the farthest spot of a box.
+GAP = _length("greatest(low_{0} - {0}, {0} - high_{0}, 0D)")
+FAR_CORNER = _length("greatest({0} - low_{0}, high_{0} - {0})")
+
+
 def _curve_position(position: Position) -> str:
     """The Z-order of a position: reading binary digits in base 4 spreads them one bit apart."""
     north, east = (
@@ -66,11 +77,6 @@ class BoxTree:
             level, size = materialize(level), -(-size // FAN_OUT)
             self._levels.append((level, size))
 
-    @property
-    def depth(self) -> int:
-        """The number of levels, that of the points included."""
-        return len(self._levels)
-
     def top_down(self) -> Iterator[DataFrame]:
         """The levels from the children of box 0, which holds everything, down to the points."""
         for level, size in reversed(self._levels):
@@ -79,8 +85,8 @@ class BoxTree:
 
 
 def _at_top(rows: DataFrame) -> DataFrame:
-    """Start searches at box 0. A plain constant would be folded out of the join's keys."""
-    return rows.selectExpr("*", "explode(array(0L)) AS parent")
+    """Start searches in `box` 0. A plain constant would be folded out of the join's keys."""
+    return rows.selectExpr("*", "explode(array(0L)) AS box")
 
 
 def nearest_with_other_label(points: DataFrame) -> DataFrame:
@@ -90,23 +96,17 @@ def nearest_with_other_label(points: DataFrame) -> DataFrame:
     `label`, and `other_key`, the smallest key there under any other label or null. The result has
     the position, `nearest_key` and `distance_km`; ties go to the smallest key.
     """
-    located = points.selectExpr(
-        "*",
-        "1L AS weight",
-        *(f"{value} AS {axis}" for axis, value in zip(XYZ, cartesian_km(POSITION))),
-    )
+    in_space = (f"{value} AS {axis}" for axis, value in zip(XYZ, cartesian_km(POSITION)))
+    located = points.selectExpr("*", *in_space, "1L AS weight")
     tree = BoxTree(located, [*XYZ, *POSITION, "label", "key", "other_key"])
 
-    def length(side: str) -> str:
-        return "sqrt(" + " + ".join(f"pow({side.format(axis)}, 2)" for axis in XYZ) + ")"
-
     # Neighbours along the curve give a first limit on how far a search needs to look.
     along = f"OVER (PARTITION BY node div {FAN_OUT**2} ORDER BY node)"
     neighbours = ", ".join(
         f"lead(struct(x, y, z, label, other_key), {step}) {along}" for step in (-2, -1, 1, 2)
     )
     rivals = "filter(neighbours, n -> n.label != label OR n.other_key IS NOT NULL)"
-    first_limit = f"array_min(transform({rivals}, n -> {length('{0} - n.{0}')}))"
+    first_limit = f"array_min(transform({rivals}, n -> {_length('{0} - n.{0}')}))"
     asker = [*POSITION, *XYZ, "label"]
     searches = (
         tree.points.selectExpr("*", f"array({neighbours}) AS neighbours")
@@ -117,19 +117,15 @@ def nearest_with_other_label(points: DataFrame) -> DataFrame:
     )
 
     has_rival = "low_label != label OR high_label != label OR low_other_key IS NOT NULL"
-    gap = length("greatest(low_{0} - {0}, {0} - high_{0}, 0)")
-    far_corner = length("greatest({0} - low_{0}, high_{0} - {0})")
+    promising = F.expr(f"box = parent AND {GAP} <= reach + {MARGIN_KM}D AND ({has_rival})")
+    tightened = f"least(reach, min({FAR_CORNER}) OVER (PARTITION BY latitude, longitude))"
     for level in tree.top_down():
-        opened = (
-            searches.join(level, "parent")
-            .where(f"{gap} <= reach + {MARGIN_KM}D AND ({has_rival})")
-            .selectExpr(
-                "*",
-                f"least(reach, min({far_corner}) OVER (PARTITION BY latitude, longitude)) AS sure",
-            )
-            .where(f"{gap} <= sure + {MARGIN_KM}D")
+        opened = searches.join(level, promising)
+        searches = (
+            opened.selectExpr(*asker, f"{tightened} AS reach", "node AS box", f"{GAP} AS gap")
+            .where(f"gap <= reach + {MARGIN_KM}D")
+            .drop("gap")
         )
-        searches = opened.selectExpr(*asker, "sure AS reach", "node AS parent")
 
     distance = haversine_km(POSITION, Position("low_latitude", "low_longitude"))
     rival = "if(low_label != label, low_key, low_other_key)"
@@ -141,31 +137,40 @@ def nearest_with_other_label(points: DataFrame) -> DataFrame:
 
 
 def count_in_squares(centres: DataFrame, points: DataFrame, half_side: float) -> DataFrame:
-    """Add `inside` to distinct `centres`: how many `points` lie in the square around each.
+    """Add `inside` to distinct `centres`: the `weight` of the `points` in the square around each.
 
     Both have `latitude`, `longitude` and a non-null `scope`; a point counts if it has the same
-    scope and each coordinate differs by strictly less than `half_side` degrees. A box wholly in
-    the square is counted without being opened.
+    scope and each coordinate differs by strictly less than `half_side` degrees.
     """
-    weighted = points.groupBy("scope", *POSITION).agg(*exprs("count(*) AS weight"))
-    tree = BoxTree(weighted, ["scope", *POSITION], sort_first=["scope"])
     limit = literal(half_side)
-    touches = " AND ".join(
-        ["scope >= low_scope AND scope <= high_scope"]
-        + [f"low_{c} - {c} < {limit} AND {c} - high_{c} < {limit}" for c in POSITION]
-    )
-    covered = " AND ".join(
-        ["low_scope = high_scope"]
-        + [f"{c} - low_{c} < {limit} AND high_{c} - {c} < {limit}" for c in POSITION]
-    )
+    touches = (f"low_{c} - {c} < {limit} AND {c} - high_{c} < {limit}" for c in POSITION)
+    covered = (f"{c} - low_{c} < {limit} AND high_{c} - {c} < {limit}" for c in POSITION)
+    return _count(centres, points, POSITION, " AND ".join(touches), " AND ".join(covered))
+
+
+def count_in_balls(centres: DataFrame, points: DataFrame, radius: float) -> DataFrame:
+    """As `count_in_squares`, for the points strictly within `radius` by columns `x`, `y`, `z`."""
+    limit = literal(radius)
+    return _count(centres, points, XYZ, f"{GAP} < {limit}", f"{FAR_CORNER} < {limit}")
+
+
+def _count(
+    centres: DataFrame, points: DataFrame, axes: Sequence[str], touches: str, covered: str
+) -> DataFrame:
+    """Sum up the boxes that a centre `touches`, opening those that are not wholly `covered`."""
+    tree = BoxTree(points, ["scope", *axes], sort_first=["scope"])
+    meets = F.expr(f"box = parent AND {touches} AND scope >= low_scope AND scope <= high_scope")
 
-    # A finished search keeps its count and a number of its own that is no box's parent.
-    nowhere = f"xxhash64({', '.join(centres.columns)}) | {-(2**63)}L"
-    searches = _at_top(spread(centres)).selectExpr("* EXCEPT (parent)", "parent AS box", "0L AS n")
+    # A finished search waits in a box of its own that has no children.
+    own_box = f"xxhash64({', '.join(centres.columns)}) | {-(2**63)}L AS parked"
+    kept = [*centres.columns, "parked"]
+    searches = _at_top(spread(centres).selectExpr("*", own_box, "0L AS found"))
     for level in tree.top_down():
-        searches = searches.join(level, F.expr(f"box = parent AND {touches}"), "left").selectExpr(
-            *centres.columns,
-            f"if(NOT ({covered}), node, {nowhere}) AS box",
-            f"if({covered}, weight, n) AS n",
+        searches = (
+            searches.join(level, meets, "left")
+            .selectExpr("*", f"{covered} AND low_scope = high_scope AS whole")
+            .selectExpr(*kept, "if(NOT whole, node, parked) box", "if(whole, weight, found) found")
+            # Merges nothing, but keeps the levels from fusing into a method too long for the JIT.
+            .coalesce(MAX_PARTITIONS)
         )
-    return searches.groupBy(*centres.columns).agg(*exprs("sum(n) AS inside"))
+    return searches.groupBy(*centres.columns).agg(*exprs("sum(found) AS inside"))

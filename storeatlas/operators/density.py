@@ -7,58 +7,34 @@ import math
 from pyspark.sql import DataFrame
 
 from storeatlas.functions.geo import POSITION, cartesian_km
-from storeatlas.functions.numbers import floor_div
 from storeatlas.functions.sql import exprs, literal
-from storeatlas.operators.skew import lookup, spread
+from storeatlas.operators.box_tree import XYZ, count_in_balls
+from storeatlas.operators.skew import lookup
 from storeatlas.session import materialize
 
-CUBE = ("_i", "_j", "_k")
-
 
 def with_others_nearby(
     rows: DataFrame, label: str, radius_km: float, tolerance_km: float, out: str
 ) -> DataFrame:
-    """Add `out`, the number of rows with another, non-null `label` within about `radius_km`.
+    """Add `out`, the number of rows within about `radius_km` that have another, non-empty `label`.
 
-    Rows are counted per small cube, and cubes are set against the cubes around them. Moving two
-    rows to their cubes' centres changes their distance by less than `tolerance_km`, so the count
-    lies between the true counts for the radius less and plus that tolerance.
+    Rows are counted per small cube, and the cubes around each cube are summed exactly: once for
+    all labels, once for its own. Moving two rows to their cubes' centres changes their distance
+    by less than `tolerance_km`, so the result lies between the true counts for the radius less
+    and plus that tolerance.
     """
     cube_km = 0.99 * tolerance_km / math.sqrt(3)
-    reach = radius_km / cube_km
-    block = math.ceil(reach)
-    placed = rows.selectExpr(
-        "*",
-        *(f"floor({v} / {literal(cube_km)}) AS {c}" for c, v in zip(CUBE, cartesian_km(POSITION))),
-    )
-
-    # Every cube is counted once for each of its labels, and once under null for all of them.
+    cube = (f"floor({v} / {literal(cube_km)}) AS {a}" for a, v in zip(XYZ, cartesian_km(POSITION)))
+    placed = rows.selectExpr("*", *cube, f"{label} AS scope")
     cubes = materialize(
-        placed.selectExpr(*CUBE, f"explode(array({label}, NULL)) AS {label}")
-        .groupBy(label, *CUBE)
-        .count()
-        .transform(spread)
-    )
-    homes = cubes.selectExpr(label, *CUBE, *(f"{floor_div(c, block)} AS {c}_block" for c in CUBE))
-    visitors = cubes.selectExpr(
-        label,
-        "count",
-        *(f"{c} AS {c}_other" for c in CUBE),
-        *(
-            f"explode(sequence({floor_div(c, block)} - 1, {floor_div(c, block)} + 1)) AS {c}_block"
-            for c in CUBE
-        ),
-    )
-    apart = " + ".join(f"({c} - {c}_other) * ({c} - {c}_other)" for c in CUBE)
-    totals = materialize(
-        lookup(homes, visitors, [label, *(f"{c}_block" for c in CUBE)], "inner")
-        .where(f"{apart} < {literal(reach**2)}")
-        .groupBy(label, *CUBE)
-        .agg(*exprs("sum(count) AS _nearby"))
+        placed.selectExpr(*XYZ, *POSITION, "explode(array(scope, '')) AS scope")
+        .groupBy("scope", *XYZ)
+        .agg(*exprs("count(*) AS weight", *(f"min({c}) AS {c}" for c in POSITION)))
     )
+    totals = materialize(count_in_balls(cubes.select("scope", *XYZ), cubes, radius_km / cube_km))
 
-    everyone = totals.where(f"{label} IS NULL").selectExpr(*CUBE, "_nearby AS _everyone")
-    others = lookup(totals.where(f"{label} IS NOT NULL"), everyone, CUBE).selectExpr(
-        label, *CUBE, f"_everyone - _nearby AS {out}"
+    everyone = totals.where("scope = ''").selectExpr(*XYZ, "inside AS everyone")
+    others = lookup(totals.where("scope != ''"), everyone, XYZ).selectExpr(
+        "scope", *XYZ, f"everyone - inside AS {out}"
     )
-    return lookup(placed, others, [label, *CUBE]).drop(*CUBE)
+    return lookup(placed, others, ["scope", *XYZ]).drop("scope", *XYZ)

@@ -21,34 +21,28 @@ MIN_CELL_KM = 0.01
 AXES = ("_x", "_y", "_z")
 
 
-def _index(coordinate: str, cell_km: float | str) -> str:
-    return f"floor(({coordinate}) / greatest(double({cell_km}), {MIN_CELL_KM}D))"
-
-
 def _packed(indexes: Iterable[str]) -> str:
     return "(" + " + ".join(f"{index} * {1 << 21 * n}L" for n, index in enumerate(indexes)) + ")"
 
 
 def cell_of(position: Position, cell_km: float) -> str:
     """The number of the cell that holds a position."""
-    return _packed(_index(coordinate, cell_km) for coordinate in cartesian_km(position))
+    size = max(cell_km, MIN_CELL_KM)
+    return _packed(f"floor({coordinate} / {size}D)" for coordinate in cartesian_km(position))
 
 
 def with_cells_in_reach(
-    rows: DataFrame, position: Position, radius_km: float | str, cell_km: float | str
+    rows: DataFrame, position: Position, radius_km: float, cell_km: float
 ) -> DataFrame:
     """One copy of each row for every `cell` that comes within `radius_km` of its position."""
-    reach = f"(double({radius_km}) + {MARGIN_KM}D)"
-    size = f"greatest(double({cell_km}), {MIN_CELL_KM}D)"
-    gaps = (f"greatest(abs({a} - ({a}_at + 0.5D) * {size}) - {size} / 2, 0)" for a in AXES)
-    spans = (
-        f"explode(sequence({_index(f'{a} - {reach}', cell_km)},"
-        f" {_index(f'{a} + {reach}', cell_km)})) AS {a}_at"
-        for a in AXES
-    )
+    size = max(cell_km, MIN_CELL_KM)
+    reach = (radius_km + MARGIN_KM) / size
+    in_cells = (f"{value} / {size}D AS {axis}" for axis, value in zip(AXES, cartesian_km(position)))
+    spans = (f"explode(sequence(floor({a} - {reach}D), floor({a} + {reach}D))) AS {a}_at" for a in AXES)
+    gaps = (f"pow(greatest(abs({a} - {a}_at - 0.5D) - 0.5D, 0D), 2D)" for a in AXES)
     return (
-        rows.selectExpr("*", *(f"{value} AS {a}" for a, value in zip(AXES, cartesian_km(position))))
+        rows.selectExpr("*", *in_cells)
         .selectExpr("*", *spans)
-        .where(f"{' + '.join(f'pow({gap}, 2)' for gap in gaps)} <= pow({reach}, 2)")
+        .where(f"{' + '.join(gaps)} <= {reach**2}D")
         .selectExpr(*rows.columns, f"{_packed(f'{a}_at' for a in AXES)} AS cell")
     )

@@ -24,7 +24,9 @@ CELL_RADII = 4
 # A cell that would need more comparisons than this is crowded.
 MAX_CELL_PAIRS = 250_000
 
-ROWS_PER_SALT = 500
+ROWS_PER_SALT = 2000
+
+PRINT_WIDTHS = (1, 2)
 
 # Similarities have six decimals, so a pair this far under the threshold may still reach it.
 TOLERANCE = 1e-6
@@ -135,6 +137,7 @@ def _meet_by_rare_gram(
             .where("run.on_both_sides")
             .selectExpr(
                 *rows.columns,
+                *(f"print_{width}" for width in PRINT_WIDTHS),
                 "run.gram",
                 "slice(rarest.gram, 1, rank) AS rarer",
                 f"int(least(ceil(run.uses / {ROWS_PER_SALT}), {4 * tasks})) AS salts",
@@ -143,33 +146,43 @@ def _meet_by_rare_gram(
             .repartition(tasks, *block, "gram", "salt")
         )
 
+    # A bit that only one name's print has is a run that an edit must have spoilt.
+    plausible = (
+        f"bit_count({own}.print_{width} & ~{other}.print_{width}) <= {width} * {EDITS}"
+        for width in PRINT_WIDTHS
+        for own, other in ("lr", "rl")
+    )
+    first_shared = (
+        f"greatest(size(l.rarer), size(r.rarer)) <= {size} * {EDITS}"
+        " AND NOT arrays_overlap(l.rarer, r.rarer)"
+    )
     return (
         filed(homes, "pmod(hash(site), salts)")
         .alias("l")
         .join(filed(visits, "explode(sequence(0, salts - 1))").alias("r"), [*block, "gram", "salt"])
-        .where(
-            f"greatest(size(l.rarer), size(r.rarer)) <= {size} * {EDITS}"
-            " AND NOT arrays_overlap(l.rarer, r.rarer)"
-        )
+        .where(" AND ".join([*plausible, first_shared]))
     )
 
 
 def _rarest_grams(names: DataFrame, block: Sequence[str], size: int, how_many: str) -> DataFrame:
-    """For each block and name, its `how_many` rarest runs as (uses, gram, on_both_sides)."""
+    """For each block and name, its `how_many` `rarest` runs as (uses, gram, on_both_sides).
+
+    Each name also gets a print for each of `PRINT_WIDTHS`: its runs that long, hashed to 64 bits.
+    """
     runs = (
         names.groupBy(*block, "folded")
         .agg(*exprs("count(*) AS uses", "count_if(is_left) AS left_uses"))
+        .repartition(task_count(names.sparkSession), "folded", *block)
         .selectExpr("*", "concat('  ', folded, '  ') AS padded")
-        .selectExpr(
-            *block, "folded", "uses", "left_uses", f"explode({grams('padded', size)}) AS gram"
-        )
+        .selectExpr("* EXCEPT (padded)", f"explode({grams('padded', size)}) AS gram")
     )
     totals = runs.groupBy(*block, "gram").agg(
         *exprs("sum(uses) AS uses", "sum(left_uses) NOT IN (0, sum(uses)) AS on_both_sides")
     )
     by_rarity = "sort_array(collect_list(struct(uses, gram, on_both_sides)))"
+    prints = (f"bit_or(shiftleft(1L, hash(left(gram, {n})))) AS print_{n}" for n in PRINT_WIDTHS)
     return materialize(
         lookup(runs.drop("uses", "left_uses"), totals, [*block, "gram"], "inner")
         .groupBy(*block, "folded")
-        .agg(*exprs(f"slice({by_rarity}, 1, {how_many}) AS rarest"))
+        .agg(*exprs(f"slice({by_rarity}, 1, {how_many}) AS rarest", *prints))
     )

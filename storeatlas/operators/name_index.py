@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -16,93 +16,102 @@ PAIRS_PER_STEP = 100_000
 # Keeps names that only tie with the best once similarities are cut to six decimals.
 SLACK = 2e-6
 
+# A text in upper case, and its length before upper-casing.
+Spelling = tuple[str, int]
+
+# For the position of a text: the names that may be in its reach, and those that surely are.
+Reach = Callable[[int], tuple[np.ndarray, np.ndarray]]
+
 
 class _NameBank:
-    """Names of one word size, narrowest first, as one bit mask per letter and name."""
-
-    def __init__(self, names: Sequence[str], rows: np.ndarray, alphabet: dict[str, int], word):
-        self.rows = rows
-        self.used = np.array([(1 << len(names[row])) - 1 for row in rows], dtype=word)
-        self.masks = np.zeros((len(alphabet) + 1, len(rows)), dtype=word)
-        for column, row in enumerate(rows):
-            for offset, letter in enumerate(names[row]):
-                self.masks[alphabet[letter], column] |= 1 << offset
-
-    def distances(self, letters: np.ndarray, names: slice) -> np.ndarray:
-        """Edit distances of equally long texts to a run of names (bit vectors, Myers 1999)."""
-        masks, used = self.masks[:, names], self.used[names]
-        falls = np.zeros((len(letters), len(used)), dtype=used.dtype)
+    """The names of one word size, as one bit mask per letter and name."""
+
+    def __init__(self, names: Sequence[str], alphabet: dict[str, int], word: type):
+        self.used = np.array([(1 << len(name)) - 1 for name in names], dtype=word)
+        masks = [[0] * len(names) for _ in range(len(alphabet) + 1)]
+        for column, name in enumerate(names):
+            for offset, letter in enumerate(name):
+                masks[alphabet[letter]][column] |= 1 << offset
+        self.masks = np.array(masks, dtype=word)
+
+    def distances(self, letters: np.ndarray) -> np.ndarray:
+        """Edit distances of equally long texts to all names, by bit vectors (Myers, 1999)."""
+        falls = np.zeros((len(letters), len(self.used)), dtype=self.used.dtype)
         rises = ~falls
         for column in letters.T:
-            equal = masks[column] | falls
+            equal = self.masks[column] | falls
             level = (((equal & rises) + rises) ^ rises) | equal
             grows, shrinks = falls | ~(level | rises), rises & level
-            grows += grows
-            grows |= 1
-            rises = (shrinks + shrinks) | ~(level | grows)
-            falls = grows & level
-        climb = np.bitwise_count(rises & used).astype(np.int32)
-        return letters.shape[1] + climb - np.bitwise_count(falls & used).astype(np.int32)
+            grows = (grows + grows) | 1
+            rises, falls = (shrinks + shrinks) | ~(level | grows), grows & level
+        up, down = (np.bitwise_count(bits & self.used).astype(np.float32) for bits in (rises, falls))
+        return letters.shape[1] + up - down
 
 
 class NameIndex:
-    """Upper-cased names, each with its length before upper-casing.
-
-    The cost of a name for a text is their edit distance over the longer of those lengths.
-    """
-
-    def __init__(self, names: Sequence[str], lengths: Sequence[int]):
-        self.lengths = np.maximum(np.asarray(lengths, dtype=np.float32), 1)
-        self.widths = np.array([len(name) for name in names], dtype=np.int64)
-        self.alphabet = {letter: code for code, letter in enumerate(sorted(set("".join(names))))}
-        self.rows_by_name = defaultdict(list)
-        for row, name in enumerate(names):
-            self.rows_by_name[name].append(row)
-
-        order = np.argsort(self.widths, kind="stable")
-        cuts = np.searchsorted(self.widths[order], [bits for bits, _ in WORDS], side="right")
+    """Names to search. A name's cost for a text is their edit distance over the longer length."""
+
+    def __init__(self, names: Sequence[Spelling]):
+        self.exact = defaultdict(list)
+        for row, (name, _) in enumerate(names):
+            self.exact[name].append(row)
+        self.alphabet = {letter: code for code, letter in enumerate(set("".join(self.exact)))}
+
+        widths = np.array([len(name) for name, _ in names], dtype=np.int64)
+        self.widest = widths.max(initial=0)
+        self.row_of_column = np.argsort(widths)
+        self.column_of_row = np.argsort(self.row_of_column)
+        self.lengths = np.array([max(names[row][1], 1) for row in self.row_of_column], np.float32)
+        cuts = np.searchsorted(np.sort(widths), [bits for bits, _ in WORDS], side="right")
         self.banks = [
-            _NameBank(names, rows, self.alphabet, word)
-            for rows, (_, word) in zip(np.split(order, cuts), WORDS)
+            _NameBank([names[row][0] for row in rows], self.alphabet, word)
+            for rows, (_, word) in zip(np.split(self.row_of_column, cuts), WORDS)
             if len(rows)
         ]
 
     def closest(
-        self, texts: Sequence[str | None], lengths: Sequence[int | None], max_cost: float
+        self, texts: Sequence[Spelling | None], max_cost: float, reach: Reach | None = None
     ) -> list[list[int]]:
-        """For each text, the rows of its cheapest names; none if they cost over `max_cost`."""
-        found, unknown = {}, defaultdict(list)
-        for text, length in set(zip(texts, lengths)):
-            found[text, length] = list(self.rows_by_name.get(text, ()))
-            if text is not None and not found[text, length]:
-                unknown[len(text), length].append(text)
-
-        step = 1 + PAIRS_PER_STEP // (1 + len(self.widths))
-        for (_, length), alike in unknown.items():
+        """For each text, the rows of its cheapest names, unless they cost over `max_cost`.
+
+        A text with no name clearly under that cost also gets the cheapest in its `reach`.
+        """
+        found, unknown = [], defaultdict(list)
+        for position, text in enumerate(texts):
+            found.append(self.exact.get(text[0], []) if text else [])
+            if text and not found[-1] and self.banks:
+                unknown[text].append(position)
+
+        for text, costs in self._costs(unknown, max_cost):
+            lowest = costs.min()
+            cheapest = self.row_of_column[costs <= min(lowest, max_cost) + SLACK].tolist()
+            for position in unknown[text]:
+                found[position] = cheapest
+                if reach and lowest >= max_cost - SLACK:
+                    maybe, surely = reach(position)
+                    bar = costs[self.column_of_row[surely]].min(initial=np.inf) + SLACK
+                    nearby = maybe[costs[self.column_of_row[maybe]] <= bar]
+                    found[position] = cheapest + nearby.tolist()
+        return found
+
+    def _costs(
+        self, texts: Iterable[Spelling], max_cost: float
+    ) -> Iterator[tuple[Spelling, np.ndarray]]:
+        """Each text with the cost of every name. Equally long texts are measured together.
+
+        For a text too long for any name to stay under `max_cost`, all names tie unmeasured.
+        """
+        by_length = defaultdict(list)
+        for text, length in texts:
+            if len(text) - self.widest > (max_cost + SLACK) * max(length, self.widest):
+                yield (text, length), np.full_like(self.lengths, np.inf)
+            else:
+                by_length[len(text), length].append((text, length))
+        step, other = 1 + PAIRS_PER_STEP // (1 + len(self.lengths)), len(self.alphabet)
+        for (_, length), alike in by_length.items():
             for start in range(0, len(alike), step):
                 chunk = alike[start : start + step]
-                for position, row in self._cheapest(chunk, length, max_cost):
-                    found[chunk[position], length].append(row)
-        return [found[key] for key in zip(texts, lengths)]
-
-    def _cheapest(self, texts: list[str], length: int, max_cost: float) -> list[tuple[int, int]]:
-        """(text position, name row) of the cheapest names of equally long texts."""
-        other = len(self.alphabet)
-        letters = np.array([[self.alphabet.get(c, other) for c in text] for text in texts], int)
-        longer = np.maximum(self.lengths, length)
-        in_reach = np.abs(self.widths - letters.shape[1]) <= (max_cost + SLACK) * longer
-
-        rows, distances = [], []
-        for bank in self.banks:
-            reached = np.flatnonzero(in_reach[bank.rows])
-            if len(reached):
-                names = slice(reached[0], reached[-1] + 1)
-                rows.append(bank.rows[names])
-                distances.append(bank.distances(letters, names))
-        if not rows:
-            return []
-        rows = np.concatenate(rows)
-        costs = np.concatenate(distances, axis=1, dtype=np.float32) / longer[rows]
-        bar = np.minimum(costs.min(axis=1, keepdims=True), max_cost) + SLACK
-        positions, columns = np.divmod(np.flatnonzero(costs <= bar), len(rows))
-        return list(zip(positions.tolist(), rows[columns].tolist()))
+                codes = [[self.alphabet.get(letter, other) for letter in text] for text, _ in chunk]
+                letters = np.array(codes, dtype=np.intp)
+                distances = np.hstack([bank.distances(letters) for bank in self.banks])
+                yield from zip(chunk, distances / np.maximum(self.lengths, length))

@@ -8,15 +8,16 @@ through shuffles with the same results.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType
 
-from storeatlas.functions.geo import Position, haversine_km
-from storeatlas.functions.sql import listed, literal, struct
+from storeatlas.functions.geo import EARTH_RADIUS_KM, POSITION, Position, cartesian_km, haversine_km
+from storeatlas.functions.sql import literal, struct
 from storeatlas.functions.text import similarity
 from storeatlas.operators.grid import cell_of, with_cells_in_reach
 from storeatlas.operators.name_index import NameIndex
@@ -27,24 +28,51 @@ from storeatlas.session import materialize, task_count
 TYPICAL_AREA_KM2 = 1_000_000
 RADIUS_GROWTH = 4
 
-TEXTS_PER_TASK = 100_000
+PROBES_PER_TASK = 100_000
 
+# Places this close to a radius are passed on for the haversine formula to decide.
+RIM_KM = 0.001
 
-def _name_matcher(entries: pa.Table, min_similarity: float):
-    """A function from texts and their lengths to the lists of places with the closest names."""
-    index = NameIndex(entries["folded"].to_pylist(), entries["letters"].to_pylist())
-    places = entries["place"].combine_chunks()
 
-    def match(folded: pa.Array, letters: pa.Array) -> pa.Array:
-        found = index.closest(folded.to_pylist(), letters.to_pylist(), 1 - min_similarity)
+def _probe(text: str, position: Position) -> str:
+    """What the name search needs to know of a row or a place."""
+    point = (f"{value} AS {axis}" for axis, value in zip("xyz", cartesian_km(position)))
+    return struct([f"upper({text}) AS folded", f"length({text}) AS letters", *point])
+
+
+def _unpack(probes: pa.StructArray) -> tuple[list, np.ndarray]:
+    texts = zip(probes.field("folded").to_pylist(), probes.field("letters").to_pylist())
+    points = np.stack([probes.field(axis).to_numpy(zero_copy_only=False) for axis in "xyz"])
+    return [None if text[0] is None else text for text in texts], points
+
+
+def _name_search(
+    entries: pa.Table, min_similarity: float, or_within_km: float | None
+) -> Callable[[pa.StructArray], pa.ListArray]:
+    """A function from probes to the lists of places that `with_closest_names` promises."""
+    names, centres = _unpack(entries["probe"].combine_chunks())
+    index, places = NameIndex(names), entries["place"].combine_chunks()
+
+    def search(probes: pa.StructArray) -> pa.ListArray:
+        texts, points = _unpack(probes)
+
+        def reach(row: int) -> tuple[np.ndarray, np.ndarray]:
+            cosines = points[:, row] / EARTH_RADIUS_KM**2 @ centres
+            maybe = np.flatnonzero(cosines >= math.cos((or_within_km + RIM_KM) / EARTH_RADIUS_KM))
+            return maybe, maybe[cosines[maybe] > math.cos((or_within_km - RIM_KM) / EARTH_RADIUS_KM)]
+
+        found = index.closest(texts, 1 - min_similarity, reach if or_within_km else None)
         rows = pa.array(found, pa.list_(pa.int32()))
         return pa.ListArray.from_arrays(rows.offsets, places.take(rows.values))
 
-    return match
+    return search
 
 
 class PlaceList:
-    """Places with a name and a position. Ties between them follow the order of their columns."""
+    """Places with a name and a position, to match rows that have `latitude` and `longitude`.
+
+    Matches are structs of a place's columns, and ties between places follow their order.
+    """
 
     def __init__(
         self,
@@ -53,69 +81,62 @@ class PlaceList:
         position: Position,
         max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     ):
-        self._name = name
-        self._position = position
+        self._name = f"place.{name}"
+        self._position = position.of("place")
         self._max_rows = max_broadcast_rows
+        self._list_type = ArrayType(places.schema.toNullable())
         self._entries = places.selectExpr(
-            f"{struct(places.columns)} AS place",
-            f"upper({name}) AS folded",
-            f"length({name}) AS letters",
+            f"{struct(places.columns)} AS place", f"{_probe(name, position)} AS probe"
         )
-        self._list_type = ArrayType(places.schema.toNullable())
         self._local = fetch_if_small(self._entries, max_broadcast_rows)
         self._count = self._entries.count() if self._local is None else self._local.num_rows
 
-    def distance(self, position: Position, place: str = "place") -> str:
-        """Distance in km from a position to a place struct."""
-        return haversine_km(position, self._position.of(place))
+    @property
+    def km(self) -> str:
+        """The distance from a row to the struct `place`."""
+        return haversine_km(POSITION, self._position)
 
-    def best(self, places: str, text: str, position: Position, above: float | None = None) -> str:
-        """The most alike, then nearest, of an array of places, as (unlikeness, km, place).
+    def scored(self, text: str) -> str:
+        """The struct `place` as (unlikeness, km, place), which sorts best first.
 
-        `unlikeness` is the negated similarity. Null if no similarity is strictly `above`.
+        `unlikeness` is the negated similarity of its name to `text`.
         """
-        score = similarity(text, f"place.{self._name}")
-        fields = [f"-{score} AS unlikeness", f"{self.distance(position)} AS km", "place AS place"]
-        scored = f"transform({places}, place -> {struct(fields)})"
-        if above is not None:
-            scored = f"filter({scored}, candidate -> -candidate.unlikeness > {literal(above)})"
-        return f"array_min({scored})"
+        unlikeness = f"-{similarity(text, self._name)} AS unlikeness"
+        return struct([unlikeness, f"{self.km} AS km", "place AS place"])
+
+    def best(self, places: str, text: str, above: float, or_within_km: float = 0.0) -> str:
+        """The best `scored` of those `places` that are strictly alike or near enough, or null."""
+        fits = f"-c.unlikeness > {literal(above)} OR c.km < {literal(or_within_km)}"
+        return f"array_min(filter(transform({places}, place -> {self.scored(text)}), c -> {fits}))"
 
     def with_closest_names(
-        self, rows: DataFrame, text: str, min_similarity: float, out: str
+        self, rows: DataFrame, out: str, text: str, above: float, or_within_km: float = 0.0
     ) -> DataFrame:
-        """Add `out`, an array holding every place whose name is the most alike to column `text`.
-
-        It is empty or null if that similarity is under `min_similarity`. Rank it with `best`.
-        """
+        """Add `out`, a few places among which `best` finds what it would in the whole list."""
+        probe = _probe(text, POSITION if or_within_km else Position("0", "0"))
         if self._local is None:
-            found = self._closest_names_by_shard(rows, text, min_similarity)
-            return lookup(rows, found.toDF(text, out), [text])
+            asking = rows.selectExpr("*", f"{probe} AS _probe")
+            found = self._search_in_shards(asking.select("_probe"), above, or_within_km)
+            return lookup(asking, found.toDF("_probe", out), ["_probe"]).drop("_probe")
         entries = rows.sparkSession.sparkContext.broadcast(self._local)
 
         @F.arrow_udf(self._list_type)
-        def closest_names(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            match = _name_matcher(entries.value, min_similarity)
-            for folded, letters in batches:
-                yield match(folded, letters)
-
-        # Equal texts are searched once per batch, so they are brought together first.
-        return rows.sortWithinPartitions(text).withColumn(
-            out, closest_names(F.upper(text), F.length(text))
-        )
+        def closest_names(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            yield from map(_name_search(entries.value, above, or_within_km), batches)
 
-    def _closest_names_by_shard(
-        self, rows: DataFrame, text: str, min_similarity: float
-    ) -> DataFrame:
-        """Search a list too large to broadcast, one bounded shard and batch of texts per task."""
-        texts = materialize(rows.selectExpr(f"{text} AS text").dropna().distinct())
+        # Equal texts are measured once per batch, so they are brought together first. The
+        # optimizer would drop that sort ahead of a deterministic function.
+        search = closest_names.asNondeterministic()
+        return rows.sortWithinPartitions(text).withColumn(out, search(F.expr(probe)))
+
+    def _search_in_shards(self, probes: DataFrame, above: float, or_within_km: float) -> DataFrame:
+        """Search a list too large to broadcast, one bounded shard and batch of probes per task."""
+        probes = materialize(probes.distinct().toDF("probe"))
         shards = math.ceil(self._count / self._max_rows)
-        batches = max(task_count(rows.sparkSession), math.ceil(texts.count() / TEXTS_PER_TASK))
-        asked = texts.selectExpr(
-            "text",
-            "upper(text) AS folded",
-            "length(text) AS letters",
-            f"pmod(hash(text), {batches}) AS batch",
+        batches = max(task_count(probes.sparkSession), math.ceil(probes.count() / PROBES_PER_TASK))
+        asked = probes.selectExpr(
+            "*",
+            f"pmod(hash(probe), {batches}) AS batch",
             f"explode(sequence(0, {shards - 1})) AS shard",
         )
         offered = self._entries.selectExpr(
@@ -125,75 +146,51 @@ class PlaceList:
         )
 
         def search(batch: pa.Table, shard: pa.Table) -> pa.Table:
-            found = _name_matcher(shard, min_similarity)(batch["folded"], batch["letters"])
-            return pa.table({"text": batch["text"], "places": found})
+            found = _name_search(shard, above, or_within_km)(batch["probe"].combine_chunks())
+            return pa.table({"probe": batch["probe"], "places": found})
 
-        schema = StructType().add("text", StringType())
-        schema.add("places", ArrayType(self._entries.schema["place"].dataType))
+        schema = self._entries.selectExpr("probe", "array(place) AS places").schema.toNullable()
         return (
-            asked.groupBy("batch", "shard")
-            .cogroup(offered.groupBy("batch", "shard"))
+            asked.to(asked.schema.toNullable())
+            .groupBy("batch", "shard")
+            .cogroup(offered.to(offered.schema.toNullable()).groupBy("batch", "shard"))
             .applyInArrow(search, schema)
-            .groupBy("text")
+            .groupBy("probe")
             .agg(F.expr("flatten(collect_list(places))"))
         )
 
-    def grid(self, *radii_km: float) -> PlaceGrid:
-        """The places filed for searches within each of `radii_km`."""
-        radii = sorted(set(map(float, radii_km)))
-        tiers = self._entries.selectExpr("place", f"explode(array({listed(radii)})) AS radius")
-        cells = (
-            with_cells_in_reach(tiers, self._position.of("place"), "radius", "2 * radius")
-            .groupBy("radius", "cell")
-            .agg(F.collect_list("place"))
-        )
-        return PlaceGrid(self, cells if self._local is None else F.broadcast(cells), radii)
-
-    def widening_grid(self, *radii_km: float) -> PlaceGrid:
-        """A grid that also has the smaller radii at which most nearest places are found."""
-        spacing = math.sqrt(TYPICAL_AREA_KM2 / math.pi / max(self._count, 1))
-        radii = sorted(radii_km)
-        while radii[0] > 2 * spacing:
-            radii.insert(0, radii[0] / RADIUS_GROWTH)
-        return self.grid(*radii)
-
-
-class PlaceGrid:
-    """For a few radii, the places that can be reached from each grid cell."""
-
-    def __init__(self, places: PlaceList, cells: DataFrame, radii_km: Sequence[float]):
-        self._places = places
-        self._cells = cells
-        self._radii = radii_km
-
     def with_places_around(
-        self, rows: DataFrame, position: Position, radius_km: float, out: str, where: str = "true"
+        self, rows: DataFrame, out: str, radius_km: float, where: str = "true"
     ) -> DataFrame:
         """Add `out`, an array of all places within `radius_km` and some a little farther.
 
         It is null if there are none, and for rows that do not meet `where`.
         """
-        if radius_km not in self._radii:
-            raise ValueError(f"the grid was not built for a radius of {radius_km} km")
-        # Rows that need no search keep their own cell, so they do not pile up on one key.
-        asking = rows.selectExpr(
-            "*",
-            f"if({where}, {literal(float(radius_km))}, -1) AS _radius",
-            f"{cell_of(position, 2 * radius_km)} AS _cell",
+        cell_km = 2 * radius_km
+        cells = (
+            with_cells_in_reach(self._entries.drop("probe"), self._position, radius_km, cell_km)
+            .groupBy(F.expr("cell AS _cell"))
+            .agg(F.expr(f"collect_list(place) AS {out}"))
         )
-        cells = self._cells.toDF("_radius", "_cell", out)
-        return asking.join(cells, ["_radius", "_cell"], "left").drop("_radius", "_cell")
+        # A place is filed under at most eight cells, so the list's size bounds the table's.
+        cells = cells if self._local is None else F.broadcast(cells)
+        meets = F.expr(f"_cell = {cell_of(POSITION, cell_km)} AND ({where})")
+        return rows.join(cells, meets, "left").drop("_cell")
 
-    def with_nearest(self, rows: DataFrame, position: Position, out: str) -> DataFrame:
-        """Add `out`, the nearest place as (km, place), or null beyond the widest radius.
+    def with_nearest(self, rows: DataFrame, out: str, max_km: float) -> DataFrame:
+        """Add `out`, the nearest place as (km, place), or null unless strictly within `max_km`.
 
-        A row takes part in a wider search only if the narrower ones found nothing.
+        The radius widens in steps, and a row goes on only while it has found nothing.
         """
+        spacing = math.sqrt(TYPICAL_AREA_KM2 / math.pi / max(self._count, 1))
+        radii = [max_km]
+        while radii[-1] > 2 * spacing:
+            radii.append(radii[-1] / RADIUS_GROWTH)
+
         columns, found = rows.columns, "NULL"
-        scored = struct([f"{self._places.distance(position)} AS km", "place AS place"])
-        for radius in self._radii:
-            around = self.with_places_around(rows, position, radius, "_around", f"{found} IS NULL")
-            inside = f"filter(transform(_around, place -> {scored}), c -> c.km < {literal(radius)})"
-            rows = around.selectExpr(*columns, f"coalesce({found}, array_min({inside})) AS {out}")
-            found = out
+        measured = f"transform(_around, place -> struct({self.km} AS km, place AS place))"
+        for radius in reversed(radii):
+            nearest = f"array_min(filter({measured}, c -> c.km < {literal(radius)}))"
+            around = self.with_places_around(rows, "_around", radius, f"{found} IS NULL")
+            rows, found = around.selectExpr(*columns, f"coalesce({found}, {nearest}) AS {out}"), out
         return rows

@@ -68,6 +68,6 @@ def one_to_one(duplicates: ProfileLinks) -> DataFrame:
         *MEASURES,
     )
     members = duplicates.members.selectExpr("profile AS member_group", "magasin_id AS id")
-    return assign_greedily(links, members).selectExpr(
+    return assign_greedily(materialize(links), members).selectExpr(
         "left_id AS th_id", "right_id AS gi_id", *MEASURES
     )

@@ -49,8 +49,7 @@ def stores_changing_commune(
     """Current stores whose nearest commune is not the same in two clean lists."""
     stores = spread(dimension.where(f"is_current AND {is_located()}").select("magasin_key", *POSITION))
     for edition, communes in (("old", old), ("new", new)):
-        grid = as_places(communes).widening_grid(rules.geocode_radius_km)
-        stores = grid.with_nearest(stores, POSITION, edition)
+        stores = as_places(communes).with_nearest(stores, edition, rules.geocode_radius_km)
     both = struct(
         [f"{edition}.place.code_insee AS {edition}_code_insee" for edition in ("old", "new")]
         + [f"{edition}.km AS {edition}_km" for edition in ("old", "new")]

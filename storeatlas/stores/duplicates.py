@@ -95,7 +95,7 @@ def profile_links(validated: DataFrame, rules: Rules = DEFAULT_RULES) -> Profile
     stores = comparable(validated).where("name IS NOT NULL")
     profiles = stores.groupBy(*PROFILE).agg(*exprs(profile, "count(*) AS copies"))
     links = _across_feeds(materialize(profiles), rules)
-    return ProfileLinks(stores.selectExpr("*", profile), materialize(links))
+    return ProfileLinks(stores.selectExpr("*", profile), links)
 
 
 def same_feed_pairs(validated: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from storeatlas.functions.geo import EARTH_RADIUS_KM, POSITION, has_two_decimals, in_mainland
 from storeatlas.functions.sql import literal, unless_null
+from storeatlas.functions.text import similarity
 from storeatlas.operators.skew import spread
 from storeatlas.rules import DEFAULT_RULES, Rules
 from storeatlas.session import materialize
@@ -34,10 +35,10 @@ def _reliable(rules: Rules) -> str:
 def enrich(stores: DataFrame, clean_communes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the best commune nationwide, and how far to trust it; stores with none are left out."""
     communes = as_places(clean_communes, *ADMINISTRATIVE)
-    best = communes.best("namesakes", "nom_magasin", POSITION, rules.name_similarity)
+    search = ("shortlist", "nom_magasin", rules.name_similarity)
     return (
-        communes.with_closest_names(spread(stores), "nom_magasin", rules.name_similarity, "namesakes")
-        .selectExpr(*stores.columns, f"{unless_null(best)} AS best")
+        communes.with_closest_names(spread(stores), *search)
+        .selectExpr(*stores.columns, f"{unless_null(communes.best(*search))} AS best")
         .selectExpr(
             *stores.columns,
             f"{in_mainland()} AS coords_dans_plage_france",
@@ -66,12 +67,13 @@ def match_in_box(
         f"{own} >= {centre} - {literal(half_side)} AND {own} <= {centre} + {literal(half_side)}"
         for own, centre in zip(POSITION, CENTRE.of("place"))
     )
-    boxed = f"filter(around, place -> {in_box})"
-    best = communes.best(boxed, "nom_magasin", POSITION, rules.name_similarity)
+    alike = f"{similarity('nom_magasin', 'place.nom_standard')} > {literal(rules.name_similarity)}"
     return (
-        communes.grid(diagonal_km)
-        .with_places_around(spread(stores), POSITION, diagonal_km, "around")
-        .selectExpr(*STORE_KEY, f"{unless_null(best)} AS best")
+        communes.with_places_around(spread(stores), "around", diagonal_km)
+        .selectExpr(*stores.columns, "explode(around) AS place")
+        .where(f"{in_box} AND {alike}")
+        .groupBy(*STORE_KEY)
+        .agg(F.expr(f"min({communes.scored('nom_magasin')}) AS best"))
         .selectExpr(*STORE_KEY, *MATCH, _reliable(rules))
     )
 
@@ -89,17 +91,17 @@ def match_nearby_first(
     measured on a sample that is searched both ways.
     """
     communes, radius = as_places(clean_communes), rules.correct_above_km
-    best = communes.best("candidates", "nom_magasin", POSITION, rules.name_similarity)
+    best = communes.best("candidates", "nom_magasin", rules.name_similarity)
     kept = (*STORE_KEY, "nom_magasin", *POSITION)
     tried = materialize(
-        communes.grid(radius)
-        .with_places_around(spread(stores.selectExpr(*kept)), POSITION, radius, "candidates")
+        spread(stores.selectExpr(*kept))
+        .transform(communes.with_places_around, "candidates", radius)
         .selectExpr(*kept, f"{best} AS nearby")
     )
 
     def searched(rows: DataFrame, settled: str) -> DataFrame:
         asked = rows.selectExpr("*", f"if({settled}, NULL, nom_magasin) AS asked")
-        found = communes.with_closest_names(asked, "asked", rules.name_similarity, "candidates")
+        found = communes.with_closest_names(asked, "candidates", "asked", rules.name_similarity)
         return found.selectExpr("*", f"{unless_null(f'coalesce({best}, nearby)')} AS best")
 
     sample = tried.orderBy(F.xxhash64(*STORE_KEY)).limit(CALIBRATION_STORES)

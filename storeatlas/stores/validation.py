@@ -55,8 +55,7 @@ def nearest_communes(
 ) -> DataFrame:
     """Each store's nearest commune, after the columns `carried`; stores with none are left out."""
     return (
-        communes.widening_grid(rules.geocode_radius_km)
-        .with_nearest(spread(stores), POSITION, "nearest")
+        communes.with_nearest(spread(stores), "nearest", rules.geocode_radius_km)
         .selectExpr(*STORE_KEY, *carried, f"{unless_null('nearest')} AS nearest")
         .selectExpr(*STORE_KEY, *carried, *FROM_GPS, "nearest.km AS distance_km")
     )
@@ -109,35 +108,21 @@ def _with_communes(
 ) -> DataFrame:
     """Add `ville_extraite`, the commune `by_city` and the `nearest` one.
 
-    Similarity ranks first, so a name that passes the threshold beats any commune that is merely
-    near. The communes around a store are scored only if there is no such name, and for a store
-    without a city they all tie, which leaves the nearest.
+    For a store without a city all communes tie on their name, which leaves the nearest.
     """
-    radius = literal(rules.city_radius_km)
-    grid = communes.widening_grid(rules.city_radius_km, rules.geocode_radius_km)
     named = spread(stores).selectExpr("*", f"{city_in('nom_magasin')} AS ville_extraite")
-    kept = named.columns
-
-    by_name = communes.best("namesakes", "ville_extraite", POSITION, rules.city_similarity)
-    searched = (
-        communes.with_closest_names(named, "ville_extraite", rules.city_similarity, "namesakes")
-        .selectExpr(*kept, f"{by_name} AS by_name")
-        .transform(grid.with_nearest, POSITION, "nearest")
-        .transform(
-            grid.with_places_around,
-            POSITION,
-            rules.city_radius_km,
-            "around",
-            where="by_name IS NULL AND ville_extraite IS NOT NULL",
-        )
+    search = ("shortlist", "ville_extraite", rules.city_similarity, rules.city_radius_km)
+    matched = communes.with_nearest(
+        communes.with_closest_names(named, *search),
+        "nearest",
+        max(rules.city_radius_km, rules.geocode_radius_km if near_required else 0),
     )
 
-    nearby = f"filter(around, place -> {communes.distance(POSITION)} < {radius})"
     unnamed = "struct(double(NULL) AS unlikeness, nearest.km AS km, nearest.place AS place)"
     by_city = (
-        f"CASE WHEN ville_extraite IS NULL THEN if(nearest.km < {radius}, {unnamed}, NULL)"
-        f" ELSE coalesce(by_name, {communes.best(nearby, 'ville_extraite', POSITION)}) END"
+        f"CASE WHEN ville_extraite IS NOT NULL THEN {communes.best(*search)}"
+        f" WHEN nearest.km < {literal(rules.city_radius_km)} THEN {unnamed} END"
     )
     if near_required:
         by_city = f"if(nearest.km < {literal(rules.geocode_radius_km)}, {by_city}, NULL)"
-    return searched.selectExpr(*kept, "nearest", f"{unless_null(by_city)} AS by_city")
+    return matched.selectExpr(*named.columns, "nearest", f"{unless_null(by_city)} AS by_city")
