@@ -96,16 +96,20 @@ def learn_and_choose(
     The model is saved, and its quality on the later verdicts is recorded.
     """
     candidates = materialize(with_candidates(stores, clean_communes))
-    proposed = _plainly_named(clean_communes).selectExpr("code_insee", "struct(*) AS place")
-    decided = reviews.where("is_correct IS NOT NULL").withColumnRenamed("id", "magasin_id")
-    verdicts = lookup(decided, proposed, ["code_insee"], "inner").drop("code_insee")
+    proposed = _plainly_named(clean_communes).selectExpr(
+        "code_insee AS proposal", "struct(*) AS place"
+    )
+    verdicts = reviews.where("is_correct IS NOT NULL").withColumnsRenamed(
+        {"id": "magasin_id", "code_insee": "proposal"}
+    )
     earlier = f"reviewed_at < {literal(trained_until)}"
 
-    examples = lookup(verdicts.where(earlier), candidates, STORE_KEY, "inner")
-    model = CLASSIFIER.train(_measured(examples), "is_correct")
+    examples = lookup(verdicts.where(earlier), proposed, ["proposal"], "inner")
+    examples = _measured(lookup(examples, candidates, STORE_KEY, "inner"))
+    model = CLASSIFIER.train(examples, "is_correct")
     CLASSIFIER.save(warehouse, model)
 
     chosen = materialize(choose(candidates, model))
     unseen = lookup(verdicts.where(f"is_correct AND NOT {earlier}"), chosen, STORE_KEY, "inner")
-    CLASSIFIER.record_quality(warehouse, "accuracy", accuracy(unseen, "code_insee = place.code_insee"))
+    CLASSIFIER.record_quality(warehouse, "accuracy", accuracy(unseen, "code_insee = proposal"))
     return chosen

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from storeatlas.functions.geo import EARTH_RADIUS_KM, POSITION, Position, cartesian_km, haversine_km
 from storeatlas.functions.sql import literal, struct
@@ -84,7 +84,8 @@ class PlaceList:
         self._name = f"place.{name}"
         self._position = position.of("place")
         self._max_rows = max_broadcast_rows
-        self._list_type = ArrayType(places.schema.toNullable())
+        bare_fields = [StructField(field.name, field.dataType) for field in places.schema]
+        self._list_type = ArrayType(StructType(bare_fields))
         self._entries = places.selectExpr(
             f"{struct(places.columns)} AS place", f"{_probe(name, position)} AS probe"
         )
@@ -149,7 +150,7 @@ class PlaceList:
             found = _name_search(shard, above, or_within_km)(batch["probe"].combine_chunks())
             return pa.table({"probe": batch["probe"], "places": found})
 
-        schema = self._entries.selectExpr("probe", "array(place) AS places").schema.toNullable()
+        schema = probes.schema.toNullable().add("places", self._list_type)
         return (
             asked.to(asked.schema.toNullable())
             .groupBy("batch", "shard")

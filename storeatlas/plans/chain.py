@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
@@ -12,25 +11,30 @@ from storeatlas.operators.places import PlaceList
 from storeatlas.rules import DEFAULT_RULES, Rules
 from storeatlas.session import materialize
 from storeatlas.sources.inputs import Inputs
-from storeatlas.stores import communes, duplicates, enrichment, merging, staging, validation
+from storeatlas.stores import duplicates, enrichment, merging, staging, validation
+from storeatlas.stores.communes import clean
 
 
-@dataclass
 class StoreChain:
     """Each step's result, worked out when first asked for.
 
     The properties keep costly results in the shared folder, so they may be read many times. The
-    methods only describe a step, for callers that read it once or store it themselves.
+    methods leave the last step lazy, for callers that read it once or store it themselves.
+    `communes` replaces the commune list among the inputs.
     """
 
-    inputs: Inputs
-    run_time: datetime
-    rules: Rules = DEFAULT_RULES
-
-    @cached_property
-    def feeds(self) -> DataFrame:
-        """Every raw row of both feeds."""
-        return self.inputs.feeds()
+    def __init__(
+        self,
+        inputs: Inputs,
+        run_time: datetime,
+        rules: Rules = DEFAULT_RULES,
+        communes: DataFrame | None = None,
+    ):
+        self.inputs = inputs
+        self.run_time = run_time
+        self.rules = rules
+        self.feeds = inputs.feeds()
+        self.communes = inputs.table("communes") if communes is None else communes
 
     @cached_property
     def stores(self) -> DataFrame:
@@ -40,12 +44,12 @@ class StoreChain:
     @cached_property
     def commune_places(self) -> PlaceList:
         """The communes as position validation uses them."""
-        return validation.commune_places(self.inputs.table("communes"))
+        return validation.commune_places(self.communes)
 
     @cached_property
     def clean_communes(self) -> DataFrame:
         """One located row per commune code."""
-        return communes.clean(self.inputs.table("communes"))
+        return clean(self.communes)
 
     def validate(self) -> DataFrame:
         """Grade and correct the stores' positions."""
@@ -53,7 +57,8 @@ class StoreChain:
 
     def deduplicate(self, validated: DataFrame | None = None) -> DataFrame:
         """Merge the stores that both feeds list, starting from a stored table if given one."""
-        validated = self.validated if validated is None else validated
+        if validated is None:
+            return merging.deduplicate(self.validated, self.links, self.rules)
         links = duplicates.profile_links(validated, self.rules)
         return merging.deduplicate(validated, links, self.rules)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storeatlas.functions.sql import as_utc, literal
 from storeatlas.history import versioning
 from storeatlas.plans.chain import StoreChain
-from storeatlas.plans.maintenance import stored_or_given
+from storeatlas.plans.maintenance import latest_communes, latest_dimension
 from storeatlas.plans.release_gate import RELEASE_SUITES, GateResult, run_checks
 from storeatlas.rules import DEFAULT_RULES, Rules
 from storeatlas.session import materialize
@@ -36,7 +36,7 @@ class DailyRun:
     """One run of the chain at `run_time`. Each stage writes the table of its name.
 
     A finished table carries a stamp of all that went into it: run time, rules, input files and
-    the table before it. A second start reuses the tables whose stamp still fits.
+    the tables it read. A second start reuses the tables whose stamp still fits.
 
     With `full_refresh`, the dimension is rebuilt from today's stores and loses its history.
     """
@@ -50,8 +50,10 @@ class DailyRun:
         rules: Rules = DEFAULT_RULES,
         full_refresh: bool = False,
     ):
-        self.chain = StoreChain(Inputs(spark, input_dir), as_utc(run_time), rules)
+        inputs = Inputs(spark, input_dir)
         self.warehouse = Warehouse(spark, output_dir)
+        communes = latest_communes(inputs, self.warehouse)
+        self.chain = StoreChain(inputs, as_utc(run_time), rules, communes)
         self.full_refresh = full_refresh
 
     def build(self, stages: Sequence[str] = STAGES, force: bool = False) -> dict[str, str]:
@@ -72,6 +74,8 @@ class DailyRun:
 
     def table(self, name: str) -> DataFrame:
         """A stage's written table, or the raw 'feeds'."""
+        if name == "dimension":
+            return latest_dimension(self.chain.inputs, self.warehouse)
         return self.chain.feeds if name == "feeds" else self.warehouse[name].read()
 
     def report(self, actions: Mapping[str, str]) -> DataFrame:
@@ -88,8 +92,8 @@ class DailyRun:
         chain = self.chain
         files = [chain.inputs.location(name) for name in (*FEED_TABLES.values(), "communes")]
         facts = [chain.run_time.isoformat(), chain.rules, *(file.fingerprint() for file in files)]
-        if stage != STAGES[0]:
-            facts.append(self.warehouse[STAGES[STAGES.index(stage) - 1]].commit().parts)
+        sources = ["communes", *STAGES[: STAGES.index(stage)][-1:]]
+        facts += [self.warehouse[table].commit().number for table in sources]
         if stage == "dimension":
             facts.append(self.full_refresh)
         return hashlib.sha256(repr(facts).encode()).hexdigest()
@@ -113,7 +117,7 @@ class DailyRun:
         if self.full_refresh or not has_history:
             target.replace(versioning.new_versions(stores, chain.run_time), stamp)
             return
-        before = stored_or_given(target, chain.inputs, "dim_magasin")
+        before = latest_dimension(chain.inputs, self.warehouse)
         changes = versioning.change_set(stores, before, chain.run_time, chain.rules)
         if target.exists():
             target.upsert(changes, stamp)

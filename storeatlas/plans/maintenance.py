@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame
 
 from storeatlas.functions.sql import listed, literal
 from storeatlas.history import upkeep
-from storeatlas.history.versioning import current, merge
+from storeatlas.history.versioning import as_versions, current, merge
 from storeatlas.quality.suites import stores_current_twice
 from storeatlas.rules import SOURCES
 from storeatlas.session import materialize
 from storeatlas.sources import commune_file
 from storeatlas.sources.inputs import Inputs
-from storeatlas.sources.schemas import INPUT_SCHEMAS
-from storeatlas.sources.tables import Table
 from storeatlas.sources.warehouse import Warehouse
 from storeatlas.stores import communes
 
@@ -24,15 +22,18 @@ class RejectedWrite(Exception):
     """A written result failed its check, and the table was left as it was."""
 
 
-def stored_or_given(table: Table, inputs: Inputs, input_name: str) -> DataFrame:
-    """The stored table, or until one is written, the input table that it starts from."""
-    if table.exists():
-        return table.read().selectExpr(*INPUT_SCHEMAS[input_name].names)
-    return inputs.table(input_name)
+def latest_dimension(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """The stored dimension, or until one is written, the input table that it starts from."""
+    table = warehouse["dimension"]
+    return as_versions(table.read()) if table.exists() else inputs.table("dim_magasin")
 
 
-def _dimension(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    return stored_or_given(warehouse["dimension"], inputs, "dim_magasin")
+def latest_communes(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """The communes in use: those of the last merged edition, or until then the input table."""
+    table = warehouse["communes"]
+    if not table.exists():
+        return inputs.table("communes")
+    return table.read().where("NOT is_retired").drop("is_retired")
 
 
 def publish_current(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
@@ -41,24 +42,25 @@ def publish_current(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     Stray sources share one folder, as a folder name cannot keep every text exactly.
     """
     folder = f"if(source_system IN ({listed(SOURCES)}), source_system, 'other') AS source_folder"
-    rows = current(_dimension(inputs, warehouse)).selectExpr("*", folder)
+    rows = current(latest_dimension(inputs, warehouse)).selectExpr("*", folder)
     return warehouse["current_stores"].replace(rows).drop("source_folder")
 
 
 def repair(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    """Rewrite the dimension with one current version per store, marking the rows `repaired`."""
+    """Rewrite the dimension with one current version per store; returns it with `repaired`."""
 
     def check(written: DataFrame) -> None:
         if not stores_current_twice(written).isEmpty():
             raise RejectedWrite("some stores still have several current versions")
 
-    repaired = upkeep.keep_latest_current(_dimension(inputs, warehouse))
-    return warehouse["dimension"].replace(repaired, check=check)
+    repaired = materialize(upkeep.keep_latest_current(latest_dimension(inputs, warehouse)))
+    warehouse["dimension"].replace(repaired.drop("repaired"), check=check)
+    return repaired
 
 
 def restore(inputs: Inputs, warehouse: Warehouse, instant: datetime) -> DataFrame:
     """Roll the dimension back to `instant`. It goes live only if it has the right row count."""
-    dimension, archive_table = _dimension(inputs, warehouse), warehouse["dimension_archive"]
+    dimension, archive_table = latest_dimension(inputs, warehouse), warehouse["dimension_archive"]
     needed = f"valid_to > {literal(instant)}"
     if archive_table.exists() and not archive_table.read().where(needed).isEmpty():
         raise ValueError(f"cannot restore to {instant}: versions closed since then are archived")
@@ -77,7 +79,7 @@ def archive(inputs: Inputs, warehouse: Warehouse, run_time: datetime, years: int
     The archive is written first and by key, so a stop between the writes loses nothing and the
     next run doubles nothing.
     """
-    dimension, expired = _dimension(inputs, warehouse), upkeep.is_expired(run_time, years)
+    dimension, expired = latest_dimension(inputs, warehouse), upkeep.is_expired(run_time, years)
     warehouse["dimension_archive"].upsert(dimension.where(expired))
     warehouse["dimension"].replace(dimension.where(f"NOT {expired}"))
     return both_tiers(inputs, warehouse)
@@ -85,7 +87,7 @@ def archive(inputs: Inputs, warehouse: Warehouse, run_time: datetime, years: int
 
 def both_tiers(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Every version once, with its `tier`, even while a stopped archive run awaits its repeat."""
-    live = _dimension(inputs, warehouse).selectExpr("*", "'live' AS tier")
+    live = latest_dimension(inputs, warehouse).selectExpr("*", "'live' AS tier")
     if not warehouse["dimension_archive"].exists():
         return live
     archived = warehouse["dimension_archive"].read().selectExpr("*", "'archive' AS tier")
@@ -102,12 +104,13 @@ def load_communes(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
 def upsert_communes(lines: DataFrame, inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Merge a commune file into the stored `communes`, and return what it changed.
 
-    Retired communes stay in the table, since old versions of stores still name them.
+    Retired communes stay in the table, flagged, since old versions of stores still name them.
+    Later daily runs match against the others.
     """
     table = warehouse["communes"]
-    old = communes.clean(stored_or_given(table, inputs, "communes"))
+    old = communes.clean(latest_communes(inputs, warehouse))
     new = communes.clean(commune_file.accepted_communes(commune_file.parse_lines(lines)))
     report = materialize(communes.compare_editions(old, new))
-    rows = report.where("change_type IN ('added', 'changed')") if table.exists() else report
-    table.upsert(rows.drop("change_type"))
+    rows = report.where("change_type != 'same'") if table.exists() else report
+    table.upsert(rows.selectExpr("* EXCEPT (change_type)", "change_type = 'retired' AS is_retired"))
     return report

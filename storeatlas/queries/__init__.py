@@ -12,8 +12,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from storeatlas.plans.chain import StoreChain
+from storeatlas.plans.maintenance import latest_dimension
 from storeatlas.rules import DEFAULT_RULES, Rules
 from storeatlas.sources.inputs import Inputs
+from storeatlas.sources.warehouse import Warehouse
 
 RUN_TIME = datetime(2025, 11, 10, 6, tzinfo=UTC)
 
@@ -26,5 +28,5 @@ def chain_of(
 
 
 def dimension_of(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The dimension in a folder."""
-    return Inputs(spark, input_dir).table("dim_magasin")
+    """The dimension in a folder: the one that runs have stored there, or else the input table."""
+    return latest_dimension(Inputs(spark, input_dir), Warehouse(spark, input_dir))

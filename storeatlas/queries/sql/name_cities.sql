@@ -7,5 +7,5 @@ readings AS (
     ] AS phrases
     FROM names
 )
-SELECT name, upper(trim(list_filter(phrases, lambda phrase: phrase != '')[1], ' ')) AS city
+SELECT name, upper(replace(trim([p FOR p IN phrases IF p != ''][1], ' '), 'ß', 'SS')) AS city
 FROM readings

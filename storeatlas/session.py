@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Much of the work is heavy per row, so even small shuffles are worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A run has several hundred generated classes, which streams and passes use again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes plans several times slower to build.

@@ -148,7 +148,7 @@ class Table:
         # Spark discovers partitions under one root at a time.
         roots = [[path] for path in paths] if self.spec.partition_by else [paths]
         scans = (self.spark.read.schema(schema).parquet(*root) for root in roots)
-        return reduce(DataFrame.union, (scan.selectExpr(*schema.names) for scan in scans))
+        return reduce(DataFrame.union, (scan.to(schema) for scan in scans))
 
     def _write(self, rows: DataFrame) -> str:
         part = f"data-{uuid.uuid4().hex}"

@@ -138,6 +138,7 @@ COLUMN_NOTES = {
     "reg_nom": "Name of the commune's region.",
     "latitude_centre": "Degrees north of the commune's centre.",
     "longitude_centre": "Degrees east of the commune's centre.",
+    "is_retired": "The commune is missing from the latest edition.",
     "valid_from": "When the version took effect, included.",
     "valid_to": "When the version ended, excluded; null while it is open.",
     "is_current": "The version is the store's present one.",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 from fractions import Fraction
@@ -119,3 +120,12 @@ def distance_km(start: tuple[float, float], end: tuple[float, float]) -> float:
     north, east = (math.sin(math.radians(b - a) / 2) ** 2 for a, b in zip(start, end))
     narrowing = math.cos(math.radians(start[0])) * math.cos(math.radians(end[0]))
     return 2 * 6371 * math.asin(min(1, math.sqrt(north + narrowing * east)))
+
+
+def scattered(count: int, degrees: float, rng: random.Random) -> list[tuple[float, float]]:
+    """Positions around an inland spot, the date line and the north pole."""
+    anchors = rng.choices([(47.0, 2.0), (-13.0, 180.0), (90 - degrees, 0.0)], [3, 1, 1], k=count)
+    return [
+        (lat + rng.uniform(-degrees, degrees), (lon + rng.uniform(-degrees, degrees) + 180) % 360 - 180)
+        for lat, lon in anchors
+    ]
