@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from storeatlas.functions.geo import POSITION, haversine_km, is_located
+from storeatlas.functions.geo import POSITION, Position, haversine_km, in_mainland, is_located
 from storeatlas.functions.numbers import percent
 from storeatlas.functions.sql import band, exprs, listed, literal, struct
 from storeatlas.history.versioning import current
+from storeatlas.operators.places import PlaceList
 from storeatlas.operators.skew import lookup
+from storeatlas.rules import DEFAULT_RULES, Rules
 from storeatlas.stores.communes import CENTRE
+from storeatlas.stores.lineage import feed_records
+from storeatlas.stores.staging import STORE_KEY
+from storeatlas.stores.validation import validate_positions
 
 # The stores that each indicator counts, and the percentage of them above which it alerts.
 INDICATORS = {
@@ -131,3 +136,37 @@ def postal_code_distances(
         .selectExpr("magasin_key", "code_postal", f"{nearest} AS distance_km")
         .selectExpr("*", f"if(distance_km IS NULL, 'unknown_code', {known}) AS status")
     )
+
+
+def swapped_coordinates(
+    stores: DataFrame, communes: PlaceList, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Stores declared abroad that lie in the commune they name once their coordinates swap."""
+    swapped = Position(POSITION.longitude, POSITION.latitude)
+    suspects = stores.where(f"NOT {in_mainland()} AND {in_mainland(swapped)}").selectExpr(
+        *STORE_KEY, "nom_magasin", *(f"{given} AS {name}" for given, name in zip(swapped, POSITION))
+    )
+    named = f"similarity_ville_commune > {literal(rules.city_similarity)}"
+    return (
+        validate_positions(suspects, communes, rules, carried=())
+        .where(f"{named} AND NOT coords_corrigees")
+        .selectExpr(
+            *STORE_KEY,
+            "nom_magasin",
+            "latitude_corrigee AS likely_latitude",
+            "longitude_corrigee AS likely_longitude",
+            "code_insee_from_name",
+            "distance_gps_vs_commune",
+        )
+    )
+
+
+def commune_conflicts(enriched: DataFrame, validated: DataFrame) -> DataFrame:
+    """Feed records whose store is enriched with another commune than it was validated against."""
+    kept = ("magasin_id", "source_system", "nom_magasin", "matched_code_insee", "distance_km")
+    by_city = validated.selectExpr(
+        "source_system AS feed", "magasin_id AS feed_id", "code_insee_from_name"
+    )
+    return lookup(feed_records(enriched, *kept), by_city, ["feed", "feed_id"], "inner").where(
+        "matched_code_insee != code_insee_from_name"
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from storeatlas.plans import maintenance
 from storeatlas.plans.daily_run import STAGES, DailyRun, select_stages
-from storeatlas.plans.release_gate import RELEASE_SUITES, SUITES, GateResult
+from storeatlas.plans.release_gate import SUITES, GateResult
 from storeatlas.queries.catalog import QUERIES
 from storeatlas.rules import Rules
 from storeatlas.session import build_session
@@ -61,7 +61,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run the data checks on the tables of an earlier run."""
-    suites = options.suite or RELEASE_SUITES
+    suites = options.suite or SUITES
     return _verdict(_daily_run(spark, options).check(suites, options.fail_fast))
 
 

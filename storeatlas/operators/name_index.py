@@ -38,12 +38,23 @@ class _NameBank:
         """Edit distances of equally long texts to all names, by bit vectors (Myers, 1999)."""
         falls = np.zeros((len(letters), len(self.used)), dtype=self.used.dtype)
         rises = ~falls
+        # Bit i of `rises` or `falls`: the distance to a name goes up or down at its letter i.
         for column in letters.T:
-            equal = self.masks[column] | falls
-            level = (((equal & rises) + rises) ^ rises) | equal
-            grows, shrinks = falls | ~(level | rises), rises & level
-            grows = (grows + grows) | 1
-            rises, falls = (shrinks + shrinks) | ~(level | grows), grows & level
+            equal = self.masks[column]
+            equal |= falls
+            level = equal & rises
+            level += rises
+            level ^= rises
+            level |= equal
+            holds = level | rises
+            holds ^= falls
+            holds += holds
+            rises &= level
+            rises += rises
+            falls = level & holds
+            holds ^= falls
+            falls ^= level
+            rises |= holds
         up, down = (np.bitwise_count(bits & self.used).astype(np.float32) for bits in (rises, falls))
         return letters.shape[1] + up - down
 

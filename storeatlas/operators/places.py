@@ -174,7 +174,7 @@ class PlaceList:
             .agg(F.expr(f"collect_list(place) AS {out}"))
         )
         # A place is filed under at most eight cells, so the list's size bounds the table's.
-        cells = cells if self._local is None else F.broadcast(cells)
+        cells = materialize(cells) if self._local is None else F.broadcast(cells)
         meets = F.expr(f"_cell = {cell_of(POSITION, cell_km)} AND ({where})")
         return rows.join(cells, meets, "left").drop("_cell")
 

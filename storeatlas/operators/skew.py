@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,19 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession))
 
 
+def thin_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per `key` in each small run of rows, without a shuffle.
+
+    This is the map-side combine that a stream's `dropDuplicates` lacks.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, where a key may be hot, to a `table` of few rows per key; null matches null.
 

@@ -14,7 +14,7 @@ from storeatlas.functions.sql import as_utc, literal
 from storeatlas.history import versioning
 from storeatlas.plans.chain import StoreChain
 from storeatlas.plans.maintenance import latest_communes, latest_dimension
-from storeatlas.plans.release_gate import RELEASE_SUITES, GateResult, run_checks
+from storeatlas.plans.release_gate import SUITES, GateResult, run_checks
 from storeatlas.rules import DEFAULT_RULES, Rules
 from storeatlas.session import materialize
 from storeatlas.sources.inputs import FEED_TABLES, Inputs
@@ -68,7 +68,7 @@ class DailyRun:
             log.info("%s: %s", stage, actions[stage])
         return actions
 
-    def check(self, suites: Sequence[str] = RELEASE_SUITES, fail_fast: bool = False) -> GateResult:
+    def check(self, suites: Sequence[str] = SUITES, fail_fast: bool = False) -> GateResult:
         """Run the data checks on the written tables and record their verdicts."""
         return run_checks(self.table, self.warehouse, suites, fail_fast, self.chain.rules)
 

@@ -18,7 +18,7 @@ from storeatlas.sources.warehouse import Warehouse
 
 SUITES = ("feeds", "validated", "dedup", "dimension", "history")
 
-# The rules on validated stores watch an intermediate step and are run only on request.
+# The suites on what is taken in and handed out; 'validated' watches a step in between.
 RELEASE_SUITES = ("feeds", "dedup", "dimension", "history")
 
 # The share of checks in error, in percent, above which someone is alerted.
@@ -61,7 +61,7 @@ class GateResult:
 def run_checks(
     table: TableSource,
     warehouse: Warehouse,
-    selected: Sequence[str] = RELEASE_SUITES,
+    selected: Sequence[str] = SUITES,
     fail_fast: bool = False,
     rules: Rules = DEFAULT_RULES,
 ) -> GateResult:
@@ -72,14 +72,14 @@ def run_checks(
     """
     reports = []
     for suite in selected:
-        report = _judge(suite, table, rules).selectExpr(f"{literal(suite)} AS suite", "*")
+        report = _suite_verdicts(suite, table, rules).selectExpr(f"{literal(suite)} AS suite", "*")
         reports.append(materialize(report) if fail_fast else report)
         if fail_fast and GateResult(reports[-1]).blocked:
             break
     return GateResult(warehouse["check_verdicts"].replace(reduce(DataFrame.union, reports)))
 
 
-def _judge(suite: str, table: TableSource, rules: Rules) -> DataFrame:
+def _suite_verdicts(suite: str, table: TableSource, rules: Rules) -> DataFrame:
     """A suite's verdicts, after the `subject` they are about."""
 
     def about(subject: str, report: DataFrame) -> DataFrame:
@@ -87,9 +87,11 @@ def _judge(suite: str, table: TableSource, rules: Rules) -> DataFrame:
 
     match suite:
         case "feeds":
-            return suites.feed_verdicts(table("feeds")).withColumnRenamed("source_system", "subject")
+            by_feed = suites.feed_verdicts(table("feeds"))
+            return by_feed.withColumnRenamed("source_system", "subject")
         case "history":
-            return about("dimension", suites.history_verdicts(table("dimension"), table("enriched")))
+            faults = suites.history_verdicts(table("dimension"), table("enriched"))
+            return about("dimension", faults)
         case "validated":
             subject, expectations = "validated", suites.validated_expectations(rules)
         case "dedup":

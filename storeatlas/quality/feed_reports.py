@@ -18,6 +18,9 @@ from storeatlas.stores.staging import from_source
 # A sketch has 2 to this power registers, for a standard error of about 0.6 percent.
 SKETCH_BITS = 15
 
+# How late a record is: each class applies strictly above its number of hours.
+LATE_ABOVE_HOURS = {"over_a_week": 168, "over_a_day": 24, "over_an_hour": 1}
+
 
 def silence_status(hours: str) -> str:
     """The status of a feed that has been silent for `hours`; null means it never spoke."""
@@ -74,3 +77,39 @@ def shared_points(stores: DataFrame) -> DataFrame:
         )
         .where("distinct_names > 1")
     )
+
+
+def lateness(updates: DataFrame) -> DataFrame:
+    """Each feed's records by how long after they were made they were loaded."""
+    hours = elapsed_hours("changed_at", "source_loaded_at")
+    return (
+        updates.selectExpr("update_id", "source_system", f"{hours} AS hours")
+        .distinct()
+        .selectExpr("*", f"{band('hours', LATE_ABOVE_HOURS, 'on_time')} AS delay")
+        .groupBy(*exprs("source_system", "if(hours < 0, 'dated_ahead', delay) AS lateness"))
+        .agg(*exprs("count(*) AS records", "avg(hours) AS avg_hours", "max(hours) AS max_hours"))
+    )
+
+
+def resent_stores(updates: DataFrame, min_resends: int = 20) -> DataFrame:
+    """Stores with at least `min_resends` records that only repeat a state already sent."""
+    return (
+        updates.groupBy("source_system", "id", "name", *POSITION)
+        .agg(
+            *exprs(
+                "count(DISTINCT update_id) AS records",
+                "min(changed_at) AS first_sent_at",
+                "max(changed_at) AS last_sent_at",
+            )
+        )
+        .groupBy(*exprs("source_system", "id AS magasin_id"))
+        .agg(
+            *exprs(
+                "sum(records) AS records",
+                "sum(records) - count(*) AS resends",
+                "min(first_sent_at) AS first_sent_at",
+                "max(last_sent_at) AS last_sent_at",
+            )
+        )
+        .where(f"resends >= {min_resends}")
+    )

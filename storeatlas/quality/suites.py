@@ -8,9 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from storeatlas.functions.geo import POSITION
-from storeatlas.functions.sql import exprs, literal
-from storeatlas.history.versioning import current
+from storeatlas.functions.sql import exprs, literal, struct
+from storeatlas.history.versioning import TRACKED, VERSION_ORDER, current
 from storeatlas.operators.intervals import overlapping_periods, periods_overlapping_earlier
+from storeatlas.operators.scans import max_before, previous, with_scans
 from storeatlas.quality.expectations import (
     WARN,
     Expectation,
@@ -94,9 +95,9 @@ def stores_current_twice(dimension: DataFrame) -> DataFrame:
     return counts.where("current_count > 1")
 
 
-def _periods(dimension: DataFrame) -> DataFrame:
+def _periods(dimension: DataFrame, *extra: str) -> DataFrame:
     end = f"coalesce(valid_to, {literal(END_OF_TIME)}) AS valid_to"
-    return dimension.selectExpr(*STORE, "magasin_key", "valid_from", end)
+    return dimension.selectExpr(*STORE, "magasin_key", "valid_from", end, *extra)
 
 
 def overlapping_versions(dimension: DataFrame) -> DataFrame:
@@ -115,6 +116,23 @@ def overlapping_versions(dimension: DataFrame) -> DataFrame:
     )
 
 
+def broken_timelines(dimension: DataFrame) -> DataFrame:
+    """Versions with a `fault` in time that none of the release checks looks for."""
+    scans = {"covered_until": max_before("valid_to"), "before": previous("state")}
+    faults = {
+        "gap_before": "covered_until < valid_from",
+        "changes_nothing": "before = state AND covered_until >= valid_from",
+        "ends_before_start": "valid_to < valid_from",
+        "open_but_not_current": f"valid_to = {literal(END_OF_TIME)} AND NOT is_current",
+        "current_but_closed": f"valid_to < {literal(END_OF_TIME)} AND is_current",
+    }
+    found = ", ".join(f"if({test}, {literal(fault)}, NULL)" for fault, test in faults.items())
+    versions = _periods(dimension, "is_current", f"{struct(TRACKED)} AS state")
+    return with_scans(versions, STORE, VERSION_ORDER, scans).selectExpr(
+        "magasin_key", *STORE, "valid_from", f"explode(array_compact(array({found}))) AS fault"
+    )
+
+
 def stores_not_current(stores: DataFrame, dimension: DataFrame) -> DataFrame:
     """Those of today's stores that have no current version."""
     known = current(dimension).selectExpr(*STORE).distinct()

@@ -23,12 +23,6 @@ def load_commune_file(spark: SparkSession, input_dir: str, output_dir: str | Non
     return maintenance.load_communes(lines, Warehouse(spark, output_dir))
 
 
-def rejected_commune_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The lines of the commune file that a load would set aside, and why."""
-    lines = Inputs(spark, input_dir).table("commune_file")
-    return commune_file.rejected_lines(commune_file.parse_lines(lines))
-
-
 def upsert_commune_edition(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -83,3 +83,15 @@ def check_postal_code_against_gps(spark: SparkSession, input_dir: str) -> DataFr
     """Whether each current store lies near a commune of its postal code."""
     inputs = Inputs(spark, input_dir)
     return positions.postal_code_distances(inputs.table("dim_magasin"), inputs.table("communes"))
+
+
+def swapped_coordinate_suspects(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stores lost as foreign only because their latitude and longitude changed places."""
+    chain = chain_of(spark, input_dir)
+    return positions.swapped_coordinates(chain.stores, chain.commune_places)
+
+
+def commune_match_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stores for which the city in the name and the whole name lead to different communes."""
+    chain = chain_of(spark, input_dir)
+    return positions.commune_conflicts(chain.enrich(), chain.validated)

@@ -57,6 +57,11 @@ def check_overlapping_versions(spark: SparkSession, input_dir: str) -> DataFrame
     return suites.overlapping_versions(dimension_of(spark, input_dir))
 
 
+def check_version_timelines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Versions that follow a gap, change nothing, or whose end and current flag disagree."""
+    return suites.broken_timelines(dimension_of(spark, input_dir))
+
+
 def check_stores_in_dimension(spark: SparkSession, input_dir: str) -> DataFrame:
     """Those of today's stores that have no current version."""
     stores = chain_of(spark, input_dir).enrich()

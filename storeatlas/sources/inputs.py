@@ -45,7 +45,8 @@ class Inputs:
 
     def update_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The delivered records as a stream that picks up files as they appear."""
-        reader = self.spark.readStream.schema(FEED_UPDATES)
+        # By default a file dated over a week before the newest one would be skipped.
+        reader = self.spark.readStream.schema(FEED_UPDATES).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Spark streams from a single file only if the path is a pattern.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from storeatlas.functions.geo import POSITION, is_located
+from storeatlas.operators.skew import thin_repeats
 from storeatlas.rules import DEFAULT_RULES, Rules
 from storeatlas.session import materialize
 from storeatlas.sources.warehouse import Warehouse
@@ -27,7 +28,7 @@ VERDICT = (
 
 def without_redeliveries(updates: DataFrame) -> DataFrame:
     """Each record once, however much later it is sent again."""
-    return updates.dropDuplicates(["update_id"])
+    return thin_repeats(updates, "update_id").dropDuplicates(["update_id"])
 
 
 def stage_updates(updates: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

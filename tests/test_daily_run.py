@@ -10,6 +10,7 @@ from storeatlas.cli import BLOCKED, main
 from storeatlas.history import upkeep
 from storeatlas.plans import maintenance
 from storeatlas.plans.daily_run import STAGES, DailyRun, select_stages
+from storeatlas.plans.release_gate import RELEASE_SUITES
 from storeatlas.queries import dimension_of
 from storeatlas.sources.inputs import Inputs
 from storeatlas.sources.tables import Table
@@ -69,7 +70,7 @@ def test_history_builds_up_through_stops_and_repeats(spark, tmp_path, monkeypatc
             ("70", 47.021, MONDAY, None, True),
         ],
     )
-    assert not run.check().blocked
+    assert not run.check(RELEASE_SUITES).blocked
 
 
 def test_a_corrected_feed_replaces_the_version_of_the_same_run(spark, tmp_path):
