@@ -41,8 +41,9 @@ class TravelModel:
 
     def minutes_per_cell(self, load: str) -> str:
         """The time it takes to cross a cell that holds `load` stores and centres."""
-        spare = literal(self.open_country_kmh - self.town_kmh)
-        speed = f"({literal(self.town_kmh)} + {spare} / (1 + {load} / {literal(self.half_speed_load)}))"
+        freedom = f"1 / (1 + {load} / {literal(self.half_speed_load)})"
+        spare_kmh = literal(self.open_country_kmh - self.town_kmh)
+        speed = f"({literal(self.town_kmh)} + {spare_kmh} * {freedom})"
         return f"({literal(60 * self.cell_km * self.detour)} / {speed})"
 
 

@@ -34,7 +34,9 @@ def nearest_competitors(dimension: DataFrame) -> DataFrame:
     points = materialize(
         stores.groupBy(*POSITION, "brand")
         .agg(*exprs("min(magasin_key) AS first_key"))
-        .selectExpr("*", "row_number() OVER (PARTITION BY latitude, longitude ORDER BY first_key) n")
+        .selectExpr(
+            "*", "row_number() OVER (PARTITION BY latitude, longitude ORDER BY first_key) n"
+        )
         .where("n <= 2")
         .groupBy(*POSITION)
         .agg(

@@ -143,7 +143,9 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, needs=["input"])
     query.add_argument("name", choices=QUERIES, metavar="name")
-    query.add_argument("--instant", type=datetime.fromisoformat, help="to view, restore or train to")
+    query.add_argument(
+        "--instant", type=datetime.fromisoformat, help="to view, restore or train to"
+    )
     query.add_argument("--save", help="write the result to this new folder instead of showing it")
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
 

@@ -16,7 +16,9 @@ VERSION = (*STORE_KEY, "state.*", "valid_from", "valid_to", "valid_to IS NULL AS
 
 def store_records(updates: DataFrame) -> DataFrame:
     """The delivered records that have a name and a position, under the dimension's names."""
-    return updates.where(IS_COMPLETE).withColumnsRenamed({"id": "magasin_id", "name": "nom_magasin"})
+    return updates.where(IS_COMPLETE).withColumnsRenamed(
+        {"id": "magasin_id", "name": "nom_magasin"}
+    )
 
 
 def versions_by_change_time(records: DataFrame) -> DataFrame:

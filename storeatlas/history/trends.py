@@ -83,7 +83,9 @@ def daily_drift(
     spread over the days between.
     """
     first, last = literal(first_day), literal(last_day)
-    midnight_from = {c: f"date_add({utc_date(just_before(c))}, 1)" for c in ("valid_from", "valid_to")}
+    midnight_from = {
+        c: f"date_add({utc_date(just_before(c))}, 1)" for c in ("valid_from", "valid_to")
+    }
     steps = (
         dimension.selectExpr(
             "source_system",
@@ -114,7 +116,9 @@ def daily_drift(
         .agg(*exprs("sum(step) AS step", "sum(sure) AS sure"))
         .selectExpr("*", f"sum(step) {by_day} AS versions", f"sum(sure) {by_day} AS reliable")
         .selectExpr(
-            "*", f"lag(versions) {by_day} AS old_versions", f"lag(reliable) {by_day} AS old_reliable"
+            "*",
+            f"lag(versions) {by_day} AS old_versions",
+            f"lag(reliable) {by_day} AS old_reliable",
         )
         .selectExpr(
             "source_system",

@@ -53,7 +53,8 @@ def classify(stores: DataFrame, dimension: DataFrame, rules: Rules = DEFAULT_RUL
     if rules.null_is_change:
         ends += [f"bool_or({column} IS NULL) AS _null_{column}" for column in TRACKED]
         tests += [f"if({c} IS NULL, _min_{c} IS NOT NULL, _null_{c})" for c in TRACKED]
-    known = current(dimension).groupBy(*STORE_KEY).agg(*exprs(f"{LATEST_KEY} AS existing_key", *ends))
+    summary = exprs(f"{LATEST_KEY} AS existing_key", *ends)
+    known = current(dimension).groupBy(*STORE_KEY).agg(*summary)
     return stores.join(known, list(STORE_KEY), "left").selectExpr(
         *stores.columns,
         f"if(existing_key IS NULL, 'INSERT', if({' OR '.join(tests)}, 'UPDATE', 'NO_CHANGE'))"
@@ -69,8 +70,8 @@ def vanished(dimension: DataFrame, stores: DataFrame) -> DataFrame:
 
 def vanished_report(dimension: DataFrame, stores: DataFrame, feeds: DataFrame) -> DataFrame:
     """The `vanished` versions, telling those lost or merged on the way from those no feed names."""
-    named = feeds.selectExpr("source_system", "string(id) AS magasin_id", "true AS named").distinct()
-    return lookup(vanished(dimension, stores), named, STORE_KEY).selectExpr(
+    named = feeds.selectExpr("source_system", "string(id) AS magasin_id", "true AS named")
+    return lookup(vanished(dimension, stores), named.distinct(), STORE_KEY).selectExpr(
         "magasin_key",
         "magasin_id",
         "source_system",

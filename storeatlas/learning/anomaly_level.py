@@ -48,7 +48,9 @@ CLASSIFIER = Classifier(
 def as_declared(validated: DataFrame) -> DataFrame:
     """Validated stores reduced to what their feed sent, and their `level`."""
     position = (f"{declared} AS {name}" for declared, name in zip(DECLARED, POSITION))
-    return validated.selectExpr("magasin_id", "nom_magasin", *position, "niveau_anomalie_gps AS level")
+    return validated.selectExpr(
+        "magasin_id", "nom_magasin", *position, "niveau_anomalie_gps AS level"
+    )
 
 
 def _with_readings(stores: DataFrame) -> DataFrame:
@@ -86,12 +88,14 @@ def _with_distances(stores: DataFrame, cities: DataFrame) -> DataFrame:
     return stores
 
 
-def predict(stores: DataFrame, model: RandomForestClassificationModel, cities: DataFrame) -> DataFrame:
+def predict(
+    stores: DataFrame, model: RandomForestClassificationModel, cities: DataFrame
+) -> DataFrame:
     """The `predicted_level` and its `probability`, from a store's name and position alone."""
     asked = _with_readings(stores.selectExpr("magasin_id", "nom_magasin", *POSITION, "-1 AS fold"))
     return CLASSIFIER.with_chances(_with_distances(asked, cities), model).selectExpr(
         "magasin_id",
-        f"element_at({LEVELS}, int(array_position(chances, array_max(chances)))) AS predicted_level",
+        f"{LEVELS}[int(array_position(chances, array_max(chances))) - 1] AS predicted_level",
         "array_max(chances) AS probability",
     )
 

@@ -42,7 +42,9 @@ def pair_features(pairs: DataFrame, validated: DataFrame) -> DataFrame:
     stores = comparable(validated, CORRECTED, *DECLARED, "code_insee_from_name", "coords_corrigees")
     return (
         with_both_stores(pairs.selectExpr(*PAIR).distinct(), stores)
-        .selectExpr("*", *(f"{plain_words(f'{side}.name')} AS {side}_words" for side in ("th", "gi")))
+        .selectExpr(
+            "*", *(f"{plain_words(f'{side}.name')} AS {side}_words" for side in ("th", "gi"))
+        )
         .selectExpr(*PAIR, *(f"{value} AS {name}" for name, value in FEATURES.items()))
     )
 

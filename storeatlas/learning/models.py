@@ -24,7 +24,9 @@ def feature_vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"array({values})")).alias("features")
 
 
-def training_set(examples: DataFrame, features: Sequence[str], label: str, classes: int) -> DataFrame:
+def training_set(
+    examples: DataFrame, features: Sequence[str], label: str, classes: int
+) -> DataFrame:
     """Examples as `features` and `label`, laid out the same way whatever their order.
 
     One blank example of each class is added, so that training also works on a table that has

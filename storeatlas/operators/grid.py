@@ -38,7 +38,9 @@ def with_cells_in_reach(
     size = max(cell_km, MIN_CELL_KM)
     reach = (radius_km + MARGIN_KM) / size
     in_cells = (f"{value} / {size}D AS {axis}" for axis, value in zip(AXES, cartesian_km(position)))
-    spans = (f"explode(sequence(floor({a} - {reach}D), floor({a} + {reach}D))) AS {a}_at" for a in AXES)
+    spans = (
+        f"explode(sequence(floor({a} - {reach}D), floor({a} + {reach}D))) AS {a}_at" for a in AXES
+    )
     gaps = (f"pow(greatest(abs({a} - {a}_at - 0.5D) - 0.5D, 0D), 2D)" for a in AXES)
     return (
         rows.selectExpr("*", *in_cells)

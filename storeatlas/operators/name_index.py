@@ -55,7 +55,9 @@ class _NameBank:
             holds ^= falls
             falls ^= level
             rises |= holds
-        up, down = (np.bitwise_count(bits & self.used).astype(np.float32) for bits in (rises, falls))
+        up, down = (
+            np.bitwise_count(bits & self.used).astype(np.float32) for bits in (rises, falls)
+        )
         return letters.shape[1] + up - down
 
 

@@ -47,19 +47,20 @@ def _unpack(probes: pa.StructArray) -> tuple[list, np.ndarray]:
 
 
 def _name_search(
-    entries: pa.Table, min_similarity: float, or_within_km: float | None
+    entries: pa.Table, min_similarity: float, or_within_km: float
 ) -> Callable[[pa.StructArray], pa.ListArray]:
     """A function from probes to the lists of places that `with_closest_names` promises."""
     names, centres = _unpack(entries["probe"].combine_chunks())
     index, places = NameIndex(names), entries["place"].combine_chunks()
+    inner, outer = (math.cos((or_within_km + rim) / EARTH_RADIUS_KM) for rim in (-RIM_KM, RIM_KM))
 
     def search(probes: pa.StructArray) -> pa.ListArray:
         texts, points = _unpack(probes)
 
         def reach(row: int) -> tuple[np.ndarray, np.ndarray]:
             cosines = points[:, row] / EARTH_RADIUS_KM**2 @ centres
-            maybe = np.flatnonzero(cosines >= math.cos((or_within_km + RIM_KM) / EARTH_RADIUS_KM))
-            return maybe, maybe[cosines[maybe] > math.cos((or_within_km - RIM_KM) / EARTH_RADIUS_KM)]
+            maybe = np.flatnonzero(cosines >= outer)
+            return maybe, maybe[cosines[maybe] > inner]
 
         found = index.closest(texts, 1 - min_similarity, reach if or_within_km else None)
         rows = pa.array(found, pa.list_(pa.int32()))

@@ -82,7 +82,9 @@ class DailyRun:
         """The outcome of `build`, with the number of rows in each stage's table."""
         lines = (
             self.table(stage).selectExpr(
-                f"{literal(stage)} AS stage", f"{literal(action)} AS action", "count(*) AS row_count"
+                f"{literal(stage)} AS stage",
+                f"{literal(action)} AS action",
+                "count(*) AS row_count",
             )
             for stage, action in actions.items()
         )

@@ -58,7 +58,9 @@ def profile(dimension: DataFrame, now: datetime) -> DataFrame:
 def freshness(dimension: DataFrame, now: datetime, max_age_hours: int = MAX_AGE_HOURS) -> DataFrame:
     """The age of the newest current version, overall against the target and per source."""
     versions = current(dimension)
-    hours, days = (boundaries_crossed("max(valid_from)", literal(now), unit) for unit in (HOUR, DAY))
+    hours, days = (
+        boundaries_crossed("max(valid_from)", literal(now), unit) for unit in (HOUR, DAY)
+    )
     age = (*_heading(now), "max(valid_from) AS last_updated_at", f"{hours} AS age_hours")
     overall = versions.selectExpr(
         *age, f"{days} AS age_days", f"coalesce({hours} < {max_age_hours}, false) AS sla_met"

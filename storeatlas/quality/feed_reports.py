@@ -55,7 +55,9 @@ def delivery_volumes(updates: DataFrame) -> DataFrame:
             f"hll_sketch_agg(concat('=', name), {SKETCH_BITS}) AS store_names",
         )
     )
-    estimates = (f"hll_sketch_estimate(hll_union_agg({c})) AS {c}" for c in ("stores", "store_names"))
+    estimates = (
+        f"hll_sketch_estimate(hll_union_agg({c})) AS {c}" for c in ("stores", "store_names")
+    )
     return (
         daily.selectExpr("*", "explode(array(day, NULL)) AS load_date")
         .groupBy("source_system", "load_date")

@@ -20,7 +20,18 @@ from storeatlas.queries import (
     streams,
 )
 
-TOPICS = (feeds, communes, positions, duplicates, dimension, history, quality, market, learned, streams)
+TOPICS = (
+    feeds,
+    communes,
+    positions,
+    duplicates,
+    dimension,
+    history,
+    quality,
+    market,
+    learned,
+    streams,
+)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: member

@@ -17,7 +17,9 @@ def clean_communes(spark: SparkSession, input_dir: str) -> DataFrame:
     return communes.clean(Inputs(spark, input_dir).table("communes"))
 
 
-def load_commune_file(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_commune_file(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the commune file into a typed table, setting malformed lines aside."""
     lines = Inputs(spark, input_dir).table("commune_file")
     return maintenance.load_communes(lines, Warehouse(spark, output_dir))

@@ -19,7 +19,10 @@ RESTORE_POINT = datetime(2025, 10, 1, tzinfo=UTC)
 
 
 def build_dimension_full_refresh(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Build and check the dimension from today's feeds alone, discarding any history."""
     run = DailyRun(spark, input_dir, output_dir, run_time, full_refresh=True)
@@ -29,7 +32,10 @@ def build_dimension_full_refresh(
 
 
 def update_dimension_daily(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Merge today's stores into the dimension, keeping every earlier version, and check it."""
     run = DailyRun(spark, input_dir, output_dir, run_time)
@@ -107,7 +113,10 @@ def restore_dimension(
 
 
 def archive_old_versions(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Move versions closed over two years ago to the archive, and return both tables."""
     return maintenance.archive(Inputs(spark, input_dir), Warehouse(spark, output_dir), run_time)

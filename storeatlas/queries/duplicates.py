@@ -51,7 +51,10 @@ def golden_records(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def dedup_stores(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """One list from both feeds: the golden records and the unpaired stores."""
     stores = chain_of(spark, input_dir, run_time).deduplicate()

@@ -27,7 +27,9 @@ def learned_duplicate_scores(
     chain, warehouse = chain_of(spark, input_dir), Warehouse(spark, output_dir)
     pairs = duplicates.pair_ids(duplicates.store_pairs(chain.validated))
     reviews = chain.inputs.table("pair_reviews")
-    return duplicate_scores.learn_and_score(chain.validated, pairs, reviews, trained_until, warehouse)
+    return duplicate_scores.learn_and_score(
+        chain.validated, pairs, reviews, trained_until, warehouse
+    )
 
 
 def learned_commune_match(

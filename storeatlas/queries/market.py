@@ -22,7 +22,9 @@ def approx_competitor_density(spark: SparkSession, input_dir: str) -> DataFrame:
     return market.competitor_density(dimension_of(spark, input_dir))
 
 
-def commune_store_coverage(spark: SparkSession, input_dir: str, radius_km: float = 5.0) -> DataFrame:
+def commune_store_coverage(
+    spark: SparkSession, input_dir: str, radius_km: float = 5.0
+) -> DataFrame:
     """The open and closed stores around every commune centre."""
     communes = clean_communes(spark, input_dir)
     return market.commune_coverage(dimension_of(spark, input_dir), communes, radius_km)
@@ -33,7 +35,9 @@ def catchment_isochrones(spark: SparkSession, input_dir: str) -> DataFrame:
     return catchments.isochrones(dimension_of(spark, input_dir), clean_communes(spark, input_dir))
 
 
-def store_potential_score(spark: SparkSession, input_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+def store_potential_score(
+    spark: SparkSession, input_dir: str, now: datetime = RUN_TIME
+) -> DataFrame:
     """A new store's expected revenue in each commune, as an index and a score from 0 to 100."""
     communes = clean_communes(spark, input_dir)
     return site_potential.score_sites(dimension_of(spark, input_dir), communes, now)

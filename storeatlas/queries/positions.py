@@ -32,7 +32,10 @@ def match_commune_in_box(spark: SparkSession, input_dir: str, half_side: float =
 
 
 def validate_store_gps(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Grade every position against the commune in the store's name, and correct the far ones."""
     validated = chain_of(spark, input_dir, run_time).validate()
@@ -40,14 +43,19 @@ def validate_store_gps(
 
 
 def enrich_stores(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Give each deduplicated store its commune, postal code, department and region."""
     chain = chain_of(spark, input_dir, run_time)
     return Warehouse(spark, output_dir)["enriched"].replace(chain.enrich())
 
 
-def approx_commune_match(spark: SparkSession, input_dir: str, miss_share: float = 0.03) -> DataFrame:
+def approx_commune_match(
+    spark: SparkSession, input_dir: str, miss_share: float = 0.03
+) -> DataFrame:
     """Nearly the match of `enrich_stores`, searching nationwide only where nothing near fits."""
     chain = chain_of(spark, input_dir)
     return enrichment.match_nearby_first(chain.deduplicate(), chain.clean_communes, miss_share)

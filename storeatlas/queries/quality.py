@@ -28,7 +28,9 @@ def check_validated_rules(
     return verdicts(validated, suites.validated_expectations(rules))
 
 
-def check_dedup_rules(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def check_dedup_rules(
+    spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The deduplicated stores against their rules on volume, keys, values and ranges."""
     deduplicated = chain_of(spark, input_dir, rules=rules).deduplicated
     return verdicts(deduplicated, suites.deduplicated_expectations(rules))

@@ -6,7 +6,8 @@ WITH sources AS (
     FROM publish_current_stores
     GROUP BY source_system
 ),
-found (anomaly_type, source_system, metric_value, avg_record_count, stddev_record_count, coords_invalid_pct)
+found (anomaly_type, source_system, metric_value, avg_record_count, stddev_record_count,
+    coords_invalid_pct)
 AS (
     SELECT 'volumetry', source_system, size, mean, deviation, NULL
     FROM sources WHERE abs(size - mean) > 2 * deviation

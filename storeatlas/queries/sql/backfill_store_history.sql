@@ -1,5 +1,6 @@
 WITH runs AS (
-    SELECT DISTINCT timezone('UTC', (timezone('UTC', source_loaded_at)::DATE + 1)::TIMESTAMP) AS valid_from
+    SELECT DISTINCT timezone('UTC', (timezone('UTC', source_loaded_at)::DATE + 1)::TIMESTAMP)
+        AS valid_from
     FROM complete_records
 ),
 seen AS (
@@ -10,10 +11,12 @@ seen AS (
 ),
 opened AS (
     SELECT * FROM seen
-    QUALIFY (nom_magasin, latitude, longitude) IS DISTINCT FROM lag((nom_magasin, latitude, longitude))
+    QUALIFY (nom_magasin, latitude, longitude)
+        IS DISTINCT FROM lag((nom_magasin, latitude, longitude))
         OVER (PARTITION BY source_system, magasin_id ORDER BY valid_from)
 )
 SELECT
-    *, lead(valid_from) OVER (PARTITION BY source_system, magasin_id ORDER BY valid_from) AS valid_to,
+    *, lead(valid_from) OVER (PARTITION BY source_system, magasin_id ORDER BY valid_from)
+        AS valid_to,
     valid_to IS NULL AS is_current
 FROM opened

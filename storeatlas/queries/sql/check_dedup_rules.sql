@@ -19,6 +19,7 @@ counts (rule, column_name, severity, failures) AS (
     SELECT 'between', 'merge_distance_km', 'warn', count(*)
     FROM dedup_stores WHERE merge_distance_km NOT BETWEEN 0 AND 0.5
     UNION ALL
-    SELECT 'row_count', '*', 'warn', (count(*) NOT BETWEEN 60000 AND 65000)::BIGINT FROM dedup_stores
+    SELECT 'row_count', '*', 'warn', (count(*) NOT BETWEEN 60000 AND 65000)::BIGINT
+    FROM dedup_stores
 )
 SELECT *, if(failures = 0, 'pass', severity) AS status FROM counts

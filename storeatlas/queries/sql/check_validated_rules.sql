@@ -7,5 +7,6 @@ WITH counts (rule, column_name, failures) AS (
     SELECT 'not_null', 'ville_extraite', count(*) FROM validate_store_gps
     WHERE ville_extraite IS NULL AND contains(nom_magasin, '-')
 )
-SELECT rule, column_name, 'error' AS severity, failures, if(failures = 0, 'pass', severity) AS status
+SELECT rule, column_name, 'error' AS severity, failures,
+    if(failures = 0, 'pass', severity) AS status
 FROM counts

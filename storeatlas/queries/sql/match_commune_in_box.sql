@@ -1,4 +1,6 @@
-WITH stores AS MATERIALIZED (SELECT *, spelling(nom_magasin) AS store_spelling FROM one_row_per_store),
+WITH stores AS MATERIALIZED (
+    SELECT *, spelling(nom_magasin) AS store_spelling FROM one_row_per_store
+),
 places AS MATERIALIZED (SELECT *, spelling(nom_standard) AS commune_spelling FROM clean_communes)
 SELECT DISTINCT ON (source_system, magasin_id)
     source_system, magasin_id, code_insee AS matched_code_insee,

@@ -1,9 +1,13 @@
 WITH versions AS (
-    SELECT source_system, magasin_id, date_trunc('month', timezone('UTC', valid_from))::DATE AS began
+    SELECT source_system, magasin_id,
+        date_trunc('month', timezone('UTC', valid_from))::DATE AS began
     FROM dim_magasin
 ),
 stores AS (SELECT source_system, magasin_id, list(began) AS months FROM versions GROUP BY ALL),
-calendar AS (SELECT source_system, began AS month_start, count(*) AS versions_added FROM versions GROUP BY ALL)
+calendar AS (
+    SELECT source_system, began AS month_start, count(*) AS versions_added
+    FROM versions GROUP BY ALL
+)
 SELECT
     source_system, month_start, versions_added,
     count(*) FILTER (list_min(months) = month_start) AS new_stores,

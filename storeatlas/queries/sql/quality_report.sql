@@ -7,7 +7,8 @@ WITH counts AS (
         count(*) FILTER (NOT coords_dans_plage_france) AS coords_hors_plage,
         count(*) FILTER (NOT match_fiable) AS match_non_fiable,
         count(magasin_id) AS with_id, count(nom_magasin) AS named,
-        count(*) FILTER (coords_dans_plage_france) AS inside, count(*) FILTER (match_fiable) AS sure,
+        count(*) FILTER (coords_dans_plage_france) AS inside,
+        count(*) FILTER (match_fiable) AS sure,
         source_system
     FROM publish_current_stores
     GROUP BY ROLLUP (source_system)

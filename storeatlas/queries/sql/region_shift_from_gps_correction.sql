@@ -10,5 +10,6 @@ SELECT
     count(*) FILTER (new_region = reg_code) AS stores_after,
     count(*) FILTER (new_region = reg_code AND old_region != reg_code) AS moved_in,
     count(*) FILTER (old_region = reg_code AND new_region != reg_code) AS moved_out
-FROM (SELECT DISTINCT reg_code FROM clean_communes) JOIN moves ON reg_code IN (old_region, new_region)
+FROM (SELECT DISTINCT reg_code FROM clean_communes)
+JOIN moves ON reg_code IN (old_region, new_region)
 GROUP BY reg_code

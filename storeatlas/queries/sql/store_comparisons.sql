@@ -9,7 +9,8 @@ SELECT
         held.coords_dans_plage_france = today.coords_dans_plage_france
     )) AS differs,
     bool_or(
-        (held.nom_magasin, held.latitude, held.longitude, held.coords_dans_plage_france) IS DISTINCT FROM
+        (held.nom_magasin, held.latitude, held.longitude, held.coords_dans_plage_france)
+            IS DISTINCT FROM
         (today.nom_magasin, today.latitude, today.longitude, today.coords_dans_plage_france)
     ) AS differs_strictly
 FROM enrich_stores today LEFT JOIN publish_current_stores held USING (magasin_id, source_system)

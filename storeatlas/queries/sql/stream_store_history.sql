@@ -6,10 +6,12 @@ WITH counted AS (
 ),
 opened AS (
     SELECT * FROM counted
-    QUALIFY (nom_magasin, latitude, longitude) IS DISTINCT FROM lag((nom_magasin, latitude, longitude))
+    QUALIFY (nom_magasin, latitude, longitude)
+        IS DISTINCT FROM lag((nom_magasin, latitude, longitude))
         OVER (PARTITION BY source_system, magasin_id ORDER BY valid_from)
 )
 SELECT
-    *, lead(valid_from) OVER (PARTITION BY source_system, magasin_id ORDER BY valid_from) AS valid_to,
+    *, lead(valid_from) OVER (PARTITION BY source_system, magasin_id ORDER BY valid_from)
+        AS valid_to,
     valid_to IS NULL AS is_current
 FROM opened

@@ -44,7 +44,9 @@ def stream_latest_store_state(
     return _caught_up("store_state", spark, input_dir, output_dir)
 
 
-def stream_exact_dedup(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_exact_dedup(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep one surviving record per normalised name and rounded position."""
     return _caught_up("exact_survivors", spark, input_dir, output_dir)
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from storeatlas.functions.sql import listed, literal
+from storeatlas.functions.sql import literal
 from storeatlas.sources.schemas import COMMUNES
 
 # A field is quoted, with inner quotes doubled, or bare, with any quotes in it closed.
@@ -14,7 +15,7 @@ ALL_FIELDS = rf"\A{FIELD}(?:,{FIELD}){{{len(COMMUNES) - 1}}}\z"
 SKIPPED = r'\A(?:\z|("?)code_insee\1(?:,|\z))'
 PLAIN_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
-CSV_OPTIONS = ("escape", '"', "ignoreLeadingWhiteSpace", "false", "ignoreTrailingWhiteSpace", "false")
+CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -28,7 +29,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Each data line with its fields as text, and the `problem` that rejects it, if any."""
-    as_text = literal(", ".join(f"{column} string" for column in COMMUNES.names))
+    as_text = ", ".join(f"{column} string" for column in COMMUNES.names)
     problems = {
         "unclosed_quote": f"csv_line NOT RLIKE {literal(WELL_QUOTED)}",
         "field_count": f"csv_line NOT RLIKE {literal(ALL_FIELDS)}",
@@ -40,7 +41,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     cases = " ".join(f"WHEN {test} THEN {literal(name)}" for name, test in problems.items())
     return (
         lines.where(f"csv_line NOT RLIKE {literal(SKIPPED)}")
-        .selectExpr("*", f"from_csv(csv_line, {as_text}, map({listed(CSV_OPTIONS)})) AS fields")
+        .withColumn("fields", F.from_csv("csv_line", as_text, CSV_OPTIONS))
         .selectExpr(
             "line_no",
             "csv_line",

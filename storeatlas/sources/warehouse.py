@@ -106,7 +106,7 @@ COLUMN_NOTES = {
     "coords_arrondies": "A coordinate has suspiciously few decimals.",
     "coords_incoherentes": "Name and position point to different communes.",
     "coords_corrigees": "The position was moved to its commune's centre.",
-    "coords_correction_requise": "The matched commune is too far away for the position to be right.",
+    "coords_correction_requise": "The position is too far from the matched commune to be right.",
     "ville_extraite": "The city read from the store's name.",
     "code_insee_from_name": "Code of the commune that best fits that city.",
     "commune_nom_from_name": "Name of the commune that best fits that city.",

@@ -47,7 +47,9 @@ def stores_changing_commune(
     dimension: DataFrame, old: DataFrame, new: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Current stores whose nearest commune is not the same in two clean lists."""
-    stores = spread(dimension.where(f"is_current AND {is_located()}").select("magasin_key", *POSITION))
+    stores = spread(
+        dimension.where(f"is_current AND {is_located()}").select("magasin_key", *POSITION)
+    )
     for edition, communes in (("old", old), ("new", new)):
         stores = as_places(communes).with_nearest(stores, edition, rules.geocode_radius_km)
     both = struct(

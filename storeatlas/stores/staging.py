@@ -42,7 +42,13 @@ def distinct_stores(staged: DataFrame) -> DataFrame:
 
     The latest load wins; name and position settle ties, so input order never matters.
     """
-    order = ["-unix_micros(loaded_at)", "isnull(nom_magasin)", "nom_magasin", "latitude", "longitude"]
+    order = [
+        "-unix_micros(loaded_at)",
+        "isnull(nom_magasin)",
+        "nom_magasin",
+        "latitude",
+        "longitude",
+    ]
     return first_per_key(staged, STORE_KEY, order, "count(*) AS copies")
 
 

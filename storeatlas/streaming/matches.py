@@ -66,7 +66,9 @@ def sightings(records: DataFrame) -> DataFrame:
 
 def _around(known: DataFrame, new: DataFrame) -> DataFrame:
     """The known sightings that are close enough in time to the span of the new ones."""
-    first, last = new.selectExpr("coalesce(min(min_micros), 0)", "coalesce(max(max_micros), 0)").first()
+    first, last = new.selectExpr(
+        "coalesce(min(min_micros), 0)", "coalesce(max(max_micros), 0)"
+    ).first()
     return known.where(f"max_micros >= {first - MAX_LAG} AND min_micros <= {last + MAX_LAG}")
 
 

@@ -22,7 +22,13 @@ COMMUNES = [
     ("01005", "L'Haÿ-sur-Œuvre", "01020", 47.413, 1.522),
     ("01006", "Großbach", "01030", 48.931, 7.713),
     ("01007", "Y", "01040", 49.803, 2.993),
-    ("01008", "Saint-Remy-en-Bouzevanne-Saint-Genestre-et-Issonne-les-Deux-Églises", "01050", 48.6, 4.6),
+    (
+        "01008",
+        "Saint-Remy-en-Bouzevanne-Saint-Genestre-et-Issonne-les-Deux-Églises",
+        "01050",
+        48.6,
+        4.6,
+    ),
     ("01009", "Sanscentre", "01060", None, 3.0),
     ("2A001", "Porto-Valdo", "20000", 41.0, 9.287),
     ("98601", "Matavai", "98600", -13.3, 179.999),
@@ -101,7 +107,9 @@ def with_typos(text: str, count: int, rng: random.Random) -> str:
 
 def _shop(rng: random.Random) -> tuple:
     _, city, _, latitude, longitude = rng.choice([c for c in COMMUNES if c[3] is not None])
-    name = with_typos(f"{rng.choice(['ZORVA', 'KIPLO', 'BO'])} {city.upper()}", rng.randrange(3), rng)
+    name = with_typos(
+        f"{rng.choice(['ZORVA', 'KIPLO', 'BO'])} {city.upper()}", rng.randrange(3), rng
+    )
     name = rng.choice([name] * 5 + [name.title(), rng.choice(ODD_NAMES)])
     drift = rng.choice([0, 0.002, 0.002, 0.006, 0.05, 0.4, 2])
     position = (
@@ -118,7 +126,11 @@ def _feed(ids: list[int], rng: random.Random) -> list[tuple]:
 
 
 def _updates(rng: random.Random) -> list[tuple]:
-    shops = [_shop(rng) for _ in range(25)] + [(None, 47.0, 2.0), ("", 47.0, 2.0), ("BO", None, 2.0)]
+    shops = [_shop(rng) for _ in range(25)] + [
+        (None, 47.0, 2.0),
+        ("", 47.0, 2.0),
+        ("BO", None, 2.0),
+    ]
     rows = []
     for number in range(400):
         source, store = rng.choice([("TH", 1), (rng.choice(["TH", "GI"]), rng.randrange(1, 25))])
@@ -136,7 +148,12 @@ def _dimension(th: list[tuple], rng: random.Random) -> list[tuple]:
         store, name, latitude, longitude, _ = th[0] if number % 4 == 0 else rng.choice(th)
         source = rng.choice(["TH"] * 14 + ["GI", "GI", "th", "GI ", "", "a/b=c", "ÉTÉ"])
         state = rng.choice([(name, latitude, longitude), (None, latitude, None), _shop(rng)])
-        commune = (None, rng.choice([None, "01000", "01060", "77777"]), "D", rng.choice([None, "R", "r"]))
+        commune = (
+            None,
+            rng.choice([None, "01000", "01060", "77777"]),
+            "D",
+            rng.choice([None, "R", "r"]),
+        )
         flags = (rng.choice([True, True, False, None]) for _ in range(3))
         period = (rng.choice(INSTANTS), rng.choice([None] * 6 + INSTANTS), rng.random() < 0.6)
         identity = rng.choice([str(store)] * 9 + [f"0{store}"])
@@ -166,11 +183,24 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "commune_file": list(enumerate(kept_lines + kept_lines[:2] + ODD_LINES, 1)),
         "dim_magasin": _dimension(th, rng),
         "pair_reviews": [
-            (n, rng.choice(th_ids[:12]), rng.choice(gi_ids[:9]), rng.choice(verdicts), rng.choice(INSTANTS))
+            (
+                n,
+                rng.choice(th_ids[:12]),
+                rng.choice(gi_ids[:9]),
+                rng.choice(verdicts),
+                rng.choice(INSTANTS),
+            )
             for n in range(150)
         ],
         "commune_reviews": [
-            (n, "TH", rng.randrange(220), rng.choice(COMMUNES)[0], rng.choice(verdicts), rng.choice(INSTANTS))
+            (
+                n,
+                "TH",
+                rng.randrange(220),
+                rng.choice(COMMUNES)[0],
+                rng.choice(verdicts),
+                rng.choice(INSTANTS),
+            )
             for n in range(150)
         ],
     }

@@ -78,7 +78,9 @@ def tuples(rows: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
         rows = rows.toArrow()
     if isinstance(rows, pa.Table):
         rows = zip(*(column.to_pylist() for column in rows.columns))
-    in_utc = (tuple(v.astimezone(UTC) if isinstance(v, datetime) else v for v in row) for row in rows)
+    in_utc = (
+        tuple(v.astimezone(UTC) if isinstance(v, datetime) else v for v in row) for row in rows
+    )
     return sorted(in_utc, key=_order)
 
 
@@ -126,6 +128,9 @@ def scattered(count: int, degrees: float, rng: random.Random) -> list[tuple[floa
     """Positions around an inland spot, the date line and the north pole."""
     anchors = rng.choices([(47.0, 2.0), (-13.0, 180.0), (90 - degrees, 0.0)], [3, 1, 1], k=count)
     return [
-        (lat + rng.uniform(-degrees, degrees), (lon + rng.uniform(-degrees, degrees) + 180) % 360 - 180)
+        (
+            lat + rng.uniform(-degrees, degrees),
+            (lon + rng.uniform(-degrees, degrees) + 180) % 360 - 180,
+        )
         for lat, lon in anchors
     ]

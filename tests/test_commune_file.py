@@ -15,7 +15,9 @@ def test_written_fields_come_back(spark):
     rng = random.Random(9)
     lines, expected = [], []
     for number in range(3000):
-        texts = ["".join(rng.choices('0é ,"\\#\t\n\r\'', k=rng.randrange(n < 2, 5))) for n in range(7)]
+        texts = [
+            "".join(rng.choices('0é ,"\\#\t\n\r\'', k=rng.randrange(n < 2, 5))) for n in range(7)
+        ]
         texts[1] *= 9000 if number == 0 else 1
         written = io.StringIO()
         quoting = rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])

@@ -61,7 +61,9 @@ def test_history_builds_up_through_stops_and_repeats(spark, tmp_path, monkeypatc
     run.build(["dimension"], force=True)
     DailyRun(spark, tuesday, output, WEDNESDAY).build(["dimension"])
     assert_same_rows(
-        run.table("dimension").select("magasin_id", "latitude", "valid_from", "valid_to", "is_current"),
+        run.table("dimension").select(
+            "magasin_id", "latitude", "valid_from", "valid_to", "is_current"
+        ),
         [
             ("1", 47.001, MONDAY, TUESDAY, False),
             ("1", 47.002, TUESDAY, None, True),
@@ -91,7 +93,8 @@ def test_selecting_stages():
 def test_checks_can_stop_at_the_first_error(spark, odd_dir, tmp_path):
     gate = DailyRun(spark, odd_dir, str(tmp_path), MONDAY).check(fail_fast=True)
     assert gate.blocked
-    assert set(tuples(Warehouse(spark, str(tmp_path))["check_verdicts"].read().select("suite"))) == {("feeds",)}
+    recorded = Warehouse(spark, str(tmp_path))["check_verdicts"].read()
+    assert set(tuples(recorded.select("suite"))) == {("feeds",)}
 
 
 def test_a_stopped_or_repeated_archive_run_loses_and_doubles_nothing(spark, odd_dir, monkeypatch):
@@ -124,7 +127,8 @@ def test_a_restore_that_loses_rows_does_not_go_live(spark, odd_dir, monkeypatch)
 
 
 def test_command_line(spark, tmp_path, odd_dir, capsys):
-    feeds, output = small_feeds(tmp_path / "in", (1, "ZORVA BELMIRE", 47.001)), str(tmp_path / "out")
+    feeds = small_feeds(tmp_path / "in", (1, "ZORVA BELMIRE", 47.001))
+    output = str(tmp_path / "out")
     folders = ["--input", feeds, "--output", output]
     edition = tmp_path / "communes.csv"
     edition.write_text("code_insee,nom\r\n01009,Belmire,01999,01,D,1,R,47.0,2.0\r\nbroken\r\n")

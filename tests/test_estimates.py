@@ -41,7 +41,9 @@ def test_approximate_pairs_are_nearly_all_the_true_ones(spark, world):
 def test_approximate_commune_match_rarely_misses(spark, world):
     folder, model = world
     approximate = positions.approx_commune_match(spark, folder)
-    exact = {row[:2]: row for row in tuples(model.result("enrich_stores").select(approximate.columns))}
+    exact = {
+        row[:2]: row for row in tuples(model.result("enrich_stores").select(approximate.columns))
+    }
     found = tuples(approximate)
     right = [row for row in found if row[2] == exact[row[:2]][2]]
     assert all(0.3 < row[3] <= exact[row[:2]][3] for row in found)
@@ -83,7 +85,11 @@ def test_competitor_density(spark, world):
     found = tuples(market.approx_competitor_density(spark, folder))
     assert [row[:2] for row in found] == [store[:2] for store in stores.values()]
     for key, brand, estimate in found:
-        kms = [distance_km(stores[key][2:], other[2:]) for other in stores.values() if other[1] != brand]
+        kms = [
+            distance_km(stores[key][2:], other[2:])
+            for other in stores.values()
+            if other[1] != brand
+        ]
         assert sum(km < 4.5 for km in kms) <= estimate <= sum(km < 5.5 for km in kms)
 
 

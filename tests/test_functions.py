@@ -54,7 +54,10 @@ def test_city_in(check):
         ("SUPER Z ÉVRA ", "Z ÉVRA"),
         ("CAFÉ L'éCLAVON", "CAFÉ L'ÉCLAVON"),
         ("ZORVA Y", "ZORVA Y"),
-        *((name, None) for name in ("ZORVA 2", "Zorva Bel", " ZORVA", "ZORVA BEL\n", "Y", "", None)),
+        *(
+            (name, None)
+            for name in ("ZORVA 2", "Zorva Bel", " ZORVA", "ZORVA BEL\n", "Y", "", None)
+        ),
     )
 
 
@@ -82,7 +85,11 @@ def test_destination_is_at_the_asked_distance(check):
     check(
         geo.haversine_km(geo.POSITION, reached),
         "latitude double, longitude double, bearing double",
-        *((lat, 179.9, b, pytest.approx(40)) for lat in (-60.0, 0.0, 90.0) for b in (0.0, 1.0, 4.0)),
+        *(
+            (lat, 179.9, b, pytest.approx(40))
+            for lat in (-60.0, 0.0, 90.0)
+            for b in (0.0, 1.0, 4.0)
+        ),
     )
 
 
@@ -99,7 +106,14 @@ def test_position_flags(check):
 
 
 def test_gravity_bands_exclude_their_lower_end(check):
-    cases = {1.0: "OK", 1.001: "MINEURE", 10.0: "MINEURE", 50.0: "MAJEURE", 50.1: "CRITIQUE", None: "OK"}
+    cases = {
+        1.0: "OK",
+        1.001: "MINEURE",
+        10.0: "MINEURE",
+        50.0: "MAJEURE",
+        50.1: "CRITIQUE",
+        None: "OK",
+    }
     check(geo.gravity("km"), "km double", *cases.items())
 
 
@@ -146,7 +160,11 @@ def test_keys(check):
         "magasin_id string, source_system string",
         ("512", "TH", md5("512-TH-2025-11-10 06:00:00")),
     )
-    check(f"{keys.surrogate_key('a', 'b')} = {keys.surrogate_key('b', 'a')}", "a string, b string", (None, "", False))
+    check(
+        f"{keys.surrogate_key('a', 'b')} = {keys.surrogate_key('b', 'a')}",
+        "a string, b string",
+        (None, "", False),
+    )
 
 
 @pytest.mark.parametrize(

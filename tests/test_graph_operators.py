@@ -41,13 +41,22 @@ def test_greedy_assignment_with_ties_and_copies(spark, groups, max_task_rows):
         for n in range(10 * groups)
     ]
     ranked = sorted(
-        (grades[left, right], a, b) for left, a in members for right, b in members if (left, right) in grades
+        (grades[left, right], a, b)
+        for left, a in members
+        for right, b in members
+        if (left, right) in grades
     )
     kept = {}
     for _, a, b in ranked:
         if a not in kept and b not in kept.values():
             kept[a] = b
 
-    links = frame(spark, [(*k, g) for k, g in grades.items()], "left_group string, right_group string, grade bigint")
-    assigned = assign_greedily(links, frame(spark, members, "member_group string, id bigint"), max_task_rows)
+    links = frame(
+        spark,
+        [(*k, g) for k, g in grades.items()],
+        "left_group string, right_group string, grade bigint",
+    )
+    assigned = assign_greedily(
+        links, frame(spark, members, "member_group string, id bigint"), max_task_rows
+    )
     assert_same_rows(assigned.select("left_id", "right_id"), kept.items())

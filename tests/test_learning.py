@@ -36,7 +36,9 @@ def test_duplicate_scores(spark, folder, validated):
     warehouse = Warehouse(spark)
     scores = learned.learned_duplicate_scores(spark, folder, warehouse.folder)
     chance = {row[:2]: row[2] for row in tuples(scores)}
-    reviews = SqlModel(folder).select(f"SELECT th_id, gi_id, same_store FROM pair_reviews WHERE {LATER}")
+    reviews = SqlModel(folder).select(
+        f"SELECT th_id, gi_id, same_store FROM pair_reviews WHERE {LATER}"
+    )
     yes, no = (
         [chance[row[:2]] for row in tuples(reviews) if row[:2] in chance and row[2] is verdict]
         for verdict in (True, False)
@@ -52,14 +54,18 @@ def test_duplicate_scores(spark, folder, validated):
 
 def test_commune_match(spark, folder):
     warehouse = Warehouse(spark)
-    chosen = {r[:2]: r[2] for r in tuples(learned.learned_commune_match(spark, folder, warehouse.folder))}
+    chosen = {
+        r[:2]: r[2] for r in tuples(learned.learned_commune_match(spark, folder, warehouse.folder))
+    }
     reviews = SqlModel(folder).select(
         f"SELECT source_system, id, code_insee FROM commune_reviews WHERE is_correct AND {LATER}"
     )
     right = [chosen[row[:2]] == row[2] for row in tuples(reviews) if row[:2] in chosen]
     assert mean(right) >= 0.88
     assert recorded_quality(warehouse) == (pytest.approx(mean(right)), len(right))
-    assert commune_match.CLASSIFIER.load(warehouse).numFeatures == len(commune_match.CLASSIFIER.features)
+    assert commune_match.CLASSIFIER.load(warehouse).numFeatures == len(
+        commune_match.CLASSIFIER.features
+    )
 
 
 def test_anomaly_level(spark, folder, validated):
@@ -106,7 +112,9 @@ def contradicted_dir(tmp_path_factory) -> str:
     ],
     ids=["commune_match", "duplicate_scores"],
 )
-def test_odd_rows_are_scored_whatever_the_later_verdicts(spark, odd_dir, contradicted_dir, query, keys):
+def test_odd_rows_are_scored_whatever_the_later_verdicts(
+    spark, odd_dir, contradicted_dir, query, keys
+):
     model = SqlModel(odd_dir)
     model.result("confirmed_duplicate_pairs")
     scored = tuples(query(spark, odd_dir))

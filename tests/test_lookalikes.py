@@ -20,7 +20,15 @@ from tests.support import (
 )
 
 SCHEMA = "id int, name string, latitude double, longitude double, kind int"
-STEMS = ["", "AB", "ZORVA BELMIRE", "zorva belmire", "STRAßE ÉCLAVON 🛒", "AAAAAAAAAAAAAAAAAAAA", "KIPLO SAINT-AUBRÈNE-SOUS-BOIS LES HALLES"]
+STEMS = [
+    "",
+    "AB",
+    "ZORVA BELMIRE",
+    "zorva belmire",
+    "STRAßE ÉCLAVON 🛒",
+    "AAAAAAAAAAAAAAAAAAAA",
+    "KIPLO SAINT-AUBRÈNE-SOUS-BOIS LES HALLES",
+]
 
 
 def shops(count: int, seed: int) -> list[tuple]:

@@ -1,4 +1,4 @@
-"""Jobs that sum pairs up stay cheap when both feeds hold thousands of copies of one made-up shop."""
+"""Jobs that sum pairs up stay cheap when both feeds hold masses of copies of one made-up shop."""
 
 from __future__ import annotations
 

@@ -16,7 +16,9 @@ PERIODS = "key string, id int, valid_from int, valid_to int"
 @pytest.mark.parametrize("max_window_rows", [10**6, 20])
 def test_scans(spark, max_window_rows):
     rng = random.Random(1)
-    rows = [(rng.choice(["hot", None, str(n % 40)]), n // 50, n, rng.randrange(99)) for n in range(400)]
+    rows = [
+        (rng.choice(["hot", None, str(n % 40)]), n // 50, n, rng.randrange(99)) for n in range(400)
+    ]
     expected = []
     for row in rows:
         before = [other[3] for other in rows if other[0] == row[0] and other[2] < row[2]]
@@ -56,13 +58,17 @@ def periods(open_end: int | None) -> list[tuple]:
 
 def test_overlaps(spark, hot):
     rows = periods(open_end=999)
-    pairs = [(a, b) for a in rows for b in rows if a[0] == b[0] and a[2] < b[2] < a[3] and a[2] < b[3]]
+    pairs = [
+        (a, b) for a in rows for b in rows if a[0] == b[0] and a[2] < b[2] < a[3] and a[2] < b[3]
+    ]
     table = frame(spark, rows, PERIODS)
     assert_same_rows(
         intervals.overlapping_periods(table, ["key"], "id").select("key", "earlier.*", "later.*"),
         [(a[0], *a[2:], *b[2:]) for a, b in pairs],
     )
-    assert_same_rows(intervals.periods_overlapping_earlier(table, ["key"], "id"), {b for _, b in pairs})
+    assert_same_rows(
+        intervals.periods_overlapping_earlier(table, ["key"], "id"), {b for _, b in pairs}
+    )
 
 
 def test_period_in_force(spark, hot):
@@ -71,7 +77,9 @@ def test_period_in_force(spark, hot):
     asked = [(*instant, n) for n, instant in enumerate(instants)]
 
     def winner(key, at, _):
-        holding = [(p[2], p[1]) for p in rows if p[0] == key and p[2] <= at and (p[3] is None or at < p[3])]
+        holding = [
+            (p[2], p[1]) for p in rows if p[0] == key and p[2] <= at and (p[3] is None or at < p[3])
+        ]
         return max(holding)[1] if holding else None
 
     found = intervals.with_period_in_force(

@@ -103,7 +103,8 @@ def test_too_many_hot_keys_are_not_broadcast(spark):
     keys = spark.range(0, 300_000, 2)
     assert fetch_if_small(keys) is None
     hot = HotKeys(keys)
-    assert hot and hot.only(spark.range(9)).count() == 5 and hot.without(spark.range(9)).count() == 4
+    assert hot.only(spark.range(9)).count() == 5
+    assert hot.without(spark.range(9)).count() == 4
 
 
 def test_repeats_are_thinned_before_any_shuffle(spark):

@@ -28,7 +28,9 @@ def test_nearest_competitor(spark, monkeypatch, brands):
     rows = stores_with_a_hot_spot(brands)
     expected = []
     for key, brand, *position in rows:
-        rivals = [(distance_km(position, other[2:]), other[0]) for other in rows if other[1] != brand]
+        rivals = [
+            (distance_km(position, other[2:]), other[0]) for other in rows if other[1] != brand
+        ]
         expected.append((key, brand, *reversed(min(rivals, default=(None, None)))))
     dimension = frame(spark, rows, STORES).selectExpr("*", "true AS is_current")
     assert_same_rows(nearest_competitors(dimension), expected)
@@ -37,10 +39,15 @@ def test_nearest_competitor(spark, monkeypatch, brands):
 def test_counts_in_squares_are_exact_at_their_edges(spark):
     rng = random.Random(8)
     lattice = [
-        (rng.choice("ab"), round(47 + rng.randrange(40) / 1000, 3), round(rng.randrange(40) / 1000, 3))
+        (
+            rng.choice("ab"),
+            round(47 + rng.randrange(40) / 1000, 3),
+            round(rng.randrange(40) / 1000, 3),
+        )
         for _ in range(1500)
     ]
-    centres, points = set(lattice[:200]) | {("c", 47.0, 0.0), ("a", 0.0, 0.0)}, Counter(lattice[200:])
+    centres = {*lattice[:200], ("c", 47.0, 0.0), ("a", 0.0, 0.0)}
+    points = Counter(lattice[200:])
 
     def inside(scope, lat, lon) -> int:
         near = (p for p in points if abs(p[1] - lat) < 0.01 and abs(p[2] - lon) < 0.01)

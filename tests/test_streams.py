@@ -57,5 +57,7 @@ def test_shuffled_batches_and_a_crash(spark, odd_dir, tmp_path, monkeypatch, job
     assert_same_rows(warehouse[job].read(), model.result(DEFINITIONS[job]))
     assert all(spark.conf.get(setting, None) is None for setting in STATE_SETTINGS)
     if job == "staged_updates":
-        rest = "SELECT update_id FROM feed_updates EXCEPT SELECT update_id FROM stream_stage_updates"
-        assert_same_rows(warehouse["quarantined_updates"].read().select("update_id"), model.select(rest))
+        rest = "SELECT update_id FROM feed_updates EXCEPT SELECT update_id FROM complete_records"
+        assert_same_rows(
+            warehouse["quarantined_updates"].read().select("update_id"), model.select(rest)
+        )
