@@ -49,10 +49,11 @@ def contributions(duplicates: ProfileLinks) -> DataFrame:
             "inline(array(struct(th.profile, gi.copies), struct(gi.profile, th.copies)))",
         )
         .selectExpr("*", f"{golden_key('golden_nom', GOLDEN)} AS golden_id")
-        .groupBy("golden_id", "golden_nom", "golden_source", "profile")
+        .groupBy("golden_id", "golden_nom", "profile")
         .agg(
             *exprs(
                 *(f"max({column}) AS {column}" for column in (*GOLDEN, "golden_loaded_at")),
+                "min(golden_source) AS golden_source",
                 "sum(double(copies)) AS pairs",
                 f"sum(double(copies) * {millionths('merge_name_similarity')}) AS similarity_sum",
                 "sum(copies * merge_distance_km) AS km_sum",
