@@ -126,14 +126,16 @@ def threshold_sweep(
         ["th_id", "gi_id"],
         ["-unix_micros(reviewed_at)", "~review_id"],
     )
+    measured = with_both_stores(latest, comparable(validated)).selectExpr(
+        "same_store",
+        f"{similarity('th.name', 'gi.name')} AS alike",
+        f"{haversine_km(POSITION.of('th'), POSITION.of('gi'))} AS km",
+    )
+    # A pair without a verdict counts nowhere, but keeps the grid whole if there is no other.
+    blank = reviews.sparkSession.sql("SELECT NULL, NULL, NULL")
     predicted = "alike >= min_similarity_pct / 100 AND km <= max_distance_m / 1000"
     return (
-        with_both_stores(latest, comparable(validated))
-        .selectExpr(
-            "same_store",
-            f"{similarity('th.name', 'gi.name')} AS alike",
-            f"{haversine_km(POSITION.of('th'), POSITION.of('gi'))} AS km",
-        )
+        measured.union(blank)
         .selectExpr(
             "*",
             f"explode(array({listed(similarity_pcts)})) AS min_similarity_pct",
