@@ -6,7 +6,7 @@ positions and levels are used, never the commune list.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml import Model
 from pyspark.sql import DataFrame
 
 from storeatlas.functions.geo import POSITION, has_whole_degree, haversine_km
@@ -88,9 +88,7 @@ def _with_distances(stores: DataFrame, cities: DataFrame) -> DataFrame:
     return stores
 
 
-def predict(
-    stores: DataFrame, model: RandomForestClassificationModel, cities: DataFrame
-) -> DataFrame:
+def predict(stores: DataFrame, model: Model, cities: DataFrame) -> DataFrame:
     """The `predicted_level` and its `probability`, from a store's name and position alone."""
     asked = _with_readings(stores.selectExpr("magasin_id", "nom_magasin", *POSITION, "-1 AS fold"))
     return CLASSIFIER.with_chances(_with_distances(asked, cities), model).selectExpr(
@@ -110,7 +108,7 @@ def learn_and_predict(known: DataFrame, unknown: DataFrame, warehouse: Warehouse
     known = materialize(_with_readings(known).selectExpr("*", fold))
     cities = materialize(_learn_cities(known))
     model = CLASSIFIER.train(_with_distances(known, cities), f"array_position({LEVELS}, level) - 1")
-    CLASSIFIER.save(warehouse, model, {"cities": cities})
+    CLASSIFIER.save(warehouse, model, cities=cities)
 
     predicted = materialize(predict(unknown, model, cities))
     checked = predicted.join(unknown, "magasin_id")

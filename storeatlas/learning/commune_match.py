@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml import Model
 from pyspark.sql import DataFrame
 
 from storeatlas.functions.geo import POSITION, haversine_km
@@ -30,10 +30,20 @@ FIT = (
 )
 KM = haversine_km(POSITION, CENTRE.of("place"))
 
-CLASSIFIER = Classifier(
-    "commune_match",
-    ("fit", "best.fit", "best.fit - fit", "km", "km - nearest_km", "abs(km + best.nearness)"),
-)
+# The name points to no commune in particular, so only the position is left to go by.
+UNNAMED = "best_fit < 0.7"
+
+FEATURES = {
+    "fit": "fit",
+    "fits_well": "fit >= 0.8",
+    "fit_shortfall": "best_fit - fit",
+    "is_best_by_name": "fit = best_fit AND km = best_km",
+    "distance": "log1p(km)",
+    "is_nearest": "km <= nearest_km",
+    "is_nearest_of_unnamed": f"{UNNAMED} AND km <= nearest_km",
+    "detour_of_unnamed": f"if({UNNAMED}, log1p(greatest(km - nearest_km, 0)), 0)",
+}
+CLASSIFIER = Classifier("commune_match", tuple(FEATURES.values()), smooth=True)
 
 
 def _plainly_named(clean_communes: DataFrame) -> DataFrame:
@@ -44,7 +54,7 @@ def _plainly_named(clean_communes: DataFrame) -> DataFrame:
 def with_candidates(
     stores: DataFrame, clean_communes: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Add each store's `candidates`, and the `best` fit and distance among them.
+    """Add each store's `candidates`, and the fit and distance of the best-fitting one.
 
     `stores` also has `code_insee_from_gps`, the code of the nearest commune.
     """
@@ -66,7 +76,12 @@ def with_candidates(
     return (
         rows.selectExpr(*kept, f"{pooled} AS candidates")
         .selectExpr("*", f"array_max(transform(candidates, place -> {ranked})) AS best")
-        .selectExpr("*", f"{haversine_km(POSITION, CENTRE.of('nearest'))} AS nearest_km")
+        .selectExpr(
+            "* EXCEPT (best, nearest)",
+            "best.fit AS best_fit",
+            "-best.nearness AS best_km",
+            f"{haversine_km(POSITION, CENTRE.of('nearest'))} AS nearest_km",
+        )
     )
 
 
@@ -74,10 +89,12 @@ def _measured(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"{FIT} AS fit", f"{KM} AS km")
 
 
-def choose(candidates: DataFrame, model: RandomForestClassificationModel) -> DataFrame:
+def choose(candidates: DataFrame, model: Model) -> DataFrame:
     """The likeliest commune of each row of `with_candidates`, with its `probability`."""
     options = candidates.selectExpr("* EXCEPT (candidates)", "explode(candidates) AS place")
-    scored = CLASSIFIER.with_chances(_measured(options), model).selectExpr(
+    # A commune farther away than the best-fitting one loses on both counts.
+    options = _measured(options).where("km <= best_km")
+    scored = CLASSIFIER.with_chances(options, model).selectExpr(
         *STORE_KEY, "place.code_insee", "chances[1] AS probability", "fit", "km"
     )
     order = ["-probability", "-fit", "km", "code_insee"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml import Model
 from pyspark.sql import DataFrame
 
 from storeatlas.functions.geo import POSITION, haversine_km
@@ -49,7 +49,7 @@ def pair_features(pairs: DataFrame, validated: DataFrame) -> DataFrame:
     )
 
 
-def score(features: DataFrame, model: RandomForestClassificationModel) -> DataFrame:
+def score(features: DataFrame, model: Model) -> DataFrame:
     """The `probability` of each row of `pair_features`, and whether it `is_duplicate`."""
     return (
         CLASSIFIER.with_chances(features, model)

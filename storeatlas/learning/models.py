@@ -3,85 +3,105 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml import Model
+from pyspark.ml.classification import (
+    LogisticRegression,
+    LogisticRegressionModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeatlas.functions.sql import literal
-from storeatlas.session import materialize
+from storeatlas.session import materialize, task_count
 from storeatlas.sources.warehouse import Warehouse
 
-EXAMPLES_PER_TASK = 100_000
+EXAMPLES_PER_TASK = 4000
+
+
+def _feature_values(features: Sequence[str]) -> str:
+    values = (f"coalesce(nanvl(double({feature}), NULL), -1)" for feature in features)
+    return f"array({', '.join(values)})"
 
 
 def feature_vector(features: Sequence[str]) -> Column:
     """Numeric or boolean expressions as one vector, in which -1 stands for a missing value."""
-    values = ", ".join(f"coalesce(nanvl(double({feature}), NULL), -1)" for feature in features)
-    return array_to_vector(F.expr(f"array({values})")).alias("features")
+    return array_to_vector(F.expr(_feature_values(features))).alias("features")
 
 
 def training_set(
     examples: DataFrame, features: Sequence[str], label: str, classes: int
 ) -> DataFrame:
-    """Examples as `features` and `label`, laid out the same way whatever their order.
+    """The different examples as `features`, `label` and `weight`, laid out by content alone.
 
     One blank example of each class is added, so that training also works on a table that has
     no verdicts yet, or only verdicts of one kind.
     """
-    blanks = examples.sparkSession.range(0, classes, 1, 1).select(
-        feature_vector(["NULL"] * len(features)), F.expr("double(id)")
+    numbers = f"{_feature_values(features)} AS numbers"
+    given = examples.selectExpr(numbers, f"double({label}) AS label")
+    blank = _feature_values(["NULL"] * len(features))
+    blanks = examples.sparkSession.range(0, classes, 1, 1).selectExpr(blank, "double(id)")
+    rows = materialize(given.union(blanks).groupBy("numbers", "label").count())
+    tasks = min(math.ceil(rows.count() / EXAMPLES_PER_TASK), task_count(rows.sparkSession))
+    return (
+        rows.repartition(tasks, "numbers", "label")
+        .sortWithinPartitions("numbers", "label")
+        .select(array_to_vector(F.col("numbers")), "label", "count")
+        .toDF("features", "label", "weight")
+    )
+
+
+def _forest() -> RandomForestClassifier:
+    return RandomForestClassifier(
+        numTrees=20,
+        maxDepth=7,
+        maxBins=64,
+        minInstancesPerNode=3,
+        featureSubsetStrategy="0.5",
+        seed=1,
     )
-    given = examples.select(feature_vector(features), F.expr(f"double({label}) AS label"))
-    rows = materialize(given.union(blanks))
-    tasks = math.ceil(rows.count() / EXAMPLES_PER_TASK)
-    values = vector_to_array(F.col("features"))
-    return rows.repartition(tasks).sortWithinPartitions(values, "label")
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A random forest over expressions `features`, for labels numbered from 0."""
+    """A model over expressions `features`, for labels numbered from 0.
+
+    It is a random forest, unless it must be `smooth`. A forest's scores are too noisy to rank
+    cases that are nearly alike, so a logistic regression is used then.
+    """
 
     name: str
     features: Sequence[str]
     classes: int = 2
+    smooth: bool = False
+
+    def train(self, examples: DataFrame, label: str) -> Model:
+        """Fit a model to the expression `label`."""
+        learner = LogisticRegression(regParam=0.01, tol=1e-4) if self.smooth else _forest()
+        rows = training_set(examples, self.features, label, self.classes)
+        return learner.setWeightCol("weight").fit(rows)
 
-    def train(self, examples: DataFrame, label: str) -> RandomForestClassificationModel:
-        """Fit a forest to the expression `label`."""
-        forest = RandomForestClassifier(
-            numTrees=20,
-            maxDepth=7,
-            maxBins=64,
-            minInstancesPerNode=3,
-            featureSubsetStrategy="0.5",
-            seed=1,
-        )
-        return forest.fit(training_set(examples, self.features, label, self.classes))
-
-    def with_chances(self, rows: DataFrame, model: RandomForestClassificationModel) -> DataFrame:
+    def with_chances(self, rows: DataFrame, model: Model) -> DataFrame:
         """Add `chances`, the array of each class's probability."""
         scored = model.transform(rows.select("*", feature_vector(self.features)))
         return scored.select(*rows.columns, vector_to_array(F.col("probability")).alias("chances"))
 
-    def save(
-        self,
-        warehouse: Warehouse,
-        model: RandomForestClassificationModel,
-        tables: Mapping[str, DataFrame] | None = None,
-    ) -> None:
+    def save(self, warehouse: Warehouse, model: Model, **tables: DataFrame) -> None:
         """Store a new version of the model, with any `tables` that its features are built from."""
         with warehouse.new_model_folder(self.name) as folder:
-            model.save(f"{folder}/forest")
-            for name, rows in (tables or {}).items():
+            model.save(f"{folder}/model")
+            for name, rows in tables.items():
                 rows.write.parquet(f"{folder}/{name}")
 
-    def load(self, warehouse: Warehouse) -> RandomForestClassificationModel:
+    def load(self, warehouse: Warehouse) -> Model:
         """The latest completely saved model."""
-        return RandomForestClassificationModel.load(f"{warehouse.model_folder(self.name)}/forest")
+        kind = LogisticRegressionModel if self.smooth else RandomForestClassificationModel
+        return kind.load(f"{warehouse.model_folder(self.name)}/model")
 
     def load_table(self, warehouse: Warehouse, name: str) -> DataFrame:
         """A table saved with the latest model."""

@@ -15,7 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from storeatlas.analysis.market import last_known_stores, with_communes_in_reach
-from storeatlas.functions.sql import exprs, literal
+from storeatlas.functions.sql import exprs, listed, literal
 from storeatlas.learning.models import feature_vector, training_set
 from storeatlas.session import materialize
 
@@ -43,6 +43,7 @@ def score_sites(
 ) -> DataFrame:
     """Each commune's forecast, `revenue_index` (100 is a typical store) and score from 0 to 100.
 
+    The score is the percentage of communes with a lower index, and 100 for the best.
     `confidence` rises from 0 to 1 with the number of stores the commune has ever had.
     """
     nearby = with_communes_in_reach(last_known_stores(dimension), clean_communes, radius_km)
@@ -59,7 +60,8 @@ def score_sites(
         )
     )
     past = communes.selectExpr("before.*", "today.opened_last_year AS gained")
-    model = LinearRegression(regParam=0.01).fit(training_set(past, FEATURES, "gained", classes=2))
+    examples = training_set(past, FEATURES, "gained", classes=2)
+    model = LinearRegression(regParam=0.01, weightCol="weight").fit(examples)
 
     today = communes.selectExpr("code_insee", "nom_standard", "today.*")
     ever = "(open_stores + closed_stores)"
@@ -76,10 +78,11 @@ def score_sites(
         )
         .selectExpr("*", f"100 * {share} * survival_rate AS revenue_index")
     )
-    span = rated.selectExpr("struct(min(revenue_index) AS low, max(revenue_index) AS high)")
-    scaled = "try_divide(revenue_index - span.low, span.high - span.low)"
-    return rated.withColumn("span", span.scalar()).selectExpr(
+    steps = listed(n / 100 for n in range(1, 101))
+    percentiles = rated.selectExpr(f"approx_percentile(revenue_index, array({steps}))")
+    below = "size(filter(percentiles, step -> step < revenue_index))"
+    return rated.withColumn("percentiles", percentiles.scalar()).selectExpr(
         *rated.columns,
-        f"round(100 * coalesce({scaled}, 0.5), 1) AS potential_score",
+        f"if(revenue_index = array_max(percentiles), 100, {below}) AS potential_score",
         f"{ever} / ({ever} + {PRIOR_STORES}) AS confidence",
     )

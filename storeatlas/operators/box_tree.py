@@ -101,24 +101,25 @@ def nearest_with_other_label(points: DataFrame) -> DataFrame:
     tree = BoxTree(located, [*XYZ, *POSITION, "label", "key", "other_key"])
 
     # Neighbours along the curve give a first limit on how far a search needs to look.
-    along = f"OVER (PARTITION BY node div {FAN_OUT**2} ORDER BY node)"
+    along = "OVER (PARTITION BY patch ORDER BY search)"
     neighbours = ", ".join(
         f"lead(struct(x, y, z, label, other_key), {step}) {along}" for step in (-2, -1, 1, 2)
     )
     rivals = "filter(neighbours, n -> n.label != label OR n.other_key IS NOT NULL)"
     first_limit = f"array_min(transform({rivals}, n -> {_length('{0} - n.{0}')}))"
-    asker = [*POSITION, *XYZ, "label"]
+    asker = ["patch", "search", *POSITION, *XYZ, "label"]
     searches = (
-        tree.points.selectExpr("*", f"array({neighbours}) AS neighbours")
+        tree.points.selectExpr("*", "node AS search", f"node div {FAN_OUT**2} AS patch")
+        .repartition(task_count(points.sparkSession), "patch")
+        .selectExpr("*", f"array({neighbours}) AS neighbours")
         .where("other_key IS NULL")
         .selectExpr(*asker, f"coalesce({first_limit}, double('inf')) AS reach")
-        .repartition(task_count(points.sparkSession), *POSITION)
         .transform(_at_top)
     )
 
     has_rival = "low_label != label OR high_label != label OR low_other_key IS NOT NULL"
     promising = F.expr(f"box = parent AND {GAP} <= reach + {MARGIN_KM}D AND ({has_rival})")
-    tightened = f"least(reach, min({FAR_CORNER}) OVER (PARTITION BY latitude, longitude))"
+    tightened = f"least(reach, min({FAR_CORNER}) OVER (PARTITION BY patch, search))"
     for level in tree.top_down():
         opened = searches.join(level, promising)
         searches = (
@@ -130,7 +131,7 @@ def nearest_with_other_label(points: DataFrame) -> DataFrame:
     distance = haversine_km(POSITION, Position("low_latitude", "low_longitude"))
     rival = "if(low_label != label, low_key, low_other_key)"
     return (
-        opened.groupBy(*POSITION)
+        opened.groupBy("patch", *POSITION)
         .agg(*exprs(f"min(struct({distance} AS distance_km, {rival} AS nearest_key)) AS best"))
         .select(*POSITION, "best.*")
     )

@@ -26,7 +26,7 @@ from storeatlas.session import materialize, task_count
 
 # The search for the nearest place starts where a list spread over this area has about one.
 TYPICAL_AREA_KM2 = 1_000_000
-RADIUS_GROWTH = 4
+RADIUS_GROWTH = 5
 
 PROBES_PER_TASK = 100_000
 
@@ -87,8 +87,9 @@ class PlaceList:
         self._max_rows = max_broadcast_rows
         bare_fields = [StructField(field.name, field.dataType) for field in places.schema]
         self._list_type = ArrayType(StructType(bare_fields))
-        self._entries = places.selectExpr(
-            f"{struct(places.columns)} AS place", f"{_probe(name, position)} AS probe"
+        self._places = places.selectExpr("struct(*) AS place")
+        self._entries = places.distinct().selectExpr(
+            "struct(*) AS place", f"{_probe(name, position)} AS probe"
         )
         self._local = fetch_if_small(self._entries, max_broadcast_rows)
         self._count = self._entries.count() if self._local is None else self._local.num_rows
@@ -170,9 +171,9 @@ class PlaceList:
         """
         cell_km = 2 * radius_km
         cells = (
-            with_cells_in_reach(self._entries.drop("probe"), self._position, radius_km, cell_km)
+            with_cells_in_reach(self._places, self._position, radius_km, cell_km)
             .groupBy(F.expr("cell AS _cell"))
-            .agg(F.expr(f"collect_list(place) AS {out}"))
+            .agg(F.expr(f"collect_set(place) AS {out}"))
         )
         # A place is filed under at most eight cells, so the list's size bounds the table's.
         cells = materialize(cells) if self._local is None else F.broadcast(cells)
@@ -190,8 +191,11 @@ class PlaceList:
             radii.append(radii[-1] / RADIUS_GROWTH)
 
         columns, found = rows.columns, "NULL"
-        measured = f"transform(_around, place -> struct({self.km} AS km, place AS place))"
         for radius in reversed(radii):
+            # Latitude alone rules out most places, at a fraction of the cost of a distance.
+            degrees = literal(math.degrees((radius + RIM_KM) / EARTH_RADIUS_KM))
+            band = f"filter(_around, place -> abs({self._position.latitude} - latitude) < {degrees})"
+            measured = f"transform({band}, place -> struct({self.km} AS km, place AS place))"
             nearest = f"array_min(filter({measured}, c -> c.km < {literal(radius)}))"
             around = self.with_places_around(rows, "_around", radius, f"{found} IS NULL")
             rows, found = around.selectExpr(*columns, f"coalesce({found}, {nearest}) AS {out}"), out

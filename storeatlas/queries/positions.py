@@ -54,7 +54,7 @@ def enrich_stores(
 
 
 def approx_commune_match(
-    spark: SparkSession, input_dir: str, miss_share: float = 0.03
+    spark: SparkSession, input_dir: str, miss_share: float = 0.025
 ) -> DataFrame:
     """Nearly the match of `enrich_stores`, searching nationwide only where nothing near fits."""
     chain = chain_of(spark, input_dir)

@@ -37,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="storeatlas-")
     if not context.getCheckpointDir():
@@ -58,5 +58,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to cut work into when its cost is computing time rather than bytes."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    if _is_local(spark) and spark.conf.get(setting, None) is None:
+        return cores
+    return max(int(spark.conf.get(setting)), cores)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

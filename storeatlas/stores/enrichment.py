@@ -81,7 +81,7 @@ def match_in_box(
 def match_nearby_first(
     stores: DataFrame,
     clean_communes: DataFrame,
-    miss_share: float = 0.03,
+    miss_share: float = 0.025,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The match of `enrich`, except for about `miss_share` of the stores, at a lower cost.
@@ -104,7 +104,7 @@ def match_nearby_first(
         found = communes.with_closest_names(asked, "candidates", "asked", rules.name_similarity)
         return found.selectExpr("*", f"{unless_null(f'coalesce({best}, nearby)')} AS best")
 
-    sample = tried.orderBy(F.xxhash64(*STORE_KEY)).limit(CALIBRATION_STORES)
+    sample = spread(tried.orderBy(F.xxhash64(*STORE_KEY)).limit(CALIBRATION_STORES))
     misled = "if(nearby.place != best.place, -nearby.unlikeness, NULL)"
     tolerated = f"int(count(*) * {literal(miss_share)})"
     (enough,) = (

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from storeatlas.session import task_count
 from storeatlas.sources.inputs import Inputs
 from storeatlas.sources.warehouse import Warehouse
 from storeatlas.streaming import history, ingest, matches, monitors, state
@@ -54,9 +55,10 @@ def start_job(
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the `STATE_SETTINGS` that the session leaves open. A query copies them as it starts."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    wanted = STATE_SETTINGS | {"spark.sql.shuffle.partitions": task_count(spark)}
+    unset = [key for key in wanted if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, wanted[key])
     try:
         yield
     finally:
