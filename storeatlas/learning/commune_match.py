@@ -15,6 +15,7 @@ from storeatlas.functions.geo import POSITION, haversine_km
 from storeatlas.functions.sql import literal, struct
 from storeatlas.functions.text import plain_words, similarity, without_first_word, without_last_word
 from storeatlas.learning.models import Classifier, accuracy
+from storeatlas.operators.grid import MARGIN_KM
 from storeatlas.operators.skew import first_per_key, lookup, spread
 from storeatlas.rules import DEFAULT_RULES, Rules
 from storeatlas.session import materialize
@@ -32,15 +33,16 @@ KM = haversine_km(POSITION, CENTRE.of("place"))
 
 # The name points to no commune in particular, so only the position is left to go by.
 UNNAMED = "best_fit < 0.7"
+IS_NEAREST = f"km <= nearest_km + {MARGIN_KM}"
 
 FEATURES = {
     "fit": "fit",
     "fits_well": "fit >= 0.8",
     "fit_shortfall": "best_fit - fit",
-    "is_best_by_name": "fit = best_fit AND km = best_km",
+    "is_best_by_name": f"fit = best_fit AND km <= best_km + {MARGIN_KM}",
     "distance": "log1p(km)",
-    "is_nearest": "km <= nearest_km",
-    "is_nearest_of_unnamed": f"{UNNAMED} AND km <= nearest_km",
+    "is_nearest": IS_NEAREST,
+    "is_nearest_of_unnamed": f"{UNNAMED} AND {IS_NEAREST}",
     "detour_of_unnamed": f"if({UNNAMED}, log1p(greatest(km - nearest_km, 0)), 0)",
 }
 CLASSIFIER = Classifier("commune_match", tuple(FEATURES.values()), smooth=True)
@@ -93,7 +95,7 @@ def choose(candidates: DataFrame, model: Model) -> DataFrame:
     """The likeliest commune of each row of `with_candidates`, with its `probability`."""
     options = candidates.selectExpr("* EXCEPT (candidates)", "explode(candidates) AS place")
     # A commune farther away than the best-fitting one loses on both counts.
-    options = _measured(options).where("km <= best_km")
+    options = _measured(options).where(f"km <= best_km + {MARGIN_KM}")
     scored = CLASSIFIER.with_chances(options, model).selectExpr(
         *STORE_KEY, "place.code_insee", "chances[1] AS probability", "fit", "km"
     )

@@ -22,7 +22,7 @@ from storeatlas.session import materialize, task_count
 CELL_RADII = 4
 
 # A cell that would need more comparisons than this is crowded.
-MAX_CELL_PAIRS = 250_000
+MAX_CELL_PAIRS = 1_000_000
 
 ROWS_PER_SALT = 2000
 

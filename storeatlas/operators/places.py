@@ -194,7 +194,8 @@ class PlaceList:
         for radius in reversed(radii):
             # Latitude alone rules out most places, at a fraction of the cost of a distance.
             degrees = literal(math.degrees((radius + RIM_KM) / EARTH_RADIUS_KM))
-            band = f"filter(_around, place -> abs({self._position.latitude} - latitude) < {degrees})"
+            north = f"abs({self._position.latitude} - latitude)"
+            band = f"filter(_around, place -> {north} < {degrees})"
             measured = f"transform({band}, place -> struct({self.km} AS km, place AS place))"
             nearest = f"array_min(filter({measured}, c -> c.km < {literal(radius)}))"
             around = self.with_places_around(rows, "_around", radius, f"{found} IS NULL")
