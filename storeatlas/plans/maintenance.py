@@ -108,8 +108,9 @@ def upsert_communes(lines: DataFrame, inputs: Inputs, warehouse: Warehouse) -> D
     Later daily runs match against the others.
     """
     table = warehouse["communes"]
-    old = communes.clean(latest_communes(inputs, warehouse))
     new = communes.clean(commune_file.accepted_communes(commune_file.parse_lines(lines)))
+    is_first = not table.exists() and not inputs.location("communes").exists()
+    old = new.where("false") if is_first else communes.clean(latest_communes(inputs, warehouse))
     report = materialize(communes.compare_editions(old, new))
     rows = report.where("change_type != 'same'") if table.exists() else report
     table.upsert(rows.selectExpr("* EXCEPT (change_type)", "change_type = 'retired' AS is_retired"))

@@ -24,11 +24,16 @@ class Location:
         count = len(matches) if matches is not None else 0
         return matches[count - 1].getPath().toString() if count else None
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def fingerprint(self) -> str:
-        """Text that changes when the data here is replaced or added to."""
-        summary = self._files.getContentSummary(self._path)
+        """Text that changes when data appears here, is replaced or is added to."""
+        if not self.exists():
+            return ""
         changed = self._files.getFileStatus(self._path).getModificationTime()
-        return f"{self._path.toString()}:{summary.getFileCount()}:{summary.getLength()}:{changed}"
+        return f"{self._path.toString()}:{self.size()}:{changed}"
 
     def read_text(self) -> str:
         """The content of a small file."""

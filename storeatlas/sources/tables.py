@@ -20,8 +20,11 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from storeatlas.operators.skew import first_per_key
 from storeatlas.sources.files import Location
 
-# Upserts are stored as they come and folded into the table once there are this many.
-MAX_PENDING_UPSERTS = 16
+# This many folders of one generation are merged into one of the next, so they never pile up.
+FOLDERS_PER_MERGE = 16
+
+# After such a merge, upserts that weigh this share of the table are folded into it.
+FOLD_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -100,7 +103,7 @@ class Table:
         """Add rows. Repeating the latest append under its tag replaces it instead."""
         last, schema = self.commit(), self._described(rows)
         kept = last.parts[:-1] if last.tag == tag else last.parts
-        parts = [*kept, self._write(rows.to(schema))]
+        parts = [*self._merged(kept, schema, self._scan), self._write(rows.to(schema))]
         self._publish(self._next(last, tag, schema, parts, last.upserts))
 
     def upsert(
@@ -119,29 +122,50 @@ class Table:
         if removed is not None:
             gone = removed.selectExpr(*self.spec.key, "true AS _removed")
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        commit = self._next(last, tag, schema, last.parts, [*last.upserts, self._write(changes)])
-        if len(commit.upserts) < MAX_PENDING_UPSERTS:
-            self._publish(commit)
-        else:
+        pending = [*last.upserts, self._write(changes)]
+        upserts = self._merged(pending, schema, self._latest_changes)
+        commit = self._next(last, tag, schema, last.parts, upserts)
+        if upserts != pending and self._bytes(upserts) >= FOLD_SHARE * self._bytes(last.parts):
             self.replace(self._content(commit), tag)
+        else:
+            self._publish(commit)
 
     def _content(self, commit: Commit) -> DataFrame:
         schema, key = StructType.fromJson(commit.schema), list(self.spec.key)
         rows = self._scan(commit.parts, schema)
         if not commit.upserts:
             return rows
+        changes = self._latest_changes(commit.upserts, schema)
+        untouched = rows.join(changes.select(*key), key, "left_anti").selectExpr(*schema.names)
+        return untouched.union(changes.where("NOT _removed").drop("_removed"))
+
+    def _latest_changes(self, upserts: Sequence[str], schema: StructType) -> DataFrame:
+        """The last word of some upserts on each key, with the flag `_removed`."""
         flagged = StructType([*schema, StructField("_removed", BooleanType())])
-        changes = reduce(
-            DataFrame.union,
-            (
-                self._scan([part], flagged).selectExpr("*", f"{age} AS _age")
-                for age, part in enumerate(reversed(commit.upserts))
-            ),
+        if len(upserts) == 1:
+            return self._scan(upserts, flagged)
+        aged = (
+            self._scan([part], flagged).selectExpr("*", f"{age} AS _age")
+            for age, part in enumerate(reversed(upserts))
         )
-        untouched = rows.join(changes.select(*key), key, "left_anti").selectExpr(*schema.names)
-        if len(commit.upserts) > 1:
-            changes = first_per_key(changes, key, ["_age"])
-        return untouched.union(changes.where("NOT _removed").selectExpr(*schema.names))
+        return first_per_key(reduce(DataFrame.union, aged), self.spec.key, ["_age"]).drop("_age")
+
+    def _merged(
+        self,
+        parts: Sequence[str],
+        schema: StructType,
+        read: Callable[[Sequence[str], StructType], DataFrame],
+    ) -> Sequence[str]:
+        """The folders, with the newest merged for as long as they fill up a generation."""
+        older, newest = parts[:-FOLDERS_PER_MERGE], parts[-FOLDERS_PER_MERGE:]
+        generations = {int(part.split("-")[1]) for part in newest}
+        if len(newest) < FOLDERS_PER_MERGE or len(generations) > 1:
+            return parts
+        merged = self._write(read(newest, schema), generations.pop() + 1)
+        return self._merged([*older, merged], schema, read)
+
+    def _bytes(self, parts: Sequence[str]) -> int:
+        return sum(Location(self.spark, f"{self.path}/{part}").size() for part in parts)
 
     def _scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:
         paths = [f"{self.path}/{part}" for part in parts]
@@ -150,8 +174,8 @@ class Table:
         scans = (self.spark.read.schema(schema).parquet(*root) for root in roots)
         return reduce(DataFrame.union, (scan.to(schema) for scan in scans))
 
-    def _write(self, rows: DataFrame) -> str:
-        part = f"data-{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, generation: int = 0) -> str:
+        part = f"data-{generation}-{uuid.uuid4().hex}"
         layout = [*self.spec.partition_by, *self.spec.cluster_by]
         if layout:
             rows = rows.hint("rebalance", *layout).sortWithinPartitions(*layout)

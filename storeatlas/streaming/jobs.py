@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from storeatlas.plans.maintenance import latest_communes
 from storeatlas.session import task_count
 from storeatlas.sources.inputs import Inputs
 from storeatlas.sources.warehouse import Warehouse
@@ -45,7 +46,7 @@ def start_job(
 ) -> StreamingQuery:
     """Run one of `JOBS` every `interval`, such as '1 minute', or else until it has caught up."""
     if name == "validated_updates":
-        options.setdefault("communes", inputs.table("communes"))
+        options.setdefault("communes", latest_communes(inputs, warehouse))
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = JOBS[name](inputs.update_stream(files_per_batch), warehouse, **options)
     with _state_defaults(inputs.spark):

@@ -13,9 +13,10 @@ from storeatlas.plans.daily_run import STAGES, DailyRun, select_stages
 from storeatlas.plans.release_gate import RELEASE_SUITES
 from storeatlas.queries import dimension_of
 from storeatlas.sources.inputs import Inputs
+from storeatlas.sources.schemas import COMMUNE_FILE
 from storeatlas.sources.tables import Table
 from storeatlas.sources.warehouse import Warehouse
-from tests.support import SqlModel, assert_same_rows, tuples, utc, write_inputs
+from tests.support import SqlModel, assert_same_rows, frame, tuples, utc, write_inputs
 
 MONDAY, TUESDAY, WEDNESDAY = (utc(f"2025-11-{day} 06:00") for day in (10, 11, 12))
 
@@ -126,6 +127,23 @@ def test_a_restore_that_loses_rows_does_not_go_live(spark, odd_dir, monkeypatch)
     assert not warehouse["dimension"].exists()
 
 
+def test_commune_editions_follow_each_other(spark, tmp_path):
+    inputs, warehouse = Inputs(spark, str(tmp_path)), Warehouse(spark)
+
+    def merge_edition(*communes: str) -> dict[str, str]:
+        lines = frame(spark, enumerate(f"{c},,,,,,47.0,2.0" for c in communes), COMMUNE_FILE)
+        report = maintenance.upsert_communes(lines, inputs, warehouse)
+        return dict(tuples(report.select("code_insee", "change_type")))
+
+    assert merge_edition("1,Belmire", "2,Éclavon") == {"1": "added", "2": "added"}
+    assert merge_edition("1,Belmira", "3,Y") == {"1": "changed", "2": "retired", "3": "added"}
+    assert merge_edition("1,Belmira", "3,Y") == {"1": "same", "3": "same"}
+    assert_same_rows(
+        warehouse["communes"].read().select("nom_standard", "is_retired"),
+        [("Belmira", False), ("Éclavon", True), ("Y", False)],
+    )
+
+
 def test_command_line(spark, tmp_path, odd_dir, capsys):
     feeds = small_feeds(tmp_path / "in", (1, "ZORVA BELMIRE", 47.001))
     output = str(tmp_path / "out")

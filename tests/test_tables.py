@@ -48,14 +48,20 @@ def test_a_failed_or_refused_write_changes_nothing(spark, table):
     assert_same_rows(table.read(), [("a", 1, "kept")])
 
 
-def test_a_repeated_append_counts_once(spark, table):
-    for tag, number in [("one", 1), ("two", 2), ("two", 2)]:
-        table.append(frame(spark, [("a", number, tag)], SCHEMA), tag)
-    assert_same_rows(table.read(), [("a", 1, "one"), ("a", 2, "two")])
-
-
-def test_upserts_apply_in_order_and_are_folded_in(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 3)
+def test_repeated_appends_count_once_and_are_merged(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDERS_PER_MERGE", 2)
+    for number in (1, 2, 3, 3, 4, 5, 5):
+        table.append(frame(spark, [("a", number, None)], SCHEMA), f"batch {number}")
+    assert_same_rows(table.read(), [("a", number, None) for number in range(1, 6)])
+    assert len(table.commit().parts) == 2
+
+
+@pytest.mark.parametrize(("fold_share", "pending"), [(0.25, 1), (100, 2)])
+def test_upserts_apply_in_order_whether_merged_or_folded_in(
+    spark, table, monkeypatch, fold_share, pending
+):
+    monkeypatch.setattr(tables, "FOLDERS_PER_MERGE", 3)
+    monkeypatch.setattr(tables, "FOLD_SHARE", fold_share)
     expected = {}
     for step in range(5):
         rows = [("ab"[step % 2], key, f"step {step}") for key in (step, step + 1, 9)]
@@ -63,7 +69,7 @@ def test_upserts_apply_in_order_and_are_folded_in(spark, table, monkeypatch):
         expected |= {row[1]: row for row in rows}
         expected.pop(step - 2, None)
         assert_same_rows(table.read(), expected.values())
-    assert len(table.commit().upserts) == 1
+    assert len(table.commit().upserts) == pending
     assert table.read(number=1).count() == 3
 
 
