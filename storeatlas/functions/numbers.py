@@ -21,8 +21,11 @@ def percent(part: str, whole: str, decimals: int | None = None) -> str:
 
 
 def fixed_point(value: str, decimals: int) -> str:
-    """A coordinate as a decimal: its shortest written form, rounded half away from zero."""
-    return f"CAST({value} AS decimal({decimals + 3}, {decimals}))"
+    """A coordinate as a decimal: its shortest written form, rounded half away from zero.
+
+    A value too large to be one gives null, so that a single wild record cannot halt a stream.
+    """
+    return f"try_cast({value} AS decimal({decimals + 3}, {decimals}))"
 
 
 def millionths(value: str) -> str:

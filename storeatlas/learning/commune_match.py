@@ -72,8 +72,8 @@ def with_candidates(
     )
     kept = rows.columns
     for reading in ("tail", "stem"):
-        rows = communes.with_closest_names(rows, f"by_{reading}", reading, rules.city_similarity)
-    pooled = "array_distinct(flatten(array_compact(array(array(nearest), by_tail, by_stem))))"
+        rows = communes.with_best_by_name(rows, f"by_{reading}", reading, rules.city_similarity)
+    pooled = "array_distinct(array_compact(array(nearest, by_tail.place, by_stem.place)))"
     ranked = struct([f"{FIT} AS fit", f"-{KM} AS nearness"])
     return (
         rows.selectExpr(*kept, f"{pooled} AS candidates")

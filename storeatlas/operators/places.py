@@ -8,66 +8,22 @@ through shuffles with the same results.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
 
-from storeatlas.functions.geo import EARTH_RADIUS_KM, POSITION, Position, cartesian_km, haversine_km
+from storeatlas.functions.geo import EARTH_RADIUS_KM, POSITION, Position, haversine_km
 from storeatlas.functions.sql import literal, struct
 from storeatlas.functions.text import similarity
-from storeatlas.operators.grid import cell_of, with_cells_in_reach
-from storeatlas.operators.name_index import NameIndex
-from storeatlas.operators.skew import MAX_BROADCAST_ROWS, fetch_if_small, lookup
-from storeatlas.session import materialize, task_count
+from storeatlas.operators.grid import MARGIN_KM, cell_of, with_cells_in_reach
+from storeatlas.operators.name_search import probe, shortlist_by_broadcast, shortlist_in_shards
+from storeatlas.operators.skew import MAX_BROADCAST_ROWS, fetch_if_small
+from storeatlas.session import materialize
 
 # The search for the nearest place starts where a list spread over this area has about one.
 TYPICAL_AREA_KM2 = 1_000_000
 RADIUS_GROWTH = 5
 
-PROBES_PER_TASK = 100_000
-
-# Places this close to a radius are passed on for the haversine formula to decide.
-RIM_KM = 0.001
-
-
-def _probe(text: str, position: Position) -> str:
-    """What the name search needs to know of a row or a place."""
-    point = (f"{value} AS {axis}" for axis, value in zip("xyz", cartesian_km(position)))
-    return struct([f"upper({text}) AS folded", f"length({text}) AS letters", *point])
-
-
-def _unpack(probes: pa.StructArray) -> tuple[list, np.ndarray]:
-    texts = zip(probes.field("folded").to_pylist(), probes.field("letters").to_pylist())
-    points = np.stack([probes.field(axis).to_numpy(zero_copy_only=False) for axis in "xyz"])
-    return [None if text[0] is None else text for text in texts], points
-
-
-def _name_search(
-    entries: pa.Table, min_similarity: float, or_within_km: float
-) -> Callable[[pa.StructArray], pa.ListArray]:
-    """A function from probes to the lists of places that `with_closest_names` promises."""
-    names, centres = _unpack(entries["probe"].combine_chunks())
-    index, places = NameIndex(names), entries["place"].combine_chunks()
-    inner, outer = (math.cos((or_within_km + rim) / EARTH_RADIUS_KM) for rim in (-RIM_KM, RIM_KM))
-
-    def search(probes: pa.StructArray) -> pa.ListArray:
-        texts, points = _unpack(probes)
-
-        def reach(row: int) -> tuple[np.ndarray, np.ndarray]:
-            cosines = points[:, row] / EARTH_RADIUS_KM**2 @ centres
-            maybe = np.flatnonzero(cosines >= outer)
-            return maybe, maybe[cosines[maybe] > inner]
-
-        found = index.closest(texts, 1 - min_similarity, reach if or_within_km else None)
-        rows = pa.array(found, pa.list_(pa.int32()))
-        return pa.ListArray.from_arrays(rows.offsets, places.take(rows.values))
-
-    return search
-
 
 class PlaceList:
     """Places with a name and a position, to match rows that have `latitude` and `longitude`.
@@ -85,11 +41,9 @@ class PlaceList:
         self._name = f"place.{name}"
         self._position = position.of("place")
         self._max_rows = max_broadcast_rows
-        bare_fields = [StructField(field.name, field.dataType) for field in places.schema]
-        self._list_type = ArrayType(StructType(bare_fields))
         self._places = places.selectExpr("struct(*) AS place")
         self._entries = places.distinct().selectExpr(
-            "struct(*) AS place", f"{_probe(name, position)} AS probe"
+            "struct(*) AS place", f"{probe(name, position)} AS probe"
         )
         self._local = fetch_if_small(self._entries, max_broadcast_rows)
         self._count = self._entries.count() if self._local is None else self._local.num_rows
@@ -112,55 +66,19 @@ class PlaceList:
         fits = f"-c.unlikeness > {literal(above)} OR c.km < {literal(or_within_km)}"
         return f"array_min(filter(transform({places}, place -> {self.scored(text)}), c -> {fits}))"
 
-    def with_closest_names(
+    def with_best_by_name(
         self, rows: DataFrame, out: str, text: str, above: float, or_within_km: float = 0.0
     ) -> DataFrame:
-        """Add `out`, a few places among which `best` finds what it would in the whole list."""
-        probe = _probe(text, POSITION if or_within_km else Position("0", "0"))
+        """Add `out`, the `best` of the whole list for the expression `text`; null if that is."""
+        position = POSITION if or_within_km else Position("0", "0")
+        asking = rows.selectExpr("*", f"{probe(text, position)} AS probe")
         if self._local is None:
-            asking = rows.selectExpr("*", f"{probe} AS _probe")
-            found = self._search_in_shards(asking.select("_probe"), above, or_within_km)
-            return lookup(asking, found.toDF("_probe", out), ["_probe"]).drop("_probe")
-        entries = rows.sparkSession.sparkContext.broadcast(self._local)
-
-        @F.arrow_udf(self._list_type)
-        def closest_names(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from map(_name_search(entries.value, above, or_within_km), batches)
-
-        # Equal texts are measured once per batch, so they are brought together first. The
-        # optimizer would drop that sort ahead of a deterministic function.
-        search = closest_names.asNondeterministic()
-        return rows.sortWithinPartitions(text).withColumn(out, search(F.expr(probe)))
-
-    def _search_in_shards(self, probes: DataFrame, above: float, or_within_km: float) -> DataFrame:
-        """Search a list too large to broadcast, one bounded shard and batch of probes per task."""
-        probes = materialize(probes.distinct().toDF("probe"))
-        shards = math.ceil(self._count / self._max_rows)
-        batches = max(task_count(probes.sparkSession), math.ceil(probes.count() / PROBES_PER_TASK))
-        asked = probes.selectExpr(
-            "*",
-            f"pmod(hash(probe), {batches}) AS batch",
-            f"explode(sequence(0, {shards - 1})) AS shard",
-        )
-        offered = self._entries.selectExpr(
-            "*",
-            f"explode(sequence(0, {batches - 1})) AS batch",
-            f"pmod(hash(place), {shards}) AS shard",
-        )
-
-        def search(batch: pa.Table, shard: pa.Table) -> pa.Table:
-            found = _name_search(shard, above, or_within_km)(batch["probe"].combine_chunks())
-            return pa.table({"probe": batch["probe"], "places": found})
-
-        schema = probes.schema.toNullable().add("places", self._list_type)
-        return (
-            asked.to(asked.schema.toNullable())
-            .groupBy("batch", "shard")
-            .cogroup(offered.to(offered.schema.toNullable()).groupBy("batch", "shard"))
-            .applyInArrow(search, schema)
-            .groupBy("probe")
-            .agg(F.expr("flatten(collect_list(places))"))
-        )
+            shards = math.ceil(self._count / self._max_rows)
+            listed = shortlist_in_shards(asking, self._entries, shards, above, or_within_km)
+        else:
+            listed = shortlist_by_broadcast(asking, self._entries, self._local, above, or_within_km)
+        best = self.best("shortlist", text, above, or_within_km)
+        return listed.selectExpr(*rows.columns, f"{best} AS {out}")
 
     def with_places_around(
         self, rows: DataFrame, out: str, radius_km: float, where: str = "true"
@@ -193,7 +111,7 @@ class PlaceList:
         columns, found = rows.columns, "NULL"
         for radius in reversed(radii):
             # Latitude alone rules out most places, at a fraction of the cost of a distance.
-            degrees = literal(math.degrees((radius + RIM_KM) / EARTH_RADIUS_KM))
+            degrees = literal(math.degrees((radius + MARGIN_KM) / EARTH_RADIUS_KM))
             north = f"abs({self._position.latitude} - latitude)"
             band = f"filter(_around, place -> {north} < {degrees})"
             measured = f"transform({band}, place -> struct({self.km} AS km, place AS place))"

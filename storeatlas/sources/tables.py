@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from storeatlas.operators.skew import first_per_key
+from storeatlas.operators.skew import first_per_key, lookup
 from storeatlas.sources.files import Location
 
 # This many folders of one generation are merged into one of the next, so they never pile up.
@@ -29,7 +29,7 @@ FOLD_SHARE = 0.25
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table is for, which non-null columns identify a row, and how rows are laid out."""
+    """What a table is for, which columns identify a row, and how rows are laid out."""
 
     name: str
     description: str
@@ -131,12 +131,12 @@ class Table:
             self._publish(commit)
 
     def _content(self, commit: Commit) -> DataFrame:
-        schema, key = StructType.fromJson(commit.schema), list(self.spec.key)
+        schema, key = StructType.fromJson(commit.schema), self.spec.key
         rows = self._scan(commit.parts, schema)
         if not commit.upserts:
             return rows
         changes = self._latest_changes(commit.upserts, schema)
-        untouched = rows.join(changes.select(*key), key, "left_anti").selectExpr(*schema.names)
+        untouched = lookup(rows, changes.select(*key), key, "left_anti")
         return untouched.union(changes.where("NOT _removed").drop("_removed"))
 
     def _latest_changes(self, upserts: Sequence[str], schema: StructType) -> DataFrame:

@@ -35,10 +35,9 @@ def _reliable(rules: Rules) -> str:
 def enrich(stores: DataFrame, clean_communes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the best commune nationwide, and how far to trust it; stores with none are left out."""
     communes = as_places(clean_communes, *ADMINISTRATIVE)
-    search = ("shortlist", "nom_magasin", rules.name_similarity)
     return (
-        communes.with_closest_names(spread(stores), *search)
-        .selectExpr(*stores.columns, f"{unless_null(communes.best(*search))} AS best")
+        communes.with_best_by_name(spread(stores), "best", "nom_magasin", rules.name_similarity)
+        .selectExpr(*stores.columns, f"{unless_null('best')} AS best")
         .selectExpr(
             *stores.columns,
             f"{in_mainland()} AS coords_dans_plage_france",
@@ -101,8 +100,8 @@ def match_nearby_first(
 
     def searched(rows: DataFrame, settled: str) -> DataFrame:
         asked = rows.selectExpr("*", f"if({settled}, NULL, nom_magasin) AS asked")
-        found = communes.with_closest_names(asked, "candidates", "asked", rules.name_similarity)
-        return found.selectExpr("*", f"{unless_null(f'coalesce({best}, nearby)')} AS best")
+        found = communes.with_best_by_name(asked, "anywhere", "asked", rules.name_similarity)
+        return found.selectExpr("*", f"{unless_null('coalesce(anywhere, nearby)')} AS best")
 
     sample = spread(tried.orderBy(F.xxhash64(*STORE_KEY)).limit(CALIBRATION_STORES))
     misled = "if(nearby.place != best.place, -nearby.unlikeness, NULL)"

@@ -111,16 +111,15 @@ def _with_communes(
     For a store without a city all communes tie on their name, which leaves the nearest.
     """
     named = spread(stores).selectExpr("*", f"{city_in('nom_magasin')} AS ville_extraite")
-    search = ("shortlist", "ville_extraite", rules.city_similarity, rules.city_radius_km)
-    matched = communes.with_nearest(
-        communes.with_closest_names(named, *search),
-        "nearest",
-        max(rules.city_radius_km, rules.geocode_radius_km if near_required else 0),
+    matched = communes.with_best_by_name(
+        named, "by_name", "ville_extraite", rules.city_similarity, rules.city_radius_km
     )
+    reach_km = max(rules.city_radius_km, rules.geocode_radius_km if near_required else 0)
+    matched = communes.with_nearest(matched, "nearest", reach_km)
 
     unnamed = "struct(double(NULL) AS unlikeness, nearest.km AS km, nearest.place AS place)"
     by_city = (
-        f"CASE WHEN ville_extraite IS NOT NULL THEN {communes.best(*search)}"
+        "CASE WHEN ville_extraite IS NOT NULL THEN by_name"
         f" WHEN nearest.km < {literal(rules.city_radius_km)} THEN {unnamed} END"
     )
     if near_required:

@@ -70,6 +70,5 @@ def test_best_place_by_name(places_and_rows, frames, or_within_km):
         ]
         fitting = [entry for entry in scored if -entry[0] > 0.6 or entry[1] < or_within_km]
         expected.append((number, min(fitting)[2] if fitting else None))
-    search = ("shortlist", "text", 0.6, or_within_km)
-    found = place_list.with_closest_names(asking, *search)
-    assert_same_rows(found.selectExpr("id", f"{place_list.best(*search)}.place.code"), expected)
+    found = place_list.with_best_by_name(asking, "best", "text", 0.6, or_within_km)
+    assert_same_rows(found.select("id", "best.place.code"), expected)
