@@ -24,13 +24,16 @@ CELL_RADII = 4
 # A cell that would need more comparisons than this is crowded.
 MAX_CELL_PAIRS = 1_000_000
 
+# A run used by more rows than this is split over several tasks.
 ROWS_PER_SALT = 2000
 
+# The lengths of the runs in a name's prints, which rule out most pairs before any edit is counted.
 PRINT_WIDTHS = (1, 2)
 
 # Similarities have six decimals, so a pair this far under the threshold may still reach it.
 TOLERANCE = 1e-6
 
+# The most edits that the two rows of a pair may be apart.
 EDITS = "greatest(l.edits, r.edits)"
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeatlas.functions.sql import literal
+from storeatlas.operators.scans import sum_before, with_scans
+from storeatlas.session import materialize
 from storeatlas.sources.schemas import COMMUNES
 
 # A field is quoted, with inner quotes doubled, or bare, with any quotes in it closed.
@@ -20,11 +22,14 @@ CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingW
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A commune file on disk as `line_no`, counted from 1, and `csv_line`."""
-    return (
-        spark.read.text(path, wholetext=True)
-        .selectExpr(r"posexplode(split(value, r'\r?\n')) AS (offset, csv_line)")
-        .selectExpr("offset + 1L AS line_no", "csv_line")
+    lines = spark.read.text(path).selectExpr(
+        "value",
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS place",
     )
+    numbered = with_scans(materialize(lines), ["file"], ["block", "place"], {"n": sum_before("1")})
+    return numbered.selectExpr("n + 1 AS line_no", "value AS csv_line")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -49,8 +49,10 @@ def start_job(
         options.setdefault("communes", latest_communes(inputs, warehouse))
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = JOBS[name](inputs.update_stream(files_per_batch), warehouse, **options)
+    # A job held at a fixed instant has no clock among its sources, so its progress is kept apart.
+    checkpoint = warehouse.checkpoint_path(f"{name}_fixed" if options.get("now") else name)
     with _state_defaults(inputs.spark):
-        return writer.trigger(**trigger).start(checkpointLocation=warehouse.checkpoint_path(name))
+        return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
 @contextmanager

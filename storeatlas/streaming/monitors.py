@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from storeatlas.functions.geo import in_mainland, is_located
@@ -50,8 +50,11 @@ def feed_silences(
     No such pause fits inside a slot of the tolerated length, so the state is just the first and
     last load of each slot: two rows per feed and day, however many records there are.
     """
+    loads = updates.select("source_system", "source_loaded_at")
+    if now is None:
+        loads = loads.union(_ticks(updates.sparkSession))
     slot = period_number("source_loaded_at", TOLERATED_SILENCE_HOURS * HOUR)
-    slots = updates.groupBy(*exprs("source_system", f"{slot} AS slot")).agg(
+    slots = loads.groupBy(*exprs("source_system", f"{slot} AS slot")).agg(
         *exprs("min(source_loaded_at) AS first_load", "max(source_loaded_at) AS last_load")
     )
 
@@ -62,6 +65,12 @@ def feed_silences(
     return slots.writeStream.outputMode("complete").foreachBatch(write)
 
 
+def _ticks(spark: SparkSession) -> DataFrame:
+    """No rows, but a batch at every trigger: a silence must be noticed while nothing arrives."""
+    beat = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return beat.where("value < 0").selectExpr("string(value)", "timestamp")
+
+
 def _silences(slots: DataFrame, now: datetime) -> DataFrame:
     hours = elapsed_hours("silent_from", f"coalesce(silent_until, {literal(now)})")
     return (

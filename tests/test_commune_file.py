@@ -6,7 +6,12 @@ import csv
 import io
 import random
 
-from storeatlas.sources.commune_file import accepted_communes, parse_lines, rejected_lines
+from storeatlas.sources.commune_file import (
+    accepted_communes,
+    parse_lines,
+    read_lines,
+    rejected_lines,
+)
 from storeatlas.sources.schemas import COMMUNE_FILE
 from tests.support import assert_same_rows, frame
 
@@ -44,3 +49,10 @@ def test_each_malformed_line_gets_its_reason(spark):
     lines = frame(spark, enumerate([*problems, "", "code_insee", "code_insee,x"]), COMMUNE_FILE)
     assert_same_rows(rejected_lines(parse_lines(lines)).drop("line_no"), problems.items())
     assert accepted_communes(parse_lines(lines)).where("latitude_centre > 0").isEmpty()
+
+
+def test_lines_of_a_file_are_numbered_in_order(spark, tmp_path):
+    lines = ["" if n % 7 == 0 else f"ligne é {n}" for n in range(1, 500)]
+    file = tmp_path / "communes.csv"
+    file.write_bytes("\r\n".join(lines).encode())
+    assert_same_rows(read_lines(spark, str(file)), enumerate(lines, 1))

@@ -61,3 +61,13 @@ def test_shuffled_batches_and_a_crash(spark, odd_dir, tmp_path, monkeypatch, job
         assert_same_rows(
             warehouse["quarantined_updates"].read().select("update_id"), model.select(rest)
         )
+
+
+def test_an_open_silence_grows_while_nothing_arrives(spark, odd_dir):
+    inputs, warehouse = Inputs(spark, odd_dir), Warehouse(spark)
+    lengths = []
+    for _ in range(2):
+        start_job("feed_silences", inputs, warehouse).awaitTermination()
+        still_open = warehouse["feed_silences"].read().where("silent_until IS NULL")
+        lengths.append(still_open.selectExpr("max(silent_hours)").first()[0])
+    assert lengths[0] < lengths[1]

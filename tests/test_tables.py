@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -28,6 +30,16 @@ def test_rows_and_descriptions_come_back(spark, table):
     assert (table.commit().tag, table.commit().description) == ("first", "Some things.")
 
 
+def test_filters_prune_folders_and_reach_the_files(spark, table, capsys):
+    table.replace(frame(spark, [("a", 1, "x"), ("b", 2, "y")], SCHEMA))
+    table.upsert(frame(spark, [("b", 1, "moved")], SCHEMA))
+    narrowed = table.read().where("side = 'a' AND id = 1")
+    narrowed.explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*side#\d+ = a", plan) and "EqualTo(id,1)" in plan
+    assert narrowed.isEmpty()
+
+
 def test_an_unwritten_table_cannot_be_read(table):
     assert not table.exists()
     with pytest.raises(FileNotFoundError):
