@@ -20,11 +20,35 @@ MAX_LISTED_PERIODS = 256
 STARTS_PER_CHUNK = 256
 
 
-def overlapping_periods(periods: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+def overlapping_periods(
+    periods: DataFrame, keys: Sequence[str], row_id: str, max_listed: int = MAX_LISTED_PERIODS
+) -> DataFrame:
     """Each pair of periods of one key that overlap and start apart, as `earlier` and `later`.
 
+    No end may be null.
+    """
+    long_lived = HotKeys.of(periods, keys, max_listed)
+    overlaps = (
+        "p.valid_from < earlier.valid_to AND earlier.valid_from < least(p.valid_from, p.valid_to)"
+    )
+    pairs = (
+        long_lived.without(periods)
+        .groupBy(*keys)
+        .agg(*exprs("collect_list(struct(valid_from, valid_to)) AS listed"))
+        .where("size(listed) > 1")
+        .selectExpr("*", "explode(listed) AS earlier")
+        .selectExpr(*keys, "earlier", f"explode(filter(listed, p -> {overlaps})) AS later")
+    )
+    if not long_lived:
+        return pairs
+    return pairs.unionByName(_overlaps_by_number(long_lived.only(periods), keys, row_id))
+
+
+def _overlaps_by_number(periods: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """Find the overlaps among very many periods of one key.
+
     Starts are numbered along each key. The starts inside a period form one run of numbers, so
-    a period is only set against the chunks of starts that its run touches. No end may be null.
+    a period is only set against the chunks of starts that its run touches.
     """
     # At one instant a period ends, then others start, then each looks at all starts so far.
     events = periods.selectExpr(

@@ -7,11 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from storeatlas.functions.sql import literal
+from storeatlas.session import task_count
 from storeatlas.sources.files import Location
 from storeatlas.sources.schemas import FEED_UPDATES, INPUT_SCHEMAS
 
 FEED_TABLES = {"TH": "th_magasins", "GI": "gi_magasins"}
 
+# A backlog is worked off in batches of this much per task, so a stop loses little.
+BYTES_PER_TASK = 256 * 2**20
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -49,6 +53,8 @@ class Inputs:
         reader = self.spark.readStream.schema(FEED_UPDATES).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", task_count(self.spark) * BYTES_PER_TASK)
         # Spark streams from a single file only if the path is a pattern.
         return reader.parquet(self._path("{feed_updates}"))
 

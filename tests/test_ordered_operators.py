@@ -62,8 +62,9 @@ def test_overlaps(spark, hot):
         (a, b) for a in rows for b in rows if a[0] == b[0] and a[2] < b[2] < a[3] and a[2] < b[3]
     ]
     table = frame(spark, rows, PERIODS)
+    found = intervals.overlapping_periods(table, ["key"], "id", max_listed=4 if hot else 1000)
     assert_same_rows(
-        intervals.overlapping_periods(table, ["key"], "id").select("key", "earlier.*", "later.*"),
+        found.select("key", "earlier.*", "later.*"),
         [(a[0], *a[2:], *b[2:]) for a, b in pairs],
     )
     assert_same_rows(
