@@ -68,15 +68,17 @@ class Table:
     def commit(self) -> Commit:
         """The latest commit; number 0 if the table was never completely written."""
         latest = Location(self.spark, f"{self.path}/_commits/*.json").last_match()
-        return self._load(latest) if latest else Commit()
+        if latest is None:
+            return Commit()
+        return Commit(**json.loads(Location(self.spark, latest).read_text()))
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
         return self.commit().number > 0
 
-    def read(self, number: int | None = None) -> DataFrame:
-        """The table as it is now, or as commit `number` left it."""
-        commit = self.commit() if number is None else self._load(self._commit_path(number))
+    def read(self) -> DataFrame:
+        """The table as it is now. Later writes do not change what this returns."""
+        commit = self.commit()
         if not commit.number:
             raise FileNotFoundError(f"table {self.path} has not been written")
         return self._content(commit)
@@ -200,12 +202,6 @@ class Table:
         description = self.spec.description
         return Commit(last.number + 1, tag, description, schema.jsonValue(), parts, upserts)
 
-    def _commit_path(self, number: int) -> str:
-        return f"{self.path}/_commits/{number:012d}.json"
-
-    def _load(self, path: str) -> Commit:
-        return Commit(**json.loads(Location(self.spark, path).read_text()))
-
     def _publish(self, commit: Commit) -> None:
-        target = Location(self.spark, self._commit_path(commit.number))
+        target = Location(self.spark, f"{self.path}/_commits/{commit.number:012d}.json")
         target.publish_text(json.dumps(asdict(commit)))

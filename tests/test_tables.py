@@ -82,7 +82,13 @@ def test_upserts_apply_in_order_whether_merged_or_folded_in(
         expected.pop(step - 2, None)
         assert_same_rows(table.read(), expected.values())
     assert len(table.commit().upserts) == pending
-    assert table.read(number=1).count() == 3
+
+
+def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, table):
+    before = table.replace(frame(spark, [("a", 1, "old")], SCHEMA))
+    table.replace(before.selectExpr("side", "id", "'new' AS value"))
+    assert_same_rows(before, [("a", 1, "old")])
+    assert_same_rows(table.read(), [("a", 1, "new")])
 
 
 def test_a_commit_file_is_never_replaced(spark, tmp_path):
