@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -35,6 +36,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Those settings are the session's for a moment, so jobs start one at a time.
+_STARTING = threading.Lock()
+
 
 def start_job(
     name: str,
@@ -51,7 +55,7 @@ def start_job(
     writer = JOBS[name](inputs.update_stream(files_per_batch), warehouse, **options)
     # A job held at a fixed instant has no clock among its sources, so its progress is kept apart.
     checkpoint = warehouse.checkpoint_path(f"{name}_fixed" if options.get("now") else name)
-    with _state_defaults(inputs.spark):
+    with _STARTING, _state_defaults(inputs.spark):
         return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 

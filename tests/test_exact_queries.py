@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import pytest
@@ -15,18 +16,27 @@ DEFINED = [name for name in QUERIES if name in sql.definitions()]
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
-def world(request):
-    """An input folder and its SQL model. Its queries share one chain, to keep the suite short."""
+def world(request, spark):
+    """The SQL model of an input folder, and the pending result of each selected query on it.
+
+    Small queries mostly wait for planning, so they run side by side and share one chain.
+    """
     folder = request.getfixturevalue(request.param)
-    with pytest.MonkeyPatch.context() as patch:
+    ours = (item for item in request.session.items if item.function is test_query_matches_its_sql)
+    selected = dict.fromkeys(item.callspec.params["name"] for item in ours)
+
+    def run(name: str):
+        return QUERIES[name](spark, folder).toArrow()
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         patch.setattr(queries, "StoreChain", cache(queries.StoreChain))
-        yield folder, SqlModel(folder)
+        yield SqlModel(folder), {name: pool.submit(run, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_sql(spark, world, name):
-    folder, model = world
-    assert_same_rows(QUERIES[name](spark, folder), model.result(name))
+def test_query_matches_its_sql(world, name):
+    model, pending = world
+    assert_same_rows(pending[name].result(), model.result(name))
 
 
 def test_a_statement_stands_alone(sample_dir):
