@@ -2,7 +2,8 @@
 
 Each pass first merges what every task can see by itself, which settles most components at
 once. The rest shrinks by the large-star and small-star steps of Kiveris et al. (2014), which
-need few passes even for long chains and never gather a node's neighbours.
+need few passes even for long chains and never gather a node's neighbours, until nothing changes
+or what is left fits into one last merge.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from storeatlas.functions.sql import exprs
 from storeatlas.operators.skew import lookup
-from storeatlas.session import materialize
+from storeatlas.session import as_table
 
 EDGES_PER_MERGE = 1_000_000
 
@@ -26,7 +27,10 @@ def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERG
     links = edges.toDF("node", "parent")
     links = links.to(links.schema.toNullable())
     while True:
-        links = materialize(_merge_in_tasks(links, edges_per_merge))
+        links = as_table(_merge_in_tasks(links.hint("rebalance", "node"), edges_per_merge))
+        if links.count() <= edges_per_merge:
+            merged = _merge_in_tasks(links.coalesce(1), edges_per_merge)
+            return as_table(merged.toDF("node", "component"))
         labels = (
             links.selectExpr("explode(array(node, parent)) AS node", "parent")
             .groupBy("node")
@@ -73,7 +77,7 @@ def _merge_in_tasks(links: DataFrame, edges_per_merge: int) -> DataFrame:
         if held:
             yield _stars(pa.Table.from_batches(held))
 
-    return links.hint("rebalance", "node").mapInArrow(merge, links.schema)
+    return links.mapInArrow(merge, links.schema)
 
 
 def _stars(edges: pa.Table) -> pa.RecordBatch:
@@ -81,10 +85,15 @@ def _stars(edges: pa.Table) -> pa.RecordBatch:
     ends = pa.chunked_array(edges["node"].chunks + edges["parent"].chunks)
     nodes = pc.unique(ends).sort()
     left, right = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-    root = np.arange(len(nodes))
+    root = unite(np.arange(len(nodes)), left, right)
+    return pa.record_batch([nodes, nodes.take(root)], names=["node", "parent"])
+
+
+def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each node's smallest relative once edges are added; `root`, that before them, is used up."""
     while (root[left] != root[right]).any():
         low, high = np.sort([root[left], root[right]], axis=0)
         np.minimum.at(root, high, low)
         while (root != root[root]).any():
             root = root[root]
-    return pa.record_batch([nodes, nodes.take(root)], names=["node", "parent"])
+    return root

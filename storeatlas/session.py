@@ -56,6 +56,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but through Parquet, for loops and for results read column by column.
+
+    A checkpoint inherits the planner's size estimate, which every pass of a loop multiplies
+    until planning takes longer than the work. A table is measured afresh.
+    """
+    folder = new_work_folder(rows.sparkSession)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to cut work into when its cost is computing time rather than bytes."""
     setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
