@@ -52,6 +52,8 @@ def map_column(
                 *passed, values = batch[part].columns
                 results = [pa.array(made, kind) for made, kind in zip(compute(values), types)]
                 yield pa.record_batch([*passed, *results], names=names)
+            # Workers outlive their tasks, and would each keep their peak memory.
+            pa.default_memory_pool().release_unused()
 
     numbered = rows.select(*keep, column).toDF(*names[: len(kept) + 1])
     return numbered.mapInArrow(mapped, schema).toDF(*kept.names, *fields.names)

@@ -9,7 +9,7 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -45,6 +45,8 @@ WORD_SPLITTERS = (
         "invert": True,
     },
 )
+LATIN_LETTERS = "".join(letter for letter in map(chr, range(0x100)) if letter.isalpha())
+LATIN_WORD = re.compile(f"([{LATIN_LETTERS}]+)([.,]?)")
 SPACE_BETWEEN_WORDS = re.compile(r"(?<=\w) (?=\w)", re.ASCII)
 
 
@@ -92,6 +94,7 @@ class JsonCodec:
         self.drops_white_space = _drops_white_space(json.loads(content))
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
+        self._spellings = self._latin_spellings() if self.drops_white_space else None
 
     def encode_one(self, text: str) -> list[int]:
         """The ids of one short text."""
@@ -100,7 +103,7 @@ class JsonCodec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of every text."""
         if not self.drops_white_space:
-            return self._encode_each(texts)
+            return _encode_each(texts, self.encode_one)
         words, bounds = split_words(texts.cast(pa.string()))
         coded = pc.dictionary_encode(words)
         ids = self._encode_distinct(coded.dictionary).take(coded.indices)
@@ -117,18 +120,39 @@ class JsonCodec:
         slots[found[found >= 0]] = np.flatnonzero(found >= 0)
         new_words = words.filter(slots < 0)
         slots[slots < 0] = len(self._words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([self._ids, self._encode_each(new_words)])
+        ids = pa.concat_arrays([self._ids, _encode_each(new_words, self._word_encoder())])
         if self._words.nbytes + new_words.nbytes + ids.nbytes <= MAX_MEMO_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
         return ids.take(slots)
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        parts = [self._ids[:0]]
-        for part in chunks(texts, CALL_BYTES):
-            strings = texts[part].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
-        return pa.concat_arrays(parts)
+    def _word_encoder(self) -> Callable[[str], list[int]]:
+        """Most of the library's time goes into preparing a word, which a plain one can skip."""
+        tokenize = self._tokenizer.model.tokenize
+        endings = {mark: self.encode_one(mark) for mark in ("", ".", ",")}
+
+        def encode_word(word: str) -> list[int]:
+            if plain := LATIN_WORD.fullmatch(word):
+                tokens = tokenize(plain[1].translate(self._spellings))
+                return [token.id for token in tokens] + endings[plain[2]]
+            return self.encode_one(word)
+
+        return encode_word if self._spellings else self.encode_one
+
+    def _latin_spellings(self) -> dict[int, str] | None:
+        """How the library spells each letter for the model, if that is all it does to a word."""
+        tokenizer = self._tokenizer
+
+        def prepared(text: str) -> list[str]:
+            normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+        spellings = {ord(letter): "".join(prepared(letter)) for letter in LATIN_LETTERS}
+        spelt = LATIN_LETTERS.translate(spellings)
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        if any(not token.strip(f"{LATIN_LETTERS}.,") for token in added):
+            return None
+        as_expected = prepared(f"{LATIN_LETTERS}, {LATIN_LETTERS}.") == [spelt, ",", spelt, "."]
+        return spellings if as_expected else None
 
 
 class PieceCodec:
@@ -152,8 +176,7 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of every text."""
-        ids = [np.array(self.encode_one(text), np.int32) for text in texts.to_pylist()]
-        return pa.array(ids, pa.list_(pa.int32()))
+        return _encode_each(texts, self.encode_one)
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The text of every list of ids."""
@@ -167,6 +190,14 @@ class PieceCodec:
         yield text[start:]
 
 
+def _encode_each(texts: pa.Array, encode_one: Callable[[str], list[int]]) -> pa.ListArray:
+    parts = [pa.array([], pa.list_(pa.int32()))]
+    for part in chunks(texts, CALL_BYTES):
+        strings = texts[part].to_numpy(zero_copy_only=False)
+        parts.append(pa.array(list(map(encode_one, strings)), parts[0].type))
+    return pa.concat_arrays(parts)
+
+
 def _rows(ids: pa.ListArray) -> Iterator[list[int]]:
     values, bounds = ids.values.to_numpy(), offsets_of(ids)
     return (values[start:stop].tolist() for start, stop in zip(bounds, bounds[1:]))

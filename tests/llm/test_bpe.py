@@ -24,7 +24,8 @@ def test_joined_leaves_equal_the_whole_wherever_the_cuts_fall(name):
     encode, _ = library(tokenizer_path(name))
     dice = random.Random(name)
     for _ in range(60):
-        text = "".join(dice.choice(FRAGMENTS) * dice.choice([1, 1, 1, 2, 7, 150]) for _ in range(25))
+        repeats = dice.choices([1, 1, 1, 2, 7, 150], k=25)
+        text = "".join(dice.choice(FRAGMENTS) * times for times in repeats)
         leaves = bpe.halves(text, dice.choice([20, 150, 400]))
         nodes = [bpe.Node(leaf, np.array(encode(leaf), np.int32)) for leaf in leaves]
         assert bpe.concatenate(nodes, encode).ids.tolist() == encode(text), text
@@ -66,6 +67,13 @@ def test_remembering_words_changes_no_id(word_bpe, monkeypatch, memo_bytes):
     assert codec.encode(pa.array([""])).to_pylist() == [[]]
 
 
+def test_every_latin_letter_takes_the_short_cut_unchanged(word_bpe):
+    codec, (encode, _) = JsonCodec(Path(word_bpe).read_bytes()), library(word_bpe)
+    endings = ("", ".", ",", ".,", "'s", "7", "\u030c")
+    words = [f"{a}n{a}{end}" for a in map(chr, range(0x21, 0x180)) for end in endings]
+    assert codec.encode(pa.array(words)).to_pylist() == [*map(encode, words)]
+
+
 def test_query_digests_match_the_library(spark, corpus_dir, corpus, word_bpe):
     encode, decode = library(word_bpe)
     rows = queries.encode_and_decode(spark, corpus_dir).collect()
