@@ -46,11 +46,11 @@ def encode(documents: DataFrame, tokenizer: str, leaf_chars: int = LEAF_CHARS) -
     texts = documents.select("doc_id", whole_text().alias("text"))
     is_long = F.length("text") > leaf_chars
 
+    def ids_of(chunk: pa.Array) -> list[pa.Array]:
+        return [vocabulary.codec.encode(chunk)]
+
     def with_ids(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        return map_column(
-            rows, F.col("text"), lambda chunk: [vocabulary.codec.encode(chunk)],
-            "ids array<int>", keep,
-        )
+        return map_column(rows, F.col("text"), ids_of, "ids array<int>", keep)
 
     def cut(chunk: pa.Array) -> list[list]:
         return [[halves(text, leaf_chars) for text in chunk.to_pylist()]]
@@ -84,11 +84,12 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     Null ids are skipped, and a null or empty list gives the empty text.
     """
     vocabulary = Vocabulary(encoded.sparkSession, tokenizer)
+
+    def texts_of(chunk: pa.Array) -> list[list[str]]:
+        return [vocabulary.codec.decode(chunk)]
+
     ids = F.expr("coalesce(array_compact(CAST(ids AS array<int>)), array())")
-    return map_column(
-        encoded.drop("text"), ids, lambda chunk: [vocabulary.codec.decode(chunk)],
-        "text string", ["*"],
-    )
+    return map_column(encoded.drop("text"), ids, texts_of, "text string", ["*"])
 
 
 def halves(text: str, leaf_chars: int) -> list[str]:

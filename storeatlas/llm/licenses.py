@@ -123,7 +123,8 @@ class LicenseScanner:
             for template, there, size in self._automaton.occurrences(length, state, shortest):
                 whole = self._sizes[template]
                 if size >= (whole if self._whole_only[template] else self._matching.min_match):
-                    longest[template, end - size, there - size] = Chain(end - size, end, there, size)
+                    match = Chain(end - size, end, there, size)
+                    longest[template, match.start, there - size] = match
         return ((template, match) for (template, _, _), match in longest.items())
 
     def _chains(self, matches: list[Chain]) -> list[Chain]:

@@ -87,8 +87,8 @@ def sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataF
         F.expr("sort_array(collect_list(offset))").alias("offsets"),
         F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)").alias("ids"),
     )
-    padded = F.expr(f"rpad(ids, {4 * window}, X'{pad_id.to_bytes(4, 'little').hex()}')")
-    return ordered.withColumn("ids", F.when(F.bit_count("n_tokens") > 1, padded).otherwise(F.col("ids")))
+    padded = f"rpad(ids, {4 * window}, X'{pad_id.to_bytes(4, 'little').hex()}')"
+    return ordered.withColumn("ids", F.expr(f"if(bit_count(n_tokens) > 1, {padded}, ids)"))
 
 
 def _encoded(

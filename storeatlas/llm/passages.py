@@ -79,12 +79,13 @@ def _features(passages: pa.Array) -> np.ndarray:
     passage = np.repeat(np.arange(count), np.diff(word_bounds))
     singles = passage * span + word
     pairs = (singles[:-1] * span + word[1:])[np.diff(passage) == 0]
-    repeats = (repeated(singles, span), repeated(pairs, span**2), passage[1:][np.diff(singles) == 0])
+    stutters = passage[1:][np.diff(singles) == 0]
+    repeats = (repeated(singles, span), repeated(pairs, span**2), stutters)
     return np.column_stack(
         [
             shares(kinds, byte_bounds, len(BYTE_KINDS) + 1),
             shares(lengths, word_bounds, WORD_LENGTHS),
-            *(np.bincount(found, minlength=count) / (np.diff(word_bounds) + 1) for found in repeats),
+            *(np.bincount(each, minlength=count) / (np.diff(word_bounds) + 1) for each in repeats),
             np.log1p(np.diff(byte_bounds)) / np.log1p(PASSAGE_BYTES),
         ]
     ).astype(np.float32)

@@ -87,7 +87,9 @@ def _cells(fingerprints: DataFrame, max_bits: int, agreeing: int) -> DataFrame:
         for pivot in np.array(NEAR_PIVOTS, np.uint64).view(np.int64)
     ]
     count = agreeing + max_bits
-    bands = {f"band_{n}": f"xxhash64({n}, {', '.join(coordinates[n::count])})" for n in range(count)}
+    bands = {
+        f"band_{n}": f"xxhash64({n}, {', '.join(coordinates[n::count])})" for n in range(count)
+    }
     keys = (f"xxhash64({', '.join(chosen)})" for chosen in combinations(bands, agreeing))
     return fingerprints.selectExpr(
         "fingerprint", *(f"{band} AS {name}" for name, band in bands.items())
@@ -108,7 +110,8 @@ def _tiled(cells: DataFrame, max_cell_rows: int) -> DataFrame:
         lookup(cells, crowded, ["cell"])
         .selectExpr("*", "pmod(xxhash64(fingerprint), slices) AS own")
         .selectExpr("*", "explode_outer(array_remove(sequence(0, slices - 1), own)) AS other")
-        .selectExpr("xxhash64(cell, least(own, other), greatest(own, other)) AS cell", "fingerprint")
+        .selectExpr("xxhash64(cell, least(own, other), greatest(own, other))", "fingerprint")
+        .toDF(*cells.columns)
     )
 
 

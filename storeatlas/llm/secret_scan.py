@@ -186,7 +186,7 @@ def _is_plain(value: str) -> bool:
 def _sample(credentials: DataFrame, max_examples: int) -> list[tuple[str, str]]:
     lots = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
     sample = (
-        credentials.where(F.col("kind").isNotNull() & F.length("value").between(1, MAX_EXAMPLE_CHARS))
+        credentials.where(f"kind IS NOT NULL AND length(value) BETWEEN 1 AND {MAX_EXAMPLE_CHARS}")
         .select("kind", "value")
         .distinct()
         .withColumn("lot", F.row_number().over(lots))

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 
 class SuffixAutomaton:
-    """Each state stands for the substrings that end at the same places; state 0 is the empty one."""
+    """A state stands for the substrings that end at the same places; state 0 for the empty one."""
 
     def __init__(self, sequences: Sequence[Sequence[int]]):
         self._next: list[dict[int, int]] = [{}]

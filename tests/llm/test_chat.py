@@ -46,8 +46,8 @@ def test_parts_become_ordered_placeholders_with_references_and_tokens(spark):
         None,
         {"type": "image", "width": 2**31 - 1, "height": 2**31 - 1},
     ]
-    answered = [{"type": "document", "uri": "c.pdf", "pages": 3}, {"type": "audio"}, {"type": "map"}]
-    row = formatted_parts(spark, [("user", asked), ("assistant", answered), (None, None)])
+    reply = [{"type": "document", "uri": "c.pdf", "pages": 3}, {"type": "audio"}, {"type": "map"}]
+    row = formatted_parts(spark, [("user", asked), ("assistant", reply), (None, None)])
     assert row.formatted == (
         "<s>user<|content|>👩 is <\\|image|>\n<|image|>\n<|audio|>\n\n<|image|></s>"
         "<s>assistant<|content|><|document|>\n<|audio|>\n<|attachment|></s><s><|content|></s>"
@@ -62,7 +62,8 @@ def test_parts_become_ordered_placeholders_with_references_and_tokens(spark):
     ]
     placeholders = re.finditer(r"<\|(?!content)", row.formatted)
     assert [one.start for one in row.attachments] == [found.start() for found in placeholders]
-    assert [row.formatted[a:b] for a, b in row.loss_spans] == ["<|document|>\n<|audio|>\n<|attachment|>"]
+    ((start, end),) = row.loss_spans
+    assert row.formatted[start:end] == "<|document|>\n<|audio|>\n<|attachment|>"
 
 
 def test_a_visitor_can_add_a_type(spark):
@@ -78,8 +79,8 @@ def test_odd_and_very_long_conversations_read_back_exactly(spark):
     texts = hostile_texts(900)
     rows = [(1, n - 5, ["user", "assistant", texts[-n]][n % 3], t) for n, t in enumerate(texts)]
     rows += [(2, n, "assistant", text) for n, text in enumerate(ODD_TEXTS)]
-    rows += [(3, 0, None, "b"), (3, 0, "user", "a"), (3, 0, "user", "a"), (3, None, "assistant", "z")]
-    rows += [(None, 0, "user", "nobody's")]
+    rows += [(3, 0, None, "b"), (3, 0, "user", "a"), (3, 0, "user", "a")]
+    rows += [(3, None, "assistant", "z"), (None, 0, "user", "nobody's")]
     turns = spark.createDataFrame(rows[::-1], TURNS).repartition(5)
     clashing = dict.fromkeys(["segment", "content", "start", "parts"], F.lit("extra"))
     segments = chat.format_conversations(chat.with_text_parts(turns.withColumns(clashing)))

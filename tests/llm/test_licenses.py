@@ -74,7 +74,8 @@ def test_repeated_notices_are_separate_spans_and_scattered_phrases_are_none():
 
 
 def test_query_finds_every_name_in_sample_and_odd_rows(spark, tmp_path, corpus):
-    rows = [*corpus.items(), *ODD_ROWS, (60, "the MIT"), (61, "license of mit licenses, émit license")]
+    rows = [*corpus.items(), *ODD_ROWS]
+    rows += [(60, "the MIT"), (61, "license of mit licenses, émit license")]
     rows += [(62, "MIT_License;mit\nLICENSE lesser General-Public License apache mit license")]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     result = queries.scan_licenses(spark, str(tmp_path))

@@ -39,7 +39,8 @@ def test_gradients_equal_finite_differences():
     dice = np.random.default_rng(0)
     shapes = attention.initial_weights(3, attention.Training(encoding=4, attention=2), dice)
     weights = {name: dice.normal(size=value.shape) for name, value in shapes.items()}
-    instances, bounds, labels = dice.normal(size=(7, 3)), np.array([0, 1, 4, 7]), np.array([1, 0, 1])
+    instances = dice.normal(size=(7, 3))
+    bounds, labels = np.array([0, 1, 4, 7]), np.array([1, 0, 1])
 
     def loss(name, step):
         scores = attention.forward(weights | {name: weights[name] + step}, instances, bounds).scores

@@ -68,7 +68,8 @@ def test_ordinary_long_words_are_left_alone(model):
     texts = [
         prose(5000, 1),
         "Donaudampfschifffahrtsgesellschaftskapitaen AbstractSingletonProxyFactoryBeanConfigurer",
-        "4111111111111111 2025-11-10T06.00.00.000000Z /usr/local/lib/python3.13/site-packages/numpy",
+        "4111111111111111 2025-11-10T06.00.00.000000Z",
+        "/usr/local/lib/python3.13/site-packages/numpy",
         "ASIAPACIFICCOOPERATIONFORUM npm_config_registry_url_for_all_the_packages " + "-" * 80,
     ]
     assert model.spans(pa.array(texts)) == [[]] * len(texts)

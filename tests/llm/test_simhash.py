@@ -36,25 +36,30 @@ def expected_rows(rows) -> Counter:
     prints = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
     distinct = {value for _, value in prints}
     group = groups(distinct, close_pairs(distinct, 4))
+    named = [row for row in prints if row[0] is not None]
     return Counter(
-        (doc_id, value, min((n for n, v in prints if v in group[value] and n is not None), default=None))
+        (doc_id, value, min((n for n, v in named if v in group[value]), default=None))
         for doc_id, value in prints
     )
 
 
 def test_fingerprints_follow_their_definition_across_blocks():
-    for text in [*ODD_TEXTS, "a b c d", "a b c d e", prose(170_000, 3), "a" + " " * 2_500_000 + "b"]:
+    very_long = [prose(170_000, 3), "a" + " " * 2_500_000 + "b"]
+    for text in [*ODD_TEXTS, "a b c d", "a b c d e", *very_long]:
         assert simhash.fingerprint((text or "").encode()) == plain_fingerprint(text)
 
 
 def test_pivot_bound_is_safe_and_discards_nearly_all_unrelated_pairs():
     one, other = np.random.default_rng(0).integers(0, 2**64, (2, 5000), np.uint64)
-    bound = np.abs(pivot_search.distance_table(one) - pivot_search.distance_table(other)).max(axis=1)
+    differences = pivot_search.distance_table(one) - pivot_search.distance_table(other)
+    bound = np.abs(differences).max(axis=1)
     assert (bound <= np.bitwise_count(one ^ other)).all()
     assert (bound > 4).mean() > 0.999
 
 
-@pytest.mark.parametrize(("max_bits", "max_cell_rows", "usual"), [(4, 2048, 512), (4, 40, 512), (2, 40, 1e-5)])
+@pytest.mark.parametrize(
+    ("max_bits", "max_cell_rows", "usual"), [(4, 2048, 512), (4, 40, 512), (2, 40, 1e-5)]
+)
 def test_links_connect_what_all_close_pairs_do(spark, monkeypatch, max_bits, max_cell_rows, usual):
     monkeypatch.setattr(pivot_search, "USUAL_CELL_ROWS", usual)
     dice, prints = random.Random(max_bits), set()

@@ -28,14 +28,12 @@ def vectors(spark, rows):
 
 
 def brute_force(asked, rows, k, score):
-    return sorted(
-        (query_id, rank, vec_id, -negated)
-        for query_id, query in asked
-        for rank, (negated, vec_id) in enumerate(
-            sorted((-score(query, v), n) for n, v in rows if n != query_id and len(v) == len(query))[:k],
-            1,
-        )
-    )
+    found = []
+    for query_id, query in asked:
+        others = [(n, other) for n, other in rows if n != query_id and len(other) == len(query)]
+        best = sorted((-score(query, other), n) for n, other in others)[:k]
+        found += [(query_id, rank, n, -negated) for rank, (negated, n) in enumerate(best, 1)]
+    return sorted(found)
 
 
 def quantized_product(one, other):
@@ -77,7 +75,8 @@ def test_top_k_query_matches_its_sql(spark, corpus_dir):
     database = duckdb.connect()
     database.read_parquet(f"{corpus_dir}/embeddings.parquet").create_view("embeddings")
     found = queries.top_inner_products(spark, corpus_dir).collect()
-    assert sorted(map(tuple, found)) == sorted(database.sql(queries.TOP_INNER_PRODUCTS_SQL).fetchall())
+    expected = database.sql(queries.TOP_INNER_PRODUCTS_SQL).fetchall()
+    assert sorted(map(tuple, found)) == sorted(expected)
 
 
 def test_perturbation_sets_are_all_distinct_and_possible():
@@ -98,7 +97,8 @@ def test_early_probes_succeed_more_often_than_late_ones():
 
 def test_clustered_vectors_need_few_probes(spark):
     random = np.random.default_rng(2)
-    matrix = np.repeat(random.normal(size=(60, 24)), 20, axis=0) + 0.3 * random.normal(size=(1200, 24))
+    centres = np.repeat(random.normal(size=(60, 24)), 20, axis=0)
+    matrix = centres + 0.3 * random.normal(size=(1200, 24))
     rows = list(enumerate(matrix.tolist()))
     index = NeighbourIndex.build(vectors(spark, rows))
     probes = index.probes_for(5)
@@ -111,14 +111,16 @@ def test_neighbours_of_odd_vectors_are_complete_and_tie_by_id(spark):
     rows = [(n, [0.3, 0.1, 0.7]) for n in range(40)] + [(1, [0.3, 0.1, 0.7])]
     rows += [(100, [1.0, 0.0]), (101, [-1.0, 0.1]), (102, [-2.0, -1.0]), (200, [4.0])]
     table = vectors(spark, [*rows, *UNUSABLE, (800, [0.0] * 3)])
-    found = sorted(NeighbourIndex.build(table).search(table.where("vec_id % 100 = 0"), 5, 32).collect())
+    asked = table.where("vec_id % 100 = 0")
+    found = sorted(NeighbourIndex.build(table).search(asked, 5, probes=32).collect())
     expected = brute_force([row for row in rows if row[0] % 100 == 0], rows, 5, cosine)
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert [row.score for row in found] == pytest.approx([row[3] for row in expected], abs=1e-14)
 
 
 def test_an_unreachable_recall_visits_every_bucket(spark):
-    index = NeighbourIndex.build(vectors(spark, enumerate(np.eye(8).tolist())), HashSettings(width=0.2))
+    far_apart = vectors(spark, enumerate(np.eye(8).tolist()))
+    index = NeighbourIndex.build(far_apart, HashSettings(width=0.2))
     assert index.probes_for(5) == ALL_BUCKETS
 
 
@@ -132,7 +134,8 @@ def test_no_rows(spark):
 def test_neighbour_query_reaches_its_recall(spark, data_root):
     table = pq.read_table(data_root / "sf0.1" / "embeddings.parquet").to_pydict()
     rows = dict(zip(table["vec_id"], table["embedding"]))
-    expected = brute_force([row for row in rows.items() if row[0] % 50 == 0], rows.items(), 5, cosine)
+    asked = [row for row in rows.items() if row[0] % 50 == 0]
+    expected = brute_force(asked, rows.items(), 5, cosine)
     found = queries.nearest_neighbours(spark, str(data_root / "sf0.1")).collect()
     assert len(found) == len(expected) and recall(found, expected) >= 0.9
     for row in found:
