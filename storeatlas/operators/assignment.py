@@ -10,6 +10,7 @@ from __future__ import annotations
 import heapq
 import math
 from collections import defaultdict
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -17,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructType
 
-from storeatlas.functions.sql import exprs
+from storeatlas.functions.sql import exprs, struct
 from storeatlas.operators.components import connected_components
 from storeatlas.operators.scans import sum_before, with_scans
 from storeatlas.operators.skew import HotKeys, lookup
-from storeatlas.session import materialize, task_count
+from storeatlas.session import as_table, task_count
 
 # Connected groups with up to this many links and members together are settled by one task.
 MAX_TASK_ROWS = 1_000_000
@@ -38,29 +39,28 @@ def assign_greedily(
     A component too large for one task gives up the pairs that nothing can outrank, pass by
     pass, until it falls apart into pieces that fit.
     """
-    kept = None
+    kept = []
     while True:
         labels = connected_components(links.select("left_group", "right_group"))
         placed_links = lookup(links, labels.toDF("left_group", "component"), ["left_group"])
         placed_members = lookup(
             members, labels.toDF("member_group", "component"), ["member_group"], "inner"
         )
-        rows = materialize(placed_links.unionByName(placed_members, allowMissingColumns=True))
+        rows = as_table(placed_links.unionByName(placed_members, allowMissingColumns=True))
         oversized = HotKeys.of(rows, ["component"], max_task_rows)
 
-        settled = _settle_in_tasks(oversized.without(rows), links.schema, max_task_rows)
-        kept = settled if kept is None else kept.unionByName(settled)
+        kept.append(_settle_in_tasks(oversized.without(rows), links.schema, max_task_rows))
         if not oversized:
-            return kept
+            return reduce(DataFrame.unionByName, kept)
 
         rows = oversized.only(rows)
         links = rows.where("id IS NULL").select(*links.columns)
         members = rows.where("id IS NOT NULL").select("member_group", "id")
-        sure = materialize(_unbeatable_pairs(links, members))
-        kept = materialize(kept.unionByName(sure))
+        sure = as_table(_unbeatable_pairs(links, members))
+        kept.append(sure)
         taken = sure.select("left_group", "left_id").union(sure.select("right_group", "right_id"))
-        members = materialize(members.join(taken.toDF(*members.columns), members.columns, "anti"))
-        links = materialize(_with_heads(links, members).select(*links.columns))
+        members = as_table(members.join(taken.toDF(*members.columns), members.columns, "anti"))
+        links = as_table(_with_heads(links, members).select(*links.columns))
 
 
 def _settle_in_tasks(rows: DataFrame, link_schema: StructType, max_task_rows: int) -> DataFrame:
@@ -113,38 +113,58 @@ def _with_heads(links: DataFrame, members: DataFrame) -> DataFrame:
     return links
 
 
+def _first_choices(live: DataFrame, side: str, other: str) -> DataFrame:
+    """The best-graded links of each group on one side, with its `kind`.
+
+    Groups of one kind have the same best partners at the same grade, so for now their members
+    form a single queue.
+    """
+    group = f"{side}_group"
+    best = live.groupBy(group).agg(*exprs("min(grade) AS grade"))
+    choices = lookup(live, best, [group, "grade"], "left_semi")
+    partners = (f"bit_xor(xxhash64({seed}, {other}_group)) AS partners_{seed}" for seed in (1, 2))
+    kind = f"{struct(['min(grade) AS grade', *partners])} AS {side}_kind"
+    return lookup(choices, choices.groupBy(group).agg(*exprs(kind)), [group])
+
+
 def _unbeatable_pairs(links: DataFrame, members: DataFrame) -> DataFrame:
-    """Pair off, in id order, two groups that are each other's first choice.
+    """Pair off, in id order, two kinds of groups that are each other's first choice.
 
-    The pairing stops at the first id that another group, tied on grade, would come before.
+    The pairing stops at the first id that another kind, tied on grade, would come before.
     """
-    live = materialize(_with_heads(links, members))
-    chosen = live
-    for side, other in (("left", "right"), ("right", "left")):
-        window = f"PARTITION BY {side}_group ORDER BY grade, {other}_head"
-        choices = (
-            live.selectExpr("*", f"row_number() OVER ({window}) AS choice")
-            .where("choice <= 2")
-            .groupBy(f"{side}_group")
+    groups, sides = ["left_group", "right_group"], (("left", "right"), ("right", "left"))
+    live = as_table(_with_heads(links.select(*groups, "grade"), members))
+    of_left, of_right = (_first_choices(live, side, other) for side, other in sides)
+    choices = as_table(of_left.join(of_right, live.columns, "full"))
+
+    def favourites(side: str, other: str) -> DataFrame:
+        return (
+            choices.where(f"{side}_kind IS NOT NULL")
+            .groupBy("left_kind", "right_kind")
+            .agg(*exprs(f"min({other}_head) AS head"))
+            .selectExpr("*", f"row_number() OVER (PARTITION BY {side}_kind ORDER BY head) AS place")
+            .where("place <= 2")
+            .groupBy(f"{side}_kind")
             .agg(
                 *exprs(
-                    f"min_by({other}_group, choice) AS {other}_group",
-                    "if(count(*) = 2 AND min(grade) = max(grade),"
-                    f" max({other}_head), NULL) AS {other}_stop",
+                    f"min_by({other}_kind, place) AS {other}_kind",
+                    f"min(head) FILTER (WHERE place = 2) AS {other}_stop",
                 )
             )
         )
-        chosen = chosen.join(choices, ["left_group", "right_group"])
-    chosen = materialize(chosen)
+
+    by_left, by_right = (favourites(side, other) for side, other in sides)
+    mutual = as_table(by_left.join(by_right, ["left_kind", "right_kind"]))
 
     def queue(side: str) -> DataFrame:
-        own = members.toDF(f"{side}_group", f"{side}_id")
-        waiting = (
-            lookup(own, chosen, [f"{side}_group"], "inner")
-            .where(f"{side}_stop IS NULL OR {side}_id < {side}_stop")
-            .select(*links.columns, f"{side}_id")
+        group, kind, member = f"{side}_group", f"{side}_kind", f"{side}_id"
+        chosen = lookup(choices.select(group, kind).distinct(), mutual, [kind], "inner")
+        waiting = as_table(
+            lookup(members.toDF(group, member), chosen, [group], "inner")
+            .where(f"{side}_stop IS NULL OR {member} < {side}_stop")
+            .select("left_kind", group, member)
         )
-        return with_scans(waiting, ["left_group"], [f"{side}_id"], {"turn": sum_before("1")})
+        return with_scans(waiting, ["left_kind"], [member], {"turn": sum_before("1")})
 
-    partners = queue("right").select("left_group", "turn", "right_id")
-    return queue("left").join(partners, ["left_group", "turn"]).drop("turn")
+    pairs = queue("left").join(queue("right"), ["left_kind", "turn"])
+    return lookup(pairs, links, groups).select(*links.columns, "left_id", "right_id")

@@ -6,10 +6,14 @@ import random
 
 import pytest
 
+from storeatlas.operators import assignment
 from storeatlas.operators.assignment import assign_greedily
 from storeatlas.operators.components import connected_components
+from storeatlas.session import as_table
 from tests.support import assert_same_rows, frame
 
+LINKS = "left_group string, right_group string, grade bigint"
+
 
 @pytest.mark.parametrize("edges_per_merge", [10**6, 25])
 def test_components_of_chains_stars_and_loops(spark, edges_per_merge):
@@ -51,12 +55,30 @@ def test_greedy_assignment_with_ties_and_copies(spark, groups, max_task_rows):
         if a not in kept and b not in kept.values():
             kept[a] = b
 
-    links = frame(
-        spark,
-        [(*k, g) for k, g in grades.items()],
-        "left_group string, right_group string, grade bigint",
-    )
+    links = frame(spark, [(*k, g) for k, g in grades.items()], LINKS)
     assigned = assign_greedily(
         links, frame(spark, members, "member_group string, id bigint"), max_task_rows
     )
     assert_same_rows(assigned.select("left_id", "right_id"), kept.items())
+
+
+def test_large_tied_groups_with_interleaved_ids_pair_off_in_one_pass(spark, monkeypatch):
+    passes, one_pass = [], assignment._unbeatable_pairs
+    monkeypatch.setattr(
+        assignment, "_unbeatable_pairs", lambda *tables: passes.append(1) or one_pass(*tables)
+    )
+    links = frame(spark, [(f"L{a}", f"R{b}", 0) for a in range(3) for b in range(2)], LINKS)
+    members = spark.range(100_000).selectExpr(
+        "if(id < 60000, 'L' || id % 3, 'R' || id % 2) AS member_group", "id"
+    )
+    pairs = assign_greedily(links, members, max_task_rows=186)
+    offsets = pairs.selectExpr("right_id - left_id AS offset").groupBy("offset").count()
+    assert_same_rows(offsets, [(60_000, 40_000)])
+    assert len(passes) == 1
+
+
+def test_the_size_estimate_stays_flat_over_many_passes_of_a_loop(spark):
+    rows = spark.range(0, 100, 1, 1)
+    for _ in range(15):
+        rows = as_table(rows.join(rows, "id").join(rows, "id"))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10_000
