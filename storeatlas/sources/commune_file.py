@@ -36,7 +36,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Each data line with its fields as text, and the `problem` that rejects it, if any."""
     as_text = ", ".join(f"{column} string" for column in COMMUNES.names)
     problems = {
-        "unclosed_quote": f"csv_line NOT RLIKE {literal(WELL_QUOTED)}",
+        "unclosed_quote": """regexp_count(csv_line, '"') % 2 = 1""",
+        "misplaced_quote": f"csv_line NOT RLIKE {literal(WELL_QUOTED)}",
         "field_count": f"csv_line NOT RLIKE {literal(ALL_FIELDS)}",
         "missing_code": "code_insee IS NULL",
         "missing_name": "nom_standard IS NULL",

@@ -36,7 +36,7 @@ def test_each_malformed_line_gets_its_reason(spark):
     problems = {
         '1,"open,,,,,,1,2': "unclosed_quote",
         '1,"a""b,,,,,,1,2': "unclosed_quote",
-        '1,"a"b,,,,,,1,2': "unclosed_quote",
+        '1,"a"b,,,,,,1,2': "misplaced_quote",
         "1,a,,,,,,1": "field_count",
         "1,a,,,,,,1,2,": "field_count",
         '"",a,,,,,,1,2': "missing_code",
