@@ -38,6 +38,11 @@ def brand_of(name: str) -> str:
     return f"nullif(upper(substring_index(ltrim({name}), ' ', 1)), '')"
 
 
+def words_of(name: str) -> str:
+    """The runs of letters in a name, in upper case."""
+    return rf"regexp_extract_all(upper({name}), r'[\p{{L}}\p{{M}}]+', 0)"
+
+
 def plain_words(name: str) -> str:
     """The words of a name in unaccented capitals, one space apart, without digits or signs."""
     capitals = f"translate(upper({name}), {literal(ACCENTED)}, {literal(UNACCENTED)})"

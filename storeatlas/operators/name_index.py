@@ -1,130 +1,135 @@
-"""In-task helper that narrows a list of names down to those closest to a text."""
+"""In-task helper that narrows a list of names down to those closest to each of many texts.
+
+Two texts are at least as many edits apart as the longer has letters outside their longest common
+subsequence. That bound is cheap for many names at once and rules out nearly all of them, so edits
+are counted for a few names per text only.
+"""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 
 # A name takes one bit per letter of the narrowest word that holds it, else a Python integer.
 WORDS = ((8, np.uint8), (16, np.uint16), (32, np.uint32), (64, np.uint64), (np.inf, object))
 
-# Text and name pairs measured at a time, so that the work stays in the processor's cache.
-PAIRS_PER_STEP = 100_000
+# Names are grouped by length, at least so many together, and skipped group by group.
+NAMES_PER_BANK = 512
+TEXTS_PER_STEP = 256
+
+# The size of one working array, so that all of them stay in the processor's cache.
+BYTES_PER_ARRAY = 2**17
 
 # Keeps names that only tie with the best once similarities are cut to six decimals.
 SLACK = 2e-6
 
-# A text in upper case, and its length before upper-casing.
-Spelling = tuple[str, int]
 
-# For the position of a text: the names that may be in its reach, and those that surely are.
-Reach = Callable[[int], tuple[np.ndarray, np.ndarray]]
+def _word(width: int) -> type:
+    return next(word for bits, word in WORDS if width <= bits)
 
 
 class _NameBank:
-    """The names of one word size, as one bit mask per letter and name."""
-
-    def __init__(self, names: Sequence[str], alphabet: dict[str, int], word: type):
-        self.used = np.array([(1 << len(name)) - 1 for name in names], dtype=word)
-        masks = [[0] * len(names) for _ in range(len(alphabet) + 1)]
-        for column, name in enumerate(names):
-            for offset, letter in enumerate(name):
-                masks[alphabet[letter]][column] |= 1 << offset
-        self.masks = np.array(masks, dtype=word)
-
-    def distances(self, letters: np.ndarray) -> np.ndarray:
-        """Edit distances of equally long texts to all names, by bit vectors (Myers, 1999)."""
-        falls = np.zeros((len(letters), len(self.used)), dtype=self.used.dtype)
-        rises = ~falls
-        # Bit i of `rises` or `falls`: the distance to a name goes up or down at its letter i.
-        for column in letters.T:
-            equal = self.masks[column]
-            equal |= falls
-            level = equal & rises
-            level += rises
-            level ^= rises
-            level |= equal
-            holds = level | rises
-            holds ^= falls
-            holds += holds
-            rises &= level
-            rises += rises
-            falls = level & holds
-            holds ^= falls
-            falls ^= level
-            rises |= holds
-        up, down = (
-            np.bitwise_count(bits & self.used).astype(np.float32) for bits in (rises, falls)
-        )
-        return letters.shape[1] + up - down
+    """Some `rows` of the list that have names of similar length."""
+
+    def __init__(self, rows: np.ndarray, widths: np.ndarray, masks: np.ndarray):
+        self.rows, self.narrowest, self.widest = rows, widths[rows].min(), widths[rows].max()
+        self._masks = np.ascontiguousarray(masks[:, rows].astype(_word(self.widest)))
+
+    def common_letters(self, codes: np.ndarray) -> np.ndarray:
+        """The longest common subsequence of each text with each name (Hyyrö, 2004)."""
+        lengths = np.empty((len(codes), len(self.rows)), np.min_scalar_type(self.widest))
+        step = 1 + BYTES_PER_ARRAY // self._masks[0].nbytes
+        for start in range(0, len(codes), step):
+            texts = codes[start : start + step]
+            unmatched = ~np.zeros((len(texts), len(self.rows)), self._masks.dtype)
+            for column in texts.T:
+                matched = self._masks.take(column, axis=0)
+                matched &= unmatched
+                carried = unmatched + matched
+                unmatched ^= matched
+                unmatched |= carried
+            lengths[start : start + step] = np.bitwise_count(~unmatched)
+        return lengths
 
 
 class NameIndex:
-    """Names to search. A name's cost for a text is their edit distance over the longer length."""
-
-    def __init__(self, names: Sequence[Spelling]):
-        self.exact = defaultdict(list)
-        for row, (name, _) in enumerate(names):
-            self.exact[name].append(row)
-        self.alphabet = {letter: code for code, letter in enumerate(set("".join(self.exact)))}
-
-        widths = np.array([len(name) for name, _ in names], dtype=np.int64)
-        self.widest = widths.max(initial=0)
-        self.row_of_column = np.argsort(widths)
-        self.column_of_row = np.argsort(self.row_of_column)
-        self.lengths = np.array([max(names[row][1], 1) for row in self.row_of_column], np.float32)
-        cuts = np.searchsorted(np.sort(widths), [bits for bits, _ in WORDS], side="right")
-        self.banks = [
-            _NameBank([names[row][0] for row in rows], self.alphabet, word)
-            for rows, (_, word) in zip(np.split(self.row_of_column, cuts), WORDS)
-            if len(rows)
-        ]
+    """Names to search. A name's cost for a text is their edit distance over the longer length.
+
+    Names and texts come as arrays of their upper-case form, its width, and the letters before.
+    """
+
+    def __init__(self, names: np.ndarray, widths: np.ndarray, letters: np.ndarray):
+        alphabet = sorted(set(map(ord, "".join(names))))
+        self._codes = np.zeros(max(alphabet, default=0) + 2, np.intp)
+        self._codes[alphabet] = np.arange(1, len(alphabet) + 1)
+        self._letters = np.maximum(letters, 1)
+
+        # One bit mask per letter and name: where in the name that letter stands.
+        self._masks = np.zeros((len(alphabet) + 1, len(names)), _word(widths.max(initial=0)))
+        order, cuts, seen = np.argsort(widths), [0], 0
+        for width, count in zip(*np.unique(widths, return_counts=True)):
+            rows, seen = order[seen : seen + count], seen + count
+            for offset, column in enumerate(self._coded(names[rows], width).T):
+                self._masks[column, rows] |= np.array(1 << offset, self._masks.dtype)
+            if seen - cuts[-1] >= NAMES_PER_BANK or seen == len(names):
+                cuts.append(seen)
+        self._used = np.bitwise_or.reduce(self._masks)
+        self._banks = [_NameBank(order[a:b], widths, self._masks) for a, b in pairwise(cuts)]
 
     def closest(
-        self, texts: Sequence[Spelling | None], max_cost: float, reach: Reach | None = None
-    ) -> list[list[int]]:
-        """For each text, the rows of its cheapest names, unless they cost over `max_cost`.
-
-        A text with no name clearly under that cost also gets the cheapest in its `reach`.
-        """
-        found, unknown = [], defaultdict(list)
-        for position, text in enumerate(texts):
-            found.append(self.exact.get(text[0], []) if text else [])
-            if text and not found[-1] and self.banks:
-                unknown[text].append(position)
-
-        for text, costs in self._costs(unknown, max_cost):
-            lowest = costs.min()
-            cheapest = self.row_of_column[costs <= min(lowest, max_cost) + SLACK].tolist()
-            for position in unknown[text]:
-                found[position] = cheapest
-                if reach and lowest >= max_cost - SLACK:
-                    maybe, surely = reach(position)
-                    bar = costs[self.column_of_row[surely]].min(initial=np.inf) + SLACK
-                    nearby = maybe[costs[self.column_of_row[maybe]] <= bar]
-                    found[position] = cheapest + nearby.tolist()
-        return found
-
-    def _costs(
-        self, texts: Iterable[Spelling], max_cost: float
-    ) -> Iterator[tuple[Spelling, np.ndarray]]:
-        """Each text with the cost of every name. Equally long texts are measured together.
-
-        For a text too long for any name to stay under `max_cost`, all names tie unmeasured.
-        """
-        by_length = defaultdict(list)
-        for text, length in texts:
-            if len(text) - self.widest > (max_cost + SLACK) * max(length, self.widest):
-                yield (text, length), np.full_like(self.lengths, np.inf)
-            else:
-                by_length[len(text), length].append((text, length))
-        step, other = 1 + PAIRS_PER_STEP // (1 + len(self.lengths)), len(self.alphabet)
-        for (_, length), alike in by_length.items():
-            for start in range(0, len(alike), step):
-                chunk = alike[start : start + step]
-                codes = [[self.alphabet.get(letter, other) for letter in text] for text, _ in chunk]
-                letters = np.array(codes, dtype=np.intp)
-                distances = np.hstack([bank.distances(letters) for bank in self.banks])
-                yield from zip(chunk, distances / np.maximum(self.lengths, length))
+        self, texts: np.ndarray, widths: np.ndarray, letters: np.ndarray, max_cost: float
+    ) -> np.ndarray:
+        """Two rows of positions: each text beside its cheapest names, up to `max_cost`."""
+        found = [np.empty((2, 0), np.intp)]
+        for width in np.unique(widths):
+            alike = np.flatnonzero(widths == width)
+            for rows in np.array_split(alike, 1 + len(alike) // TEXTS_PER_STEP):
+                text, name = self._closest(self._coded(texts[rows], width), letters[rows], max_cost)
+                found.append([rows[text], name])
+        return np.hstack(found)
+
+    def _closest(self, codes: np.ndarray, letters: np.ndarray, max_cost: float) -> np.ndarray:
+        count, width = codes.shape
+        best = np.full(count, max_cost)
+
+        def needed(bank: _NameBank) -> np.ndarray:
+            return np.ceil((1 - best - SLACK) * max(width, bank.narrowest))
+
+        def cheapest(text: np.ndarray, name: np.ndarray) -> np.ndarray:
+            costs = self._edits(codes, text, name) / np.maximum(letters[text], self._letters[name])
+            np.minimum.at(best, text, costs)
+            return np.array([text, name])[:, costs <= best[text] + SLACK]
+
+        in_reach = (bank for bank in self._banks if needed(bank)[0] <= min(width, bank.widest))
+        common = {bank: bank.common_letters(codes) for bank in in_reach}
+        if not common:
+            return np.empty((2, 0), np.intp)
+        # Each bank's most promising name sets a bar that few other names can still reach.
+        leaders = [bank.rows[lengths.argmax(axis=1)] for bank, lengths in common.items()]
+        cheapest(np.tile(np.arange(count), len(leaders)), np.concatenate(leaders))
+        rivals = []
+        for bank, lengths in common.items():
+            bar = needed(bank).clip(0, np.iinfo(lengths.dtype).max).astype(lengths.dtype)
+            text, column = np.divmod(np.flatnonzero(lengths >= bar[:, None]), len(bank.rows))
+            rivals.append([text, bank.rows[column]])
+        return cheapest(*np.hstack(rivals))
+
+    def _edits(self, codes: np.ndarray, text: np.ndarray, name: np.ndarray) -> np.ndarray:
+        """The edit distances of some pairs, by bit vectors (Myers, 1999)."""
+        # Bit i of `rises` or `falls`: the distance to a name goes up or down at its letter i.
+        falls = np.zeros(len(name), self._masks.dtype)
+        rises = ~falls
+        for column in codes.T:
+            equal = self._masks[column[text], name] | falls
+            level = ((equal & rises) + rises) ^ rises | equal
+            holds = ((level | rises) ^ falls) << 1
+            falls = level & ~holds
+            rises = (rises & level) << 1 | holds & ~level
+        up, down = np.bitwise_count(np.array([rises, falls]) & self._used[name]).astype(int)
+        return codes.shape[1] + up - down
+
+    def _coded(self, texts: np.ndarray, width: int) -> np.ndarray:
+        """One row of letter codes per text; 0 for a letter that no name has."""
+        points = texts.astype(f"U{width + 1}").view(np.uint32).reshape(len(texts), -1)
+        return self._codes.take(points[:, :width], mode="clip")

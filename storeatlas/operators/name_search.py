@@ -1,10 +1,9 @@
-"""Shortlisting, for each row, the few places whose names can be the closest to its text.
+"""Shortlisting, for each distinct text, the places whose names are the closest to it.
 
-Spark's `levenshtein` measures one pair at a time, which is too slow for every row against every
-place. Here `NameIndex` narrows the list inside the tasks; the caller scores what remains.
+Spark's `levenshtein` measures one pair at a time, which is too slow for the texts that equal no
+name. Here `NameIndex` narrows the list inside the tasks; the caller scores what remains.
 
-Rows have a `probe`, and the entries of the list a `probe` and a struct `place`. A row's
-shortlist includes the most alike of the places more than `above` alike or within `or_within_km`.
+Texts have a `spelling`, and the entries of the list a `spelling` and a struct `place`.
 """
 
 from __future__ import annotations
@@ -18,87 +17,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from storeatlas.functions.geo import EARTH_RADIUS_KM, POSITION, Position
 from storeatlas.functions.sql import struct
-from storeatlas.operators.name_index import NameIndex, Spelling
-from storeatlas.operators.skew import lookup
+from storeatlas.operators.name_index import NameIndex
+from storeatlas.operators.skew import spread
 from storeatlas.session import materialize, task_count
 
-PROBES_PER_TASK = 100_000
+TEXTS_PER_TASK = 100_000
 
-# Places this close to the radius are passed on for the haversine formula to decide.
-RIM_KM = 0.001
 
-
-def probe(text: str, position: Position) -> str:
-    """What the search needs to know of a row or a place."""
-    angles = (f"radians({degrees}) AS {name}" for degrees, name in zip(position, POSITION))
-    return struct([f"upper({text}) AS folded", f"length({text}) AS letters", *angles])
-
-
-def _unpack(probes: pa.StructArray) -> tuple[list[Spelling | None], np.ndarray]:
-    """The texts of some probes, and their positions as unit vectors, one per column."""
-    folded, letters, *angles = probes.flatten()
-    north, east = (angle.to_numpy(zero_copy_only=False) for angle in angles)
-    vectors = np.stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
-    texts = zip(folded.to_pylist(), letters.to_pylist())
-    return [None if text[0] is None else text for text in texts], vectors
+def spelling(text: str) -> str:
+    """What the search needs to know of a text or a name."""
+    folded = f"upper({text})"
+    return struct(
+        [f"{folded} AS folded", f"length({folded}) AS width", f"length({text}) AS letters"]
+    )
 
 
-def _searcher(
-    entries: pa.Table, above: float, or_within_km: float
-) -> Callable[[pa.StructArray], pa.ListArray]:
-    """A function from probes to their shortlists."""
-    names, centres = _unpack(entries["probe"].combine_chunks())
-    index, places = NameIndex(names), entries["place"].combine_chunks()
-    inner, outer = (math.cos((or_within_km + rim) / EARTH_RADIUS_KM) for rim in (-RIM_KM, RIM_KM))
+def _unpack(spellings: pa.StructArray) -> list[np.ndarray]:
+    return [field.to_numpy(zero_copy_only=False) for field in spellings.flatten()]
 
-    def search(probes: pa.StructArray) -> pa.ListArray:
-        texts, points = _unpack(probes)
 
-        def reach(row: int) -> tuple[np.ndarray, np.ndarray]:
-            cosines = points[:, row] @ centres
-            maybe = np.flatnonzero(cosines >= outer)
-            return maybe, maybe[cosines[maybe] > inner]
+def _searcher(entries: pa.Table, above: float) -> Callable[[pa.StructArray], pa.RecordBatch]:
+    """A function from spellings to rows of `spelling` and `shortlist`."""
+    index = NameIndex(*_unpack(entries["spelling"].combine_chunks()))
+    places = entries["place"].combine_chunks()
 
-        found = index.closest(texts, 1 - above, reach if or_within_km else None)
-        rows = pa.array(found, pa.list_(pa.int32()))
-        return pa.ListArray.from_arrays(rows.offsets, places.take(rows.values))
+    def search(spellings: pa.StructArray) -> pa.RecordBatch:
+        text, place = index.closest(*_unpack(spellings), 1 - above)
+        order = np.argsort(text)
+        bounds = np.searchsorted(text[order], np.arange(len(spellings) + 1))
+        shortlists = pa.ListArray.from_arrays(bounds, places.take(place[order]))
+        return pa.record_batch({"spelling": spellings, "shortlist": shortlists})
 
     return search
 
 
-def _list_type(entries: DataFrame) -> ArrayType:
-    """An array of places, without the column descriptions that Arrow would not hand back."""
-    fields = entries.schema["place"].dataType
-    return ArrayType(StructType([StructField(field.name, field.dataType) for field in fields]))
+def _result_type(texts: DataFrame, entries: DataFrame) -> StructType:
+    """Places lose their column descriptions, which Arrow would not hand back."""
+    fields = (StructField(field.name, field.dataType) for field in entries.schema["place"].dataType)
+    return texts.schema.toNullable().add("shortlist", ArrayType(StructType(list(fields))))
 
 
-def shortlist_by_broadcast(
-    rows: DataFrame, entries: DataFrame, fetched: pa.Table, above: float, or_within_km: float
+def shortlists_by_broadcast(
+    texts: DataFrame, entries: DataFrame, fetched: pa.Table, above: float
 ) -> DataFrame:
-    """Add `shortlist` without a shuffle, from entries few enough to have been `fetched`."""
-    shared = rows.sparkSession.sparkContext.broadcast(fetched)
+    """Add `shortlist`, from entries few enough to have been `fetched`."""
+    shared = texts.sparkSession.sparkContext.broadcast(fetched)
 
-    @F.arrow_udf(_list_type(entries))
-    def shortlist(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(_searcher(shared.value, above, or_within_km), batches)
+    def shortlists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        search = _searcher(shared.value, above)
+        return (search(batch["spelling"]) for batch in batches)
 
-    # Equal texts are measured once per batch and equally long ones together, hence the sort. The
-    # optimizer would drop it ahead of a deterministic function.
-    in_order = rows.sortWithinPartitions("probe.letters", "probe.folded")
-    return in_order.withColumn("shortlist", shortlist.asNondeterministic()("probe"))
+    # Equally long texts are measured together, hence the sort.
+    in_order = spread(texts).sortWithinPartitions("spelling.width")
+    return in_order.mapInArrow(shortlists, _result_type(texts, entries))
 
 
-def shortlist_in_shards(
-    rows: DataFrame, entries: DataFrame, shards: int, above: float, or_within_km: float
+def shortlists_in_shards(
+    texts: DataFrame, entries: DataFrame, shards: int, above: float
 ) -> DataFrame:
-    """Add `shortlist` from any number of entries: a task gets one shard and a batch of probes."""
-    probes = materialize(rows.select("probe").distinct())
-    batches = max(task_count(rows.sparkSession), math.ceil(probes.count() / PROBES_PER_TASK))
-    asked = probes.to(probes.schema.toNullable()).selectExpr(
+    """Add `shortlist` from any number of entries: a task gets one shard and a batch of texts."""
+    texts = materialize(texts)
+    batches = max(task_count(texts.sparkSession), math.ceil(texts.count() / TEXTS_PER_TASK))
+    asked = texts.to(texts.schema.toNullable()).selectExpr(
         "*",
-        f"pmod(hash(probe), {batches}) AS batch",
+        f"pmod(hash(spelling), {batches}) AS batch",
         f"explode(sequence(0, {shards - 1})) AS shard",
     )
     offered = entries.to(entries.schema.toNullable()).selectExpr(
@@ -108,14 +91,12 @@ def shortlist_in_shards(
     )
 
     def search(batch: pa.Table, shard: pa.Table) -> pa.Table:
-        found = _searcher(shard, above, or_within_km)(batch["probe"].combine_chunks())
-        return pa.table({"probe": batch["probe"], "places": found})
+        return pa.table(_searcher(shard, above)(batch["spelling"].combine_chunks()))
 
-    shortlists = (
+    return (
         asked.groupBy("batch", "shard")
         .cogroup(offered.groupBy("batch", "shard"))
-        .applyInArrow(search, probes.schema.toNullable().add("places", _list_type(entries)))
-        .groupBy("probe")
-        .agg(F.expr("flatten(collect_list(places)) AS shortlist"))
+        .applyInArrow(search, _result_type(texts, entries))
+        .groupBy("spelling")
+        .agg(F.expr("flatten(collect_list(shortlist)) AS shortlist"))
     )
-    return lookup(rows, shortlists, ["probe"])

@@ -1,8 +1,8 @@
 """Matching rows against a list of named places, by distance or by name.
 
-The list is checked for size once. A small one is broadcast, and the rows are then matched
-without a shuffle, however many of them share a name or a position. A larger one is matched
-through shuffles with the same results.
+The list is checked for size once. A small one is broadcast, and a larger one is matched through
+shuffles with the same results. By name, each distinct text is searched once, however many rows
+have it.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from storeatlas.functions.geo import EARTH_RADIUS_KM, POSITION, Position, haversine_km
 from storeatlas.functions.sql import literal, struct
-from storeatlas.functions.text import similarity
+from storeatlas.functions.text import similarity, words_of
 from storeatlas.operators.grid import MARGIN_KM, cell_of, with_cells_in_reach
-from storeatlas.operators.name_search import probe, shortlist_by_broadcast, shortlist_in_shards
-from storeatlas.operators.skew import MAX_BROADCAST_ROWS, fetch_if_small
+from storeatlas.operators.name_search import shortlists_by_broadcast, shortlists_in_shards, spelling
+from storeatlas.operators.skew import MAX_BROADCAST_ROWS, fetch_if_small, lookup
 from storeatlas.session import materialize
 
 # The search for the nearest place starts where a list spread over this area has about one.
@@ -43,7 +43,7 @@ class PlaceList:
         self._max_rows = max_broadcast_rows
         self._places = places.selectExpr("struct(*) AS place")
         self._entries = places.distinct().selectExpr(
-            "struct(*) AS place", f"{probe(name, position)} AS probe"
+            "struct(*) AS place", f"{spelling(name)} AS spelling"
         )
         self._local = fetch_if_small(self._entries, max_broadcast_rows)
         self._count = self._entries.count() if self._local is None else self._local.num_rows
@@ -61,24 +61,38 @@ class PlaceList:
         unlikeness = f"-{similarity(text, self._name)} AS unlikeness"
         return struct([unlikeness, f"{self.km} AS km", "place AS place"])
 
-    def best(self, places: str, text: str, above: float, or_within_km: float = 0.0) -> str:
-        """The best `scored` of those `places` that are strictly alike or near enough, or null."""
-        fits = f"-c.unlikeness > {literal(above)} OR c.km < {literal(or_within_km)}"
+    def best(self, places: str, text: str, above: float) -> str:
+        """The best `scored` of the `places` strictly more alike than `above`, or null."""
+        fits = f"-c.unlikeness > {literal(above)}"
         return f"array_min(filter(transform({places}, place -> {self.scored(text)}), c -> {fits}))"
 
     def with_best_by_name(
         self, rows: DataFrame, out: str, text: str, above: float, or_within_km: float = 0.0
     ) -> DataFrame:
-        """Add `out`, the `best` of the whole list for the expression `text`; null if that is."""
-        position = POSITION if or_within_km else Position("0", "0")
-        asking = rows.selectExpr("*", f"{probe(text, position)} AS probe")
-        if self._local is None:
-            shards = math.ceil(self._count / self._max_rows)
-            listed = shortlist_in_shards(asking, self._entries, shards, above, or_within_km)
-        else:
-            listed = shortlist_by_broadcast(asking, self._entries, self._local, above, or_within_km)
-        best = self.best("shortlist", text, above, or_within_km)
-        return listed.selectExpr(*rows.columns, f"{best} AS {out}")
+        """Add `out`, the `best` of the whole list for the expression `text`; null if that is.
+
+        A row that no name fits gets the best `scored` of the places strictly within `or_within_km`.
+        """
+        asking = materialize(rows.selectExpr("*", f"{spelling(text)} AS spelling"))
+        texts = asking.select("spelling").where("spelling.folded IS NOT NULL").distinct()
+        named = lookup(asking, self._shortlists(texts, above), ["spelling"]).selectExpr(
+            *rows.columns, f"{self.best('shortlist', text, above)} AS {out}"
+        )
+        if not or_within_km:
+            return named
+        unmatched = f"{out} IS NULL AND {text} IS NOT NULL"
+        nearby = f"filter({self._in_band(or_within_km)}, place -> {self.km} < {or_within_km}D)"
+        best = f"array_min(transform({nearby}, place -> {self.scored(text)}))"
+        return self.with_places_around(named, "_around", or_within_km, unmatched).selectExpr(
+            *rows.columns, f"coalesce({out}, {best}) AS {out}"
+        )
+
+    def with_places_named_in(self, rows: DataFrame, text: str) -> DataFrame:
+        """Each row once for every `place` whose name's longest word is a word of `text`."""
+        longest = f"array_max(transform({words_of(self._name)}, w -> struct(length(w), w AS word)))"
+        keyed = self._places.selectExpr("place", f"{longest}.word AS _word")
+        words = rows.selectExpr("*", f"explode(array_distinct({words_of(text)})) AS _word")
+        return words.join(self._joinable(keyed), "_word").drop("_word")
 
     def with_places_around(
         self, rows: DataFrame, out: str, radius_km: float, where: str = "true"
@@ -94,7 +108,7 @@ class PlaceList:
             .agg(F.expr(f"collect_set(place) AS {out}"))
         )
         # A place is filed under at most eight cells, so the list's size bounds the table's.
-        cells = materialize(cells) if self._local is None else F.broadcast(cells)
+        cells = self._joinable(cells)
         meets = F.expr(f"_cell = {cell_of(POSITION, cell_km)} AND ({where})")
         return rows.join(cells, meets, "left").drop("_cell")
 
@@ -110,12 +124,34 @@ class PlaceList:
 
         columns, found = rows.columns, "NULL"
         for radius in reversed(radii):
-            # Latitude alone rules out most places, at a fraction of the cost of a distance.
-            degrees = literal(math.degrees((radius + MARGIN_KM) / EARTH_RADIUS_KM))
-            north = f"abs({self._position.latitude} - latitude)"
-            band = f"filter(_around, place -> {north} < {degrees})"
+            band = self._in_band(radius)
             measured = f"transform({band}, place -> struct({self.km} AS km, place AS place))"
             nearest = f"array_min(filter({measured}, c -> c.km < {literal(radius)}))"
             around = self.with_places_around(rows, "_around", radius, f"{found} IS NULL")
             rows, found = around.selectExpr(*columns, f"coalesce({found}, {nearest}) AS {out}"), out
         return rows
+
+    def _in_band(self, radius_km: float) -> str:
+        """The places `_around` that latitude does not rule out, which is cheaper than distance."""
+        degrees = literal(math.degrees((radius_km + MARGIN_KM) / EARTH_RADIUS_KM))
+        return f"filter(_around, place -> abs({self._position.latitude} - latitude) < {degrees})"
+
+    def _joinable(self, table: DataFrame) -> DataFrame:
+        """A table of a few rows per place: broadcast if the list is small, else computed once."""
+        return materialize(table) if self._local is None else F.broadcast(table)
+
+    def _shortlists(self, texts: DataFrame, above: float) -> DataFrame:
+        """Each text's closest places: its namesakes by a hash join, or else by a search."""
+        namesakes = self._joinable(
+            self._places.groupBy(F.expr(f"upper({self._name}) AS _name")).agg(
+                F.expr("collect_set(place) AS shortlist")
+            )
+        )
+        tried = texts.join(namesakes, F.expr("spelling.folded = _name"), "left").drop("_name")
+        rest = tried.where("shortlist IS NULL").select("spelling")
+        if self._local is None:
+            shards = math.ceil(self._count / self._max_rows)
+            searched = shortlists_in_shards(rest, self._entries, shards, above)
+        else:
+            searched = shortlists_by_broadcast(rest, self._entries, self._local, above)
+        return tried.where("shortlist IS NOT NULL").union(searched)

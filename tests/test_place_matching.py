@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+from unittest.mock import patch
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from storeatlas.functions.geo import Position
+from storeatlas.operators import name_index
 from storeatlas.operators.name_index import NameIndex
 from storeatlas.operators.places import PlaceList
 from tests.support import assert_same_rows, distance_km, frame, scattered, similarity
@@ -16,14 +19,20 @@ from tests.support import assert_same_rows, distance_km, frame, scattered, simil
 names = st.text("ABß É🛒", max_size=12) | st.text("AB", min_size=30, max_size=80)
 
 
+def spelt(texts: list[str]) -> tuple[np.ndarray, ...]:
+    folded = np.array([text.upper() for text in texts], object)
+    return folded, *(np.fromiter(map(len, each), int) for each in (folded, texts))
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(names, max_size=8), st.lists(names, max_size=5), st.sampled_from([0.3, 0.5]))
 def test_name_index_finds_exactly_the_closest_names(known, texts, floor):
-    index = NameIndex([(name.upper(), len(name)) for name in known])
-    found = index.closest([(text.upper(), len(text)) for text in texts], 1 - floor)
-    for text, rows in zip(texts, found):
+    with patch.object(name_index, "NAMES_PER_BANK", 2):
+        text_rows, name_rows = NameIndex(*spelt(known)).closest(*spelt(texts), 1 - floor)
+    for row, text in enumerate(texts):
         scores = [similarity(text, name) for name in known]
-        assert sorted(rows) == [n for n, s in enumerate(scores) if s == max(scores) and s >= floor]
+        closest = [n for n, score in enumerate(scores) if score == max(scores) and score >= floor]
+        assert sorted(name_rows[text_rows == row]) == closest
 
 
 @pytest.fixture(scope="module")
