@@ -1,6 +1,7 @@
 """Travel-time outlines around stores, estimated without a road network.
 
-Travel is fast in open country and slows with the stores and commune centres on the way. It is
+Travel is fast in open country and slows with the commune centres on the way, and with the stores
+there relative to the average cell that has any, so the size of the table does not matter. It is
 followed along evenly spaced bearings, once per grid cell that has a store, so the work grows
 with the area covered. Coasts, rivers and motorways are unknown to it.
 """
@@ -30,8 +31,9 @@ class TravelModel:
     open_country_kmh: float = 75.0
     town_kmh: float = 22.0
 
-    # With this many stores and commune centres in a cell, speed is halfway between the two.
-    half_speed_load: float = 8.0
+    # At this load, speed is halfway between the two. A commune centre is a load of 1, and so are
+    # as many stores as the average cell with stores has.
+    half_speed_load: float = 4.0
 
     # Road distance per unit of straight distance.
     detour: float = 1.3
@@ -40,7 +42,7 @@ class TravelModel:
     bearings: int = 12
 
     def minutes_per_cell(self, load: str) -> str:
-        """The time it takes to cross a cell that holds `load` stores and centres."""
+        """The time it takes to cross a cell with this `load`."""
         freedom = f"1 / (1 + {load} / {literal(self.half_speed_load)})"
         spare_kmh = literal(self.open_country_kmh - self.town_kmh)
         speed = f"({literal(self.town_kmh)} + {spare_kmh} * {freedom})"
@@ -87,11 +89,15 @@ def _reaches(
 ) -> DataFrame:
     """For each `cell` with a store and each of `minutes`, the km reached, anticlockwise."""
     centres = clean_communes.selectExpr(f"{cell_of(CENTRE, model.cell_km)} AS cell")
-    terrain = materialize(
+    counts = materialize(
         stores.selectExpr("cell", f"{struct(POSITION)} AS start")
         .unionByName(centres, allowMissingColumns=True)
         .groupBy("cell")
-        .agg(*exprs("count(*) AS load", "min(start) AS start"))
+        .agg(*exprs("count(start) AS stores", "count(*) AS points", "min(start) AS start"))
+    )
+    usual = counts.selectExpr("avg(nullif(stores, 0))").scalar()
+    terrain = counts.withColumn("usual", usual).selectExpr(
+        "cell", "start", "stores / usual + (points - stores) AS load"
     )
     farthest_km = max(minutes) / 60 * model.open_country_kmh / model.detour
     heading = f"bearing * {literal(-2 * math.pi / model.bearings)}"

@@ -18,10 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeatlas.functions.sql import literal
-from storeatlas.session import materialize, task_count
+from storeatlas.session import materialize
 from storeatlas.sources.warehouse import Warehouse
 
+# A forest draws its samples task by task, so the layout must not depend on the cluster.
 EXAMPLES_PER_TASK = 4000
+MAX_TASKS = 2048
 
 
 def _feature_values(features: Sequence[str]) -> str:
@@ -47,7 +49,7 @@ def training_set(
     blank = _feature_values(["NULL"] * len(features))
     blanks = examples.sparkSession.range(0, classes, 1, 1).selectExpr(blank, "double(id)")
     rows = materialize(given.union(blanks).groupBy("numbers", "label").count())
-    tasks = min(math.ceil(rows.count() / EXAMPLES_PER_TASK), task_count(rows.sparkSession))
+    tasks = min(math.ceil(rows.count() / EXAMPLES_PER_TASK), MAX_TASKS)
     return (
         rows.repartition(tasks, "numbers", "label")
         .sortWithinPartitions("numbers", "label")

@@ -1,10 +1,10 @@
-"""Scoring communes as sites for a new store, from the dimension's own history.
+"""Scoring communes as sites for a new store, by setting demand against present supply.
 
-No table holds sales, so revenue is estimated relative to a typical store, from what retailers
-do. A regression learns how many lasting stores a commune gained in the past year from its state
-the year before, and forecasts the coming year. The stores that a commune will support, shared
-among those there now plus the new one, and weighed by the local chance of survival, give the
-revenue index.
+No table holds sales or population, so demand is estimated from what retailers do. A regression
+over all communes learns how many stores a commune supports, given only its surroundings: how
+densely settled they are, and how many stores trade, have opened and have closed there. That
+demand, shared among the stores now there plus the new one and weighed by the local chance of
+survival, is the new store's expected revenue relative to a typical store.
 """
 
 from __future__ import annotations
@@ -15,68 +15,49 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from storeatlas.analysis.market import last_known_stores, with_communes_in_reach
+from storeatlas.functions.geo import POSITION
 from storeatlas.functions.sql import exprs, listed, literal
-from storeatlas.learning.models import feature_vector, training_set
+from storeatlas.learning.models import feature_vector
 from storeatlas.session import materialize
+from storeatlas.stores.communes import CENTRE, as_places
 
 YEAR = timedelta(days=365)
 
-FEATURES = ("open_stores", "sqrt(open_stores)", "opened_last_year", "closed_stores")
+SUPPLY = ("open_stores", "opened_last_year", "closed_stores")
+FEATURES = ("communes_close_by", "communes_around", *(f"{count}_around" for count in SUPPLY))
+
+# The surroundings reach this many radii. Their stores count from two radii on, where a commune's
+# circle no longer shares any with its neighbour's.
+SURROUNDING_RADII = 6
 
 # A commune's own survival rate counts for half once it has had this many stores.
 PRIOR_STORES = 10
 
 
-def _state(instant: datetime) -> str:
-    """Aggregate: a commune's stores as they stood at an instant."""
-    known = f"first_seen <= {literal(instant)}"
-    trading = f"{known} AND (is_open OR last_seen > {literal(instant)})"
-    return (
-        f"struct(count_if({trading}) AS open_stores,"
-        f" count_if({trading} AND first_seen > {literal(instant - YEAR)}) AS opened_last_year,"
-        f" count_if({known} AND NOT ({trading})) AS closed_stores)"
-    )
-
-
 def score_sites(
     dimension: DataFrame, clean_communes: DataFrame, now: datetime, radius_km: float = 5.0
 ) -> DataFrame:
-    """Each commune's forecast, `revenue_index` (100 is a typical store) and score from 0 to 100.
+    """Each commune's `demand` in stores, `revenue_index` (100 is typical) and score from 0 to 100.
 
     The score is the percentage of communes with a lower index, and 100 for the best.
-    `confidence` rises from 0 to 1 with the number of stores the commune has ever had.
+    `confidence` rises from 0 to 1 with the number of surrounding communes behind the estimate.
     """
-    nearby = with_communes_in_reach(last_known_stores(dimension), clean_communes, radius_km)
-    communes = materialize(
-        clean_communes.selectExpr("code_insee", "nom_standard")
-        .unionByName(nearby, allowMissingColumns=True)
-        .groupBy("code_insee")
-        .agg(
-            *exprs(
-                "max(nom_standard) AS nom_standard",
-                f"{_state(now - YEAR)} AS before",
-                f"{_state(now)} AS today",
-            )
-        )
-    )
-    past = communes.selectExpr("before.*", "today.opened_last_year AS gained")
-    examples = training_set(past, FEATURES, "gained", classes=2)
-    model = LinearRegression(regParam=0.01, weightCol="weight").fit(examples)
+    supply = materialize(_supply(dimension, clean_communes, now, radius_km))
+    communes = _with_demand(materialize(_with_surroundings(supply, radius_km)))
 
-    today = communes.selectExpr("code_insee", "nom_standard", "today.*")
     ever = "(open_stores + closed_stores)"
-    national = today.selectExpr(f"coalesce(try_divide(sum(open_stores), sum({ever})), 1)")
+    national = supply.selectExpr(f"coalesce(try_divide(sum(open_stores), sum({ever})), 1)")
     survival = f"(open_stores + {PRIOR_STORES} * national) / ({ever} + {PRIOR_STORES})"
-    share = "(open_stores + forecast_openings) / (open_stores + 1)"
     rated = materialize(
-        model.transform(today.select("*", feature_vector(FEATURES)))
-        .withColumn("national", national.scalar())
-        .selectExpr(
-            *today.columns,
-            "greatest(prediction, 0) AS forecast_openings",
+        communes.withColumn("national", national.scalar()).selectExpr(
+            "code_insee",
+            "nom_standard",
+            *SUPPLY,
+            "demand",
             f"{survival} AS survival_rate",
+            f"100 * demand / (open_stores + 1) * {survival} AS revenue_index",
+            "1 - 1 / sqrt(1 + communes_around) AS confidence",
         )
-        .selectExpr("*", f"100 * {share} * survival_rate AS revenue_index")
     )
     steps = listed(n / 100 for n in range(1, 101))
     percentiles = rated.selectExpr(f"approx_percentile(revenue_index, array({steps}))")
@@ -84,5 +65,60 @@ def score_sites(
     return rated.withColumn("percentiles", percentiles.scalar()).selectExpr(
         *rated.columns,
         f"if(revenue_index = array_max(percentiles), 100, {below}) AS potential_score",
-        f"{ever} / ({ever} + {PRIOR_STORES}) AS confidence",
     )
+
+
+def _supply(
+    dimension: DataFrame, clean_communes: DataFrame, now: datetime, radius_km: float
+) -> DataFrame:
+    """Every commune with the stores around its centre, as they stood at `now`."""
+    trading = f"(is_open OR last_seen > {literal(now)})"
+    tests = (trading, f"{trading} AND first_seen > {literal(now - YEAR)}", f"NOT {trading}")
+    stores = last_known_stores(dimension).where(f"first_seen <= {literal(now)}")
+    counts = (
+        with_communes_in_reach(stores, clean_communes, radius_km)
+        .groupBy("code_insee")
+        .agg(*exprs(*(f"count_if({test}) AS {name}" for name, test in zip(SUPPLY, tests))))
+    )
+    communes = clean_communes.select("code_insee", "nom_standard", *CENTRE)
+    return communes.join(counts, "code_insee", "left").fillna(0, SUPPLY)
+
+
+def _with_surroundings(supply: DataFrame, radius_km: float) -> DataFrame:
+    """Add the `FEATURES`, none of which depends on a commune's own stores."""
+    others, reach_km = as_places(supply, *SUPPLY), SURROUNDING_RADII * radius_km
+    own = supply.withColumnsRenamed(dict(zip(CENTRE, POSITION)))
+    apart = f"km >= {literal(2 * radius_km)}"
+    means = (f"coalesce(avg(if({apart}, place.{c}, NULL)), 0) AS {c}_around" for c in SUPPLY)
+    return (
+        others.with_places_around(own, "around", reach_km)
+        .selectExpr(*own.columns, "explode(around) AS place")
+        .selectExpr("*", f"{others.km} AS km")
+        .where(f"km < {literal(reach_km)}")
+        .groupBy("code_insee", "nom_standard", *SUPPLY)
+        .agg(
+            *exprs(
+                f"count_if(NOT {apart}) AS communes_close_by",
+                f"count_if({apart}) AS communes_around",
+                *means,
+            )
+        )
+    )
+
+
+def _with_demand(communes: DataFrame) -> DataFrame:
+    """Add `demand`. The fit is on logarithms, so that a few cities do not decide it."""
+    if communes.isEmpty():
+        return communes.selectExpr("*", "0D AS demand")
+    examples = communes.selectExpr("*", "log1p(open_stores) AS label").select(
+        "*", feature_vector([f"log1p({feature})" for feature in FEATURES])
+    )
+    fitted = LinearRegression(regParam=0.01 if _varies(examples) else 0.0).fit(examples)
+    return fitted.transform(examples).selectExpr(
+        *communes.columns, "round(greatest(expm1(prediction), 0), 6) AS demand"
+    )
+
+
+def _varies(examples: DataFrame) -> bool:
+    """Spark refuses to regularise a fit to a constant label."""
+    return examples.selectExpr("min(label) < max(label)").first()[0]

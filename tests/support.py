@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from storeatlas.queries import sql
-from storeatlas.sources.schemas import INPUT_SCHEMAS
+from storeatlas.sources.schemas import DIMENSION, INPUT_SCHEMAS
 
 
 class SqlModel:
@@ -49,6 +49,25 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def version(
+    key: str, store: str, start: str = "2024-01-01", end: str | None = None, **values
+) -> tuple:
+    """A made-up row of the dimension, current unless it has an `end`."""
+    usual = {
+        "magasin_key": key,
+        "magasin_id": store,
+        "source_system": "TH",
+        "nom_magasin": "ZORVA BELMIRE",
+        "latitude": 47.0,
+        "longitude": 2.0,
+        "coords_dans_plage_france": True,
+        "valid_from": utc(start),
+        "valid_to": end and utc(end),
+        "is_current": end is None,
+    }
+    return tuple((usual | values).get(column) for column in DIMENSION.names)
+
+
 def _arrow(rows: Iterable[tuple], schema: StructType) -> pa.Table:
     named = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(named, to_arrow_schema(schema))

@@ -1,4 +1,4 @@
-"""Catchments against a step-by-step drive, and site scores against plain sums and a later year."""
+"""Catchments against a step-by-step drive, and both estimates against common sense."""
 
 from __future__ import annotations
 
@@ -9,10 +9,9 @@ from statistics import mean
 import numpy as np
 import pytest
 
-from storeatlas.analysis.catchments import TravelModel
-from storeatlas.learning.site_potential import PRIOR_STORES, YEAR
-from storeatlas.queries import RUN_TIME, market
-from tests.support import SqlModel, tuples
+from storeatlas.analysis.catchments import TravelModel, isochrones
+from storeatlas.queries import communes, dimension_of, market
+from tests.support import SqlModel, assert_same_rows, tuples, version, write_inputs
 
 TRAVEL = TravelModel()
 
@@ -45,7 +44,8 @@ def test_catchments_match_a_step_by_step_drive(spark, sample_dir):
     )
     stores = {row[0]: row[1:] for row in tuples(current) if None not in row}
     centres = [row[-2:] for row in tuples(model.result("clean_communes"))]
-    load = Counter(map(cell_along, [*stores.values(), *centres]))
+    load, counts = Counter(map(cell_along, centres)), Counter(map(cell_along, stores.values()))
+    load.update({cell: count * len(counts) / len(stores) for cell, count in counts.items()})
     starts = {cell_along(position): position for position in sorted(stores.values(), reverse=True)}
     # Anticlockwise like the outlines: from (0, 0), four of the rays run along cell edges.
     bearings = np.linspace(0, -2 * math.pi, TRAVEL.bearings, endpoint=False)
@@ -55,26 +55,31 @@ def test_catchments_match_a_step_by_step_drive(spark, sample_dir):
         assert reach_km == pytest.approx(mean(drive(start, b, minutes, load) for b in bearings))
 
 
-def test_site_scores_follow_from_their_parts(spark, odd_dir):
-    rows = market.store_potential_score(spark, odd_dir).toArrow().to_pylist()
-    trading, closed = (sum(row[name] for row in rows) for name in ("open_stores", "closed_stores"))
+def test_copying_every_store_leaves_the_outlines_unchanged(spark, sample_dir):
+    dimension, clean = dimension_of(spark, sample_dir), communes.clean_communes(spark, sample_dir)
+    tenfold = dimension.selectExpr("*", "explode(sequence(1, 10)) AS copy")
+    assert_same_rows(isochrones(tenfold, clean).distinct(), isochrones(dimension, clean))
+
+
+def test_sites_score_by_the_gap_between_demand_and_supply(spark, tmp_path):
+    # Two made-up regions of 7 by 7 communes, a busy and a quiet one, each with exceptions.
+    stores = {(r, y, x): [8, 1][r] for r in range(2) for y in range(7) for x in range(7)}
+    underserved, saturated, ordinary, remote = (0, 3, 1), (0, 3, 5), (0, 6, 3), (1, 3, 1)
+    stores |= {underserved: 0, saturated: 30, remote: 0}
+    centres = {(r, y, x): (44 + 4 * r + 0.11 * y, 2 + 0.16 * x) for r, y, x in stores}
+    tables = {
+        "communes": [(str(at), "Nom", None, "1", "D", "1", "R", *centres[at]) for at in stores],
+        "dim_magasin": [
+            version(f"{at}{n}", f"{at}{n}", latitude=centres[at][0], longitude=centres[at][1])
+            for at, count in stores.items()
+            for n in range(count)
+        ],
+    }
+    rows = market.store_potential_score(spark, write_inputs(tmp_path, tables)).collect()
+    index = {row.code_insee: row.revenue_index for row in rows}
+    assert index[str(underserved)] > 2 * index[str(ordinary)] > 4 * index[str(saturated)]
+    assert index[str(underserved)] > 2 * index[str(remote)]
     for row in rows:
-        lasting = row["open_stores"] + PRIOR_STORES * trading / (trading + closed)
-        survival = lasting / (row["open_stores"] + row["closed_stores"] + PRIOR_STORES)
-        share = (row["open_stores"] + row["forecast_openings"]) / (row["open_stores"] + 1)
-        assert row["revenue_index"] == pytest.approx(100 * share * survival)
-
-    indexes = [row["revenue_index"] for row in rows]
-    for row, own in zip(rows, indexes):
-        rank = 100 if own == max(indexes) else 100 * mean(other < own for other in indexes)
-        assert row["potential_score"] == pytest.approx(rank, abs=1)
-
-
-def test_last_years_forecast_beats_a_flat_guess(spark, data_root):
-    folder = str(data_root / "sf0.01")
-    forecast = market.store_potential_score(spark, folder, now=RUN_TIME - YEAR)
-    outcome = market.store_potential_score(spark, folder)
-    predicted = dict(tuples(forecast.select("code_insee", "forecast_openings")))
-    opened = dict(tuples(outcome.select("code_insee", "opened_last_year")))
-    error = mean((predicted[code] - count) ** 2 for code, count in opened.items())
-    assert error < 0.7 * np.var(list(opened.values()))
+        below = 100 * mean(other < row.revenue_index for other in index.values())
+        best = row.code_insee == str(underserved)
+        assert row.potential_score == pytest.approx(100 if best else below, abs=1)
