@@ -13,6 +13,7 @@ from storeatlas.queries import RUN_TIME
 from storeatlas.sources.inputs import Inputs
 from storeatlas.sources.warehouse import Warehouse
 from storeatlas.streaming.jobs import start_job
+from storeatlas.streaming.monitors import measure_silences
 
 
 def _caught_up(
@@ -69,7 +70,10 @@ def stream_feed_silences(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, now: datetime = RUN_TIME
 ) -> DataFrame:
     """Report every period of more than 12 hours in which a feed loaded nothing."""
-    return _caught_up("feed_silences", spark, input_dir, output_dir, now=now)
+    warehouse = Warehouse(spark, output_dir)
+    _caught_up("feed_silences", spark, input_dir, warehouse.folder, now=now)
+    # If no file has arrived then no batch has run, and that is when a silence matters most.
+    return measure_silences(warehouse, now)
 
 
 def stream_cross_feed_matches(

@@ -18,11 +18,9 @@ class Location:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
-    def last_match(self) -> str | None:
-        """The path that sorts last among those matching this pattern."""
-        matches = self._files.globStatus(self._path)
-        count = len(matches) if matches is not None else 0
-        return matches[count - 1].getPath().toString() if count else None
+    def matches(self) -> list[str]:
+        """The paths that match this pattern, in order."""
+        return [match.getPath().toString() for match in self._files.globStatus(self._path) or ()]
 
     def size(self) -> int:
         """The bytes in this file, or in all files under this folder."""

@@ -1,53 +1,56 @@
-"""Parquet tables that a stopped job cannot leave half-written.
+"""Partitioned Parquet tables that a stopped job cannot leave half-written.
 
-Every write goes to a new folder and counts only once a small numbered commit file names that
-folder. Readers follow the latest commit, so the previous content stays whole and readable until
-then, and a job may read the table it is writing. Nothing is ever overwritten or removed. A
-table has one writer at a time.
+Every write goes to new folders and counts only once a small numbered commit file names them.
+Reading is a plain scan of the folders in the latest commit, so the previous content stays whole
+until then, and a job may read the table it is writing. A change rewrites only the partitions that
+it touches. Nothing is ever overwritten or removed. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from storeatlas.operators.skew import first_per_key, lookup
+from storeatlas.operators.skew import lookup
+from storeatlas.session import materialize, task_count
 from storeatlas.sources.files import Location
 
-# This many folders of one generation are merged into one of the next, so they never pile up.
-FOLDERS_PER_MERGE = 16
-
-# After such a merge, upserts that weigh this share of the table are folded into it.
-FOLD_SHARE = 0.25
+# The values of the partition columns, as a folder's name spells them.
+Partition = tuple[str, ...]
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table is for, which columns identify a row, and how rows are laid out."""
+    """What a table is for, which columns identify a row, and how rows are laid out.
+
+    `derived` defines partition columns that readers do not see. In these, `{buckets}` stands for
+    a number that suits the cluster on which the table is first written.
+    """
 
     name: str
     description: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     cluster_by: Sequence[str] = ()
+    derived: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table: its folders of rows, and those of upserts on top, oldest first."""
+    """One state of a table."""
 
     number: int = 0
     tag: str | None = None
     description: str = ""
     schema: dict = field(default_factory=dict)
-    parts: Sequence[str] = ()
-    upserts: Sequence[str] = ()
+    buckets: int = 0
+    folders: Sequence[str] = ()
 
 
 class Table:
@@ -64,24 +67,60 @@ class Table:
         self.spec = spec
         self.path = f"{folder}/{spec.name}"
         self._notes = column_notes or {}
+        self._levels = [*spec.partition_by, *spec.derived]
 
     def commit(self) -> Commit:
         """The latest commit; number 0 if the table was never completely written."""
-        latest = Location(self.spark, f"{self.path}/_commits/*.json").last_match()
-        if latest is None:
-            return Commit()
-        return Commit(**json.loads(Location(self.spark, latest).read_text()))
+
+        def is_missing(number: int) -> bool:
+            return not self._commit_file(number).exists()
+
+        # Commits are numbered without gaps, so a few probes replace listing them all.
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        latest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        if not latest:
+            return Commit(buckets=task_count(self.spark))
+        return Commit(**json.loads(self._commit_file(latest).read_text()))
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return self.commit().number > 0
+        return self._commit_file(1).exists()
+
+    def partitions(self) -> set[Partition]:
+        """The partitions that hold rows."""
+        return set(map(_partition, self.commit().folders))
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions into which some rows fall."""
+        if not self._levels:
+            return {()}
+        values = self._with_derived(rows).selectExpr(*(f"string({c})" for c in self._levels))
+        return set(map(tuple, values.distinct().collect()))
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change what this returns."""
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The table, or some of its partitions, as they are now, whatever is written later."""
         commit = self.commit()
         if not commit.number:
             raise FileNotFoundError(f"table {self.path} has not been written")
-        return self._content(commit)
+        wanted = [f for f in commit.folders if partitions is None or _partition(f) in partitions]
+        return self._scan(wanted, StructType.fromJson(commit.schema))
+
+    def live_sql(self) -> str:
+        """A SELECT that reads whichever commit is the latest when it runs, to build views on."""
+        rows = self.read()
+        if not self.commit().folders:
+            # SQL learns the columns from a file, so an empty table needs an empty one.
+            blank = "/".join([_new_write(), *(f"{level}=0" for level in self._levels)])
+            rows.drop(*self._levels).write.parquet(f"{self.path}/{blank}")
+        columns = (f"CAST({name} AS {kind}) AS {name}" for name, kind in rows.dtypes)
+        folder = " || '/' || ".join(f"'{level}=' || {level}" for level in ["write", *self._levels])
+        latest = f"SELECT max_by(folders, number) FROM json.`{self.path}/_commits/*.json`"
+        return (
+            f"SELECT {', '.join(columns)} FROM parquet.`{self.path}`"
+            f" WHERE array_contains(({latest}), {folder})"
+        )
 
     def replace(
         self,
@@ -94,95 +133,66 @@ class Table:
         `check` sees the written rows before any reader does, and stops the change by raising.
         """
         last, schema = self.commit(), self._described(rows)
-        commit = self._next(last, tag, schema, [self._write(rows.to(schema))])
-        stored = self._content(commit)
+        folders = self._write(rows.to(schema))
+        stored = self._scan(folders, schema)
         if check:
             check(stored)
-        self._publish(commit)
+        self._publish(self._next(last, tag, schema, folders))
         return stored
 
-    def append(self, rows: DataFrame, tag: str) -> None:
-        """Add rows. Repeating the latest append under its tag replaces it instead."""
-        last, schema = self.commit(), self._described(rows)
-        kept = last.parts[:-1] if last.tag == tag else last.parts
-        parts = [*self._merged(kept, schema, self._scan), self._write(rows.to(schema))]
-        self._publish(self._next(last, tag, schema, parts, last.upserts))
-
-    def upsert(
-        self, rows: DataFrame, tag: str | None = None, removed: DataFrame | None = None
+    def rewrite(
+        self, partitions: Collection[Partition], rows: DataFrame, tag: str | None = None
     ) -> None:
-        """Replace the rows that have these keys, add the others, and drop the `removed` keys.
-
-        Only the changed rows are written, and doing it twice does no harm.
-        """
+        """In one step, empty some partitions and add `rows`, to these or to any others."""
         last = self.commit()
-        if not last.number:
-            self.replace(rows, tag)
-            return
-        schema = StructType.fromJson(last.schema)
-        changes = rows.to(schema).selectExpr("*", "false AS _removed")
-        if removed is not None:
-            gone = removed.selectExpr(*self.spec.key, "true AS _removed")
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        pending = [*last.upserts, self._write(changes)]
-        upserts = self._merged(pending, schema, self._latest_changes)
-        commit = self._next(last, tag, schema, last.parts, upserts)
-        if upserts != pending and self._bytes(upserts) >= FOLD_SHARE * self._bytes(last.parts):
-            self.replace(self._content(commit), tag)
-        else:
-            self._publish(commit)
-
-    def _content(self, commit: Commit) -> DataFrame:
-        schema, key = StructType.fromJson(commit.schema), self.spec.key
-        rows = self._scan(commit.parts, schema)
-        if not commit.upserts:
-            return rows
-        changes = self._latest_changes(commit.upserts, schema)
-        untouched = lookup(rows, changes.select(*key), key, "left_anti")
-        return untouched.union(changes.where("NOT _removed").drop("_removed"))
-
-    def _latest_changes(self, upserts: Sequence[str], schema: StructType) -> DataFrame:
-        """The last word of some upserts on each key, with the flag `_removed`."""
-        flagged = StructType([*schema, StructField("_removed", BooleanType())])
-        if len(upserts) == 1:
-            return self._scan(upserts, flagged)
-        aged = (
-            self._scan([part], flagged).selectExpr("*", f"{age} AS _age")
-            for age, part in enumerate(reversed(upserts))
-        )
-        return first_per_key(reduce(DataFrame.union, aged), self.spec.key, ["_age"]).drop("_age")
+        schema = StructType.fromJson(last.schema) if last.number else self._described(rows)
+        kept = [folder for folder in last.folders if _partition(folder) not in partitions]
+        self._publish(self._next(last, tag, schema, kept + self._write(rows.to(schema))))
 
-    def _merged(
-        self,
-        parts: Sequence[str],
-        schema: StructType,
-        read: Callable[[Sequence[str], StructType], DataFrame],
-    ) -> Sequence[str]:
-        """The folders, with the newest merged for as long as they fill up a generation."""
-        older, newest = parts[:-FOLDERS_PER_MERGE], parts[-FOLDERS_PER_MERGE:]
-        generations = {int(part.split("-")[1]) for part in newest}
-        if len(newest) < FOLDERS_PER_MERGE or len(generations) > 1:
-            return parts
-        merged = self._write(read(newest, schema), generations.pop() + 1)
-        return self._merged([*older, merged], schema, read)
-
-    def _bytes(self, parts: Sequence[str]) -> int:
-        return sum(Location(self.spark, f"{self.path}/{part}").size() for part in parts)
-
-    def _scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:
-        paths = [f"{self.path}/{part}" for part in parts]
-        # Spark discovers partitions under one root at a time.
-        roots = [[path] for path in paths] if self.spec.partition_by else [paths]
-        scans = (self.spark.read.schema(schema).parquet(*root) for root in roots)
-        return reduce(DataFrame.union, (scan.to(schema) for scan in scans))
-
-    def _write(self, rows: DataFrame, generation: int = 0) -> str:
-        part = f"data-{generation}-{uuid.uuid4().hex}"
-        layout = [*self.spec.partition_by, *self.spec.cluster_by]
+    def append(self, rows: DataFrame, tag: str) -> None:
+        """Add rows, unless the latest write has this tag and so has added them already."""
+        if self.commit().tag != tag:
+            self.rewrite((), rows, tag)
+
+    def add_missing(self, rows: DataFrame) -> None:
+        """Add the rows whose key the table lacks; without a key, whole rows are compared."""
+        if self.exists():
+            key = self.spec.key or rows.columns
+            rows = lookup(rows, self.read().select(*key), key, "left_anti")
+        self.rewrite((), rows)
+
+    def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Replace the rows that have these keys and add the others; a key keeps its partition."""
+        touched = set()
+        if self.exists():
+            rows, key = materialize(rows), self.spec.key
+            touched = self.partitions_of(rows)
+            rows = lookup(self.read(touched), rows.select(*key), key, "left_anti").unionByName(rows)
+        self.rewrite(touched, rows, tag)
+
+    def compact(self) -> None:
+        """Rewrite the table with one folder per partition, after many appends."""
+        self.replace(self.read(), self.commit().tag)
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).to(schema)
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        """Write rows where no reader looks yet, and name the folders that hold them."""
+        write, layout = _new_write(), [*self._levels, *self.spec.cluster_by]
         if layout:
-            rows = rows.hint("rebalance", *layout).sortWithinPartitions(*layout)
-        rows.write.partitionBy(*self.spec.partition_by).parquet(f"{self.path}/{part}")
-        return part
+            rows = self._with_derived(rows).hint("rebalance", *layout).sortWithinPartitions(*layout)
+        rows.write.partitionBy(*self._levels).parquet(f"{self.path}/{write}")
+        leaves = Location(self.spark, f"{self.path}/{write}" + "/*=*" * len(self._levels)).matches()
+        return [leaf[leaf.rindex(write) :] for leaf in leaves]
+
+    def _with_derived(self, rows: DataFrame) -> DataFrame:
+        for name, value in self.spec.derived.items():
+            rows = rows.selectExpr("*", f"{value.format(buckets=self.commit().buckets)} AS {name}")
+        return rows
 
     def _described(self, rows: DataFrame) -> StructType:
         schema = rows.schema.toNullable()
@@ -192,16 +202,22 @@ class Table:
         return schema
 
     def _next(
-        self,
-        last: Commit,
-        tag: str | None,
-        schema: StructType,
-        parts: Sequence[str],
-        upserts: Sequence[str] = (),
+        self, last: Commit, tag: str | None, schema: StructType, folders: Sequence[str]
     ) -> Commit:
         description = self.spec.description
-        return Commit(last.number + 1, tag, description, schema.jsonValue(), parts, upserts)
+        return Commit(last.number + 1, tag, description, schema.jsonValue(), last.buckets, folders)
+
+    def _commit_file(self, number: int) -> Location:
+        return Location(self.spark, f"{self.path}/_commits/{number:012d}.json")
 
     def _publish(self, commit: Commit) -> None:
-        target = Location(self.spark, f"{self.path}/_commits/{commit.number:012d}.json")
-        target.publish_text(json.dumps(asdict(commit)))
+        self._commit_file(commit.number).publish_text(json.dumps(asdict(commit)))
+
+
+def _new_write() -> str:
+    # The letter keeps Spark from reading the name as a number.
+    return f"write=w{uuid.uuid4().hex}"
+
+
+def _partition(folder: str) -> Partition:
+    return tuple(level.partition("=")[2] for level in folder.split("/")[1:])

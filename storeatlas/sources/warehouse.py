@@ -8,10 +8,24 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from storeatlas.functions.numbers import floor_div
+from storeatlas.functions.timeline import DAY, period_number
 from storeatlas.session import new_work_folder
 from storeatlas.sources.files import Location
 from storeatlas.sources.tables import Table, TableSpec
 
+# The two partitions of the dimension.
+CURRENT_VERSIONS, CLOSED_VERSIONS = ("true",), ("false",)
+
+
+def _bucket(*columns: str) -> dict[str, str]:
+    return {"bucket": f"pmod(xxhash64({', '.join(columns)}), {{buckets}})"}
+
+
+def _week(instant: str) -> dict[str, str]:
+    return {"week": period_number(instant, 7 * DAY)}
+
+
 TABLES = (
     TableSpec(
         "validated",
@@ -37,6 +51,15 @@ TABLES = (
         "Versions closed long ago, moved out of the dimension.",
         key=["magasin_key"],
     ),
+    TableSpec("consolidation_audit", "Versions as they were before consolidation changed them."),
+    TableSpec(
+        "version_origins",
+        "The feed records behind each version, as declared in the run that opened it.",
+        key=["magasin_key"],
+        derived={"run": "unix_micros(valid_from)"},
+        cluster_by=["magasin_key"],
+    ),
+    TableSpec("review_queue", "Doubtful pairs, positions and communes that await a verdict."),
     TableSpec(
         "current_stores",
         "The current versions of the dimension, for day-to-day queries.",
@@ -58,30 +81,45 @@ TABLES = (
         "store_state",
         "The latest located record of each store.",
         key=["source_system", "magasin_id"],
+        derived=_bucket("source_system", "magasin_id"),
     ),
     TableSpec(
         "exact_survivors",
         "The surviving record for each normalised name and rounded position.",
         key=["name_key", "lat_key", "lon_key"],
+        derived=_bucket("name_key", "lat_key", "lon_key"),
     ),
     TableSpec(
         "hourly_quality",
         "Counts of faulty records per feed and hour.",
         key=["source_system", "hour_start"],
+        derived=_week("hour_start"),
     ),
+    TableSpec("feed_loads", "Each feed's first and last load in every half day."),
     TableSpec("feed_silences", "Periods in which a feed loaded nothing for too long."),
-    TableSpec("store_records", "The records from which store_history is derived."),
+    TableSpec(
+        "store_records",
+        "The records from which store_history is derived.",
+        derived=_bucket("source_system", "magasin_id") | _week("changed_at"),
+    ),
     TableSpec(
         "store_history",
         "Versions of each feed store, dated by when its records were made.",
         key=["source_system", "magasin_id", "valid_from"],
+        derived=_bucket("source_system", "magasin_id")
+        | _week("coalesce(valid_to, TIMESTAMP '9999-12-31T00:00:00Z')"),
     ),
     TableSpec("daily_store_history", "Versions of each feed store, as daily runs would see them."),
-    TableSpec("store_sightings", "When each store was first and last sent in each state, by day."),
+    TableSpec(
+        "store_sightings",
+        "When each store was first and last sent in each state, by day.",
+        derived={"day": floor_div("min_micros", DAY)},
+    ),
     TableSpec(
         "cross_feed_matches",
         "Stores that both feeds sent at about the same time as the same shop.",
         key=["th_id", "gi_id"],
+        derived=_bucket("th_id", "gi_id"),
     ),
     TableSpec(
         "model_quality",
@@ -171,10 +209,10 @@ class Warehouse:
 
     def model_folder(self, model: str) -> str:
         """The folder of a model's latest complete version."""
-        marker = Location(self.spark, f"{self.folder}/_models/{model}/*/complete").last_match()
-        if marker is None:
+        markers = Location(self.spark, f"{self.folder}/_models/{model}/*/complete").matches()
+        if not markers:
             raise FileNotFoundError(f"no model {model} has been saved in {self.folder}")
-        return marker.removesuffix("/complete")
+        return markers[-1].removesuffix("/complete")
 
     def register_views(self) -> list[str]:
         """Offer every written table to `spark.sql` under its name, and return those names."""

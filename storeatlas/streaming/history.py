@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -9,6 +12,7 @@ from storeatlas.functions.sql import exprs
 from storeatlas.history.replay import STATE, store_records, versions_by_change_time
 from storeatlas.operators.skew import lookup
 from storeatlas.session import materialize
+from storeatlas.sources.tables import Partition, Table
 from storeatlas.sources.warehouse import Warehouse
 from storeatlas.stores.staging import STORE_KEY
 from storeatlas.streaming.sinks import batch_tag
@@ -21,38 +25,42 @@ def store_history(updates: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     A record that changed nothing can come to open a version when a late one lands before it, so
     all records are kept in `store_records`. A batch redoes only the stores that it names, and
-    only from its earliest record for each.
+    only from its earliest record for each. Both tables are laid out by bucket of stores and by
+    week, so it reads and rewrites only the partitions that this concerns.
     """
     log, history = warehouse["store_records"], warehouse["store_history"]
 
     def write(batch: DataFrame, number: int) -> None:
         tag = batch_tag(number)
         log.append(batch, tag)
-        if history.exists():
-            outdated, redone = _redo(history.read(), log.read(), batch)
-            gone = outdated.join(redone, list(history.spec.key), "left_anti")
-            history.upsert(redone, tag, removed=gone)
-        else:
+        if not history.exists():
             history.replace(versions_by_change_time(batch), tag)
+            return
+        touched = materialize(batch.groupBy(*STORE_KEY).agg(*exprs("min(changed_at) AS since")))
+        starts = log.partitions_of(touched.withColumnRenamed("since", "changed_at"))
+        affected = _from_then_on(history, starts)
+        versions = _redo(history.read(affected), log.read(_from_then_on(log, starts)), touched)
+        history.rewrite(affected, versions, tag)
 
     return store_records(updates).selectExpr(*RECORD).writeStream.foreachBatch(write)
 
 
-def _redo(history: DataFrame, records: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored versions that a batch can affect, and the versions that take their place."""
-    touched = materialize(batch.groupBy(*STORE_KEY).agg(*exprs("min(changed_at) AS since")))
-    # As a constant, the batch's earliest instant lets both scans skip older files.
-    earliest = touched.selectExpr("coalesce(unix_micros(min(since)), 0)").first()[0]
-    recent = f"timestamp_micros({earliest})"
+def _from_then_on(table: Table, starts: set[Partition]) -> set[Partition]:
+    """The table's partitions in the bucket of some start, from that start's week on."""
+    first = defaultdict(lambda: math.inf)
+    for bucket, week in starts:
+        first[bucket] = min(first[bucket], int(week))
+    return {(bucket, week) for bucket, week in table.partitions() if int(week) >= first[bucket]}
 
-    def from_then_on(rows: DataFrame, condition: str) -> DataFrame:
-        matched = lookup(rows.where(condition.format(recent)), touched, STORE_KEY, "inner")
-        return matched.where(condition.format("since"))
 
-    outdated = materialize(from_then_on(history, "valid_to IS NULL OR valid_to >= {}"))
+def _redo(versions: DataFrame, records: DataFrame, touched: DataFrame) -> DataFrame:
+    """The versions, with those of each `touched` store derived anew from its instant `since`."""
+    marked = lookup(versions, touched, STORE_KEY)
+    outdated = "(coalesce(valid_to, since) >= since) IS TRUE"
     # The version in force just before the batch stands in for all the earlier records.
-    openers = outdated.where("valid_from < since").selectExpr(
+    openers = marked.where(f"{outdated} AND valid_from < since").selectExpr(
         *STORE_KEY, *STATE, "valid_from AS changed_at", "0L AS update_id"
     )
-    later = from_then_on(records, "changed_at >= {}").selectExpr(*RECORD)
-    return outdated, materialize(versions_by_change_time(openers.unionByName(later)))
+    later = lookup(records, touched, STORE_KEY, "inner").where("changed_at >= since")
+    redone = versions_by_change_time(openers.unionByName(later.selectExpr(*RECORD)))
+    return marked.where(f"NOT ({outdated})").drop("since").unionByName(redone)

@@ -9,7 +9,9 @@ from storeatlas.functions.geo import POSITION
 from storeatlas.functions.numbers import floor_div
 from storeatlas.functions.sql import exprs
 from storeatlas.functions.timeline import DAY, period_number
+from storeatlas.operators.grid import cell_of, with_cells_in_reach
 from storeatlas.operators.lookalikes import lookalike_pairs
+from storeatlas.operators.skew import lookup
 from storeatlas.rules import DEFAULT_RULES, Rules
 from storeatlas.session import materialize
 from storeatlas.sources.warehouse import Warehouse
@@ -30,8 +32,9 @@ def cross_feed_matches(
 ) -> DataStreamWriter:
     """Keep in `cross_feed_matches` when each TH and GI store were first sent as the same shop.
 
-    A batch is matched with itself and with the earlier records of its own span of time. A
-    stream-to-stream join would hold every record of a stuck store in one task's state.
+    A batch is matched with itself and with the earlier records of the same days and places, and
+    reads only those days. A stream-to-stream join would hold every record of a stuck store in one
+    task's state.
     """
     seen, matches = warehouse["store_sightings"], warehouse["cross_feed_matches"]
 
@@ -39,11 +42,17 @@ def cross_feed_matches(
         new, tag = materialize(sightings(batch)), batch_tag(number)
         seen.append(new, tag)
         if not matches.exists():
-            matches.replace(_earliest(_matches(new, new, rules)), tag)
+            first = new.selectExpr("*", "true AS th_is_new")
+            matches.replace(_earliest(_matches(first, rules)), tag)
             return
-        known = _around(seen.read(), new)
-        found = _earliest(_matches(new, known, rules).union(_matches(known, new, rules)))
-        stored = matches.read().toDF(*PAIR, "stored_at")
+        days = {(str(int(day) + n),) for (day,) in seen.partitions_of(new) for n in (-1, 0, 1)}
+        known = materialize(_around(seen.read(days), new, rules.duplicate_radius_km))
+        # New TH records meet known GI ones, and the reverse; the known include the new.
+        sides = new.selectExpr("*", "source_system = 'TH' AS th_is_new").unionByName(
+            known.selectExpr("*", "source_system != 'TH' AS th_is_new")
+        )
+        found = materialize(_earliest(_matches(sides, rules)))
+        stored = matches.read(matches.partitions_of(found)).toDF(*PAIR, "stored_at")
         news = found.join(stored, PAIR, "left").where("(stored_at <= first_matched_at) IS NOT TRUE")
         matches.upsert(news.drop("stored_at"), tag)
 
@@ -64,25 +73,29 @@ def sightings(records: DataFrame) -> DataFrame:
     )
 
 
-def _around(known: DataFrame, new: DataFrame) -> DataFrame:
-    """The known sightings that are close enough in time to the span of the new ones."""
-    first, last = new.selectExpr(
-        "coalesce(min(min_micros), 0)", "coalesce(max(max_micros), 0)"
-    ).first()
-    return known.where(f"max_micros >= {first - MAX_LAG} AND min_micros <= {last + MAX_LAG}")
+def _around(known: DataFrame, new: DataFrame, radius_km: float) -> DataFrame:
+    """The known sightings in the periods and grid cells that some new one reaches."""
+    period, cell_km = floor_div("min_micros", MAX_LAG), 2 * radius_km
+    reached = with_cells_in_reach(new, POSITION, radius_km, cell_km).selectExpr(
+        "cell", f"explode(sequence({period} - 1, {period} + 1)) AS period"
+    )
+    placed = known.selectExpr("*", f"{cell_of(POSITION, cell_km)} AS cell", f"{period} AS period")
+    return lookup(placed, reached.distinct(), reached.columns, "left_semi").select(*known.columns)
 
 
-def _matches(th: DataFrame, gi: DataFrame, rules: Rules) -> DataFrame:
-    """The matches between the TH sightings of one table and the GI sightings of another."""
+def _matches(sides: DataFrame, rules: Rules) -> DataFrame:
+    """The matches between TH and GI sightings that agree on `th_is_new`."""
     # A TH sighting that matches begins at most one period before or after the GI one's period.
     period = floor_div("min_micros", MAX_LAG)
     before, own, after = (floor_div(f"{period} + {n}", STRETCH // MAX_LAG) for n in (-1, 0, 1))
     pairs = lookalike_pairs(
-        from_source(th, "TH").selectExpr("*", f"{own} AS stretch"),
-        from_source(gi, "GI").selectExpr("*", f"explode(sequence({before}, {after})) AS stretch"),
+        from_source(sides, "TH").selectExpr("*", f"{own} AS stretch"),
+        from_source(sides, "GI").selectExpr(
+            "*", f"explode(sequence({before}, {after})) AS stretch"
+        ),
         rules.duplicate_similarity,
         rules.duplicate_radius_km,
-        within=["stretch"],
+        within=["stretch", "th_is_new"],
     )
     matched_at = "greatest(a.min_micros, b.min_micros)"
     return pairs.where(f"{matched_at} - least(a.max_micros, b.max_micros) <= {MAX_LAG}").selectExpr(

@@ -59,12 +59,21 @@ def feed_silences(
     )
 
     def write(all_slots: DataFrame, number: int) -> None:
-        found = _silences(all_slots, now or datetime.now(UTC))
-        warehouse["feed_silences"].replace(found, batch_tag(number))
+        warehouse["feed_loads"].replace(all_slots, batch_tag(number))
+        measure_silences(warehouse, now or datetime.now(UTC))
 
     return slots.writeStream.outputMode("complete").foreachBatch(write)
 
 
+def measure_silences(warehouse: Warehouse, now: datetime) -> DataFrame:
+    """Replace `feed_silences` by the pauses between the loads seen so far, and up to `now`."""
+    loads, silences = warehouse["feed_loads"], warehouse["feed_silences"]
+    tag = f"loads-{loads.commit().number} at {now.isoformat()}"
+    if silences.commit().tag == tag:
+        return silences.read()
+    return silences.replace(_silences(loads.read(), now), tag)
+
+
 def _ticks(spark: SparkSession) -> DataFrame:
     """No rows, but a batch at every trigger: a silence must be noticed while nothing arrives."""
     beat = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()

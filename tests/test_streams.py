@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import random
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from storeatlas.queries import RUN_TIME
+from storeatlas.queries import RUN_TIME, streams
 from storeatlas.sources.inputs import Inputs
 from storeatlas.sources.tables import Table
 from storeatlas.sources.warehouse import Warehouse
 from storeatlas.streaming.jobs import STATE_SETTINGS, start_job
 from tests.odd_world import odd_tables
-from tests.support import SqlModel, assert_same_rows, write_inputs
+from tests.support import SqlModel, assert_same_rows, tuples, utc, write_inputs
 
 DEFINITIONS = {
     "staged_updates": "stream_stage_updates",
@@ -45,7 +46,7 @@ def test_shuffled_batches_and_a_crash(spark, odd_dir, tmp_path, monkeypatch, job
 
     def publish_then_crash(table, commit, publish=Table._publish):
         publish(table, commit)
-        if (table.spec.name, commit.tag) == (job, "batch-1"):
+        if table.spec.name in (job, "feed_loads") and commit.tag == "batch-1":
             raise InterruptedError("stopped after the write, before the batch was marked done")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
@@ -71,3 +72,49 @@ def test_an_open_silence_grows_while_nothing_arrives(spark, odd_dir):
         still_open = warehouse["feed_silences"].read().where("silent_until IS NULL")
         lengths.append(still_open.selectExpr("max(silent_hours)").first()[0])
     assert lengths[0] < lengths[1]
+
+
+def test_a_later_call_without_new_files_reports_what_a_fresh_one_does(spark, tmp_path):
+    loaded = utc("2025-11-10 00:00")
+    records = [(1, "TH", 1, "ZORVA", 47.0, 2.0, loaded, loaded)]
+    folders = write_inputs(tmp_path / "in", {"feed_updates": records}), str(tmp_path / "out")
+    for hours, status in ((12, None), (13, "warn"), (61, "error")):
+        found = streams.stream_feed_silences(spark, *folders, now=loaded + timedelta(hours=hours))
+        assert tuples(found) == ([("TH", loaded, None, hours, status)] if status else [])
+
+
+@pytest.mark.parametrize(
+    ("job", "most_read"),
+    [
+        ("store_history", {"store_history": 3, "store_records": 2}),
+        ("cross_feed_matches", {"store_sightings": 3, "cross_feed_matches": 1}),
+    ],
+)
+def test_a_small_late_batch_reads_only_its_partitions(spark, tmp_path, monkeypatch, job, most_read):
+    inputs, warehouse = Inputs(spark, str(tmp_path / "in")), Warehouse(spark, str(tmp_path / "out"))
+    arrivals = tmp_path / "in" / "feed_updates.parquet"
+    arrivals.mkdir(parents=True)
+
+    def deliver_and_run(source: str, stores: range, days: range) -> None:
+        made = [(store, utc("2025-09-01") + timedelta(day)) for store in stores for day in days]
+        records = [
+            (hash((source, n)), source, store, f"ZORVA MARKET {at:%j}", 40.0 + store, 2.0, at, at)
+            for n, (store, at) in enumerate(made)
+        ]
+        write_inputs(tmp_path / source, {"feed_updates": records})
+        table = pq.read_table(tmp_path / source / "feed_updates.parquet")
+        pq.write_table(table, arrivals / f"{source}.parquet")
+        start_job(job, inputs, warehouse).awaitTermination()
+
+    deliver_and_run("TH", range(12), range(0, 30, 2))
+    rows_before, read, scan = warehouse[job].read().count(), {}, Table._scan
+
+    def counted_scan(table, folders, schema):
+        read[table.spec.name] = len({folder.partition("/")[2] for folder in folders})
+        return scan(table, folders, schema)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "_scan", counted_scan)
+        deliver_and_run("GI", range(1), range(22, 23))
+    assert all(read[name] <= count for name, count in most_read.items())
+    assert warehouse[job].read().count() == rows_before + 1

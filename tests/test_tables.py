@@ -7,7 +7,6 @@ import re
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from storeatlas.sources import tables
 from storeatlas.sources.files import Location
 from storeatlas.sources.tables import Table, TableSpec
 from tests.support import assert_same_rows, frame
@@ -32,7 +31,7 @@ def test_rows_and_descriptions_come_back(spark, table):
 
 def test_filters_prune_folders_and_reach_the_files(spark, table, capsys):
     table.replace(frame(spark, [("a", 1, "x"), ("b", 2, "y")], SCHEMA))
-    table.upsert(frame(spark, [("b", 1, "moved")], SCHEMA))
+    table.rewrite([("a",)], frame(spark, [("b", 1, "moved"), ("a", 3, "z")], SCHEMA))
     narrowed = table.read().where("side = 'a' AND id = 1")
     narrowed.explain("formatted")
     plan = capsys.readouterr().out
@@ -60,28 +59,40 @@ def test_a_failed_or_refused_write_changes_nothing(spark, table):
     assert_same_rows(table.read(), [("a", 1, "kept")])
 
 
-def test_repeated_appends_count_once_and_are_merged(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "FOLDERS_PER_MERGE", 2)
+def test_repeated_appends_count_once_and_can_be_compacted(spark, table):
     for number in (1, 2, 3, 3, 4, 5, 5):
         table.append(frame(spark, [("a", number, None)], SCHEMA), f"batch {number}")
+        assert table.commit().number == number
+    table.compact()
+    table.append(frame(spark, [("a", 5, None)], SCHEMA), "batch 5")
     assert_same_rows(table.read(), [("a", number, None) for number in range(1, 6)])
-    assert len(table.commit().parts) == 2
-
-
-@pytest.mark.parametrize(("fold_share", "pending"), [(0.25, 1), (100, 2)])
-def test_upserts_apply_in_order_whether_merged_or_folded_in(
-    spark, table, monkeypatch, fold_share, pending
-):
-    monkeypatch.setattr(tables, "FOLDERS_PER_MERGE", 3)
-    monkeypatch.setattr(tables, "FOLD_SHARE", fold_share)
-    expected = {}
-    for step in range(5):
-        rows = [("ab"[step % 2], key, f"step {step}") for key in (step, step + 1, 9)]
-        table.upsert(frame(spark, rows, SCHEMA), removed=frame(spark, [(step - 2,)], "id int"))
+    assert len(table.commit().folders) == 1
+
+
+def test_upserts_apply_in_order_and_rewrite_only_the_buckets_they_touch(spark, tmp_path, capsys):
+    spec = TableSpec("things", "Some things.", key=["id"], derived={"bucket": "id % {buckets}"})
+    table, expected = Table(spark, str(tmp_path), spec), {}
+    for step, keys in enumerate([range(40), [1, 2, 99], [], [2]]):
+        before, rows = table.commit().folders, [("a", key, f"step {step}") for key in keys]
+        table.upsert(frame(spark, rows, SCHEMA))
         expected |= {row[1]: row for row in rows}
-        expected.pop(step - 2, None)
         assert_same_rows(table.read(), expected.values())
-    assert len(table.commit().upserts) == pending
+        assert len(set(before) - set(table.commit().folders)) <= len(keys)
+    table.read().explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and not re.search("Join|Aggregate|Exchange", plan)
+
+
+def test_a_live_view_shows_each_commit_and_no_unfinished_write(spark, table, monkeypatch):
+    table.replace(frame(spark, [], SCHEMA))
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW live_things AS {table.live_sql()}")
+    assert spark.table("live_things").isEmpty()
+    for rows in ([("a", 1, "x"), ("b", 2, "y")], [("a", 3, "z")]):
+        table.replace(frame(spark, rows, SCHEMA))
+        assert_same_rows(spark.table("live_things"), rows)
+    monkeypatch.setattr(Table, "_publish", lambda table, commit: None)
+    table.replace(frame(spark, [("a", 4, "unfinished")], SCHEMA))
+    assert_same_rows(spark.table("live_things"), rows)
 
 
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, table):
