@@ -11,8 +11,10 @@ from storeatlas.functions.geo import POSITION
 from storeatlas.functions.sql import band, exprs, literal
 from storeatlas.functions.text import name_key
 from storeatlas.functions.timeline import elapsed_hours, utc_date
+from storeatlas.operators.skew import lookup
 from storeatlas.quality.expectations import ERROR, PASS
 from storeatlas.rules import SILENCE_ABOVE_HOURS, SOURCES
+from storeatlas.session import materialize
 from storeatlas.stores.staging import from_source
 
 # A sketch has 2 to this power registers, for a standard error of about 0.6 percent.
@@ -93,9 +95,13 @@ def lateness(updates: DataFrame) -> DataFrame:
     )
 
 
-def resent_stores(updates: DataFrame, min_resends: int = 20) -> DataFrame:
-    """Stores with at least `min_resends` records that only repeat a state already sent."""
-    return (
+def resent_stores(updates: DataFrame, times_usual: float = 30.0) -> DataFrame:
+    """Stores that resend a state over `times_usual` as often as is usual in their feed.
+
+    What is usual is the geometric mean over the feed's stores that repeat themselves at all, which
+    a stuck store hardly moves.
+    """
+    resent = materialize(
         updates.groupBy("source_system", "id", "name", *POSITION)
         .agg(
             *exprs(
@@ -113,5 +119,11 @@ def resent_stores(updates: DataFrame, min_resends: int = 20) -> DataFrame:
                 "max(last_sent_at) AS last_sent_at",
             )
         )
-        .where(f"resends >= {min_resends}")
+        .where("resends > 0")
+    )
+    usual = resent.groupBy("source_system").agg(
+        *exprs("round(exp(avg(ln(resends))), 3) AS usual_resends")
+    )
+    return lookup(resent, usual, ["source_system"]).where(
+        f"resends > {literal(times_usual)} * usual_resends"
     )
