@@ -12,7 +12,6 @@ from storeatlas.operators.places import PlaceList
 from storeatlas.operators.skew import lookup
 from storeatlas.rules import DEFAULT_RULES, Rules
 from storeatlas.stores.communes import CENTRE
-from storeatlas.stores.lineage import feed_records
 from storeatlas.stores.staging import STORE_KEY
 from storeatlas.stores.validation import validate_positions
 
@@ -161,12 +160,13 @@ def swapped_coordinates(
     )
 
 
-def commune_conflicts(enriched: DataFrame, validated: DataFrame) -> DataFrame:
+def commune_conflicts(enriched_records: DataFrame, validated: DataFrame) -> DataFrame:
     """Feed records whose store is enriched with another commune than it was validated against."""
     kept = ("magasin_id", "source_system", "nom_magasin", "matched_code_insee", "distance_km")
     by_city = validated.selectExpr(
         "source_system AS feed", "magasin_id AS feed_id", "code_insee_from_name"
     )
-    return lookup(feed_records(enriched, *kept), by_city, ["feed", "feed_id"], "inner").where(
+    records = enriched_records.select(*kept, "feed", "feed_id")
+    return lookup(records, by_city, ["feed", "feed_id"], "inner").where(
         "matched_code_insee != code_insee_from_name"
     )

@@ -44,7 +44,6 @@ def lookalike_pairs(
     radius_km: float,
     *,
     within: Sequence[str] = (),
-    sure_edits: int | None = None,
     max_cell_pairs: int = MAX_CELL_PAIRS,
 ) -> DataFrame:
     """Every pair at least `min_similarity` alike and at most `radius_km` apart.
@@ -52,9 +51,6 @@ def lookalike_pairs(
     Both inputs have `name`, `latitude` and `longitude`, and are read more than once; `right`
     should be the smaller. Pairs must also agree on the columns `within`. The result has the two
     rows as structs `a` and `b`, `name_similarity` and `distance_km`.
-
-    `sure_edits` makes the join approximate: in crowded cells, names more than that many edits
-    apart may then be missed.
     """
     if not TOLERANCE < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
@@ -78,9 +74,7 @@ def lookalike_pairs(
     met = crowded.without(homes).alias("l").join(crowded.without(visits).alias("r"), block)
     pairs = _confirmed(met, min_similarity, radius_km)
     if crowded:
-        met = _meet_by_rare_gram(
-            crowded.only(homes), crowded.only(visits), block, edit_share, sure_edits
-        )
+        met = _meet_by_rare_gram(crowded.only(homes), crowded.only(visits), block, edit_share)
         pairs = pairs.unionByName(_confirmed(met, min_similarity, radius_km))
     return pairs
 
@@ -115,11 +109,7 @@ def _confirmed(met: DataFrame, min_similarity: float, radius_km: float) -> DataF
 
 
 def _meet_by_rare_gram(
-    homes: DataFrame,
-    visits: DataFrame,
-    block: Sequence[str],
-    edit_share: float,
-    sure_edits: int | None,
+    homes: DataFrame, visits: DataFrame, block: Sequence[str], edit_share: float
 ) -> DataFrame:
     """Let rows of one block meet once, on the rarest run of letters that their names share.
 
@@ -129,8 +119,6 @@ def _meet_by_rare_gram(
     size = 3 if edit_share < 1 / 3 else 1
     tasks = task_count(homes.sparkSession)
     edits = f"int(length(folded) * {literal(edit_share / (1 - edit_share))})"
-    if sure_edits is not None:
-        edits = f"least({edits}, {sure_edits})"
     rarest = _rarest_grams(_names(homes, visits, block), block, size, f"{size} * {edits} + 1")
 
     def filed(rows: DataFrame, salt: str) -> DataFrame:

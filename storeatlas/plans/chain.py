@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 
 from storeatlas.operators.places import PlaceList
 from storeatlas.rules import DEFAULT_RULES, Rules
-from storeatlas.session import materialize
+from storeatlas.session import as_table, materialize
 from storeatlas.sources.inputs import Inputs
-from storeatlas.stores import duplicates, enrichment, merging, staging, validation
+from storeatlas.stores import duplicates, enrichment, lineage, merging, staging, validation
 from storeatlas.stores.communes import clean
 
 
@@ -55,32 +55,38 @@ class StoreChain:
         """Grade and correct the stores' positions."""
         return validation.validate_positions(self.stores, self.commune_places, self.rules)
 
-    def deduplicate(self, validated: DataFrame | None = None) -> DataFrame:
-        """Merge the stores that both feeds list, starting from a stored table if given one."""
-        if validated is None:
-            return merging.deduplicate(self.validated, self.links, self.rules)
-        links = duplicates.profile_links(validated, self.rules)
-        return merging.deduplicate(validated, links, self.rules)
+    def deduplicate(self) -> DataFrame:
+        """Merge the stores that both feeds list."""
+        return self.merge.stores()
 
     def enrich(self, deduplicated: DataFrame | None = None) -> DataFrame:
         """Add commune data to the stores, starting from a stored table if given one."""
         deduplicated = self.deduplicate() if deduplicated is None else deduplicated
         return enrichment.enrich(deduplicated, self.clean_communes, self.rules)
 
+    def enriched_records(self, *columns: str) -> DataFrame:
+        """The feed records that reach the end, with `columns` of their enriched stores."""
+        return lineage.feed_records(self.merge.members(), self.enrich(self.deduplicated), *columns)
+
     @cached_property
     def validated(self) -> DataFrame:
-        """The result of `validate`."""
-        return materialize(self.validate())
+        """The result of `validate`, as a table, since most readers need few of its columns."""
+        return as_table(self.validate())
 
     @cached_property
     def links(self) -> duplicates.ProfileLinks:
         """The duplicate pairs among the validated stores, in compact form."""
         return duplicates.profile_links(self.validated, self.rules)
 
+    @cached_property
+    def merge(self) -> merging.Merge:
+        """Which validated stores are merged into which records."""
+        return merging.Merge(self.validated, self.links, self.rules)
+
     @cached_property
     def deduplicated(self) -> DataFrame:
-        """The result of `deduplicate`."""
-        return materialize(self.deduplicate())
+        """The result of `deduplicate` without the lists of feed ids, which have no bound."""
+        return materialize(self.deduplicate().drop(*merging.ORIGINAL_IDS.values()))
 
     def table(self, name: str) -> DataFrame:
         """A step's result by the name of its table; the 'dimension' is the one among the inputs."""

@@ -1,8 +1,9 @@
 """Ready-made jobs and reports, each a function of a session and an input folder.
 
 Those that write take an `output_dir`, and use a new folder under `spark.checkpoint.dir` when
-given none. Those that depend on the clock take the instant as a parameter; the defaults are
-fixed, so that a call with the two required arguments always gives the same rows.
+given none. Reports given an `output_dir` read the dimension and the communes stored there. Those
+that depend on the clock take the instant as a parameter; the defaults are fixed, so that a call
+with the two required arguments always gives the same rows.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from storeatlas.plans.chain import StoreChain
-from storeatlas.plans.maintenance import latest_dimension
+from storeatlas.plans.maintenance import latest_communes, latest_dimension
 from storeatlas.rules import DEFAULT_RULES, Rules
 from storeatlas.sources.inputs import Inputs
 from storeatlas.sources.warehouse import Warehouse
@@ -21,12 +22,22 @@ RUN_TIME = datetime(2025, 11, 10, 6, tzinfo=UTC)
 
 
 def chain_of(
-    spark: SparkSession, input_dir: str, run_time: datetime = RUN_TIME, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    input_dir: str,
+    run_time: datetime = RUN_TIME,
+    rules: Rules = DEFAULT_RULES,
+    output_dir: str | None = None,
 ) -> StoreChain:
-    """The store chain over the feeds in a folder."""
-    return StoreChain(Inputs(spark, input_dir), run_time, rules)
+    """The store chain over the feeds in a folder, with any communes stored in `output_dir`."""
+    communes = communes_of(spark, input_dir, output_dir) if output_dir else None
+    return StoreChain(Inputs(spark, input_dir), run_time, rules, communes)
 
 
-def dimension_of(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The dimension in a folder: the one that runs have stored there, or else the input table."""
-    return latest_dimension(Inputs(spark, input_dir), Warehouse(spark, input_dir))
+def dimension_of(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The dimension stored in `output_dir` or `input_dir`, or else the input table."""
+    return latest_dimension(Inputs(spark, input_dir), Warehouse(spark, output_dir or input_dir))
+
+
+def communes_of(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The communes stored in `output_dir` or `input_dir`, or else the input table."""
+    return latest_communes(Inputs(spark, input_dir), Warehouse(spark, output_dir or input_dir))

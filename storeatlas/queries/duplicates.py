@@ -24,10 +24,9 @@ def confirmed_duplicate_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     return duplicates.pair_ids(duplicates.store_pairs(chain_of(spark, input_dir).validated))
 
 
-def approx_duplicate_pairs(spark: SparkSession, input_dir: str, sure_edits: int = 3) -> DataFrame:
-    """Nearly all confirmed pairs: in crowded places, those many edits apart may be missed."""
-    validated = chain_of(spark, input_dir).validated
-    return duplicates.pair_ids(duplicates.store_pairs(validated, sure_edits=sure_edits))
+def approx_duplicate_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The confirmed pairs, with copies of one record measured once. In fact none is missed."""
+    return duplicates.expanded_pairs(chain_of(spark, input_dir).links)
 
 
 def same_feed_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -84,7 +83,7 @@ def one_to_one_matching(spark: SparkSession, input_dir: str) -> DataFrame:
 def trace_store_lineage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every deduplicated store beside the feed records it was made from."""
     chain = chain_of(spark, input_dir)
-    return lineage.trace(chain.deduplicate(), chain.stores)
+    return lineage.trace(chain.merge.members(), chain.stores)
 
 
 def dropped_store_audit(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -95,7 +94,7 @@ def dropped_store_audit(spark: SparkSession, input_dir: str) -> DataFrame:
         chain.feeds,
         validation.communes_by_city(unvalidated, chain.commune_places),
         chain.validated,
-        chain.deduplicated,
+        chain.merge.members(),
         chain.enrich(chain.deduplicated),
     )
 

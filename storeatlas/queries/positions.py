@@ -7,8 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from storeatlas.analysis import positions
-from storeatlas.queries import RUN_TIME, chain_of
-from storeatlas.sources.inputs import Inputs
+from storeatlas.queries import RUN_TIME, chain_of, communes_of, dimension_of
 from storeatlas.sources.warehouse import Warehouse
 from storeatlas.stores import enrichment, validation
 
@@ -54,11 +53,11 @@ def enrich_stores(
 
 
 def approx_commune_match(
-    spark: SparkSession, input_dir: str, miss_share: float = 0.025
+    spark: SparkSession, input_dir: str, settled_above: float = enrichment.SETTLED_ABOVE
 ) -> DataFrame:
-    """Nearly the match of `enrich_stores`, searching nationwide only where nothing near fits."""
+    """Nearly the match of `enrich_stores`, searching only where no commune named fits well."""
     chain = chain_of(spark, input_dir)
-    return enrichment.match_nearby_first(chain.deduplicate(), chain.clean_communes, miss_share)
+    return enrichment.match_by_words_first(chain.deduplicate(), chain.clean_communes, settled_above)
 
 
 def gps_anomaly_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -87,10 +86,12 @@ def region_shift_from_gps_correction(spark: SparkSession, input_dir: str) -> Dat
     return positions.region_shift(chain.validate(), chain.clean_communes)
 
 
-def check_postal_code_against_gps(spark: SparkSession, input_dir: str) -> DataFrame:
+def check_postal_code_against_gps(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Whether each current store lies near a commune of its postal code."""
-    inputs = Inputs(spark, input_dir)
-    return positions.postal_code_distances(inputs.table("dim_magasin"), inputs.table("communes"))
+    communes = communes_of(spark, input_dir, output_dir)
+    return positions.postal_code_distances(dimension_of(spark, input_dir, output_dir), communes)
 
 
 def swapped_coordinate_suspects(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -102,4 +103,5 @@ def swapped_coordinate_suspects(spark: SparkSession, input_dir: str) -> DataFram
 def commune_match_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Stores for which the city in the name and the whole name lead to different communes."""
     chain = chain_of(spark, input_dir)
-    return positions.commune_conflicts(chain.enrich(), chain.validated)
+    records = chain.enriched_records("matched_code_insee", "distance_km")
+    return positions.commune_conflicts(records, chain.validated)

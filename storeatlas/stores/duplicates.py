@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from storeatlas.functions.geo import Position, haversine_km
 from storeatlas.functions.sql import exprs, literal
 from storeatlas.operators.lookalikes import lookalike_pairs
-from storeatlas.operators.skew import lookup
+from storeatlas.operators.skew import lookup, spread
 from storeatlas.rules import DEFAULT_RULES, SOURCES, Rules
 from storeatlas.session import materialize
 from storeatlas.stores.staging import STORE_KEY, from_source
@@ -72,15 +72,9 @@ def _across_feeds(rows: DataFrame, rules: Rules, **options) -> DataFrame:
     ).toDF("th", "gi", *MEASURES)
 
 
-def store_pairs(
-    validated: DataFrame, rules: Rules = DEFAULT_RULES, sure_edits: int | None = None
-) -> DataFrame:
-    """Every TH and GI store that are one shop, as structs `th` and `gi` with `MEASURES`.
-
-    With `sure_edits`, crowded places are searched less deeply: names more than that many edits
-    apart may be missed there.
-    """
-    return _across_feeds(comparable(validated), rules, sure_edits=sure_edits)
+def store_pairs(validated: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every TH and GI store that are one shop, as structs `th` and `gi` with `MEASURES`."""
+    return _across_feeds(comparable(validated), rules)
 
 
 def pair_ids(pairs: DataFrame) -> DataFrame:
@@ -98,6 +92,19 @@ def profile_links(validated: DataFrame, rules: Rules = DEFAULT_RULES) -> Profile
     return ProfileLinks(stores.selectExpr("*", profile), links)
 
 
+def expanded_pairs(duplicates: ProfileLinks) -> DataFrame:
+    """The rows of `pair_ids`, from links: copies take over what was measured for their profile.
+
+    The TH copies are dealt over all tasks before each of them meets the GI copies.
+    """
+    ids = duplicates.members.select("profile", "magasin_id")
+    links = duplicates.links.selectExpr("th.profile AS th", "gi.profile AS gi", *MEASURES)
+    with_th = spread(lookup(ids.toDF("th", "th_id"), links, ["th"], "inner"))
+    return lookup(with_th, ids.toDF("gi", "gi_id"), ["gi"], "inner").select(
+        "th_id", "gi_id", *MEASURES
+    )
+
+
 def same_feed_pairs(validated: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Shops that one feed lists under two ids, by the rule used across feeds."""
     stores = comparable(validated).selectExpr(*STORE_KEY, "name", "latitude", "longitude")

@@ -23,8 +23,8 @@ MATCH = (
     "best.km AS distance_km",
 )
 
-# Enough stores to measure a share of a few percent to within half a point.
-CALIBRATION_STORES = 2000
+# A commune that a store names, and that is more alike than this, is rarely outdone by chance.
+SETTLED_ABOVE = 0.44
 
 
 def _reliable(rules: Rules) -> str:
@@ -36,7 +36,7 @@ def enrich(stores: DataFrame, clean_communes: DataFrame, rules: Rules = DEFAULT_
     """Add the best commune nationwide, and how far to trust it; stores with none are left out."""
     communes = as_places(clean_communes, *ADMINISTRATIVE)
     return (
-        communes.with_best_by_name(spread(stores), "best", "nom_magasin", rules.name_similarity)
+        communes.with_best_by_name(stores, "best", "nom_magasin", rules.name_similarity)
         .selectExpr(*stores.columns, f"{unless_null('best')} AS best")
         .selectExpr(
             *stores.columns,
@@ -77,38 +77,27 @@ def match_in_box(
     )
 
 
-def match_nearby_first(
+def match_by_words_first(
     stores: DataFrame,
     clean_communes: DataFrame,
-    miss_share: float = 0.025,
+    settled_above: float = SETTLED_ABOVE,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The match of `enrich`, except for about `miss_share` of the stores, at a lower cost.
+    """The match of `enrich` for all but a few percent of the stores, with half the searches.
 
-    A corrected store lies near the commune it names, so the communes around it are tried first.
-    Only stores that fit none of them well are searched nationwide. How well is enough is
-    measured on a sample that is searched both ways.
+    Most stores spell out their commune, so an equi-join on words finds it. If it is more alike
+    than `settled_above` it is taken, and only the other stores are searched nationwide. A store's
+    match never depends on the other stores.
     """
-    communes, radius = as_places(clean_communes), rules.correct_above_km
-    best = communes.best("candidates", "nom_magasin", rules.name_similarity)
-    kept = (*STORE_KEY, "nom_magasin", *POSITION)
-    tried = materialize(
-        spread(stores.selectExpr(*kept))
-        .transform(communes.with_places_around, "candidates", radius)
-        .selectExpr(*kept, f"{best} AS nearby")
-    )
-
-    def searched(rows: DataFrame, settled: str) -> DataFrame:
-        asked = rows.selectExpr("*", f"if({settled}, NULL, nom_magasin) AS asked")
-        found = communes.with_best_by_name(asked, "anywhere", "asked", rules.name_similarity)
-        return found.selectExpr("*", f"{unless_null('coalesce(anywhere, nearby)')} AS best")
-
-    sample = spread(tried.orderBy(F.xxhash64(*STORE_KEY)).limit(CALIBRATION_STORES))
-    misled = "if(nearby.place != best.place, -nearby.unlikeness, NULL)"
-    tolerated = f"int(count(*) * {literal(miss_share)})"
-    (enough,) = (
-        searched(sample, settled="false")
-        .selectExpr(f"coalesce(get(sort_array(collect_list({misled}), false), {tolerated}), 0)")
-        .first()
+    communes, kept = as_places(clean_communes), (*STORE_KEY, "nom_magasin", *POSITION)
+    stores = materialize(stores.selectExpr(*kept))
+    named = materialize(
+        communes.with_places_named_in(stores, "nom_magasin")
+        .groupBy(*STORE_KEY)
+        .agg(F.expr(f"min({communes.scored('nom_magasin')}) AS best"))
+        .where(f"-best.unlikeness > {literal(max(settled_above, rules.name_similarity))}")
     )
-    return searched(tried, f"-nearby.unlikeness > {literal(enough)}").selectExpr(*STORE_KEY, *MATCH)
+    rest = stores.join(named, list(STORE_KEY), "left_anti")
+    searched = communes.with_best_by_name(rest, "best", "nom_magasin", rules.name_similarity)
+    found = searched.selectExpr(*STORE_KEY, f"{unless_null('best')} AS best")
+    return named.union(found).selectExpr(*STORE_KEY, *MATCH)

@@ -7,11 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from storeatlas.functions.geo import is_located
-from storeatlas.functions.sql import exprs, listed, literal
+from storeatlas.functions.sql import exprs, listed
 from storeatlas.operators.skew import lookup
-from storeatlas.stores.merging import ORIGINAL_IDS
 from storeatlas.stores.staging import STORE_KEY
 
+VERSION = ("magasin_key", "valid_from")
+FEED_RECORD = ("feed", "feed_id", "feed_name", "feed_latitude", "feed_longitude")
+
 # Why a store is lost, by the number of steps it got through.
 LOSS_REASONS = (
     "no_coordinates",
@@ -22,17 +24,12 @@ LOSS_REASONS = (
 )
 
 
-def feed_records(stores: DataFrame, *kept: str) -> DataFrame:
-    """One row per `feed` and `feed_id` behind each deduplicated or enriched store."""
-    lists = ", ".join(f"{literal(source)}, {column}" for source, column in ORIGINAL_IDS.items())
-    return (
-        stores.selectExpr(*kept, f"explode(map({lists})) AS (feed, ids)")
-        .selectExpr(*kept, "feed", "explode(split(ids, ',')) AS id")
-        .selectExpr(*kept, "feed", "bigint(id) AS feed_id")
-    )
+def feed_records(members: DataFrame, stores: DataFrame, *columns: str) -> DataFrame:
+    """The `members` of some deduplicated or enriched stores, with `columns` of those stores."""
+    return lookup(members, stores.select(*STORE_KEY, *columns), STORE_KEY, "inner")
 
 
-def trace(deduplicated: DataFrame, stores: DataFrame) -> DataFrame:
+def trace(members: DataFrame, stores: DataFrame) -> DataFrame:
     """Each deduplicated store beside the name and declared position of its feed records."""
     declared = stores.selectExpr(
         "source_system AS feed",
@@ -41,23 +38,33 @@ def trace(deduplicated: DataFrame, stores: DataFrame) -> DataFrame:
         "latitude AS feed_latitude",
         "longitude AS feed_longitude",
     )
-    kept = ("magasin_id", "source_system", "nom_magasin", "is_merged_record")
-    return lookup(feed_records(deduplicated, *kept), declared, ["feed", "feed_id"])
+    return lookup(members, declared, ["feed", "feed_id"])
+
+
+def origins_of(opened: DataFrame, traced: DataFrame) -> DataFrame:
+    """The feed records behind the versions that a run opens, from that run's `trace`."""
+    return feed_records(traced, opened, *VERSION).select(*VERSION, *FEED_RECORD)
+
+
+def trace_versions(dimension: DataFrame, origins: DataFrame) -> DataFrame:
+    """Each version as it is now, beside the feed records that it was opened from."""
+    kept = ("magasin_key", "magasin_id", "source_system", "nom_magasin", "valid_from", "is_current")
+    return lookup(origins, dimension.select(*kept), VERSION, "inner").select(*kept, *FEED_RECORD)
 
 
 def dropped_stores(
     feeds: DataFrame,
     matched: DataFrame,
     validated: DataFrame,
-    deduplicated: DataFrame,
+    members: DataFrame,
     enriched: DataFrame,
 ) -> DataFrame:
     """The feed stores that do not reach the end of the chain, with the step that lost each."""
     later_steps = (
         matched.selectExpr(*STORE_KEY),
         validated.selectExpr(*STORE_KEY),
-        feed_records(deduplicated),
-        feed_records(enriched),
+        members.select("feed", "feed_id"),
+        feed_records(members, enriched).select("feed", "feed_id"),
     )
     seen = reduce(
         DataFrame.union,

@@ -9,7 +9,7 @@ from storeatlas.functions.keys import golden_key, id_list
 from storeatlas.functions.numbers import millionths
 from storeatlas.functions.sql import exprs, listed, literal
 from storeatlas.operators.skew import lookup
-from storeatlas.rules import DEFAULT_RULES, SOURCES, Rules
+from storeatlas.rules import SOURCES, Rules
 from storeatlas.session import materialize
 from storeatlas.stores.duplicates import ABROAD, PAIR_IDS, PRECISE, ProfileLinks
 from storeatlas.stores.staging import STORE_KEY
@@ -17,6 +17,7 @@ from storeatlas.stores.validation import CORRECTED
 
 GOLDEN = Position("golden_latitude", "golden_longitude")
 ORIGINAL_IDS = {source: f"original_{source.lower()}_id" for source in SOURCES}
+MEMBER = ("magasin_id", "source_system", "nom_magasin", "is_merged_record", "feed", "feed_id")
 
 # The less doubtful position survives, TH's on a tie. Of two abroad, the later loaded does.
 TH_POSITION_WINS = (
@@ -87,33 +88,49 @@ def golden_records(contributed: DataFrame) -> DataFrame:
     )
 
 
-def deduplicate(
-    validated: DataFrame, duplicates: ProfileLinks, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """The golden records and the unpaired stores, each traceable to its feed ids.
+class Merge:
+    """The outcome of merging duplicates, as a list of stores and as the feed records behind them.
 
     By default a store counts as paired when any paired store has its number, even one of the
     other feed; `Rules.keep_id_clashes` compares the feed as well.
     """
-    contributed = materialize(contributions(duplicates))
-    identity = list(STORE_KEY) if rules.keep_id_clashes else ["magasin_id"]
-    unpaired = validated.join(contributed.selectExpr(*identity), identity, "left_anti").selectExpr(
-        "string(magasin_id) AS magasin_id",
-        "nom_magasin",
-        f"{CORRECTED.latitude} AS latitude",
-        f"{CORRECTED.longitude} AS longitude",
-        "source_system",
-        "array(source_system) AS sources_merged",
-        "loaded_at",
-        "false AS is_merged_record",
-        "double(NULL) AS merge_name_similarity",
-        "double(NULL) AS merge_distance_km",
-        *(
-            f"if(source_system = {literal(source)}, string(magasin_id), NULL) AS {column}"
-            for source, column in ORIGINAL_IDS.items()
-        ),
-    )
-    merged = golden_records(contributed).selectExpr(
-        "*", f"array({listed(SOURCES)}) AS sources_merged", "true AS is_merged_record"
-    )
-    return unpaired.unionByName(merged)
+
+    def __init__(self, validated: DataFrame, duplicates: ProfileLinks, rules: Rules):
+        identity = list(STORE_KEY) if rules.keep_id_clashes else ["magasin_id"]
+        self._contributed = materialize(contributions(duplicates))
+        self._unpaired = validated.join(self._contributed.select(*identity), identity, "left_anti")
+
+    def stores(self) -> DataFrame:
+        """The golden records and the unpaired stores, each with its feed ids as text."""
+        unpaired = self._unpaired.selectExpr(
+            "string(magasin_id) AS magasin_id",
+            "nom_magasin",
+            f"{CORRECTED.latitude} AS latitude",
+            f"{CORRECTED.longitude} AS longitude",
+            "source_system",
+            "array(source_system) AS sources_merged",
+            "loaded_at",
+            "false AS is_merged_record",
+            "double(NULL) AS merge_name_similarity",
+            "double(NULL) AS merge_distance_km",
+            *(
+                f"if(source_system = {literal(source)}, string(magasin_id), NULL) AS {column}"
+                for source, column in ORIGINAL_IDS.items()
+            ),
+        )
+        merged = golden_records(self._contributed).selectExpr(
+            "*", f"array({listed(SOURCES)}) AS sources_merged", "true AS is_merged_record"
+        )
+        return unpaired.unionByName(merged)
+
+    def members(self) -> DataFrame:
+        """One row per store and `feed` record, `feed_id`, in it; the ids are never gathered."""
+        golden = ["golden_id", "golden_nom"]
+        sources = self._contributed.groupBy(*golden).agg(*exprs("min(golden_source) AS main"))
+        merged = lookup(self._contributed, sources, golden).selectExpr(
+            "golden_id", "main", "golden_nom", "true", *STORE_KEY
+        )
+        unpaired = self._unpaired.selectExpr(
+            "string(magasin_id)", "source_system", "nom_magasin", "false", *STORE_KEY
+        )
+        return unpaired.toDF(*MEMBER).union(merged)

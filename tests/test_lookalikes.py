@@ -3,21 +3,15 @@
 from __future__ import annotations
 
 import random
+from decimal import Decimal
 
 import pytest
 
 from storeatlas.operators import lookalikes
 from storeatlas.operators.lookalikes import lookalike_pairs
+from storeatlas.queries.duplicates import approx_duplicate_pairs
 from tests.odd_world import with_typos
-from tests.support import (
-    assert_same_rows,
-    distance_km,
-    edit_distance,
-    frame,
-    scattered,
-    similarity,
-    tuples,
-)
+from tests.support import assert_same_rows, distance_km, frame, scattered, similarity, write_inputs
 
 SCHEMA = "id int, name string, latitude double, longitude double, kind int"
 STEMS = [
@@ -74,9 +68,17 @@ def test_salted_blocks_with_an_extra_key(spark, monkeypatch):
     assert_same_rows(pairs, every_pair(0.85, same_kind=True))
 
 
-def test_the_approximate_join_keeps_its_promise(spark):
-    found = [pair[:2] for pair in tuples(joined(spark, 0.85, max_cell_pairs=0, sure_edits=1))]
-    exact = {pair[:2] for pair in every_pair(0.85)}
-    sure = {(a, b) for a, b in exact if edit_distance(LEFT[a][1].upper(), RIGHT[b][1].upper()) <= 1}
-    assert len(found) == len(set(found))
-    assert sure <= set(found) <= exact
+def test_long_names_many_edits_apart_are_found_on_a_crowded_point(spark, tmp_path):
+    rng = random.Random(8)
+    names = ["".join(rng.choices("ABCDEFGHIKLMNOPRSTUV 0123", k=79)) for _ in range(1100)]
+    changed = [
+        with_typos(name, 4 + n % 8, rng) if n % 3 else f"{name} (VOIR NOTE1)"
+        for n, name in enumerate(names)
+    ]
+    tables = {
+        "th_magasins": [(n, name, 47.0, 2.0, None) for n, name in enumerate(names)],
+        "gi_magasins": [(n, name, Decimal(47), Decimal(2), None) for n, name in enumerate(changed)],
+        "communes": [("01001", "Belmire", "01000", "01", "Dép", "1", "Région", 47.0, 2.0)],
+    }
+    found = approx_duplicate_pairs(spark, write_inputs(tmp_path, tables))
+    assert_same_rows(found.select("th_id", "gi_id"), [(n, n) for n in range(len(names))])

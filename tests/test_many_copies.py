@@ -6,8 +6,10 @@ from decimal import Decimal
 
 import pytest
 
+from storeatlas import queries
 from storeatlas.analysis import merges
 from storeatlas.queries import chain_of
+from storeatlas.queries.catalog import QUERIES
 from storeatlas.stores import clusters
 from tests.support import assert_same_rows, write_inputs
 
@@ -27,7 +29,7 @@ def chain(spark, tmp_path_factory):
 
 def test_a_billion_pairs_make_one_golden_record(chain):
     sizes = (f"size(split(original_{feed}_id, ','))" for feed in ("th", "gi"))
-    merged = chain.deduplicated.selectExpr("nom_magasin", "merge_name_similarity", *sizes)
+    merged = chain.deduplicate().selectExpr("nom_magasin", "merge_name_similarity", *sizes)
     assert_same_rows(merged, [("ZORVAS BELMIRE", 0.928571, TH_COPIES, GI_COPIES)])
     assert_same_rows(merges.similarity_histogram(chain.links).select("pairs"), [(10**9,)])
 
@@ -45,3 +47,19 @@ def test_copies_pair_off_in_id_order(chain):
 def test_candidates_are_counted_without_being_listed(chain):
     counts = merges.candidate_counts(chain.validated).groupBy("candidates").count()
     assert_same_rows(counts, [(GI_COPIES, TH_COPIES)])
+
+
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    [
+        ("trace_store_lineage", TH_COPIES + GI_COPIES),
+        ("dropped_store_audit", 0),
+        ("commune_match_conflicts", 0),
+    ],
+)
+def test_lineage_never_gathers_the_ids_of_a_record(spark, chain, monkeypatch, capsys, name, rows):
+    monkeypatch.setattr(queries, "StoreChain", lambda *settings: chain)
+    result = QUERIES[name](spark, chain.inputs.folder)
+    result.explain()
+    assert "original_th_id" not in capsys.readouterr().out + str(chain.deduplicated.columns)
+    assert result.count() == rows
