@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from storeatlas.plans import maintenance
+from storeatlas.plans import maintenance, monitoring
 from storeatlas.plans.daily_run import STAGES, DailyRun, select_stages
 from storeatlas.plans.release_gate import SUITES, GateResult
 from storeatlas.queries.catalog import QUERIES
@@ -51,7 +51,9 @@ def _verdict(gate: GateResult) -> int:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Build the dimension from the feeds, then check it. Repeat with the same --now to resume."""
-    run = _daily_run(spark, options, full_refresh=options.full_refresh)
+    run = _daily_run(
+        spark, options, full_refresh=options.full_refresh, keep_lineage=options.lineage
+    )
     stages = STAGES
     if options.stage:
         stages = select_stages(options.stage, options.upstream, options.downstream)
@@ -101,9 +103,22 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(options.rows, truncate=60)
 
 
+def _trace(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the feed records behind a version that was opened by a run with --lineage."""
+    origins = maintenance.stored_lineage(Warehouse(spark, options.output), options.magasin_key)
+    origins.show(options.rows, truncate=False)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite a table that many small appends have scattered. Stop its stream first."""
+    Warehouse(spark, options.output)[options.table].compact()
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a SQL statement over the written tables; SHOW TABLES names them."""
-    Warehouse(spark, options.output).register_views()
+    """Run a SQL statement over the written tables and monitoring views; SHOW TABLES names them."""
+    warehouse = Warehouse(spark, options.output)
+    if "dimension" in warehouse.register_views():
+        monitoring.publish_views(warehouse, options.now)
     spark.sql(options.statement).show(options.rows, truncate=False)
 
 
@@ -123,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run)
     run.add_argument("--full-refresh", action="store_true", help="discard the history")
+    run.add_argument("--lineage", action="store_true", help="keep origins from now on")
     run.add_argument("--stage", choices=STAGES, help="build only this stage")
     run.add_argument("--upstream", action="store_true", help="and the stages before it")
     run.add_argument("--downstream", action="store_true", help="and the stages after it")
@@ -149,6 +165,12 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--save", help="write the result to this new folder instead of showing it")
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
+    trace = command("trace", _trace, needs=["output"])
+    trace.add_argument("magasin_key")
+    trace.add_argument("--rows", type=int, default=20, help="how many rows to show")
+
+    command("compact", _compact, needs=["output"]).add_argument("table")
+
     sql = command("sql", _sql, needs=["output"])
     sql.add_argument("statement")
     sql.add_argument("--rows", type=int, default=20, help="how many rows to show")

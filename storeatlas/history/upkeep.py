@@ -6,11 +6,25 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from storeatlas.functions.sql import as_utc, exprs, literal
-from storeatlas.history.versioning import LATEST_KEY, as_versions, current
+from storeatlas.functions.geo import POSITION, is_located
+from storeatlas.functions.sql import as_utc, exprs, literal, struct
+from storeatlas.history.versioning import LATEST_KEY, TRACKED, as_versions, current
+from storeatlas.operators.scans import following, previous, with_scans
 from storeatlas.operators.skew import lookup
+from storeatlas.rules import DEFAULT_RULES, Rules
+from storeatlas.session import materialize
+from storeatlas.stores.enrichment import enrich
 from storeatlas.stores.staging import STORE_KEY
 
+COMMUNE_DATA = (
+    "commune_nom",
+    "code_postal",
+    "dep_nom",
+    "reg_nom",
+    "match_fiable",
+    "coords_correction_requise",
+)
+
 
 def keep_latest_current(dimension: DataFrame) -> DataFrame:
     """Leave only each store's latest current version current, and flag the others `repaired`."""
@@ -28,6 +42,63 @@ def keep_latest_current(dimension: DataFrame) -> DataFrame:
     )
 
 
+def consolidate(dimension: DataFrame) -> DataFrame:
+    """The history without empty, doubled or overlapping versions, or any that change nothing.
+
+    Of versions that start together the current one stays, then the greatest key. Each ends by
+    the time the next begins, and a gapless series in one state is fused into its first version.
+    """
+    preferred = "max(struct(is_current, magasin_key, struct(*) AS version)).version AS version"
+    single = materialize(
+        dimension.where("valid_to IS NULL OR valid_to > valid_from")
+        .groupBy(*STORE_KEY, "valid_from")
+        .agg(*exprs(preferred))
+        .select("version.*")
+        .selectExpr("*", f"struct({struct(TRACKED)} AS state, valid_from, valid_to) AS own")
+    )
+
+    def breaks(earlier: str, later: str) -> str:
+        gap = f"({earlier}.valid_to < {later}.valid_from) IS TRUE"
+        return f"({gap} OR NOT {earlier}.state <=> {later}.state)"
+
+    neighbours = {"before": previous("own"), "after": following("own")}
+    edges = materialize(
+        with_scans(single, STORE_KEY, ["valid_from"], neighbours)
+        .selectExpr(
+            *dimension.columns,
+            "struct(least(valid_to, after.valid_from) AS at) AS ending",
+            f"{breaks('before', 'own')} AS opens",
+            f"{breaks('own', 'after')} AS closes",
+        )
+        .where("opens OR closes")
+    )
+    ended = with_scans(edges, STORE_KEY, ["valid_from"], {"next_ending": following("ending")})
+    end = "if(closes, ending, next_ending).at"
+    return as_versions(ended.where("opens"), valid_to=end, is_current=f"{end} IS NULL")
+
+
+def refresh_communes(
+    dimension: DataFrame, clean_communes: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Match the current versions against a commune list again, and overwrite their commune data.
+
+    The `outcome` is 'updated', 'same', 'unmatched', or 'skipped' for a version that is closed or
+    lacks a name or a position.
+    """
+    eligible = f"(is_current AND nom_magasin IS NOT NULL AND {is_located()})"
+    asked = dimension.where(eligible).select("magasin_key", "nom_magasin", *POSITION)
+    found = enrich(asked, clean_communes, rules).selectExpr(
+        "magasin_key", f"{struct(COMMUNE_DATA)} AS fresh"
+    )
+    judged = dimension.join(found, "magasin_key", "left").selectExpr(
+        "*",
+        f"CASE WHEN NOT {eligible} THEN 'skipped' WHEN fresh IS NULL THEN 'unmatched'"
+        f" WHEN fresh = {struct(COMMUNE_DATA)} THEN 'same' ELSE 'updated' END AS outcome",
+    )
+    values = {column: f"if(fresh IS NULL, {column}, fresh.{column})" for column in COMMUNE_DATA}
+    return as_versions(judged, "outcome", **values)
+
+
 def roll_back(dimension: DataFrame, instant: datetime) -> DataFrame:
     """The dimension as it was at `instant`: later versions go, and those closed since reopen."""
     reopens = f"valid_to > {literal(instant)}"

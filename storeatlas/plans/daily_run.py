@@ -17,8 +17,9 @@ from storeatlas.plans.maintenance import latest_communes, latest_dimension
 from storeatlas.plans.release_gate import SUITES, GateResult, run_checks
 from storeatlas.rules import DEFAULT_RULES, Rules
 from storeatlas.session import materialize
-from storeatlas.sources.inputs import FEED_TABLES, Inputs
-from storeatlas.sources.warehouse import Warehouse
+from storeatlas.sources.inputs import Inputs
+from storeatlas.sources.warehouse import CLOSED_VERSIONS, CURRENT_VERSIONS, Warehouse
+from storeatlas.stores import duplicates, lineage, merging
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +40,8 @@ class DailyRun:
     the tables it read. A second start reuses the tables whose stamp still fits.
 
     With `full_refresh`, the dimension is rebuilt from today's stores and loses its history.
+    With `keep_lineage`, this run and all later ones record the origins of the versions they open.
+    With `replay`, the feeds are those of `run_time`, rebuilt from the delivered records.
     """
 
     def __init__(
@@ -49,12 +52,16 @@ class DailyRun:
         run_time: datetime,
         rules: Rules = DEFAULT_RULES,
         full_refresh: bool = False,
+        keep_lineage: bool = False,
+        replay: bool = False,
     ):
-        inputs = Inputs(spark, input_dir)
+        inputs = Inputs(spark, input_dir, run_time if replay else None)
         self.warehouse = Warehouse(spark, output_dir)
         communes = latest_communes(inputs, self.warehouse)
         self.chain = StoreChain(inputs, as_utc(run_time), rules, communes)
         self.full_refresh = full_refresh
+        self.keep_lineage = keep_lineage or self.warehouse["version_origins"].exists()
+        self._merges: dict[int, merging.Merge] = {}
 
     def build(self, stages: Sequence[str] = STAGES, force: bool = False) -> dict[str, str]:
         """Bring `stages` up to date, and tell for each whether it was built or reused."""
@@ -92,7 +99,7 @@ class DailyRun:
 
     def _stamp(self, stage: str) -> str:
         chain = self.chain
-        files = [chain.inputs.location(name) for name in (*FEED_TABLES.values(), "communes")]
+        files = map(chain.inputs.location, (*chain.inputs.feed_tables(), "communes"))
         facts = [chain.run_time.isoformat(), chain.rules, *(file.fingerprint() for file in files)]
         sources = ["communes", *STAGES[: STAGES.index(stage)][-1:]]
         facts += [self.warehouse[table].commit().number for table in sources]
@@ -106,22 +113,47 @@ class DailyRun:
             case "validated":
                 target.replace(self.chain.validate(), stamp)
             case "deduplicated":
-                target.replace(self.chain.deduplicate(self.table("validated")), stamp)
+                target.replace(self._merge().stores(), stamp)
             case "enriched":
                 target.replace(self.chain.enrich(self.table("deduplicated")), stamp)
             case "dimension":
                 self._build_dimension(stamp)
 
+    def _merge(self) -> merging.Merge:
+        """The merge of the stored validated stores, worked out once per state of that table."""
+        state, rules = self.warehouse["validated"].commit().number, self.chain.rules
+        if state not in self._merges:
+            validated = self.table("validated")
+            links = duplicates.profile_links(validated, rules)
+            self._merges = {state: merging.Merge(validated, links, rules)}
+        return self._merges[state]
+
     def _build_dimension(self, stamp: str) -> None:
-        """Merge into the stored dimension, or into a given one that it then takes over from."""
+        """Merge into the stored dimension, or into a given one that it then takes over from.
+
+        Newly closed versions are appended, and only the current ones are rewritten.
+        """
         chain, target, stores = self.chain, self.warehouse["dimension"], self.table("enriched")
         has_history = target.exists() or chain.inputs.location("dim_magasin").exists()
         if self.full_refresh or not has_history:
-            target.replace(versioning.new_versions(stores, chain.run_time), stamp)
+            versions = versioning.new_versions(stores, chain.run_time)
+            self._record_origins(versions)
+            target.replace(versions, stamp)
             return
         before = latest_dimension(chain.inputs, self.warehouse)
-        changes = versioning.change_set(stores, before, chain.run_time, chain.rules)
+        changes = materialize(versioning.change_set(stores, before, chain.run_time, chain.rules))
+        self._record_origins(versioning.current(changes))
+        touched = [CURRENT_VERSIONS]
         if target.exists():
-            target.upsert(changes, stamp)
-        else:
-            target.replace(versioning.merge(before, materialize(changes)), stamp)
+            # Only a closed version of this very run time can have the key of a new one.
+            reopened = f"NOT is_current AND valid_from = {literal(chain.run_time)}"
+            if not before.where(reopened).isEmpty():
+                touched.append(CLOSED_VERSIONS)
+            before = target.read(touched)
+        target.rewrite(touched, versioning.merge(before, changes), stamp)
+
+    def _record_origins(self, opened: DataFrame) -> None:
+        """Origins are written before their versions and by key, so no stop loses or doubles any."""
+        if self.keep_lineage:
+            traced = lineage.trace(self._merge().members(), self.chain.stores)
+            self.warehouse["version_origins"].upsert(lineage.origins_of(opened, traced))

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from storeatlas.functions.sql import listed, literal
 from storeatlas.history import upkeep
 from storeatlas.history.versioning import as_versions, current, merge
-from storeatlas.quality.suites import stores_current_twice
+from storeatlas.quality.suites import stores_current_twice, versions_overlapping_earlier
 from storeatlas.rules import SOURCES
 from storeatlas.session import materialize
 from storeatlas.sources import commune_file
 from storeatlas.sources.inputs import Inputs
-from storeatlas.sources.warehouse import Warehouse
-from storeatlas.stores import communes
+from storeatlas.sources.warehouse import CURRENT_VERSIONS, Warehouse
+from storeatlas.stores import communes, lineage
 
 
 class RejectedWrite(Exception):
@@ -36,6 +36,13 @@ def latest_communes(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     return table.read().where("NOT is_retired").drop("is_retired")
 
 
+def stored_lineage(warehouse: Warehouse, magasin_key: str | None = None) -> DataFrame:
+    """The feed records behind one version, or all, from the stored tables alone."""
+    wanted = "true" if magasin_key is None else f"magasin_key = {literal(magasin_key)}"
+    tables = (warehouse[name].read().where(wanted) for name in ("dimension", "version_origins"))
+    return lineage.trace_versions(*tables)
+
+
 def publish_current(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Replace `current_stores`, with a folder per feed.
 
@@ -58,6 +65,31 @@ def repair(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     return repaired
 
 
+def consolidate(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """Rewrite a damaged dimension, keeping what it removes or alters in `consolidation_audit`."""
+    damaged = latest_dimension(inputs, warehouse)
+
+    def check_and_audit(written: DataFrame) -> None:
+        for faults in (versions_overlapping_earlier, stores_current_twice):
+            if not faults(written).isEmpty():
+                raise RejectedWrite("some versions still overlap or are current together")
+        warehouse["consolidation_audit"].add_missing(damaged.exceptAll(written))
+
+    return warehouse["dimension"].replace(upkeep.consolidate(damaged), check=check_and_audit)
+
+
+def reenrich(lines: DataFrame, inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """Load a commune file and refresh the current versions from it; returns all with `outcome`."""
+    edition = communes.clean(load_communes(lines, warehouse))
+    refreshed = materialize(upkeep.refresh_communes(latest_dimension(inputs, warehouse), edition))
+    table, versions = warehouse["dimension"], refreshed.drop("outcome")
+    if table.exists():
+        table.rewrite([CURRENT_VERSIONS], current(versions))
+    else:
+        table.replace(versions)
+    return refreshed
+
+
 def restore(inputs: Inputs, warehouse: Warehouse, instant: datetime) -> DataFrame:
     """Roll the dimension back to `instant`. It goes live only if it has the right row count."""
     dimension, archive_table = latest_dimension(inputs, warehouse), warehouse["dimension_archive"]
@@ -80,7 +112,7 @@ def archive(inputs: Inputs, warehouse: Warehouse, run_time: datetime, years: int
     next run doubles nothing.
     """
     dimension, expired = latest_dimension(inputs, warehouse), upkeep.is_expired(run_time, years)
-    warehouse["dimension_archive"].upsert(dimension.where(expired))
+    warehouse["dimension_archive"].add_missing(dimension.where(expired))
     warehouse["dimension"].replace(dimension.where(f"NOT {expired}"))
     return both_tiers(inputs, warehouse)
 
@@ -94,6 +126,11 @@ def both_tiers(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     return merge(live, archived)
 
 
+def clean_edition(lines: DataFrame) -> DataFrame:
+    """One located row per code, from the sound lines of a commune file."""
+    return communes.clean(commune_file.accepted_communes(commune_file.parse_lines(lines)))
+
+
 def load_communes(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace `commune_edition` with a file's sound lines, and set the others aside."""
     parsed = materialize(commune_file.parse_lines(lines))
@@ -108,7 +145,7 @@ def upsert_communes(lines: DataFrame, inputs: Inputs, warehouse: Warehouse) -> D
     Later daily runs match against the others.
     """
     table = warehouse["communes"]
-    new = communes.clean(commune_file.accepted_communes(commune_file.parse_lines(lines)))
+    new = clean_edition(lines)
     is_first = not table.exists() and not inputs.location("communes").exists()
     old = new.where("false") if is_first else communes.clean(latest_communes(inputs, warehouse))
     report = materialize(communes.compare_editions(old, new))

@@ -1,7 +1,12 @@
-"""Profile, freshness, anomalies and scorecard of the dimension's current versions."""
+"""Profile, freshness, anomalies and scorecard of the dimension's current versions.
+
+The first three are SQL statements, so that they can also stand as views. Each takes the SQL for
+the dimension, such as a table's name, and for the present instant.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,7 +16,6 @@ from storeatlas.functions.sql import exprs, literal, struct
 from storeatlas.functions.timeline import DAY, HOUR, boundaries_crossed
 from storeatlas.history.versioning import current
 from storeatlas.rules import MAX_OUTSIDE_PCT
-from storeatlas.session import materialize
 from storeatlas.stores.staging import STORE_KEY
 
 MAX_AGE_HOURS = 24
@@ -20,84 +24,82 @@ MAX_AGE_HOURS = 24
 MAX_DEVIATIONS = 2
 
 
-def _heading(now: datetime) -> tuple[str, str]:
-    return "'dim_magasin' AS table_name", f"{literal(now)} AS measured_at"
+def evaluate(report: Callable[[str, str], str], dimension: DataFrame, now: datetime) -> DataFrame:
+    """The rows of `profile`, `freshness` or `anomalies` for a DataFrame."""
+    return dimension.sparkSession.sql(report("{dimension}", literal(now)), dimension=dimension)
 
 
-def _with_sources(overall: DataFrame, by_source: DataFrame) -> DataFrame:
-    """The overall row, with a null source, above the narrower rows of the sources."""
-    return overall.unionByName(by_source, allowMissingColumns=True)
+def _overall_and_by_source(
+    dimension: str, now: str, measures: Mapping[str, str], by_source: tuple[str, ...]
+) -> str:
+    """The overall row, with a null source, above the sources' rows, which have fewer measures."""
+    heading = f"'dim_magasin' AS table_name, {now} AS measured_at"
+    overall = ", ".join(f"{value} AS {name}" for name, value in measures.items())
+    narrower = ", ".join(value if name in by_source else "NULL" for name, value in measures.items())
+    return f"""
+        SELECT {heading}, {overall}, string(NULL) AS source_system
+        FROM {dimension} WHERE is_current
+        UNION ALL
+        SELECT {heading}, {narrower}, source_system
+        FROM {dimension} WHERE is_current GROUP BY source_system"""
 
 
-def profile(dimension: DataFrame, now: datetime) -> DataFrame:
+def profile(dimension: str, now: str) -> str:
     """Volume, completeness, valid positions and reliable matches, overall and per source."""
 
     def share(condition: str) -> str:
         return percent(f"count_if({condition})", "count(*)", decimals=2)
 
-    versions = current(dimension)
-    total = "count(*) AS total_records"
-    valid = f"{share('coords_dans_plage_france')} AS coords_valid_pct"
     required = ("magasin_id", "nom_magasin")
-    overall = versions.selectExpr(
-        *_heading(now),
-        total,
-        "count(DISTINCT magasin_id) AS distinct_magasins",
-        "count(DISTINCT source_system) AS distinct_sources",
-        *(f"count_if({c} IS NULL) AS null_{c}" for c in (*required, "latitude", "longitude")),
-        "count_if(NOT coords_dans_plage_france) AS coords_hors_plage",
-        "count_if(NOT match_fiable) AS match_non_fiable",
-        *(f"{share(f'{c} IS NOT NULL')} AS completeness_{c}_pct" for c in required),
-        valid,
-        f"{share('match_fiable')} AS match_fiable_pct",
-    )
-    by_source = versions.groupBy("source_system").agg(*exprs(*_heading(now), total, valid))
-    return _with_sources(overall, by_source)
+    measures = {
+        "total_records": "count(*)",
+        "distinct_magasins": "count(DISTINCT magasin_id)",
+        "distinct_sources": "count(DISTINCT source_system)",
+        **{f"null_{c}": f"count_if({c} IS NULL)" for c in (*required, "latitude", "longitude")},
+        "coords_hors_plage": "count_if(NOT coords_dans_plage_france)",
+        "match_non_fiable": "count_if(NOT match_fiable)",
+        **{f"completeness_{c}_pct": share(f"{c} IS NOT NULL") for c in required},
+        "coords_valid_pct": share("coords_dans_plage_france"),
+        "match_fiable_pct": share("match_fiable"),
+    }
+    return _overall_and_by_source(dimension, now, measures, ("total_records", "coords_valid_pct"))
 
 
-def freshness(dimension: DataFrame, now: datetime, max_age_hours: int = MAX_AGE_HOURS) -> DataFrame:
+def freshness(dimension: str, now: str, max_age_hours: int = MAX_AGE_HOURS) -> str:
     """The age of the newest current version, overall against the target and per source."""
-    versions = current(dimension)
-    hours, days = (
-        boundaries_crossed("max(valid_from)", literal(now), unit) for unit in (HOUR, DAY)
-    )
-    age = (*_heading(now), "max(valid_from) AS last_updated_at", f"{hours} AS age_hours")
-    overall = versions.selectExpr(
-        *age, f"{days} AS age_days", f"coalesce({hours} < {max_age_hours}, false) AS sla_met"
-    )
-    return _with_sources(overall, versions.groupBy("source_system").agg(*exprs(*age)))
+    hours, days = (boundaries_crossed("max(valid_from)", now, unit) for unit in (HOUR, DAY))
+    measures = {
+        "last_updated_at": "max(valid_from)",
+        "age_hours": hours,
+        "age_days": days,
+        "sla_met": f"coalesce({hours} < {max_age_hours}, false)",
+    }
+    return _overall_and_by_source(dimension, now, measures, ("last_updated_at", "age_hours"))
 
 
-def anomalies(dimension: DataFrame, now: datetime) -> DataFrame:
+def anomalies(dimension: str, now: str) -> str:
     """The sources whose size is an outlier, and those with too many positions abroad."""
     outside = percent("count_if(NOT coords_dans_plage_france)", "count(*)", decimals=2)
-    sources = materialize(
-        current(dimension)
-        .groupBy("source_system")
-        .agg(*exprs("count(*) AS size", f"{outside} AS outside_pct"))
-    )
-    sizes = sources.selectExpr("struct(avg(size) AS mean, stddev_samp(size) AS deviation)")
-    volumetry = f"abs(size - sizes.mean) > {MAX_DEVIATIONS} * sizes.deviation"
-    return (
-        sources.withColumn("sizes", sizes.scalar())
-        .selectExpr(
-            "*",
-            f"stack(2, 'volumetry', sizes.mean, sizes.deviation, double(NULL), {volumetry},"
-            f" 'quality', NULL, NULL, outside_pct, outside_pct > {MAX_OUTSIDE_PCT})"
-            " AS (anomaly_type, mean, deviation, pct, is_anomaly)",
+    return f"""
+        WITH sources AS (
+            SELECT source_system, count(*) AS size, {outside} AS outside_pct
+            FROM {dimension} WHERE is_current GROUP BY source_system
+        ), compared AS (
+            SELECT *, (
+                SELECT struct(avg(size) AS mean, stddev_samp(size) AS deviation) FROM sources
+            ) AS sizes
+            FROM sources
         )
-        .where("is_anomaly")
-        .selectExpr(
-            "anomaly_type",
-            "source_system",
-            "size AS metric_value",
-            "mean AS avg_record_count",
-            "deviation AS stddev_record_count",
-            "pct AS coords_invalid_pct",
-            "is_anomaly",
-            f"{literal(now)} AS detected_at",
-        )
-    )
+        SELECT anomaly_type, source_system, size AS metric_value, avg_record_count,
+            stddev_record_count, coords_invalid_pct, is_anomaly, {now} AS detected_at
+        FROM compared
+        LATERAL VIEW stack(
+            2,
+            'volumetry', sizes.mean, sizes.deviation, double(NULL),
+            abs(size - sizes.mean) > {MAX_DEVIATIONS} * sizes.deviation,
+            'quality', NULL, NULL, outside_pct, outside_pct > {MAX_OUTSIDE_PCT}
+        ) AS anomaly_type, avg_record_count, stddev_record_count, coords_invalid_pct, is_anomaly
+        WHERE is_anomaly"""
 
 
 def scorecard(dimension: DataFrame, now: datetime) -> DataFrame:

@@ -116,6 +116,11 @@ def overlapping_versions(dimension: DataFrame) -> DataFrame:
     )
 
 
+def versions_overlapping_earlier(dimension: DataFrame) -> DataFrame:
+    """The versions that overlap an earlier one, each once however many it overlaps."""
+    return periods_overlapping_earlier(_periods(dimension), STORE, "magasin_key")
+
+
 def broken_timelines(dimension: DataFrame) -> DataFrame:
     """Versions with a `fault` in time that none of the release checks looks for."""
     scans = {"covered_until": max_before("valid_to"), "before": previous("state")}
@@ -143,7 +148,7 @@ def history_verdicts(dimension: DataFrame, stores: DataFrame) -> DataFrame:
     """The verdicts on the dimension as a history. Overlaps are counted by version, not by pair."""
     faults = {
         "one_current_version": stores_current_twice(dimension),
-        "no_overlap": periods_overlapping_earlier(_periods(dimension), STORE, "magasin_key"),
+        "no_overlap": versions_overlapping_earlier(dimension),
         "all_stores_current": stores_not_current(stores, dimension),
     }
     reports = (verdicts(found, [no_rows(rule)]) for rule, found in faults.items())

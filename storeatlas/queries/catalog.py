@@ -15,6 +15,7 @@ from storeatlas.queries import (
     history,
     learned,
     market,
+    monitoring,
     positions,
     quality,
     streams,
@@ -28,6 +29,7 @@ TOPICS = (
     dimension,
     history,
     quality,
+    monitoring,
     market,
     learned,
     streams,

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storeatlas.plans import maintenance
+from storeatlas.queries import communes_of, dimension_of
 from storeatlas.session import materialize
-from storeatlas.sources import commune_file
 from storeatlas.sources.inputs import Inputs
 from storeatlas.sources.warehouse import Warehouse
 from storeatlas.stores import communes
@@ -34,9 +34,10 @@ def upsert_commune_edition(
     return maintenance.upsert_communes(inputs.table("commune_file"), inputs, warehouse)
 
 
-def commune_edition_impact(spark: SparkSession, input_dir: str) -> DataFrame:
+def commune_edition_impact(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The current stores whose nearest commune the new edition would change."""
-    inputs = Inputs(spark, input_dir)
-    edition = commune_file.accepted_communes(commune_file.parse_lines(inputs.table("commune_file")))
-    old, new = clean_communes(spark, input_dir), materialize(communes.clean(edition))
-    return communes.stores_changing_commune(inputs.table("dim_magasin"), old, new)
+    old = communes.clean(communes_of(spark, input_dir, output_dir))
+    new = materialize(maintenance.clean_edition(Inputs(spark, input_dir).table("commune_file")))
+    return communes.stores_changing_commune(dimension_of(spark, input_dir, output_dir), old, new)

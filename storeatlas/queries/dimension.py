@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +15,10 @@ from storeatlas.rules import Rules
 from storeatlas.session import materialize
 from storeatlas.sources.inputs import Inputs
 from storeatlas.sources.warehouse import Warehouse
+from storeatlas.stores.successors import link_successors
 
 RESTORE_POINT = datetime(2025, 10, 1, tzinfo=UTC)
+FIRST_RUN_TIME = datetime(2025, 10, 10, 6, tzinfo=UTC)
 
 
 def build_dimension_full_refresh(
@@ -58,34 +61,74 @@ def resume_stopped_daily_run(
     return second.report(second.build())
 
 
-def classify_store_changes(spark: SparkSession, input_dir: str) -> DataFrame:
+def record_version_lineage(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    first_run_time: datetime = FIRST_RUN_TIME,
+) -> DataFrame:
+    """Run the daily update keeping each version's feed records; a new folder replays a past day."""
+    warehouse = Warehouse(spark, output_dir)
+    run = partial(DailyRun, spark, input_dir, warehouse.folder, keep_lineage=True)
+    if not warehouse["dimension"].exists():
+        run(first_run_time, full_refresh=True, replay=True).build()
+    today = run(run_time)
+    today.build()
+    today.check()
+    return maintenance.stored_lineage(warehouse)
+
+
+def classify_store_changes(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each of today's stores as new, changed or unchanged."""
-    chain = chain_of(spark, input_dir)
-    classified = versioning.classify(chain.enrich(), dimension_of(spark, input_dir))
+    chain = chain_of(spark, input_dir, output_dir=output_dir)
+    classified = versioning.classify(chain.enrich(), dimension_of(spark, input_dir, output_dir))
     return classified.selectExpr("magasin_id", "source_system", "change_type", "existing_key")
 
 
 def dimension_change_set(
-    spark: SparkSession, input_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    input_dir: str,
+    run_time: datetime = RUN_TIME,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The versions that a daily run would close and add."""
-    stores = chain_of(spark, input_dir, run_time).enrich()
-    return versioning.change_set(stores, dimension_of(spark, input_dir), run_time)
+    stores = chain_of(spark, input_dir, run_time, output_dir=output_dir).enrich()
+    return versioning.change_set(stores, dimension_of(spark, input_dir, output_dir), run_time)
 
 
 def strict_dimension_change_set(
-    spark: SparkSession, input_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    input_dir: str,
+    run_time: datetime = RUN_TIME,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The change set of a run that also closes vanished stores and sees nulls as changes."""
     rules = Rules(null_is_change=True, close_vanished=True)
-    stores = materialize(chain_of(spark, input_dir, run_time, rules).enrich())
-    return versioning.change_set(stores, dimension_of(spark, input_dir), run_time, rules)
+    stores = materialize(chain_of(spark, input_dir, run_time, rules, output_dir).enrich())
+    dimension = dimension_of(spark, input_dir, output_dir)
+    return versioning.change_set(stores, dimension, run_time, rules)
 
 
-def find_vanished_stores(spark: SparkSession, input_dir: str) -> DataFrame:
+def find_vanished_stores(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stores that are still current although today's run does not have them."""
-    chain = chain_of(spark, input_dir)
-    return versioning.vanished_report(dimension_of(spark, input_dir), chain.enrich(), chain.feeds)
+    chain = chain_of(spark, input_dir, output_dir=output_dir)
+    dimension = dimension_of(spark, input_dir, output_dir)
+    return versioning.vanished_report(dimension, chain.enrich(), chain.feeds)
+
+
+def link_store_successors(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """For each vanished store, the one of today's stores that continues it under another id."""
+    chain = chain_of(spark, input_dir, output_dir=output_dir)
+    stores = materialize(chain.enrich(chain.deduplicated))
+    vanished = versioning.vanished(dimension_of(spark, input_dir, output_dir), stores)
+    return link_successors(vanished, stores, chain.merge.members())
 
 
 def publish_current_stores(
@@ -102,6 +145,21 @@ def repair_current_versions(
     return maintenance.repair(Inputs(spark, input_dir), Warehouse(spark, output_dir))
 
 
+def consolidate_store_history(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rewrite a damaged dimension without doubled, overlapping or unchanged versions."""
+    return maintenance.consolidate(Inputs(spark, input_dir), Warehouse(spark, output_dir))
+
+
+def reenrich_current_versions(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Refresh the commune data of the current versions from the commune file, in place."""
+    inputs = Inputs(spark, input_dir)
+    return maintenance.reenrich(inputs.table("commune_file"), inputs, Warehouse(spark, output_dir))
+
+
 def restore_dimension(
     spark: SparkSession,
     input_dir: str,

@@ -20,25 +20,32 @@ def stores_as_of(
     input_dir: str,
     instant: datetime = PAST_INSTANT,
     include_ending: bool = False,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The store network as it stood at an instant."""
-    return point_in_time.as_of(dimension_of(spark, input_dir), instant, include_ending)
+    return point_in_time.as_of(dimension_of(spark, input_dir, output_dir), instant, include_ending)
 
 
-def store_version_history(spark: SparkSession, input_dir: str) -> DataFrame:
+def store_version_history(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every store's versions, newest first, with what each one changed."""
-    return point_in_time.audit_trail(dimension_of(spark, input_dir))
+    return point_in_time.audit_trail(dimension_of(spark, input_dir, output_dir))
 
 
-def store_relocations(spark: SparkSession, input_dir: str, above_km: float = 1.0) -> DataFrame:
+def store_relocations(
+    spark: SparkSession, input_dir: str, above_km: float = 1.0, output_dir: str | None = None
+) -> DataFrame:
     """Every jump between a store's successive versions."""
-    return point_in_time.relocations(dimension_of(spark, input_dir), above_km)
+    return point_in_time.relocations(dimension_of(spark, input_dir, output_dir), above_km)
 
 
-def updates_with_version_in_force(spark: SparkSession, input_dir: str) -> DataFrame:
+def updates_with_version_in_force(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each delivered record beside the version that was in force when it was made."""
     updates = Inputs(spark, input_dir).table("feed_updates")
-    return point_in_time.with_version_in_force(updates, dimension_of(spark, input_dir))
+    return point_in_time.with_version_in_force(updates, dimension_of(spark, input_dir, output_dir))
 
 
 def backfill_store_history(
@@ -51,19 +58,29 @@ def backfill_store_history(
 
 
 def stores_per_region_by_quarter(
-    spark: SparkSession, input_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+    spark: SparkSession,
+    input_dir: str,
+    first_day: date = FIRST_DAY,
+    last_day: date = LAST_DAY,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """How many stores each region had in each quarter."""
-    return trends.stores_per_region(dimension_of(spark, input_dir), first_day, last_day)
+    return trends.stores_per_region(dimension_of(spark, input_dir, output_dir), first_day, last_day)
 
 
-def monthly_change_rate(spark: SparkSession, input_dir: str) -> DataFrame:
+def monthly_change_rate(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The share of stores that get a new version each month, against the target."""
-    return trends.monthly_changes(dimension_of(spark, input_dir))
+    return trends.monthly_changes(dimension_of(spark, input_dir, output_dir))
 
 
 def volume_and_match_drift(
-    spark: SparkSession, input_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+    spark: SparkSession,
+    input_dir: str,
+    first_day: date = FIRST_DAY,
+    last_day: date = LAST_DAY,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Each source day by day, with alerts on sudden shifts in size or match quality."""
-    return trends.daily_drift(dimension_of(spark, input_dir), first_day, last_day)
+    return trends.daily_drift(dimension_of(spark, input_dir, output_dir), first_day, last_day)

@@ -8,36 +8,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storeatlas.analysis import catchments, market
 from storeatlas.learning import site_potential
-from storeatlas.queries import RUN_TIME, dimension_of
-from storeatlas.queries.communes import clean_communes
+from storeatlas.queries import RUN_TIME, communes_of, dimension_of
+from storeatlas.stores.communes import clean
 
 
-def nearest_competitor(spark: SparkSession, input_dir: str) -> DataFrame:
+def nearest_competitor(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The nearest store of another brand for each current store."""
-    return market.nearest_competitors(dimension_of(spark, input_dir))
+    return market.nearest_competitors(dimension_of(spark, input_dir, output_dir))
 
 
-def approx_competitor_density(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_competitor_density(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """About how many stores of other brands lie within 5 km of each current store."""
-    return market.competitor_density(dimension_of(spark, input_dir))
+    return market.competitor_density(dimension_of(spark, input_dir, output_dir))
 
 
 def commune_store_coverage(
-    spark: SparkSession, input_dir: str, radius_km: float = 5.0
+    spark: SparkSession, input_dir: str, radius_km: float = 5.0, output_dir: str | None = None
 ) -> DataFrame:
     """The open and closed stores around every commune centre."""
-    communes = clean_communes(spark, input_dir)
-    return market.commune_coverage(dimension_of(spark, input_dir), communes, radius_km)
+    communes = clean(communes_of(spark, input_dir, output_dir))
+    return market.commune_coverage(dimension_of(spark, input_dir, output_dir), communes, radius_km)
 
 
-def catchment_isochrones(spark: SparkSession, input_dir: str) -> DataFrame:
+def catchment_isochrones(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Estimated outlines of the areas within 15, 30 and 60 minutes of each current store."""
-    return catchments.isochrones(dimension_of(spark, input_dir), clean_communes(spark, input_dir))
+    communes = clean(communes_of(spark, input_dir, output_dir))
+    return catchments.isochrones(dimension_of(spark, input_dir, output_dir), communes)
 
 
 def store_potential_score(
-    spark: SparkSession, input_dir: str, now: datetime = RUN_TIME
+    spark: SparkSession, input_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None
 ) -> DataFrame:
     """A new store's expected revenue in each commune, as an index and a score from 0 to 100."""
-    communes = clean_communes(spark, input_dir)
-    return site_potential.score_sites(dimension_of(spark, input_dir), communes, now)
+    communes = clean(communes_of(spark, input_dir, output_dir))
+    return site_potential.score_sites(dimension_of(spark, input_dir, output_dir), communes, now)

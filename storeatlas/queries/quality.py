@@ -37,37 +37,48 @@ def check_dedup_rules(
 
 
 def check_dimension_rules(
-    spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES, output_dir: str | None = None
 ) -> DataFrame:
     """Every version of the dimension against its rules on volume, keys, values and ranges."""
-    return verdicts(dimension_of(spark, input_dir), suites.dimension_expectations(rules))
+    dimension = dimension_of(spark, input_dir, output_dir)
+    return verdicts(dimension, suites.dimension_expectations(rules))
 
 
-def failing_dimension_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+def failing_dimension_rows(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The versions behind the failures of `check_dimension_rules`, so that they can be fixed."""
-    dimension = dimension_of(spark, input_dir)
+    dimension = dimension_of(spark, input_dir, output_dir)
     return failing_rows(dimension, suites.dimension_expectations(), "magasin_key", *suites.STORE)
 
 
-def check_one_current_version(spark: SparkSession, input_dir: str) -> DataFrame:
+def check_one_current_version(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stores with more than one current version."""
-    return suites.stores_current_twice(dimension_of(spark, input_dir))
+    return suites.stores_current_twice(dimension_of(spark, input_dir, output_dir))
 
 
-def check_overlapping_versions(spark: SparkSession, input_dir: str) -> DataFrame:
+def check_overlapping_versions(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Versions of one store whose periods overlap."""
-    return suites.overlapping_versions(dimension_of(spark, input_dir))
+    return suites.overlapping_versions(dimension_of(spark, input_dir, output_dir))
 
 
-def check_version_timelines(spark: SparkSession, input_dir: str) -> DataFrame:
+def check_version_timelines(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Versions that follow a gap, change nothing, or whose end and current flag disagree."""
-    return suites.broken_timelines(dimension_of(spark, input_dir))
+    return suites.broken_timelines(dimension_of(spark, input_dir, output_dir))
 
 
-def check_stores_in_dimension(spark: SparkSession, input_dir: str) -> DataFrame:
+def check_stores_in_dimension(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Those of today's stores that have no current version."""
-    stores = chain_of(spark, input_dir).enrich()
-    return suites.stores_not_current(stores, dimension_of(spark, input_dir))
+    stores = chain_of(spark, input_dir, output_dir=output_dir).enrich()
+    return suites.stores_not_current(stores, dimension_of(spark, input_dir, output_dir))
 
 
 def run_all_data_checks(
@@ -83,21 +94,32 @@ def run_all_data_checks(
     return run_checks(chain.table, Warehouse(spark, output_dir), selected, fail_fast).summary()
 
 
-def quality_report(spark: SparkSession, input_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+def quality_report(
+    spark: SparkSession, input_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None
+) -> DataFrame:
     """Volume, completeness, valid positions and reliable matches of the current stores."""
-    return dimension_reports.profile(dimension_of(spark, input_dir), now)
+    dimension = dimension_of(spark, input_dir, output_dir)
+    return dimension_reports.evaluate(dimension_reports.profile, dimension, now)
 
 
-def freshness_report(spark: SparkSession, input_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+def freshness_report(
+    spark: SparkSession, input_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None
+) -> DataFrame:
     """How old the newest current version is, overall and per source."""
-    return dimension_reports.freshness(dimension_of(spark, input_dir), now)
+    dimension = dimension_of(spark, input_dir, output_dir)
+    return dimension_reports.evaluate(dimension_reports.freshness, dimension, now)
 
 
-def anomaly_report(spark: SparkSession, input_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+def anomaly_report(
+    spark: SparkSession, input_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None
+) -> DataFrame:
     """Sources of abnormal size, or with too many positions abroad."""
-    return dimension_reports.anomalies(dimension_of(spark, input_dir), now)
+    dimension = dimension_of(spark, input_dir, output_dir)
+    return dimension_reports.evaluate(dimension_reports.anomalies, dimension, now)
 
 
-def quality_scorecard(spark: SparkSession, input_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+def quality_scorecard(
+    spark: SparkSession, input_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None
+) -> DataFrame:
     """Five measures of the current stores' quality, each against its goal."""
-    return dimension_reports.scorecard(dimension_of(spark, input_dir), now)
+    return dimension_reports.scorecard(dimension_of(spark, input_dir, output_dir), now)

@@ -4,6 +4,8 @@ WITH names AS (
     UNION SELECT name FROM gi_magasins
     UNION SELECT name FROM feed_updates
     UNION SELECT nom_standard FROM communes
+    UNION SELECT csv_line FROM commune_file
+    UNION SELECT nom_magasin FROM dim_magasin
 )
 SELECT
     coalesce(string_agg(DISTINCT letter, ''), '') AS wide,

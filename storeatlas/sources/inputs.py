@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeatlas.functions.sql import literal
+from storeatlas.functions.sql import exprs, literal
 from storeatlas.session import task_count
 from storeatlas.sources.files import Location
 from storeatlas.sources.schemas import FEED_UPDATES, INPUT_SCHEMAS
@@ -19,10 +20,14 @@ BYTES_PER_TASK = 256 * 2**20
 
 @dataclass(frozen=True)
 class Inputs:
-    """Reads each table with its declared schema, so nothing is scanned to infer one."""
+    """Reads each table with its declared schema, so nothing is scanned to infer one.
+
+    With `feeds_as_of`, the feeds are those of that instant, rebuilt from the delivered records.
+    """
 
     spark: SparkSession
     folder: str
+    feeds_as_of: datetime | None = None
 
     def location(self, table: str) -> Location:
         """Where a table is, or would be."""
@@ -34,7 +39,8 @@ class Inputs:
 
     def feed(self, source: str) -> DataFrame:
         """Every raw row of one feed, labelled with its source, with coordinates as doubles."""
-        return self.table(FEED_TABLES[source]).selectExpr(
+        rows = self._past_feed(source) if self.feeds_as_of else self.table(FEED_TABLES[source])
+        return rows.selectExpr(
             f"{literal(source)} AS source_system",
             "id",
             "name",
@@ -47,6 +53,10 @@ class Inputs:
         """Every raw row of both feeds."""
         return self.feed("TH").unionByName(self.feed("GI"))
 
+    def feed_tables(self) -> list[str]:
+        """The tables that `feeds` reads."""
+        return ["feed_updates"] if self.feeds_as_of else list(FEED_TABLES.values())
+
     def update_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The delivered records as a stream that picks up files as they appear."""
         # By default a file dated over a week before the newest one would be skipped.
@@ -58,5 +68,17 @@ class Inputs:
         # Spark streams from a single file only if the path is a pattern.
         return reader.parquet(self._path("{feed_updates}"))
 
+    def _past_feed(self, source: str) -> DataFrame:
+        """Each store's newest record among those loaded before `feeds_as_of`, complete or not."""
+        newest = "max(struct(changed_at, update_id, name, latitude, longitude, source_loaded_at))"
+        return (
+            self.table("feed_updates")
+            .where(f"source_system = {literal(source)}")
+            .where(f"source_loaded_at < {literal(self.feeds_as_of)}")
+            .groupBy("id")
+            .agg(*exprs(f"{newest} AS newest"))
+            .select("id", "newest.*")
+        )
+
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"

@@ -13,6 +13,8 @@ from storeatlas.queries.catalog import QUERIES
 from storeatlas.queries.sql import definitions
 from tests.support import SqlModel, assert_same_rows, distance_km, tuples
 
+ALWAYS_REPORTING = {"audit_daily_run", "publish_monitoring_views"}
+
 
 @pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
 def world(request):
@@ -51,6 +53,21 @@ def test_approximate_commune_match_rarely_misses(spark, world):
     assert len(right) >= int(0.95 * len(exact))
 
 
+def test_approximate_commune_match_agrees_on_a_larger_table(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    answer = ["source_system", "magasin_id", "matched_code_insee"]
+    exact = set(tuples(positions.enrich_stores(spark, folder).select(answer)))
+    found = set(tuples(positions.approx_commune_match(spark, folder).select(answer)))
+    assert len(exact & found) >= 0.95 * len(exact)
+
+
+def test_only_the_stuck_store_is_flagged_among_ordinary_repeaters(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    busiest = "SELECT source_system, id FROM feed_updates GROUP BY ALL ORDER BY -count(*) LIMIT 1"
+    flagged = feeds.stuck_connectors(spark, folder).select("source_system", "magasin_id")
+    assert tuples(flagged) == tuples(SqlModel(folder).select(busiest))
+
+
 def test_distinct_estimates(spark, world):
     folder, model = world
     exact = model.select(
@@ -109,17 +126,17 @@ def test_isochrones_are_closed_nested_and_drivable(spark, world):
     assert all(a < b < c for r in reaches.values() for a, b, c in zip(r[15], r[30], r[60]))
 
 
-def test_site_scores_span_their_range_and_favour_proven_markets(spark, world):
+def test_site_scores_span_their_range_and_shun_crowded_markets(spark, world):
     folder, model = world
     coverage = model.result("commune_store_coverage").drop_columns("is_unserved")
     scores = market.store_potential_score(spark, folder).toArrow()
     assert_same_rows(scores.select(coverage.column_names), coverage)
     ranked = scores.sort_by("potential_score").to_pylist()
     assert (ranked[0]["potential_score"], ranked[-1]["potential_score"]) == (0, 100)
-    assert ranked[0]["open_stores"] < ranked[-1]["open_stores"]
+    assert ranked[-1]["open_stores"] < max(row["open_stores"] for row in ranked)
     assert all(0 <= row["confidence"] < 1 and row["revenue_index"] >= 0 for row in ranked)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in definitions()])
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - definitions().keys() - ALWAYS_REPORTING))
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).isEmpty()

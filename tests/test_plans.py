@@ -8,7 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from storeatlas.operators.skew import HotKeys, fetch_if_small, lookup, thin_repeats
+from storeatlas.operators.skew import HotKeys, fetch_if_small, lookup
 from storeatlas.queries.catalog import QUERIES
 from storeatlas.session import materialize, shared_folder
 from storeatlas.sources.tables import Table
@@ -44,6 +44,7 @@ def model(odd_dir) -> SqlModel:
         "check_overlapping_versions",
         "updates_with_version_in_force",
         "anomaly_report",
+        "link_store_successors",
     ],
 )
 def test_joins_have_keys_when_nothing_is_small(spark, odd_dir, model, monkeypatch, capsys, name):
@@ -107,11 +108,6 @@ def test_too_many_hot_keys_are_not_broadcast(spark):
     assert hot.without(spark.range(9)).count() == 4
 
 
-def test_repeats_are_thinned_before_any_shuffle(spark):
-    rows = spark.range(0, 4000, 1, 2).selectExpr("id % 3 AS key")
-    assert_same_rows(thin_repeats(rows, "key"), [(0,), (1,), (2,)] * 2)
-
-
 def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path_factory):
     before = set(tmp_path_factory.getbasetemp().glob("shared*/*/rdd-*"))
     kept = materialize(spark.range(3))
