@@ -18,8 +18,22 @@ def similarity(left: str, right: str) -> str:
     The share of edits is rounded half up to six decimals before it is subtracted, so seven
     edits in ten letters give exactly 0.3 and thresholds cut where they read.
     """
-    edits = f"levenshtein(upper({left}), upper({right}))"
-    longer = f"greatest(length({left}), length({right}), 1)"
+    return _similarity(f"upper({left}), upper({right})", f"length({left}), length({right})")
+
+
+def spelling(text: str) -> str:
+    """A text prepared for many comparisons: in upper case, and its lengths after and before."""
+    folded = f"upper({text})"
+    return f"struct({folded} AS folded, length({folded}) AS width, length({text}) AS letters)"
+
+
+def spelling_similarity(left: str, right: str) -> str:
+    """The `similarity` of two texts, from their `spelling`."""
+    return _similarity(f"{left}.folded, {right}.folded", f"{left}.letters, {right}.letters")
+
+
+def _similarity(folded: str, lengths: str) -> str:
+    edits, longer = f"levenshtein({folded})", f"greatest({lengths}, 1)"
     return f"((1000000 - floor({edits} * 1e6 / {longer} + 0.5D)) / 1e6)"
 
 

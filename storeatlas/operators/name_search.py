@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from storeatlas.functions.sql import struct
 from storeatlas.operators.name_index import NameIndex
 from storeatlas.operators.skew import spread
 from storeatlas.session import materialize, task_count
@@ -25,14 +24,6 @@ from storeatlas.session import materialize, task_count
 TEXTS_PER_TASK = 100_000
 
 
-def spelling(text: str) -> str:
-    """What the search needs to know of a text or a name."""
-    folded = f"upper({text})"
-    return struct(
-        [f"{folded} AS folded", f"length({folded}) AS width", f"length({text}) AS letters"]
-    )
-
-
 def _unpack(spellings: pa.StructArray) -> list[np.ndarray]:
     return [field.to_numpy(zero_copy_only=False) for field in spellings.flatten()]
 
@@ -55,18 +46,22 @@ def _searcher(entries: pa.Table, above: float) -> Callable[[pa.StructArray], pa.
 def _result_type(texts: DataFrame, entries: DataFrame) -> StructType:
     """Places lose their column descriptions, which Arrow would not hand back."""
     fields = (StructField(field.name, field.dataType) for field in entries.schema["place"].dataType)
-    return texts.schema.toNullable().add("shortlist", ArrayType(StructType(list(fields))))
+    asked = texts.select("spelling").schema.toNullable()
+    return asked.add("shortlist", ArrayType(StructType(list(fields))))
 
 
 def shortlists_by_broadcast(
     texts: DataFrame, entries: DataFrame, fetched: pa.Table, above: float
 ) -> DataFrame:
-    """Add `shortlist`, from entries few enough to have been `fetched`."""
+    """Fill in every null `shortlist`, from entries few enough to have been `fetched`."""
     shared = texts.sparkSession.sparkContext.broadcast(fetched)
 
     def shortlists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         search = _searcher(shared.value, above)
-        return (search(batch["spelling"]) for batch in batches)
+        for batch in batches:
+            searched = search(batch["spelling"].filter(batch["shortlist"].is_null()))
+            yield searched
+            yield batch.filter(batch["shortlist"].is_valid()).cast(searched.schema)
 
     # Equally long texts are measured together, hence the sort.
     in_order = spread(texts).sortWithinPartitions("spelling.width")

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from storeatlas.functions.geo import EARTH_RADIUS_KM, POSITION, Position, haversine_km
 from storeatlas.functions.sql import literal, struct
-from storeatlas.functions.text import similarity, words_of
+from storeatlas.functions.text import similarity, spelling, spelling_similarity, words_of
 from storeatlas.operators.grid import MARGIN_KM, cell_of, with_cells_in_reach
-from storeatlas.operators.name_search import shortlists_by_broadcast, shortlists_in_shards, spelling
+from storeatlas.operators.name_search import shortlists_by_broadcast, shortlists_in_shards
 from storeatlas.operators.skew import MAX_BROADCAST_ROWS, fetch_if_small, lookup
 from storeatlas.session import materialize
 
@@ -41,12 +41,15 @@ class PlaceList:
         self._name = f"place.{name}"
         self._position = position.of("place")
         self._max_rows = max_broadcast_rows
-        self._places = places.selectExpr("struct(*) AS place")
-        self._entries = places.distinct().selectExpr(
-            "struct(*) AS place", f"{spelling(name)} AS spelling"
-        )
+        self._entries = places.selectExpr("struct(*) AS place", f"{spelling(name)} AS spelling")
         self._local = fetch_if_small(self._entries, max_broadcast_rows)
-        self._count = self._entries.count() if self._local is None else self._local.num_rows
+        if self._local is None:
+            self._entries = materialize(self._entries.distinct())
+            self._count = self._entries.count()
+        else:
+            # In one partition, the tables made from a small list need no shuffle.
+            self._entries = materialize(self._entries).coalesce(1)
+            self._count = self._local.num_rows
 
     @property
     def km(self) -> str:
@@ -76,26 +79,26 @@ class PlaceList:
         asking = materialize(rows.selectExpr("*", f"{spelling(text)} AS spelling"))
         texts = asking.select("spelling").where("spelling.folded IS NOT NULL").distinct()
         named = lookup(asking, self._shortlists(texts, above), ["spelling"]).selectExpr(
-            *rows.columns, f"{self.best('shortlist', text, above)} AS {out}"
+            *asking.columns, f"{self.best('shortlist', text, above)} AS {out}"
         )
         if not or_within_km:
-            return named
-        unmatched = f"{out} IS NULL AND {text} IS NOT NULL"
-        nearby = f"filter({self._in_band(or_within_km)}, place -> {self.km} < {or_within_km}D)"
-        best = f"array_min(transform({nearby}, place -> {self.scored(text)}))"
-        return self.with_places_around(named, "_around", or_within_km, unmatched).selectExpr(
-            *rows.columns, f"coalesce({out}, {best}) AS {out}"
-        )
+            return named.drop("spelling")
+        unmatched = f"{out} IS NULL AND spelling.folded IS NOT NULL"
+        around, nearby = self._with_nearby(named, or_within_km, unmatched, "spelling")
+        unlikeness = f"-{spelling_similarity('spelling', 'c.entry.spelling')} AS unlikeness"
+        scored = struct([unlikeness, "c.km AS km", "c.entry.place AS place"])
+        best = f"array_min(transform({nearby}, c -> {scored}))"
+        return around.selectExpr(*rows.columns, f"coalesce({out}, {best}) AS {out}")
 
     def with_places_named_in(self, rows: DataFrame, text: str) -> DataFrame:
         """Each row once for every `place` whose name's longest word is a word of `text`."""
         longest = f"array_max(transform({words_of(self._name)}, w -> struct(length(w), w AS word)))"
-        keyed = self._places.selectExpr("place", f"{longest}.word AS _word")
+        keyed = self._entries.selectExpr("place", f"{longest}.word AS _word")
         words = rows.selectExpr("*", f"explode(array_distinct({words_of(text)})) AS _word")
         return words.join(self._joinable(keyed), "_word").drop("_word")
 
     def with_places_around(
-        self, rows: DataFrame, out: str, radius_km: float, where: str = "true"
+        self, rows: DataFrame, out: str, radius_km: float, where: str = "true", item: str = "place"
     ) -> DataFrame:
         """Add `out`, an array of all places within `radius_km` and some a little farther.
 
@@ -103,9 +106,9 @@ class PlaceList:
         """
         cell_km = 2 * radius_km
         cells = (
-            with_cells_in_reach(self._places, self._position, radius_km, cell_km)
+            with_cells_in_reach(self._entries, self._position, radius_km, cell_km)
             .groupBy(F.expr("cell AS _cell"))
-            .agg(F.expr(f"collect_set(place) AS {out}"))
+            .agg(F.expr(f"collect_list({item}) AS {out}"))
         )
         # A place is filed under at most eight cells, so the list's size bounds the table's.
         cells = self._joinable(cells)
@@ -124,17 +127,34 @@ class PlaceList:
 
         columns, found = rows.columns, "NULL"
         for radius in reversed(radii):
-            band = self._in_band(radius)
-            measured = f"transform({band}, place -> struct({self.km} AS km, place AS place))"
-            nearest = f"array_min(filter({measured}, c -> c.km < {literal(radius)}))"
-            around = self.with_places_around(rows, "_around", radius, f"{found} IS NULL")
+            around, nearby = self._with_nearby(rows, radius, f"{found} IS NULL")
+            measured = "c -> struct(c.km AS km, c.entry.place AS place)"
+            nearest = f"array_min(transform({nearby}, {measured}))"
             rows, found = around.selectExpr(*columns, f"coalesce({found}, {nearest}) AS {out}"), out
         return rows
 
-    def _in_band(self, radius_km: float) -> str:
-        """The places `_around` that latitude does not rule out, which is cheaper than distance."""
-        degrees = literal(math.degrees((radius_km + MARGIN_KM) / EARTH_RADIUS_KM))
-        return f"filter(_around, place -> abs({self._position.latitude} - latitude) < {degrees})"
+    def _with_nearby(
+        self, rows: DataFrame, radius_km: float, where: str, *extra: str
+    ) -> tuple[DataFrame, str]:
+        """The rows, and an expression on them for the (km, entry) strictly within the radius.
+
+        A box of degrees rules out most places, at a fraction of the cost of a distance.
+        """
+        arc, place = (radius_km + MARGIN_KM) / EARTH_RADIUS_KM, self._position.of("entry")
+        narrowing = f"greatest(cos(radians(latitude)), {math.sin(arc)}D)"
+        east = f"degrees(asin({math.sin(arc)}D / {narrowing}))"
+        in_box = (
+            f"abs({place.latitude} - latitude) < {math.degrees(arc)}D AND (_east >= 90"
+            f" OR abs(pmod({place.longitude} - longitude + 180, 360) - 180) <= _east)"
+        )
+        measured = f"entry -> struct({haversine_km(POSITION, place)} AS km, entry AS entry)"
+        entry = struct(["place", *extra])
+        around = self.with_places_around(rows, "_around", radius_km, where, entry)
+        return (
+            around.selectExpr("*", f"{east} AS _east"),
+            f"filter(transform(filter(_around, entry -> {in_box}), {measured}),"
+            f" c -> c.km < {literal(radius_km)})",
+        )
 
     def _joinable(self, table: DataFrame) -> DataFrame:
         """A table of a few rows per place: broadcast if the list is small, else computed once."""
@@ -143,15 +163,14 @@ class PlaceList:
     def _shortlists(self, texts: DataFrame, above: float) -> DataFrame:
         """Each text's closest places: its namesakes by a hash join, or else by a search."""
         namesakes = self._joinable(
-            self._places.groupBy(F.expr(f"upper({self._name}) AS _name")).agg(
+            self._entries.groupBy(F.expr(f"upper({self._name}) AS _name")).agg(
                 F.expr("collect_set(place) AS shortlist")
             )
         )
         tried = texts.join(namesakes, F.expr("spelling.folded = _name"), "left").drop("_name")
+        if self._local is not None:
+            return shortlists_by_broadcast(tried, self._entries, self._local, above)
         rest = tried.where("shortlist IS NULL").select("spelling")
-        if self._local is None:
-            shards = math.ceil(self._count / self._max_rows)
-            searched = shortlists_in_shards(rest, self._entries, shards, above)
-        else:
-            searched = shortlists_by_broadcast(rest, self._entries, self._local, above)
+        shards = math.ceil(self._count / self._max_rows)
+        searched = shortlists_in_shards(rest, self._entries, shards, above)
         return tried.where("shortlist IS NOT NULL").union(searched)
