@@ -58,13 +58,16 @@ def drop_near_duplicates(
     )
     prints = _fingerprints(documents, member, shingle_words)
     key, copy = unused_name(documents, "member"), unused_name(documents, "copy")
-    keepers = _leaders(prints, max_bits, MAX_CELL_ROWS).select(F.col("leader").alias(key))
+    leaders = _leaders(prints, max_bits, MAX_CELL_ROWS)
+    keepers = leaders.select(F.col("leader").cast("string").alias(key)).distinct()
     copies = Window.partitionBy(key).orderBy(copy)
+    # Repeated rows are thinned before the one shuffle of the texts, which the join then shares.
     return (
-        documents.withColumns({key: member, copy: F.xxhash64(F.struct("*").cast("string"))})
-        .join(keepers.distinct(), key, "left_semi")
+        documents.withColumn(copy, F.xxhash64(F.struct("*").cast("string")))
+        .withColumn(key, member.cast("string"))
         .withColumn(copy, F.row_number().over(copies))
         .where(F.col(copy) == 1)
+        .join(keepers.hint("merge"), key)
         .drop(key, copy)
     )
 
