@@ -20,7 +20,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from storeatlas.operators.components import unite
+from storeatlas.functions.sql import exprs
+from storeatlas.operators.components import connected_components, unite
 from storeatlas.operators.skew import lookup
 from storeatlas.session import as_table, task_count
 
@@ -45,22 +46,28 @@ def spanning_links(
 ) -> DataFrame:
     """Pairs that connect the distinct values of `fingerprint` as all close pairs would.
 
-    A task emits at most one link per fingerprint it searches, never all the pairs of a group.
+    A task emits at most one link per fingerprint it searches, never all the pairs of a group. A
+    crowded cell is cut into slices. Searching these by themselves already connects most of a
+    crowd, so only the strays outside its main component are then tried against all its slices.
     """
     if not 0 <= max_bits <= len(NEAR_PIVOTS) - 2:
         raise ValueError(f"max_bits must be between 0 and {len(NEAR_PIVOTS) - 2}")
     cells = _cells(fingerprints, max_bits, agreeing_bands(fingerprints.count(), max_bits))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cell, prints in _whole_cells(batches):
-            yield pa.record_batch(_links(cell, prints, max_bits), names=["one", "other"])
-
-    return (
-        _tiled(cells, max_cell_rows)
-        .repartition(task_count(fingerprints.sparkSession), "cell")
-        .sortWithinPartitions("cell")
-        .mapInArrow(search, "one long, other long")
+    slice_rows = max_cell_rows // 2
+    crowded = as_table(
+        cells.groupBy("cell")
+        .count()
+        .where(f"count > {max_cell_rows}")
+        .selectExpr("cell", f"ceil(count / {slice_rows}) AS slices")
     )
+    if crowded.isEmpty():
+        return _search(cells, max_bits)
+    sliced = lookup(cells, crowded, ["cell"]).selectExpr(
+        "*", "pmod(xxhash64(cell, fingerprint), slices) AS slice"
+    )
+    within = as_table(_search(sliced.selectExpr("xxhash64(cell, slice)", "fingerprint"), max_bits))
+    tiles = _strays_with_slices(sliced.where("slices IS NOT NULL"), within, slice_rows)
+    return within.union(_search(tiles, max_bits))
 
 
 def agreeing_bands(count: int, max_bits: int) -> int:
@@ -96,22 +103,47 @@ def _cells(fingerprints: DataFrame, max_bits: int, agreeing: int) -> DataFrame:
     ).selectExpr(f"explode(array({', '.join(keys)})) AS cell", "fingerprint")
 
 
-def _tiled(cells: DataFrame, max_cell_rows: int) -> DataFrame:
-    """Cut each crowded cell into slices, and make every two of its slices a cell of their own."""
-    crowded = as_table(
-        cells.groupBy("cell")
+def _strays_with_slices(crowds: DataFrame, links: DataFrame, slice_rows: int) -> DataFrame:
+    """New cells in which every batch of a crowded cell's strays meets every one of its slices."""
+    components = connected_components(links).toDF("fingerprint", "linked_to")
+    members = as_table(
+        crowds.join(components, "fingerprint", "left").selectExpr(
+            *crowds.columns, "coalesce(linked_to, fingerprint) AS component"
+        )
+    )
+    unsettled = (
+        members.groupBy("cell", "component")
         .count()
-        .where(f"count > {max_cell_rows}")
-        .selectExpr("cell", f"ceil(2 * count / {max_cell_rows}) AS slices")
+        .groupBy("cell")
+        .agg(
+            *exprs(
+                "max(struct(count, component)).component AS main",
+                f"ceil((sum(count) - max(count)) / {slice_rows}) AS batches",
+            )
+        )
+        .where("batches > 0")
     )
-    if crowded.isEmpty():
-        return cells
+    own_batch = "pmod(xxhash64(fingerprint), batches)"
+    as_member = "transform(sequence(0, batches - 1), batch -> xxhash64(cell, slice, batch))"
+    as_stray = f"transform(sequence(0, slices - 1), other -> xxhash64(cell, other, {own_batch}))"
+    tiles = f"if(component = main, {as_member}, array_union({as_member}, {as_stray}))"
+    return lookup(members, unsettled, ["cell"], "inner").selectExpr(
+        f"explode({tiles})", "fingerprint"
+    )
+
+
+def _search(cells: DataFrame, max_bits: int) -> DataFrame:
+    """Links within cells, from rows of a cell and a fingerprint."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell, prints in _whole_cells(batches):
+            yield pa.record_batch(_links(cell, prints, max_bits), names=["one", "other"])
+
     return (
-        lookup(cells, crowded, ["cell"])
-        .selectExpr("*", "pmod(xxhash64(fingerprint), slices) AS own")
-        .selectExpr("*", "explode_outer(array_remove(sequence(0, slices - 1), own)) AS other")
-        .selectExpr("xxhash64(cell, least(own, other), greatest(own, other))", "fingerprint")
-        .toDF(*cells.columns)
+        cells.toDF("cell", "fingerprint")
+        .repartition(task_count(cells.sparkSession), "cell")
+        .sortWithinPartitions("cell")
+        .mapInArrow(search, "one long, other long")
     )
 
 
