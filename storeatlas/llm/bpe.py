@@ -1,39 +1,24 @@
 """BPE encoding by tree concatenation, and decoding.
 
 A long text is halved again and again, wherever the middle falls, until its leaves are short. The
-leaves are dealt over the cluster and encoded side by side. Neighbours are then joined up the tree:
-a window around each join is encoded anew, and grows until both of its ends agree with the tokens
-that the two sides already have. BPE decides between neighbouring tokens only, so the tokens beyond
-the agreeing stretches stand, and the result equals encoding the text in one go.
+leaves are dealt over the cluster and encoded side by side. Neighbours are then joined up the tree,
+by re-encoding a growing window around each join until both sides agree exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeatlas.llm.batches import map_column, whole_text
+from storeatlas.llm.concatenation import Node, concatenate, halves
 from storeatlas.llm.vocabulary import Vocabulary
 
 LEAF_CHARS = 16_384
 
-# The first window reaches further to each side than any special token is long.
-FIRST_REACH = 64
-WINDOW_GROWTH = 4
-AGREEING_TOKENS = 4
-
-
-class Node(NamedTuple):
-    """A stretch of text and the ids it has when encoded by itself."""
-
-    text: str
-    ids: np.ndarray
-
 
 def encode(documents: DataFrame, tokenizer: str, leaf_chars: int = LEAF_CHARS) -> DataFrame:
     """`doc_id` and `ids` for every row, as the file `tokenizer` encodes its whole text.
@@ -90,59 +75,3 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
 
     ids = F.expr("coalesce(array_compact(CAST(ids AS array<int>)), array())")
     return map_column(encoded.drop("text"), ids, texts_of, "text string", ["*"])
-
-
-def halves(text: str, leaf_chars: int) -> list[str]:
-    """The leaves that repeated halving makes of a text."""
-    if len(text) <= leaf_chars:
-        return [text]
-    middle = len(text) // 2
-    return halves(text[:middle], leaf_chars) + halves(text[middle:], leaf_chars)
-
-
-def concatenate(nodes: Sequence[Node], encode_one: Callable[[str], list[int]]) -> Node:
-    """Join consecutive encoded leaves pairwise, up to the root."""
-    if len(nodes) == 1:
-        return nodes[0]
-    middle = len(nodes) // 2
-    left, right = concatenate(nodes[:middle], encode_one), concatenate(nodes[middle:], encode_one)
-    reach = FIRST_REACH
-    while (ids := _splice(left, right, reach, encode_one)) is None:
-        reach *= WINDOW_GROWTH
-    return Node(left.text + right.text, ids)
-
-
-def _splice(
-    left: Node, right: Node, reach: int, encode_one: Callable[[str], list[int]]
-) -> np.ndarray | None:
-    """The ids of both nodes together, or None if a window of this reach does not settle them.
-
-    The window's own edges cut words too. Encoding each half of it alone shows how many tokens
-    an edge frays, and lines the rest up with the node's tokens without any need for offsets.
-    """
-    before, after = left.text[-reach:], right.text[:reach]
-    all_left, all_right = before == left.text, after == right.text
-    tail = left.ids if all_left else np.array(encode_one(before), np.int32)
-    head = right.ids if all_right else np.array(encode_one(after), np.int32)
-    window = np.array(encode_one(before + after), np.int32)
-
-    shared_left, shared_right = _agreeing(left.ids[::-1], tail[::-1]), _agreeing(right.ids, head)
-    frayed_left, frayed_right = len(tail) - shared_left, len(head) - shared_right
-    if not all_left and _agreeing(window, tail) < frayed_left + AGREEING_TOKENS:
-        return None
-    if not all_right and _agreeing(window[::-1], head[::-1]) < frayed_right + AGREEING_TOKENS:
-        return None
-    return np.concatenate(
-        [
-            left.ids[: len(left.ids) - shared_left],
-            window[frayed_left : len(window) - frayed_right],
-            right.ids[shared_right:],
-        ]
-    )
-
-
-def _agreeing(first: np.ndarray, second: np.ndarray) -> int:
-    """The length of the common prefix."""
-    length = min(len(first), len(second))
-    differences = np.flatnonzero(first[:length] != second[:length])
-    return int(differences[0]) if len(differences) else length

@@ -21,6 +21,7 @@ import tokenizers
 from pyspark.sql import SparkSession
 
 from storeatlas.llm.batches import chunks, offsets_of, split_words
+from storeatlas.llm.concatenation import Node, concatenate, halves
 
 MAX_FILE_BYTES = 64 * 2**20
 MAX_MEMO_BYTES = 32 * 2**20
@@ -103,7 +104,7 @@ class JsonCodec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of every text."""
         if not self.drops_white_space:
-            return _encode_each(texts, self.encode_one)
+            return _encode_each(texts, self._encode_in_leaves)
         words, bounds = split_words(texts.cast(pa.string()))
         coded = pc.dictionary_encode(words)
         ids = self._encode_distinct(coded.dictionary).take(coded.indices)
@@ -125,6 +126,13 @@ class JsonCodec:
             self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
         return ids.take(slots)
 
+    def _encode_in_leaves(self, text: str) -> list[int]:
+        if len(text) <= CALL_BYTES:
+            return self.encode_one(text)
+        leaves = halves(text, CALL_BYTES)
+        nodes = [Node(leaf, np.array(self.encode_one(leaf), np.int32)) for leaf in leaves]
+        return concatenate(nodes, self.encode_one).ids.tolist()
+
     def _word_encoder(self) -> Callable[[str], list[int]]:
         """Most of the library's time goes into preparing a word, which a plain one can skip."""
         tokenize = self._tokenizer.model.tokenize
@@ -134,9 +142,9 @@ class JsonCodec:
             if plain := LATIN_WORD.fullmatch(word):
                 tokens = tokenize(plain[1].translate(self._spellings))
                 return [token.id for token in tokens] + endings[plain[2]]
-            return self.encode_one(word)
+            return self._encode_in_leaves(word)
 
-        return encode_word if self._spellings else self.encode_one
+        return encode_word if self._spellings else self._encode_in_leaves
 
     def _latin_spellings(self) -> dict[int, str] | None:
         """How the library spells each letter for the model, if that is all it does to a word."""

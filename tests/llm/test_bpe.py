@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from storeatlas.llm import bpe, queries, vocabulary
+from storeatlas.llm.concatenation import Node, concatenate, halves
 from storeatlas.llm.vocabulary import JsonCodec, tokenizer_path
 from tests.llm.samples import ODD_ROWS, ODD_TEXTS, documents, library, prose
 
@@ -26,16 +27,16 @@ def test_joined_leaves_equal_the_whole_wherever_the_cuts_fall(name):
     for _ in range(60):
         repeats = dice.choices([1, 1, 1, 2, 7, 150], k=25)
         text = "".join(dice.choice(FRAGMENTS) * times for times in repeats)
-        leaves = bpe.halves(text, dice.choice([20, 150, 400]))
-        nodes = [bpe.Node(leaf, np.array(encode(leaf), np.int32)) for leaf in leaves]
-        assert bpe.concatenate(nodes, encode).ids.tolist() == encode(text), text
+        leaves = halves(text, dice.choice([20, 150, 400]))
+        nodes = [Node(leaf, np.array(encode(leaf), np.int32)) for leaf in leaves]
+        assert concatenate(nodes, encode).ids.tolist() == encode(text), text
 
 
 def test_joins_in_prose_encode_only_small_windows(word_bpe):
     encode, _ = library(word_bpe)
     text, windows = prose(20_000, seed=2), []
-    nodes = [bpe.Node(leaf, np.array(encode(leaf))) for leaf in bpe.halves(text, 5000)]
-    joined = bpe.concatenate(nodes, lambda window: windows.append(window) or encode(window))
+    nodes = [Node(leaf, np.array(encode(leaf))) for leaf in halves(text, 5000)]
+    joined = concatenate(nodes, lambda window: windows.append(window) or encode(window))
     assert joined.ids.tolist() == encode(text)
     assert sum(map(len, windows)) < len(text) / 10
 
@@ -67,6 +68,12 @@ def test_remembering_words_changes_no_id(word_bpe, monkeypatch, memo_bytes):
     assert codec.encode(pa.array([""])).to_pylist() == [[]]
 
 
+def test_a_word_too_long_for_one_call_keeps_its_ids(word_bpe):
+    codec, (encode, _) = JsonCodec(Path(word_bpe).read_bytes()), library(word_bpe)
+    unspaced = "漢".join(prose(30_000, 4).split())
+    assert codec.encode(pa.array([unspaced])).to_pylist() == [encode(unspaced)]
+
+
 def test_every_latin_letter_takes_the_short_cut_unchanged(word_bpe):
     codec, (encode, _) = JsonCodec(Path(word_bpe).read_bytes()), library(word_bpe)
     endings = ("", ".", ",", ".,", "'s", "7", "\u030c")
