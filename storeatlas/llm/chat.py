@@ -14,6 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storeatlas.operators.skew import MAX_BROADCAST_ROWS
+from storeatlas.session import as_table
+
 TURN_START, CONTENT_START, TURN_END = "<s>", "<|content|>", "</s>"
 PART_SEPARATOR = "\n"
 
@@ -200,10 +203,35 @@ def audit_conversations(segments: DataFrame) -> DataFrame:
     """Read formatted segments back into counts and digests, one row per conversation.
 
     A digest needs its text in one piece, so a conversation must fit into a single value here.
+    Only those of several segments are shuffled for that.
     """
-    turns = parse_turns(F.col("formatted"))
+    divided = as_table(segments.where("segment != 0").selectExpr("conv_id AS divided").distinct())
+    if divided.count() <= MAX_BROADCAST_ROWS:
+        divided = F.broadcast(divided)
+    whole, pieces = (
+        _read_back(segments.join(divided, F.expr("conv_id <=> divided"), how))
+        for how in ("left_anti", "left_semi")
+    )
+    sums = ("n_turns", "formatted_chars", "n_attachments", "attachment_tokens")
+    in_order = F.sort_array(F.collect_list(F.struct("segment", "lines", "loss")))
+    rejoined = pieces.groupBy("conv_id").agg(
+        *(F.array_join(in_order[text], "").alias(text) for text in ("lines", "loss")),
+        *(F.sum(name).alias(name) for name in sums),
+    )
+    return rejoined.unionByName(whole.drop("segment")).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        *sums[1:],
+    )
+
+
+def _read_back(segments: DataFrame) -> DataFrame:
+    """Each segment's roles and texts as `lines`, its text under the mask as `loss`, and counts."""
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    read = segments.withColumn("turns", turns).select(
+    return segments.withColumn("turns", parse_turns(F.col("formatted"))).select(
         "conv_id",
         "segment",
         F.size("turns").alias("n_turns"),
@@ -213,23 +241,6 @@ def audit_conversations(segments: DataFrame) -> DataFrame:
         F.size("attachments").alias("n_attachments"),
         F.expr("aggregate(attachments.tokens, 0L, (a, b) -> a + b)").alias("attachment_tokens"),
     )
-    sums = ("n_turns", "formatted_chars", "n_attachments", "attachment_tokens")
-    loss = F.array_join("texts.loss", "")
-    return (
-        read.groupBy("conv_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("segment", "lines", "loss"))).alias("texts"),
-            *(F.sum(name).alias(name) for name in sums),
-        )
-        .select(
-            "conv_id",
-            "n_turns",
-            F.sha2(F.array_join("texts.lines", ""), 256).alias("turns_sha256"),
-            F.length(loss).cast("long").alias("loss_chars"),
-            F.sha2(loss, 256).alias("loss_sha256"),
-            *sums[1:],
-        )
-    )
 
 
 def _attachments(parts: Column) -> Column:
