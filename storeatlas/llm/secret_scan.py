@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeatlas.llm.batches import bytes_of, chunks, map_column, unused_name, whole_text
@@ -184,14 +184,12 @@ def _is_plain(value: str) -> bool:
 
 
 def _sample(credentials: DataFrame, max_examples: int) -> list[tuple[str, str]]:
-    lots = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
+    """Values are hashed into `max_examples` lots per kind, and each lot keeps one."""
     sample = (
         credentials.where(f"kind IS NOT NULL AND length(value) BETWEEN 1 AND {MAX_EXAMPLE_CHARS}")
+        .groupBy("kind", F.expr(f"pmod(xxhash64(value), {max_examples})"))
+        .agg(F.expr("min(struct(xxhash64(value), value)).value AS value"))
         .select("kind", "value")
-        .distinct()
-        .withColumn("lot", F.row_number().over(lots))
-        .where(F.col("lot") <= max_examples)
-        .drop("lot")
         .take(MAX_KINDS * max_examples + 1)
     )
     if len({kind for kind, _ in sample}) > MAX_KINDS:
