@@ -63,6 +63,12 @@ def test_top_k_is_exact_with_ties_repeats_and_odd_vectors(spark, slices, block_v
     assert sorted(map(tuple, found.collect())) == brute_force(asked, rows, 7, quantized_product)
 
 
+def test_components_beyond_a_long_are_held_at_its_limit(spark):
+    corpus = exact_search.quantize(vectors(spark, [(0, [3e38]), (1, [-3e38]), (2, [0.0])]), 64)
+    found = exact_search.top_k(corpus.where("vec_id = 0"), corpus, 5).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 2, 0), (0, 2, 1, -(2**63))]
+
+
 def test_short_heads_still_give_a_safe_cutoff(spark, monkeypatch):
     monkeypatch.setattr(exact_search, "SHARD_VALUES", 10)
     rows = list(enumerate(np.random.default_rng(1).normal(size=(400, 8)).tolist()))
