@@ -72,6 +72,7 @@ def with_candidates(
     )
     kept = rows.columns
     for reading in ("tail", "stem"):
+        rows = materialize(rows)
         rows = communes.with_best_by_name(rows, f"by_{reading}", reading, rules.city_similarity)
     pooled = "array_distinct(array_compact(array(nearest, by_tail.place, by_stem.place)))"
     ranked = struct([f"{FIT} AS fit", f"-{KM} AS nearness"])

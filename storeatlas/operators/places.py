@@ -75,8 +75,9 @@ class PlaceList:
         """Add `out`, the `best` of the whole list for the expression `text`; null if that is.
 
         A row that no name fits gets the best `scored` of the places strictly within `or_within_km`.
+        The rows are read twice, so they should be stored.
         """
-        asking = materialize(rows.selectExpr("*", f"{spelling(text)} AS spelling"))
+        asking = rows.selectExpr("*", f"{spelling(text)} AS spelling")
         texts = asking.select("spelling").where("spelling.folded IS NOT NULL").distinct()
         named = lookup(asking, self._shortlists(texts, above), ["spelling"]).selectExpr(
             *asking.columns, f"{self.best('shortlist', text, above)} AS {out}"

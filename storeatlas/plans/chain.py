@@ -61,7 +61,7 @@ class StoreChain:
 
     def enrich(self, deduplicated: DataFrame | None = None) -> DataFrame:
         """Add commune data to the stores, starting from a stored table if given one."""
-        deduplicated = self.deduplicate() if deduplicated is None else deduplicated
+        deduplicated = materialize(self.deduplicate()) if deduplicated is None else deduplicated
         return enrichment.enrich(deduplicated, self.clean_communes, self.rules)
 
     def enriched_records(self, *columns: str) -> DataFrame:

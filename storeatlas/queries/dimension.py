@@ -84,7 +84,8 @@ def classify_store_changes(
 ) -> DataFrame:
     """Each of today's stores as new, changed or unchanged."""
     chain = chain_of(spark, input_dir, output_dir=output_dir)
-    classified = versioning.classify(chain.enrich(), dimension_of(spark, input_dir, output_dir))
+    dimension = dimension_of(spark, input_dir, output_dir)
+    classified = versioning.classify(chain.table("enriched"), dimension)
     return classified.selectExpr("magasin_id", "source_system", "change_type", "existing_key")
 
 
@@ -95,7 +96,7 @@ def dimension_change_set(
     output_dir: str | None = None,
 ) -> DataFrame:
     """The versions that a daily run would close and add."""
-    stores = chain_of(spark, input_dir, run_time, output_dir=output_dir).enrich()
+    stores = chain_of(spark, input_dir, run_time, output_dir=output_dir).table("enriched")
     return versioning.change_set(stores, dimension_of(spark, input_dir, output_dir), run_time)
 
 
@@ -107,7 +108,7 @@ def strict_dimension_change_set(
 ) -> DataFrame:
     """The change set of a run that also closes vanished stores and sees nulls as changes."""
     rules = Rules(null_is_change=True, close_vanished=True)
-    stores = materialize(chain_of(spark, input_dir, run_time, rules, output_dir).enrich())
+    stores = materialize(chain_of(spark, input_dir, run_time, rules, output_dir).table("enriched"))
     dimension = dimension_of(spark, input_dir, output_dir)
     return versioning.change_set(stores, dimension, run_time, rules)
 
@@ -118,7 +119,7 @@ def find_vanished_stores(
     """Stores that are still current although today's run does not have them."""
     chain = chain_of(spark, input_dir, output_dir=output_dir)
     dimension = dimension_of(spark, input_dir, output_dir)
-    return versioning.vanished_report(dimension, chain.enrich(), chain.feeds)
+    return versioning.vanished_report(dimension, chain.table("enriched"), chain.feeds)
 
 
 def link_store_successors(
@@ -126,7 +127,7 @@ def link_store_successors(
 ) -> DataFrame:
     """For each vanished store, the one of today's stores that continues it under another id."""
     chain = chain_of(spark, input_dir, output_dir=output_dir)
-    stores = materialize(chain.enrich(chain.deduplicated))
+    stores = materialize(chain.table("enriched"))
     vanished = versioning.vanished(dimension_of(spark, input_dir, output_dir), stores)
     return link_successors(vanished, stores, chain.merge.members())
 

@@ -52,7 +52,7 @@ def publish_monitoring_views(
 def manual_review_queue(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replace the reviewers' work list: doubtful pairs, positions and communes not yet decided."""
+    """Replace the manual work list: doubtful pairs, positions and communes not yet decided."""
     chain = chain_of(spark, input_dir, output_dir=output_dir)
     cases = reviews.doubtful_cases(
         duplicates.expanded_pairs(chain.links),

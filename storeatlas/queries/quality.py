@@ -77,7 +77,7 @@ def check_stores_in_dimension(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Those of today's stores that have no current version."""
-    stores = chain_of(spark, input_dir, output_dir=output_dir).enrich()
+    stores = chain_of(spark, input_dir, output_dir=output_dir).table("enriched")
     return suites.stores_not_current(stores, dimension_of(spark, input_dir, output_dir))
 
 
