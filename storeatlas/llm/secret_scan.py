@@ -26,7 +26,7 @@ from storeatlas.llm.secret_formats import SYMBOLS, Background, Format, count_pai
 
 
 class Rule(NamedTuple):
-    """A pattern whose first group is a secret if it has at least `shortest` characters."""
+    """A pattern that ends in a group, which is a secret if it has `shortest` characters or more."""
 
     kind: str
     pattern: re.Pattern
@@ -48,17 +48,26 @@ MAX_EXAMPLES = 500
 MAX_EXAMPLE_CHARS = 512
 MAX_KINDS = 200
 PLACEHOLDER = "[REDACTED]"
-SPANS = "array<struct<kind string, start long, end long, format string, bits double>>"
+SPANS = "array<struct<kind string, start long, end long, format string, bits double, lead long>>"
 
 
 class Span(NamedTuple):
-    """A secret's place in code points; an inferred one also has its format and log odds."""
+    """A finding's place in code points; an inferred one also has its format and log odds.
+
+    The first `lead` characters, such as `password = `, only announce the secret.
+    """
 
     kind: str
     start: int
     end: int
     format: str | None = None
     bits: float | None = None
+    lead: int = 0
+
+    @property
+    def secret(self) -> tuple[int, int]:
+        """Where the secret itself starts and ends."""
+        return self.start + self.lead, self.end
 
 
 @dataclass(frozen=True)
@@ -122,7 +131,7 @@ def labelled_credentials(documents: DataFrame) -> DataFrame:
         found = _rule_spans(texts)
         for row, spans in enumerate(found):
             text = texts[row].as_py() if spans else ""
-            found[row] = [(span.kind, text[span.start : span.end]) for span in spans]
+            found[row] = [(span.kind, text[slice(*span.secret)]) for span in spans]
         return [found]
 
     fields = "found array<struct<kind string, value string>>"
@@ -130,7 +139,7 @@ def labelled_credentials(documents: DataFrame) -> DataFrame:
 
 
 def find_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
-    """`doc_id` and the `spans` of every row: `kind`, `start`, `end`, `format` and `bits`.
+    """`doc_id` and the `spans` of every row, each with the fields of a `Span`.
 
     Each rule gives its leftmost matches that do not overlap; spans of different kinds may. The
     kind 'grammar' adds what the rules have not covered. A null or empty text has no spans.
@@ -143,15 +152,16 @@ def redact_secrets(
 ) -> DataFrame:
     """All rows and columns, with each secret in `text` replaced by `placeholder`.
 
-    Overlapping spans share one placeholder. A text without secrets, or a null one, is unchanged.
+    What announces a secret stays, and overlapping secrets share one placeholder. A text without
+    secrets, or a null one, is unchanged.
     """
 
     def redacted(text: str, spans: list[Span]) -> str:
         kept, position = [], 0
-        for span in spans:
-            if span.start >= position:
-                kept.append(text[position : span.start])
-            position = max(position, span.end)
+        for start, end in sorted(span.secret for span in spans):
+            if start >= position:
+                kept.append(text[position:start])
+            position = max(position, end)
         return placeholder.join([*kept, text[position:]])
 
     def redact(texts: pa.Array) -> list[list]:
@@ -167,8 +177,11 @@ def _rule_spans(texts: pa.Array) -> list[list[Span]]:
     found = [[] for _ in range(len(texts))]
     for kind, pattern, shortest in RULES:
         for row, text in _texts_with(texts, pattern):
-            matches = (match for match in pattern.finditer(text) if len(match[1]) >= shortest)
-            found[row] += (Span(kind, *match.span(1)) for match in matches)
+            found[row] += (
+                Span(kind, *match.span(), lead=match.start(1) - match.start())
+                for match in pattern.finditer(text)
+                if len(match[1]) >= shortest
+            )
     return found
 
 

@@ -28,7 +28,7 @@ TRICKY = [
 
 def plain_scan(doc_id, text):
     found = [
-        [m.span(2) for m in re.finditer(ASSIGN, text or "", re.I | re.A) if len(m[2]) >= 6],
+        [m.span() for m in re.finditer(ASSIGN, text or "", re.I | re.A) if len(m[2]) >= 6],
         [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 20],
         [m.span() for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 24],
     ]
@@ -97,6 +97,13 @@ def test_query_keeps_every_rule_match_and_flags_no_clean_text(spark, tmp_path, c
             assert re.search("[0-9A-F]{32}", corpus[row.doc_id])
 
 
+def test_an_assignment_is_reported_whole_and_marks_its_value(model):
+    text = f"see {TRICKY[4]}"
+    assignment, digits, *_ = model.spans(pa.array([text]))[0]
+    assert text[assignment.start : assignment.end] == f"api_key = {'0123456789abcdef' * 2}"
+    assert assignment.secret == digits.secret == (14, 46)
+
+
 def test_redaction_changes_secrets_only(spark, model):
     given = documents(spark, [*ODD_ROWS, (99, f"é {TRICKY[4]} end")])
     redacted = secret_scan.redact_secrets(given, model)
