@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeatlas.llm.batches import map_column, whole_text
+from storeatlas.llm.sieve import MAX_BITMAPS, pick_rows
 from storeatlas.llm.vocabulary import Vocabulary
-from storeatlas.operators.skew import MAX_BROADCAST_ROWS, lookup
+from storeatlas.operators.skew import lookup
 from storeatlas.session import as_table
 from storeatlas.sources.files import Location
 
@@ -21,16 +22,13 @@ CACHE_SCHEMA = "content_digest binary, n_tokens long, tokenizer_digest string"
 
 
 def count_tokens(
-    documents: DataFrame,
-    tokenizer: str,
-    cache_dir: str,
-    max_broadcast_misses: int = MAX_BROADCAST_ROWS,
+    documents: DataFrame, tokenizer: str, cache_dir: str, max_bitmaps: int = MAX_BITMAPS
 ) -> DataFrame:
     """`doc_id`, `n_bytes` and `n_tokens` for every row, counted by the file `tokenizer`.
 
     `cache_dir` must be reachable by all executors and need not exist yet. A null or empty text
-    counts 0. Copies, however many, send one text to the tokenizer. With up to
-    `max_broadcast_misses` new contents, the texts that the cache knows are not even shuffled.
+    counts 0. Copies, however many, send one text to the tokenizer. While Bloom filters of
+    `max_bitmaps` can tell those texts from the rest, hardly any text is shuffled.
     """
     spark = documents.sparkSession
     vocabulary = Vocabulary(spark, tokenizer)
@@ -47,12 +45,11 @@ def count_tokens(
         .agg(F.min("holder").alias("holder"))
         .join(_cached(spark, cache_dir, vocabulary), "content_digest", "left_anti")
     )
-    if missing := misses.count():
+    if not misses.isEmpty():
         # The holder is part of the key, so a group of copies is spread over all tasks.
-        key = ["content_digest", "holder"]
-        wanted = F.broadcast(misses) if missing <= max_broadcast_misses else misses
+        key = F.struct("content_digest", "holder")
         counted = map_column(
-            contents.join(wanted, key, "left_semi").dropDuplicates(key),
+            pick_rows(contents, key, digests.select(key), misses.select(key), max_bitmaps),
             F.col("content"),
             lambda chunk: [pc.list_value_length(vocabulary.codec.encode(chunk))],
             "n_tokens long",

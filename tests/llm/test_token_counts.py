@@ -12,11 +12,11 @@ from tests.llm.samples import ODD_ROWS, documents, library
 
 
 @pytest.mark.parametrize(
-    ("name", "broadcast"), [("piece_bpe_32k.model", 0), ("word_bpe_49k.json", 100)]
+    ("name", "bitmaps"), [("piece_bpe_32k.model", 0), ("word_bpe_49k.json", 100)]
 )
-def test_odd_rows_count_as_the_library_does(spark, tmp_path, name, broadcast):
+def test_odd_rows_count_as_the_library_does(spark, tmp_path, name, bitmaps):
     encode, _ = library(path := tokenizer_path(name))
-    counts = count_tokens(documents(spark, ODD_ROWS), path, f"{tmp_path}/cache", broadcast)
+    counts = count_tokens(documents(spark, ODD_ROWS), path, f"{tmp_path}/cache", bitmaps)
     assert Counter(map(tuple, counts.collect())) == Counter(
         (doc_id, len((text or "").encode()), len(encode(text))) for doc_id, text in ODD_ROWS
     )
