@@ -16,9 +16,20 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def fetch_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Table | None:
-    """All the rows if they are few enough to broadcast, else None."""
-    table = rows.limit(max_rows + 1).toArrow()
-    return table if table.num_rows <= max_rows and table.nbytes <= MAX_BROADCAST_BYTES else None
+    """All the rows if they are few and light enough to broadcast, else None.
+
+    A row heavier than its share of the limit sends only its size at first, so that no more than
+    the limit is ever fetched.
+    """
+    row = F.struct("*").cast(rows.schema.toNullable())
+    size = F.octet_length(row.cast("string"))
+    light = F.when(size <= MAX_BROADCAST_BYTES // (max_rows + 1), row)
+    sizes, fetched = rows.select(size, light).limit(max_rows + 1).toArrow().columns
+    if len(sizes) > max_rows or sizes.to_numpy().sum() > MAX_BROADCAST_BYTES:
+        return None
+    if fetched.null_count:
+        return rows.toArrow()
+    return pa.Table.from_struct_array(fetched.combine_chunks())
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -108,6 +108,13 @@ def test_too_many_hot_keys_are_not_broadcast(spark):
     assert hot.without(spark.range(9)).count() == 4
 
 
+@pytest.mark.parametrize("count", [0, 3, 40])
+def test_heavy_rows_are_fetched_only_if_they_fit_together(spark, count):
+    fetched = fetch_if_small(spark.range(count).selectExpr("id", "repeat('x', id * 50000) AS text"))
+    whole = [{"id": n, "text": "x" * n * 50_000} for n in range(count)]
+    assert fetched is None if count == 40 else fetched.sort_by("id").to_pylist() == whole
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path_factory):
     before = set(tmp_path_factory.getbasetemp().glob("shared*/*/rdd-*"))
     kept = materialize(spark.range(3))
