@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from storeatlas.operators.name_index import NameIndex
-from storeatlas.operators.skew import spread
 from storeatlas.session import materialize, task_count
 
 TEXTS_PER_TASK = 100_000
@@ -64,7 +63,7 @@ def shortlists_by_broadcast(
             yield batch.filter(batch["shortlist"].is_valid()).cast(searched.schema)
 
     # Equally long texts are measured together, hence the sort.
-    in_order = spread(texts).sortWithinPartitions("spelling.width")
+    in_order = texts.sortWithinPartitions("spelling.width")
     return in_order.mapInArrow(shortlists, _result_type(texts, entries))
 
 

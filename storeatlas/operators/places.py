@@ -18,7 +18,7 @@ from storeatlas.functions.text import similarity, spelling, spelling_similarity,
 from storeatlas.operators.grid import MARGIN_KM, cell_of, with_cells_in_reach
 from storeatlas.operators.name_search import shortlists_by_broadcast, shortlists_in_shards
 from storeatlas.operators.skew import MAX_BROADCAST_ROWS, fetch_if_small, lookup
-from storeatlas.session import materialize
+from storeatlas.session import materialize, task_count
 
 # The search for the nearest place starts where a list spread over this area has about one.
 TYPICAL_AREA_KM2 = 1_000_000
@@ -70,16 +70,24 @@ class PlaceList:
         return f"array_min(filter(transform({places}, place -> {self.scored(text)}), c -> {fits}))"
 
     def with_best_by_name(
-        self, rows: DataFrame, out: str, text: str, above: float, or_within_km: float = 0.0
+        self,
+        rows: DataFrame,
+        out: str,
+        text: str,
+        above: float,
+        or_within_km: float = 0.0,
+        settled_above: float | None = None,
     ) -> DataFrame:
         """Add `out`, the `best` of the whole list for the expression `text`; null if that is.
 
         A row that no name fits gets the best `scored` of the places strictly within `or_within_km`.
-        The rows are read twice, so they should be stored.
+        With `settled_above` the result is approximate: a text that names a place more alike than
+        this is searched no further. The rows are read twice, so they should be stored.
         """
         asking = rows.selectExpr("*", f"{spelling(text)} AS spelling")
         texts = asking.select("spelling").where("spelling.folded IS NOT NULL").distinct()
-        named = lookup(asking, self._shortlists(texts, above), ["spelling"]).selectExpr(
+        shortlists = self._shortlists(texts, above, settled_above)
+        named = lookup(asking, shortlists, ["spelling"]).selectExpr(
             *asking.columns, f"{self.best('shortlist', text, above)} AS {out}"
         )
         if not or_within_km:
@@ -91,13 +99,6 @@ class PlaceList:
         best = f"array_min(transform({nearby}, c -> {scored}))"
         return around.selectExpr(*rows.columns, f"coalesce({out}, {best}) AS {out}")
 
-    def with_places_named_in(self, rows: DataFrame, text: str) -> DataFrame:
-        """Each row once for every `place` whose name's longest word is a word of `text`."""
-        longest = f"array_max(transform({words_of(self._name)}, w -> struct(length(w), w AS word)))"
-        keyed = self._entries.selectExpr("place", f"{longest}.word AS _word")
-        words = rows.selectExpr("*", f"explode(array_distinct({words_of(text)})) AS _word")
-        return words.join(self._joinable(keyed), "_word").drop("_word")
-
     def with_places_around(
         self, rows: DataFrame, out: str, radius_km: float, where: str = "true", item: str = "place"
     ) -> DataFrame:
@@ -161,14 +162,37 @@ class PlaceList:
         """A table of a few rows per place: broadcast if the list is small, else computed once."""
         return materialize(table) if self._local is None else F.broadcast(table)
 
-    def _shortlists(self, texts: DataFrame, above: float) -> DataFrame:
-        """Each text's closest places: its namesakes by a hash join, or else by a search."""
+    def _with_namesakes(self, texts: DataFrame) -> DataFrame:
+        """Add `shortlist`: the places whose name is the text, or null."""
         namesakes = self._joinable(
             self._entries.groupBy(F.expr(f"upper({self._name}) AS _name")).agg(
                 F.expr("collect_set(place) AS shortlist")
             )
         )
-        tried = texts.join(namesakes, F.expr("spelling.folded = _name"), "left").drop("_name")
+        return texts.join(namesakes, F.expr("spelling.folded = _name"), "left").drop("_name")
+
+    def _with_places_named(self, texts: DataFrame, above: float) -> DataFrame:
+        """Add `shortlist`: the places alike `above` whose longest word is in the text, or null."""
+        longest = f"array_max(transform({words_of(self._name)}, w -> struct(length(w), w AS word)))"
+        keyed = self._entries.selectExpr("place", "spelling AS name", f"{longest}.word AS longest")
+        word = f"explode_outer(array_distinct({words_of('spelling.folded')})) AS word"
+        fits = f"word = longest AND {spelling_similarity('spelling', 'name')} > {literal(above)}"
+        return (
+            texts.selectExpr("spelling", word)
+            .join(self._joinable(keyed), F.expr(fits), "left")
+            .groupBy("spelling")
+            .agg(F.expr("collect_list(place) AS named"))
+            .selectExpr("spelling", "if(size(named) > 0, named, NULL) AS shortlist")
+        )
+
+    def _shortlists(self, texts: DataFrame, above: float, settled_above: float | None) -> DataFrame:
+        """Each text's closest places: those that a hash join settles on, or else by a search."""
+        # Distinct texts hash evenly, and all later steps keep this partitioning.
+        texts = texts.repartition(task_count(texts.sparkSession), "spelling")
+        if settled_above is None:
+            tried = self._with_namesakes(texts)
+        else:
+            tried = self._with_places_named(texts, max(above, settled_above))
         if self._local is not None:
             return shortlists_by_broadcast(tried, self._entries, self._local, above)
         rest = tried.where("shortlist IS NULL").select("spelling")

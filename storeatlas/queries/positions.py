@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storeatlas.analysis import positions
 from storeatlas.queries import RUN_TIME, chain_of, communes_of, dimension_of
+from storeatlas.session import materialize
 from storeatlas.sources.warehouse import Warehouse
 from storeatlas.stores import enrichment, validation
 
@@ -57,7 +58,8 @@ def approx_commune_match(
 ) -> DataFrame:
     """Nearly the match of `enrich_stores`, searching only where no commune named fits well."""
     chain = chain_of(spark, input_dir)
-    return enrichment.match_by_words_first(chain.deduplicate(), chain.clean_communes, settled_above)
+    stores = materialize(chain.deduplicate().selectExpr(*enrichment.MATCH_INPUTS))
+    return enrichment.match_by_words_first(stores, chain.clean_communes, settled_above)
 
 
 def gps_anomaly_distribution(spark: SparkSession, input_dir: str) -> DataFrame:

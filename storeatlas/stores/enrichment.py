@@ -12,11 +12,11 @@ from storeatlas.functions.sql import literal, unless_null
 from storeatlas.functions.text import similarity
 from storeatlas.operators.skew import spread
 from storeatlas.rules import DEFAULT_RULES, Rules
-from storeatlas.session import materialize
 from storeatlas.stores.communes import CENTRE, as_places
 from storeatlas.stores.staging import STORE_KEY
 
 ADMINISTRATIVE = ("code_postal", "dep_code", "dep_nom", "reg_code", "reg_nom")
+MATCH_INPUTS = (*STORE_KEY, "nom_magasin", *POSITION)
 MATCH = (
     "best.place.code_insee AS matched_code_insee",
     "-best.unlikeness AS similarity_score",
@@ -87,17 +87,14 @@ def match_by_words_first(
 
     Most stores spell out their commune, so an equi-join on words finds it. If it is more alike
     than `settled_above` it is taken, and only the other stores are searched nationwide. A store's
-    match never depends on the other stores.
+    match never depends on the other stores. They are read twice, so they should be stored.
     """
-    communes, kept = as_places(clean_communes), (*STORE_KEY, "nom_magasin", *POSITION)
-    stores = materialize(stores.selectExpr(*kept))
-    named = materialize(
-        communes.with_places_named_in(stores, "nom_magasin")
-        .groupBy(*STORE_KEY)
-        .agg(F.expr(f"min({communes.scored('nom_magasin')}) AS best"))
-        .where(f"-best.unlikeness > {literal(max(settled_above, rules.name_similarity))}")
+    matched = as_places(clean_communes).with_best_by_name(
+        stores.selectExpr(*MATCH_INPUTS),
+        "best",
+        "nom_magasin",
+        rules.name_similarity,
+        settled_above=settled_above,
     )
-    rest = stores.join(named, list(STORE_KEY), "left_anti")
-    searched = communes.with_best_by_name(rest, "best", "nom_magasin", rules.name_similarity)
-    found = searched.selectExpr(*STORE_KEY, f"{unless_null('best')} AS best")
-    return named.union(found).selectExpr(*STORE_KEY, *MATCH)
+    found = matched.selectExpr(*STORE_KEY, f"{unless_null('best')} AS best")
+    return found.selectExpr(*STORE_KEY, *MATCH)
