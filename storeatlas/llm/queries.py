@@ -18,12 +18,15 @@ from storeatlas.llm import (
 from storeatlas.llm.attention import AttentionModel
 from storeatlas.llm.neighbours import NeighbourIndex
 from storeatlas.llm.vocabulary import tokenizer_path
+from storeatlas.operators.skew import spread
 from storeatlas.session import new_work_folder
+from storeatlas.sources.files import Location
 
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
 CONTEXT_LIMIT = 4096
+ROW_GROUP_BYTES = 128 * 2**20
 
 # A licence's bare name is weaker evidence than its notice.
 NAME_SCORE = 0.5
@@ -53,6 +56,13 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{input_dir}/{name}.parquet")
 
 
+def spread_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The documents, dealt over all tasks if they are one small file that one task would read."""
+    documents = read_table(spark, input_dir, "documents")
+    small = Location(spark, f"{input_dir}/documents.parquet").size() <= ROW_GROUP_BYTES
+    return spread(documents) if small and len(documents.inputFiles()) == 1 else documents
+
+
 def scan_licenses(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per document: where licences are named, all licence labels, and the best evidence."""
     found = licenses.find_licenses(read_table(spark, input_dir, "documents"))
@@ -74,7 +84,7 @@ def encode_and_decode(
 ) -> DataFrame:
     """Per document: its number of tokens, and digests of its ids and of their decoded text."""
     tokenizer = tokenizer_path(TRAINING_TOKENIZER, tokenizer_dir)
-    encoded = bpe.encode(read_table(spark, input_dir, "documents"), tokenizer)
+    encoded = bpe.encode(spread_documents(spark, input_dir), tokenizer)
     return bpe.decode(encoded, tokenizer).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
@@ -98,7 +108,7 @@ def nearest_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per document: its SimHash fingerprint in hex, and the smallest id of its group."""
-    groups = simhash.near_duplicate_groups(read_table(spark, input_dir, "documents"))
+    groups = simhash.near_duplicate_groups(spread_documents(spark, input_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -106,7 +116,7 @@ def pack_documents(
     spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Every piece of every document, with its place in a sequence and a checksum of its ids."""
-    return packing_manifest(read_table(spark, input_dir, "documents"), tokenizer_dir)
+    return packing_manifest(spread_documents(spark, input_dir), tokenizer_dir)
 
 
 def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -169,7 +179,7 @@ def count_tokens(
 ) -> DataFrame:
     """Per document: its bytes and tokens. Without a `cache_dir` the cache starts empty."""
     counts = token_counts.count_tokens(
-        read_table(spark, input_dir, "documents"),
+        spread_documents(spark, input_dir),
         tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir),
         cache_dir or new_work_folder(spark),
     )
