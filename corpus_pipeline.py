@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from storeatlas.llm.batches import unused_name
 from storeatlas.llm.quality import drop_low_quality
-from storeatlas.llm.queries import packing_manifest, quality_model, read_table
+from storeatlas.llm.queries import packing_manifest, quality_model, spread_documents
 from storeatlas.llm.secret_scan import learn_model, redact_secrets
 from storeatlas.llm.simhash import drop_near_duplicates
 from storeatlas.session import as_table
@@ -51,7 +51,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, writing each result to the shared folder as Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = spread_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = as_table(stage(spark, docs, sf_dir))
     return docs
