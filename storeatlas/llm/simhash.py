@@ -11,12 +11,13 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from storeatlas.llm.batches import map_column, unused_name, whole_text
+from storeatlas.llm.batches import map_column, whole_text
 from storeatlas.llm.pivot_search import MAX_CELL_ROWS, spanning_links
+from storeatlas.llm.sieve import pick_rows
 from storeatlas.operators.components import connected_components
 from storeatlas.operators.skew import lookup
 from storeatlas.session import as_table
@@ -57,19 +58,8 @@ def drop_near_duplicates(
         F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64(whole_text()).alias("content")
     )
     prints = _fingerprints(documents, member, shingle_words)
-    key, copy = unused_name(documents, "member"), unused_name(documents, "copy")
-    leaders = _leaders(prints, max_bits, MAX_CELL_ROWS)
-    keepers = leaders.select(F.col("leader").cast("string").alias(key)).distinct()
-    copies = Window.partitionBy(key).orderBy(copy)
-    # Repeated rows are thinned before the one shuffle of the texts, which the join then shares.
-    return (
-        documents.withColumn(copy, F.xxhash64(F.struct("*").cast("string")))
-        .withColumn(key, member.cast("string"))
-        .withColumn(copy, F.row_number().over(copies))
-        .where(F.col(copy) == 1)
-        .join(keepers.hint("merge"), key)
-        .drop(key, copy)
-    )
+    leaders = _leaders(prints, max_bits, MAX_CELL_ROWS).selectExpr("string(leader)")
+    return pick_rows(documents, member.cast("string"), prints.selectExpr("string(member)"), leaders)
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
