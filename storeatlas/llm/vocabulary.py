@@ -20,11 +20,12 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from storeatlas.llm.batches import chunks, offsets_of, split_words
+from storeatlas.llm.batches import bounds_of, chunks, offsets_of
 from storeatlas.llm.concatenation import Node, concatenate, halves
+from storeatlas.llm.word_forms import WordForms
 
 MAX_FILE_BYTES = 64 * 2**20
-MAX_MEMO_BYTES = 32 * 2**20
+MAX_MEMO_BYTES = 16 * 2**20
 
 # The libraries need some hundred bytes of memory per character, so they get this much at a time.
 CALL_BYTES = 2**16
@@ -95,7 +96,9 @@ class JsonCodec:
         self.drops_white_space = _drops_white_space(json.loads(content))
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
-        self._spellings = self._latin_spellings() if self.drops_white_space else None
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._forms = WordForms(self._prepared, added) if self.drops_white_space else None
+        self._spellings = self._latin_spellings(added) if self.drops_white_space else None
 
     def encode_one(self, text: str) -> list[int]:
         """The ids of one short text."""
@@ -105,10 +108,10 @@ class JsonCodec:
         """The ids of every text."""
         if not self.drops_white_space:
             return _encode_each(texts, self._encode_in_leaves)
-        words, bounds = split_words(texts.cast(pa.string()))
-        coded = pc.dictionary_encode(words)
+        words = pc.ascii_split_whitespace(self._forms.simplify(texts))
+        coded = pc.dictionary_encode(words.values)
         ids = self._encode_distinct(coded.dictionary).take(coded.indices)
-        return pa.ListArray.from_arrays(offsets_of(ids)[bounds], ids.values)
+        return pa.ListArray.from_arrays(offsets_of(ids)[offsets_of(words)], ids.values)
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The text of every list of ids, special tokens included."""
@@ -146,21 +149,20 @@ class JsonCodec:
 
         return encode_word if self._spellings else self._encode_in_leaves
 
-    def _latin_spellings(self) -> dict[int, str] | None:
-        """How the library spells each letter for the model, if that is all it does to a word."""
+    def _prepared(self, text: str) -> list[str]:
+        """The pieces of a text as the model gets them."""
         tokenizer = self._tokenizer
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
-        def prepared(text: str) -> list[str]:
-            normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
-
-        spellings = {ord(letter): "".join(prepared(letter)) for letter in LATIN_LETTERS}
-        spelt = LATIN_LETTERS.translate(spellings)
-        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    def _latin_spellings(self, added: list[str]) -> dict[int, str] | None:
+        """How the library spells each letter for the model, if that is all it does to a word."""
         if any(not token.strip(f"{LATIN_LETTERS}.,") for token in added):
             return None
-        as_expected = prepared(f"{LATIN_LETTERS}, {LATIN_LETTERS}.") == [spelt, ",", spelt, "."]
-        return spellings if as_expected else None
+        spellings = {ord(letter): "".join(self._prepared(letter)) for letter in LATIN_LETTERS}
+        spelt = LATIN_LETTERS.translate(spellings)
+        pieces = self._prepared(f"{LATIN_LETTERS}, {LATIN_LETTERS}.")
+        return spellings if pieces == [spelt, ",", spelt, "."] else None
 
 
 class PieceCodec:
@@ -201,8 +203,11 @@ class PieceCodec:
 def _encode_each(texts: pa.Array, encode_one: Callable[[str], list[int]]) -> pa.ListArray:
     parts = [pa.array([], pa.list_(pa.int32()))]
     for part in chunks(texts, CALL_BYTES):
-        strings = texts[part].to_numpy(zero_copy_only=False)
-        parts.append(pa.array(list(map(encode_one, strings)), parts[0].type))
+        sizes, ids = [], []
+        for encoded in map(encode_one, texts[part].to_numpy(zero_copy_only=False)):
+            sizes.append(len(encoded))
+            ids += encoded
+        parts.append(pa.ListArray.from_arrays(bounds_of(sizes), np.array(ids, np.int32)))
     return pa.concat_arrays(parts)
 
 

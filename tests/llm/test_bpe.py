@@ -4,10 +4,12 @@ import random
 from collections import Counter
 from hashlib import sha256
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import AddedToken, Tokenizer, normalizers, pre_tokenizers
 
 from storeatlas.llm import bpe, queries, vocabulary
 from storeatlas.llm.concatenation import Node, concatenate, halves
@@ -81,6 +83,29 @@ def test_every_latin_letter_takes_the_short_cut_unchanged(word_bpe):
     assert codec.encode(pa.array(words)).to_pylist() == [*map(encode, words)]
 
 
+@pytest.mark.parametrize(
+    ("steps", "added"),
+    [
+        ({}, []),
+        ({"normalizer": normalizers.NFC()}, []),
+        ({"pre_tokenizer": pre_tokenizers.Whitespace()}, []),
+        ({"pre_tokenizer": pre_tokenizers.WhitespaceSplit()}, []),
+        ({}, [AddedToken("The!", normalized=False), AddedToken("ab", single_word=True), "s?"]),
+    ],
+    ids=["as given", "cased", "words and marks", "spaces only", "added tokens"],
+)
+def test_simpler_word_forms_change_no_id(word_bpe, steps, added):
+    tokenizer, dice = Tokenizer.from_file(word_bpe), random.Random(0)
+    tokenizer.add_tokens(added)
+    for name, step in steps.items():
+        setattr(tokenizer, name, step)
+    fragments = [*FRAGMENTS, *punctuation, *"JIWSs      \u030c\u0307\u030a\u0338", "The", "The!"]
+    fragments += ["<|Endoftext|>", "Endoftext|>"]
+    texts = ["".join(dice.choices(fragments, k=dice.randrange(30))) for _ in range(4000)]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert JsonCodec(tokenizer.to_str().encode()).encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_query_digests_match_the_library(spark, corpus_dir, corpus, word_bpe):
     encode, decode = library(word_bpe)
     rows = queries.encode_and_decode(spark, corpus_dir).collect()
