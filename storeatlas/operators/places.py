@@ -187,8 +187,9 @@ class PlaceList:
 
     def _shortlists(self, texts: DataFrame, above: float, settled_above: float | None) -> DataFrame:
         """Each text's closest places: those that a hash join settles on, or else by a search."""
-        # Distinct texts hash evenly, and all later steps keep this partitioning.
-        texts = texts.repartition(task_count(texts.sparkSession), "spelling")
+        # Distinct texts hash evenly, and all later steps keep this partitioning. With the key
+        # given once, Spark would reuse the shuffle of `distinct` and merge its tasks by bytes.
+        texts = texts.repartition(task_count(texts.sparkSession), "spelling", "spelling")
         if settled_above is None:
             tried = self._with_namesakes(texts)
         else:

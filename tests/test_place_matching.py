@@ -13,7 +13,9 @@ from hypothesis import strategies as st
 from storeatlas.functions.geo import Position
 from storeatlas.operators import name_index
 from storeatlas.operators.name_index import NameIndex
+from storeatlas.operators.name_search import shortlists_by_broadcast
 from storeatlas.operators.places import PlaceList
+from storeatlas.session import task_count
 from tests.support import assert_same_rows, distance_km, frame, scattered, similarity
 
 names = st.text("ABß É🛒", max_size=12) | st.text("AB", min_size=30, max_size=80)
@@ -81,3 +83,16 @@ def test_best_place_by_name(places_and_rows, frames, or_within_km):
         expected.append((number, min(fitting)[2] if fitting else None))
     found = place_list.with_best_by_name(asking, "best", "text", 0.6, or_within_km)
     assert_same_rows(found.select("id", "best.place.code"), expected)
+
+
+@pytest.mark.parametrize("settled_above", [None, 0.7])
+def test_even_few_bytes_of_texts_are_searched_in_all_tasks(spark, places_and_rows, settled_above):
+    places, rows = places_and_rows
+    listed = frame(spark, places, "code int, label string, lat double, lon double")
+    asking = frame(spark, rows, "id int, text string, latitude double, longitude double")
+    place_list = PlaceList(listed, "label", Position("lat", "lon"))
+    target = "storeatlas.operators.places.shortlists_by_broadcast"
+    with patch(target, wraps=shortlists_by_broadcast) as search:
+        place_list.with_best_by_name(asking.repartition(3), "best", "text", 0.6, 0.0, settled_above)
+    texts = search.call_args.args[0].selectExpr("spark_partition_id() AS task", "*")
+    assert len({row.task for row in texts.collect()}) == task_count(spark)
