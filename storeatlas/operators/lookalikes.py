@@ -1,22 +1,27 @@
 """An exact join of rows that lie close together and have alike names.
 
-Rows meet by grid cell. Where a cell is crowded, as at a default position, they must also share
-one of their rarest letter runs (prefix filtering), and frequent runs are salted over tasks.
-Neither step loses a pair.
+Rows meet by grid cell, in one shuffle. Where a cell is crowded, as at a default position, they
+must also share one of their rarest letter runs (prefix filtering), and very large cells are
+salted over tasks. Neither step loses a pair. Runs are worked out inside the tasks and are never
+shuffled, so a crowd costs no more disk than as many scattered rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from storeatlas.functions.geo import POSITION, haversine_km, is_located
-from storeatlas.functions.sql import exprs, literal, struct
-from storeatlas.functions.text import grams, similarity
-from storeatlas.operators.grid import cell_of, with_cells_in_reach
-from storeatlas.operators.skew import HotKeys, lookup
-from storeatlas.session import materialize, task_count
+from storeatlas.functions.geo import POSITION, Position, cartesian_km, haversine_km, is_located
+from storeatlas.functions.sql import literal
+from storeatlas.functions.text import edits_similarity
+from storeatlas.operators.grid import AXES, MARGIN_KM, cell_of, with_cells_in_reach
+from storeatlas.operators.name_filter import plausible_pairs
+from storeatlas.operators.tiles import map_tiles, row_type
 
 # A cell is four radii wide, so a row reaches about three cells.
 CELL_RADII = 4
@@ -24,18 +29,12 @@ CELL_RADII = 4
 # A cell that would need more comparisons than this is crowded.
 MAX_CELL_PAIRS = 1_000_000
 
-# A run used by more rows than this is split over several tasks.
-ROWS_PER_SALT = 2000
-
-# The lengths of the runs in a name's prints, which rule out most pairs before any edit is counted.
-PRINT_WIDTHS = (1, 2)
+# A cell with more rows than this on one side is split over several tasks.
+ROWS_PER_SALT = 50_000
 
 # Similarities have six decimals, so a pair this far under the threshold may still reach it.
 TOLERANCE = 1e-6
 
-# The most edits that the two rows of a pair may be apart.
-EDITS = "greatest(l.edits, r.edits)"
-
 
 def lookalike_pairs(
     left: DataFrame,
@@ -48,132 +47,56 @@ def lookalike_pairs(
 ) -> DataFrame:
     """Every pair at least `min_similarity` alike and at most `radius_km` apart.
 
-    Both inputs have `name`, `latitude` and `longitude`, and are read more than once; `right`
-    should be the smaller. Pairs must also agree on the columns `within`. The result has the two
-    rows as structs `a` and `b`, `name_similarity` and `distance_km`.
+    Both inputs have `name`, `latitude` and `longitude`, and are read twice; `right` should be
+    the smaller. All their columns are shuffled. Pairs must also agree on the columns `within`.
+    The result has the two rows as structs `a` and `b`, `name_similarity` and `distance_km`.
     """
     if not TOLERANCE < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
     edit_share = 1 - min_similarity + TOLERANCE
-    cell_km, site = CELL_RADII * radius_km, POSITION.of("site")
-    block = [*within, "cell"]
-
-    homes = _sites(left, within, edit_share).selectExpr(
-        "*", f"{cell_of(site, cell_km)} AS cell", "true AS is_left"
-    )
-    visits = with_cells_in_reach(_sites(right, within, edit_share), site, radius_km, cell_km)
-    visits = visits.selectExpr("*", "false AS is_left")
-    crowded = HotKeys(
-        _names(homes, visits, block)
-        .groupBy(*block)
-        .agg(*exprs("double(count_if(is_left)) * count_if(NOT is_left) AS pairs"))
-        .where(f"pairs > {max_cell_pairs}")
-        .drop("pairs")
-    )
-
-    met = crowded.without(homes).alias("l").join(crowded.without(visits).alias("r"), block)
-    pairs = _confirmed(met, min_similarity, radius_km)
-    if crowded:
-        met = _meet_by_rare_gram(crowded.only(homes), crowded.only(visits), block, edit_share)
-        pairs = pairs.unionByName(_confirmed(met, min_similarity, radius_km))
-    return pairs
-
-
-def _sites(rows: DataFrame, within: Sequence[str], edit_share: float) -> DataFrame:
-    return rows.where(f"name IS NOT NULL AND {is_located()}").selectExpr(
-        *within,
-        f"{struct(rows.columns)} AS site",
-        "upper(name) AS folded",
-        "length(upper(name)) AS width",
-        f"int(length(name) * {literal(edit_share)}) AS edits",
+    cell_km = CELL_RADII * radius_km
+
+    def candidates(rows: pa.Table, tiles: np.ndarray) -> Iterator[pa.Table]:
+        names, is_left, *axes = (rows[c].to_numpy() for c in ("folded", "is_left", *AXES))
+        for a, b in plausible_pairs(names, is_left, tiles, edit_share, max_cell_pairs):
+            near = sum((axis[a] - axis[b]) ** 2 for axis in axes) <= (radius_km + MARGIN_KM) ** 2
+            if near.any():
+                yield pa.table({"a": rows["a"].take(a[near]), "b": rows["b"].take(b[near])})
+
+    home = f"{cell_of(POSITION.of('a'), cell_km)} AS cell"
+    position = Position(*(f"coalesce(a.{column}, b.{column})" for column in POSITION))
+    in_space = (f"{value} AS {axis}" for axis, value in zip(AXES, cartesian_km(position)))
+    met = map_tiles(
+        _sites(left, within, "a").selectExpr("*", home),
+        with_cells_in_reach(_sites(right, within, "b"), POSITION.of("b"), radius_km, cell_km),
+        ["cell", *within],
+        ["a", "b", "upper(coalesce(a.name, b.name)) AS folded", *in_space],
+        candidates,
+        StructType().add("a", row_type(left)).add("b", row_type(right)),
+        ROWS_PER_SALT,
     )
+    return _confirmed(met, min_similarity, radius_km, edit_share)
 
 
-def _names(homes: DataFrame, visits: DataFrame, block: Sequence[str]) -> DataFrame:
-    columns = [*block, "folded", "is_left"]
-    return homes.selectExpr(*columns).unionByName(visits.selectExpr(*columns))
-
+def _sites(rows: DataFrame, within: Sequence[str], side: str) -> DataFrame:
+    site = F.struct(*rows.columns).cast(row_type(rows)).alias(side)
+    return rows.where(f"name IS NOT NULL AND {is_located()}").select(*within, site)
 
-def _confirmed(met: DataFrame, min_similarity: float, radius_km: float) -> DataFrame:
-    """Test rows `l` and `r` that met, cheapest test first; all tests run inside the join."""
-    distance = haversine_km(POSITION.of("l.site"), POSITION.of("r.site"))
-    score = f"if(l.folded = r.folded, 1D, {similarity('l.site.name', 'r.site.name')})"
-    return met.where(
-        f"abs(l.width - r.width) <= {EDITS}"
-        f" AND {distance} <= {literal(radius_km)}"
-        f" AND (l.folded = r.folded OR levenshtein(l.folded, r.folded, {EDITS}) >= 0)"
-        f" AND {score} >= {literal(min_similarity)}"
-    ).selectExpr(
-        "l.site AS a", "r.site AS b", f"{score} AS name_similarity", f"{distance} AS distance_km"
-    )
 
-
-def _meet_by_rare_gram(
-    homes: DataFrame, visits: DataFrame, block: Sequence[str], edit_share: float
+def _confirmed(
+    met: DataFrame, min_similarity: float, radius_km: float, edit_share: float
 ) -> DataFrame:
-    """Let rows of one block meet once, on the rarest run of letters that their names share.
-
-    An edit spoils at most `size` runs. With runs ordered by rarity in the block, the first one
-    that two alike names share therefore has at most `size` runs per edit before it in either.
-    """
-    size = 3 if edit_share < 1 / 3 else 1
-    tasks = task_count(homes.sparkSession)
-    edits = f"int(length(folded) * {literal(edit_share / (1 - edit_share))})"
-    rarest = _rarest_grams(_names(homes, visits, block), block, size, f"{size} * {edits} + 1")
-
-    def filed(rows: DataFrame, salt: str) -> DataFrame:
-        return (
-            lookup(rows, rarest, [*block, "folded"], "inner")
-            .selectExpr("*", "posexplode(rarest) AS (rank, run)")
-            .where("run.on_both_sides")
-            .selectExpr(
-                *rows.columns,
-                *(f"print_{width}" for width in PRINT_WIDTHS),
-                "run.gram",
-                "slice(rarest.gram, 1, rank) AS rarer",
-                f"int(least(ceil(run.uses / {ROWS_PER_SALT}), {4 * tasks})) AS salts",
-            )
-            .selectExpr("*", f"{salt} AS salt")
-            .repartition(tasks, *block, "gram", "salt")
-        )
-
-    # A bit that only one name's print has is a run that an edit must have spoilt.
-    plausible = (
-        f"bit_count({own}.print_{width} & ~{other}.print_{width}) <= {width} * {EDITS}"
-        for width in PRINT_WIDTHS
-        for own, other in ("lr", "rl")
-    )
-    first_shared = (
-        f"greatest(size(l.rarer), size(r.rarer)) <= {size} * {EDITS}"
-        " AND NOT arrays_overlap(l.rarer, r.rarer)"
-    )
+    """Measure the rows `a` and `b` that met, and keep those alike and close enough."""
+    distance = haversine_km(POSITION.of("a"), POSITION.of("b"))
+    lengths = "length(a.name), length(b.name)"
+    allowed = f"int(greatest({lengths}) * {literal(edit_share)})"
+    edits = f"if(a.name = b.name, 0, levenshtein(upper(a.name), upper(b.name), {allowed}))"
+    score = f"{edits_similarity('edits', lengths)} AS name_similarity"
     return (
-        filed(homes, "pmod(hash(site), salts)")
-        .alias("l")
-        .join(filed(visits, "explode(sequence(0, salts - 1))").alias("r"), [*block, "gram", "salt"])
-        .where(" AND ".join([*plausible, first_shared]))
-    )
-
-
-def _rarest_grams(names: DataFrame, block: Sequence[str], size: int, how_many: str) -> DataFrame:
-    """For each block and name, its `how_many` `rarest` runs as (uses, gram, on_both_sides).
-
-    Each name also gets a print for each of `PRINT_WIDTHS`: its runs that long, hashed to 64 bits.
-    """
-    runs = (
-        names.groupBy(*block, "folded")
-        .agg(*exprs("count(*) AS uses", "count_if(is_left) AS left_uses"))
-        .repartition(task_count(names.sparkSession), "folded", *block)
-        .selectExpr("*", "concat('  ', folded, '  ') AS padded")
-        .selectExpr("* EXCEPT (padded)", f"explode({grams('padded', size)}) AS gram")
-    )
-    totals = runs.groupBy(*block, "gram").agg(
-        *exprs("sum(uses) AS uses", "sum(left_uses) NOT IN (0, sum(uses)) AS on_both_sides")
-    )
-    by_rarity = "sort_array(collect_list(struct(uses, gram, on_both_sides)))"
-    prints = (f"bit_or(shiftleft(1L, hash(left(gram, {n})))) AS print_{n}" for n in PRINT_WIDTHS)
-    return materialize(
-        lookup(runs.drop("uses", "left_uses"), totals, [*block, "gram"], "inner")
-        .groupBy(*block, "folded")
-        .agg(*exprs(f"slice({by_rarity}, 1, {how_many}) AS rarest", *prints))
+        # The generator keeps the filters from counting the edits again.
+        met.selectExpr("a", "b", f"explode(array({edits})) AS edits")
+        .where("edits >= 0")
+        .selectExpr("a", "b", score, f"{distance} AS distance_km")
+        .where(f"name_similarity >= {literal(min_similarity)}")
+        .where(f"distance_km <= {literal(radius_km)}")
     )

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import math
 import random
+import re
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from fractions import Fraction
 from pathlib import Path
@@ -122,6 +125,15 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), sizes
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute `rows`, and count the rows in all the shuffles of their plan."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    counts = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan.getvalue())
+    return round(sum(map(float, counts)))
+
+
 def edit_distance(left: str, right: str) -> int:
     above = list(range(len(right) + 1))
     for i, a in enumerate(left, 1):

@@ -68,6 +68,13 @@ def test_salted_blocks_with_an_extra_key(spark, monkeypatch):
     assert_same_rows(pairs, every_pair(0.85, same_kind=True))
 
 
+@pytest.mark.parametrize("batch_rows", [1, 7])
+def test_a_cell_may_span_many_arrow_batches(spark, batch_rows):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    assert_same_rows(joined(session, 0.85, max_cell_pairs=2000), every_pair(0.85))
+
+
 def test_long_names_many_edits_apart_are_found_on_a_crowded_point(spark, tmp_path):
     rng = random.Random(8)
     names = ["".join(rng.choices("ABCDEFGHIKLMNOPRSTUV 0123", k=79)) for _ in range(1100)]
