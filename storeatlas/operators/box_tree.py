@@ -1,27 +1,41 @@
-"""Exact searches between two large sets of points, as one equi-join per level of nested boxes.
+"""Exact searches between two large sets of points.
 
-Points are sorted along a space-filling curve and packed, a fixed number at a time, into boxes,
-and those into larger boxes. Every box is equally full whether it covers a street or an ocean,
-so dense places make no hot join key, and a search opens only the boxes that matter to it.
+The search for the nearest point is one equi-join per level of nested boxes. Points are sorted
+along a space-filling curve and packed, a fixed number at a time, into boxes, and those into
+larger boxes. Every box is equally full whether it covers a street or an ocean, so dense places
+make no hot join key, and a search opens only the boxes that matter to it.
+
+A count would open every box along its edge, and those grow with the density. Counts therefore
+go by grid cell, where a centre costs the same few rows however many points surround it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storeatlas.functions.geo import POSITION, Position, cartesian_km, haversine_km
 from storeatlas.functions.sql import exprs, literal
 from storeatlas.operators.grid import MARGIN_KM
-from storeatlas.operators.skew import MAX_BROADCAST_ROWS, spread
+from storeatlas.operators.range_sums import Points, sum_in_balls, sum_in_squares
+from storeatlas.operators.skew import MAX_BROADCAST_ROWS
+from storeatlas.operators.tiles import map_tiles, row_type
 from storeatlas.session import materialize, task_count
 
 FAN_OUT = 16
-MAX_PARTITIONS = 2**24
 XYZ = ("x", "y", "z")
 
+# A cell for counting is four reaches wide, so a centre visits one or two along each axis.
+CELL_REACHES = 4
+
+# A cell with more centres or points than this is split over several tasks.
+ROWS_PER_SALT = 200_000
+
 
 def _length(side: str) -> str:
     """The length of the straight line whose extent along each axis is `side`."""
@@ -45,12 +59,12 @@ def _curve_position(position: Position) -> str:
 class BoxTree:
     """Points packed into levels of boxes.
 
-    A box has a `node` number, its `parent`'s, the summed `weight` of its points, and a
-    `low_` and `high_` value for each of the columns `spans`. A point is a box without extent.
+    A box has a `node` number, its `parent`'s, and a `low_` and `high_` value for each of the
+    columns `spans`. A point is a box without extent.
     """
 
-    def __init__(self, points: DataFrame, spans: Sequence[str], sort_first: Sequence[str] = ()):
-        order = [*sort_first, "curve", *POSITION]
+    def __init__(self, points: DataFrame, spans: Sequence[str]):
+        order = ["curve", *POSITION]
         ordered = materialize(
             points.selectExpr("*", f"{_curve_position(POSITION)} AS curve")
             .repartitionByRange(task_count(points.sparkSession), *order)
@@ -64,12 +78,11 @@ class BoxTree:
         )
 
         ends = [f"{column} AS {end}_{column}" for column in spans for end in ("low", "high")]
-        level, size = self.points.selectExpr("node", "weight", *ends), (parts or 1) * (stride or 1)
+        level, size = self.points.selectExpr("node", *ends), (parts or 1) * (stride or 1)
         self._levels = [(level, size)]
         while size > FAN_OUT:
             level = level.groupBy(F.expr(f"node div {FAN_OUT} AS node")).agg(
                 *exprs(
-                    "sum(weight) AS weight",
                     *(f"min(low_{column}) AS low_{column}" for column in spans),
                     *(f"max(high_{column}) AS high_{column}" for column in spans),
                 )
@@ -97,7 +110,7 @@ def nearest_with_other_label(points: DataFrame) -> DataFrame:
     the position, `nearest_key` and `distance_km`; ties go to the smallest key.
     """
     in_space = (f"{value} AS {axis}" for axis, value in zip(XYZ, cartesian_km(POSITION)))
-    located = points.selectExpr("*", *in_space, "1L AS weight")
+    located = points.selectExpr("*", *in_space)
     tree = BoxTree(located, [*XYZ, *POSITION, "label", "key", "other_key"])
 
     # Neighbours along the curve give a first limit on how far a search needs to look.
@@ -143,35 +156,50 @@ def count_in_squares(centres: DataFrame, points: DataFrame, half_side: float) ->
     Both have `latitude`, `longitude` and a non-null `scope`; a point counts if it has the same
     scope and each coordinate differs by strictly less than `half_side` degrees.
     """
-    limit = literal(half_side)
-    touches = (f"low_{c} - {c} < {limit} AND {c} - high_{c} < {limit}" for c in POSITION)
-    covered = (f"{c} - low_{c} < {limit} AND high_{c} - {c} < {limit}" for c in POSITION)
-    return _count(centres, points, POSITION, " AND ".join(touches), " AND ".join(covered))
+    return _count(centres, points, POSITION, half_side, sum_in_squares)
 
 
 def count_in_balls(centres: DataFrame, points: DataFrame, radius: float) -> DataFrame:
-    """As `count_in_squares`, for the points strictly within `radius` by columns `x`, `y`, `z`."""
-    limit = literal(radius)
-    return _count(centres, points, XYZ, f"{GAP} < {limit}", f"{FAR_CORNER} < {limit}")
+    """As `count_in_squares`, for the points strictly within `radius` by columns `x`, `y`, `z`.
+
+    Nearby points are measured one by one, so they should be summed up on a lattice first.
+    """
+    return _count(centres, points, XYZ, radius, sum_in_balls)
 
 
 def _count(
-    centres: DataFrame, points: DataFrame, axes: Sequence[str], touches: str, covered: str
+    centres: DataFrame,
+    points: DataFrame,
+    axes: Sequence[str],
+    reach: float,
+    sum_around: Callable[[Points, Points, np.ndarray, float], np.ndarray],
 ) -> DataFrame:
-    """Sum up the boxes that a centre `touches`, opening those that are not wholly `covered`."""
-    tree = BoxTree(points, ["scope", *axes], sort_first=["scope"])
-    meets = F.expr(f"box = parent AND {touches} AND scope >= low_scope AND scope <= high_scope")
-
-    # A finished search waits in a box of its own that has no children.
-    own_box = f"xxhash64({', '.join(centres.columns)}) | {-(2**63)}L AS parked"
-    kept = [*centres.columns, "parked"]
-    searches = _at_top(spread(centres).selectExpr("*", own_box, "0L AS found"))
-    for level in tree.top_down():
-        searches = (
-            searches.join(level, meets, "left")
-            .selectExpr("*", f"{covered} AND low_scope = high_scope AS whole")
-            .selectExpr(*kept, "if(NOT whole, node, parked) box", "if(whole, weight, found) found")
-            # Merges nothing, but keeps the levels from fusing into a method too long for the JIT.
-            .coalesce(MAX_PARTITIONS)
-        )
-    return searches.groupBy(*centres.columns).agg(*exprs("sum(found) AS inside"))
+    """Send each centre to the grid cells within `reach`, and add up one sum from each of them."""
+    side = literal(CELL_REACHES * reach if reach > 0 else 1)
+    cell = [f"{axis}_cell" for axis in axes]
+    homes = (f"floor({axis} / {side}) AS {index}" for axis, index in zip(axes, cell))
+    reached = (
+        f"explode_outer(sequence(floor(({axis} - {literal(reach)}) / {side}),"
+        f" floor(({axis} + {literal(reach)}) / {side}))) AS {index}"
+        for axis, index in zip(axes, cell)
+    )
+    centre = F.struct(*centres.columns).cast(row_type(centres)).alias("centre")
+
+    def sums(rows: pa.Table, tiles: np.ndarray) -> Iterator[pa.Table]:
+        asks, weights = rows["is_left"].to_numpy(), rows["weight"].to_numpy()
+        places = [tiles, *(rows[axis].to_numpy() for axis in axes)]
+        asking, offered = ([column[part] for column in places] for part in (asks, ~asks))
+        found = sum_around(asking, offered, weights[~asks], reach)
+        yield pa.table({"centre": rows["centre"].filter(asks), "found": found})
+
+    counted = map_tiles(
+        centres.select(centre, "scope", *axes).selectExpr("*", *reached),
+        points.selectExpr("scope", *axes, "weight", *homes),
+        [*cell, "scope"],
+        ["centre", "coalesce(weight, 0L) AS weight", *(f"double({a}) AS {a}" for a in axes)],
+        sums,
+        StructType().add("centre", row_type(centres)).add("found", "long"),
+        ROWS_PER_SALT,
+    )
+    per_cell = counted.select("centre.*", "found")
+    return per_cell.groupBy(*centres.columns).agg(*exprs("sum(found) AS inside"))

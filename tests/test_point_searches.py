@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
@@ -10,7 +11,7 @@ import pytest
 from storeatlas.analysis.market import nearest_competitors
 from storeatlas.operators import box_tree
 from storeatlas.operators.density import with_others_nearby
-from tests.support import assert_same_rows, distance_km, frame, scattered, tuples
+from tests.support import assert_same_rows, distance_km, frame, scattered, shuffled_rows, tuples
 
 STORES = "magasin_key string, nom_magasin string, latitude double, longitude double"
 
@@ -59,6 +60,33 @@ def test_counts_in_squares_are_exact_at_their_edges(spark):
     assert_same_rows(counted, [(*centre, inside(*centre)) for centre in centres])
 
 
+def test_a_centre_is_shuffled_a_few_times_however_dense_the_points(spark, monkeypatch):
+    monkeypatch.setattr(box_tree, "MAX_BROADCAST_ROWS", 20)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rng = random.Random(3)
+    town = [("a", 47 + rng.random() / 25, 2 + rng.random() / 25) for _ in range(5000)]
+    centres = frame(session, town, "scope string, latitude double, longitude double")
+    counted = box_tree.count_in_squares(centres, centres.selectExpr("*", "1L AS weight"), 0.01)
+    assert len(town) <= shuffled_rows(counted) <= 9 * len(town)
+
+
+def test_counts_in_split_cells_take_each_point_once(spark, monkeypatch):
+    monkeypatch.setattr(box_tree, "ROWS_PER_SALT", 5)
+    rng = random.Random(4)
+    points = Counter((rng.choice("ab"), *rng.choices(range(-6, 6), k=3)) for _ in range(600))
+    strays = [("a", 99, 0, 0), ("a", None, 0, 0), (None, 0, 0, 0)]
+
+    def inside(scope, *centre) -> int:
+        return sum(n for p, n in points.items() if p[0] == scope and math.dist(p[1:], centre) < 5)
+
+    schema = "scope string, x bigint, y bigint, z bigint"
+    offered = [(*p, n) for p, n in points.items()] + [(*stray, 1) for stray in strays[1:]]
+    weighted = frame(spark, offered, f"{schema}, weight bigint")
+    counted = box_tree.count_in_balls(frame(spark, [*points, *strays], schema), weighted, 5.0)
+    assert_same_rows(counted, [(*p, inside(*p)) for p in points] + [(*p, 0) for p in strays])
+
+
 def test_density_stays_within_its_tolerance(spark):
     rows = stores_with_a_hot_spot("AAABC")
     counted = tuples(with_others_nearby(frame(spark, rows, STORES), "nom_magasin", 5.0, 0.5, "n"))
