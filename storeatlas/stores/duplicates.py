@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from storeatlas.functions.geo import Position, haversine_km
-from storeatlas.functions.sql import exprs, literal
+from storeatlas.functions.sql import exprs, literal, struct
 from storeatlas.operators.lookalikes import lookalike_pairs
 from storeatlas.operators.skew import lookup, spread
 from storeatlas.rules import DEFAULT_RULES, SOURCES, Rules
@@ -84,12 +84,17 @@ def pair_ids(pairs: DataFrame) -> DataFrame:
 
 def profile_links(validated: DataFrame, rules: Rules = DEFAULT_RULES) -> ProfileLinks:
     """What `store_pairs` finds, for jobs that only sum pairs up and need not list them."""
-    parts = (f"unix_micros({column})" if column == "loaded_at" else column for column in PROFILE)
-    profile = f"md5(concat_ws('|', {', '.join(parts)})) AS profile"
     stores = comparable(validated).where("name IS NOT NULL")
-    profiles = stores.groupBy(*PROFILE).agg(*exprs(profile, "count(*) AS copies"))
-    links = _across_feeds(materialize(profiles), rules)
-    return ProfileLinks(stores.selectExpr("*", profile), links)
+    profiles = stores.groupBy(*PROFILE).agg(*exprs("count(*) AS copies"))
+    # An id is as long as the rest of its profile, so it is added after the join.
+    sides = (f"{struct([f'{side}.*', _profile_id(f'{side}.')])} AS {side}" for side in ("th", "gi"))
+    links = _across_feeds(materialize(profiles), rules).selectExpr(*sides, *MEASURES)
+    return ProfileLinks(stores.selectExpr("*", _profile_id()), links)
+
+
+def _profile_id(prefix: str = "") -> str:
+    parts = (f"unix_micros({prefix}{c})" if c == "loaded_at" else prefix + c for c in PROFILE)
+    return f"md5(concat_ws('|', {', '.join(parts)})) AS profile"
 
 
 def expanded_pairs(duplicates: ProfileLinks) -> DataFrame:

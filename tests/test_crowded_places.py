@@ -44,6 +44,7 @@ def crowded_dir(tmp_path_factory) -> str:
     "name",
     [
         "same_feed_duplicates",
+        "record_version_lineage",
     ],
 )
 def test_matching_shuffles_a_shop_once_per_cell(spark, crowded_dir, monkeypatch, name):
