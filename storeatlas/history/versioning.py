@@ -20,6 +20,9 @@ TRACKED = ("nom_magasin", "latitude", "longitude", "coords_dans_plage_france")
 VERSION_ORDER = ("valid_from", "magasin_key")
 LATEST_KEY = "max(struct(valid_from, magasin_key)).magasin_key"
 
+# The columns that a version takes over from its store.
+INHERITED = [c for c in DIMENSION.names if c not in (*VERSION_ORDER, "valid_to", "is_current")]
+
 
 def current(dimension: DataFrame) -> DataFrame:
     """The versions flagged as current."""
@@ -63,6 +66,14 @@ def classify(stores: DataFrame, dimension: DataFrame, rules: Rules = DEFAULT_RUL
     )
 
 
+def changed_stores(
+    stores: DataFrame, dimension: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The new and changed stores with their `change_type`, kept so as to be read many times."""
+    classified = classify(stores.select(*INHERITED), dimension, rules)
+    return materialize(classified.where("change_type != 'NO_CHANGE'").drop("existing_key"))
+
+
 def vanished(dimension: DataFrame, stores: DataFrame) -> DataFrame:
     """The current versions of stores that are not among today's."""
     return current(dimension).join(stores.selectExpr(*STORE_KEY), list(STORE_KEY), "left_anti")
@@ -82,11 +93,17 @@ def vanished_report(dimension: DataFrame, stores: DataFrame, feeds: DataFrame) -
 
 
 def change_set(
-    stores: DataFrame, dimension: DataFrame, run_time: datetime, rules: Rules = DEFAULT_RULES
+    stores: DataFrame,
+    dimension: DataFrame,
+    run_time: datetime,
+    rules: Rules = DEFAULT_RULES,
+    changed: DataFrame | None = None,
 ) -> DataFrame:
-    """The versions that a run closes and those that it opens."""
-    changed = classify(new_versions(stores, run_time), dimension, rules)
-    changed = materialize(changed.where("change_type != 'NO_CHANGE'"))
+    """The versions that a run closes and those that it opens.
+
+    A caller that has the `changed_stores` already can pass them as `changed`.
+    """
+    changed = changed_stores(stores, dimension, rules) if changed is None else changed
     updated = changed.where("change_type = 'UPDATE'").selectExpr(*STORE_KEY)
     # A version opened at this very run time has the new one's key, and is simply replaced.
     ending = (
@@ -97,7 +114,7 @@ def change_set(
     if rules.close_vanished:
         ending = ending.unionByName(vanished(dimension, stores))
     closed = as_versions(ending, valid_to=literal(run_time), is_current="false")
-    return closed.unionByName(as_versions(changed))
+    return closed.unionByName(new_versions(changed, run_time))
 
 
 def merge(dimension: DataFrame, changes: DataFrame) -> DataFrame:

@@ -59,8 +59,8 @@ def count_findings(
     dimension: DataFrame, stores: DataFrame, chain: StoreChain, edition: DataFrame
 ) -> DataFrame:
     """How many `findings` each `report` has on a dimension, given today's enriched `stores`."""
-    classified = versioning.classify(stores, dimension, chain.rules)
-    changes = versioning.change_set(stores, dimension, chain.run_time, chain.rules)
+    changed = versioning.changed_stores(stores, dimension, chain.rules)
+    changes = versioning.change_set(stores, dimension, chain.run_time, chain.rules, changed)
     postal = positions.postal_code_distances(dimension, chain.communes)
     coverage = market.commune_coverage(dimension, chain.clean_communes)
     moved = communes.stores_changing_commune(dimension, chain.clean_communes, edition, chain.rules)
@@ -71,7 +71,7 @@ def count_findings(
         "check_one_current_version": suites.stores_current_twice(dimension),
         "check_overlapping_versions": suites.overlapping_versions(dimension),
         "commune_edition_impact": moved,
-        "classify_store_changes": classified.where("change_type != 'NO_CHANGE'"),
+        "classify_store_changes": changed,
         "check_postal_code_against_gps": postal.where("status != 'ok'"),
         "commune_store_coverage": coverage.where("is_unserved"),
     }

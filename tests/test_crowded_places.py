@@ -45,6 +45,7 @@ def crowded_dir(tmp_path_factory) -> str:
     [
         "same_feed_duplicates",
         "record_version_lineage",
+        "audit_daily_run",
     ],
 )
 def test_matching_shuffles_a_shop_once_per_cell(spark, crowded_dir, monkeypatch, name):
