@@ -56,12 +56,13 @@ def classify(stores: DataFrame, dimension: DataFrame, rules: Rules = DEFAULT_RUL
     if rules.null_is_change:
         ends += [f"bool_or({column} IS NULL) AS _null_{column}" for column in TRACKED]
         tests += [f"if({c} IS NULL, _min_{c} IS NOT NULL, _null_{c})" for c in TRACKED]
-    summary = exprs(f"{LATEST_KEY} AS existing_key", *ends)
+    # With a flag of its own, the long key is shuffled only for callers that read it.
+    is_known = "max(struct(valid_from, magasin_key IS NOT NULL AS keyed)).keyed AS _known"
+    summary = exprs(f"{LATEST_KEY} AS existing_key", is_known, *ends)
     known = current(dimension).groupBy(*STORE_KEY).agg(*summary)
     return stores.join(known, list(STORE_KEY), "left").selectExpr(
         *stores.columns,
-        f"if(existing_key IS NULL, 'INSERT', if({' OR '.join(tests)}, 'UPDATE', 'NO_CHANGE'))"
-        " AS change_type",
+        f"if(_known, if({' OR '.join(tests)}, 'UPDATE', 'NO_CHANGE'), 'INSERT') AS change_type",
         "existing_key",
     )
 

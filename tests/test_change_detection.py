@@ -10,7 +10,7 @@ from storeatlas.history import versioning
 from storeatlas.plans.monitoring import count_findings
 from storeatlas.queries import RUN_TIME, chain_of
 from storeatlas.sources.schemas import DIMENSION
-from tests.support import frame, version
+from tests.support import assert_same_rows, frame, version
 
 
 @pytest.fixture
@@ -30,6 +30,12 @@ def stores(spark):
     return frame(spark, rows, DIMENSION).drop("magasin_key", "valid_from", "valid_to", "is_current")
 
 
+def test_only_changed_stores_are_given_a_key(stores, dimension, classify):
+    changes = versioning.change_set(stores, dimension, RUN_TIME).select("magasin_id", "is_current")
+    assert_same_rows(changes, [("2", False), ("2", True), ("3", True)])
+    assert "magasin_key" not in classify.call_args.args[0].columns
+
+
 def test_the_reports_of_an_audit_share_a_comparison(spark, odd_dir, stores, dimension, classify):
     chain = chain_of(spark, odd_dir)
     findings = dict(count_findings(dimension, stores, chain, chain.clean_communes).collect())
