@@ -48,6 +48,7 @@ def crowded_dir(tmp_path_factory) -> str:
         "audit_daily_run",
         "update_dimension_daily",
         "link_store_successors",
+        "publish_monitoring_views",
     ],
 )
 def test_matching_shuffles_a_shop_once_per_cell(spark, crowded_dir, monkeypatch, name):
