@@ -50,6 +50,7 @@ def crowded_dir(tmp_path_factory) -> str:
         "link_store_successors",
         "publish_monitoring_views",
         "resume_stopped_daily_run",
+        "stream_cross_feed_matches",
     ],
 )
 def test_matching_shuffles_a_shop_once_per_cell(spark, crowded_dir, monkeypatch, name):
