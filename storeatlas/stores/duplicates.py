@@ -130,8 +130,9 @@ def correction_effect(validated: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     radius = literal(rules.duplicate_radius_km)
     before = comparable(validated, DECLARED, *DECLARED, *CORRECTED, "false AS corrected")
     after = comparable(validated, CORRECTED, *DECLARED, *CORRECTED, "true AS corrected")
+    stores = before.unionByName(after).drop("doubt", "loaded_at")
     return (
-        _across_feeds(before.unionByName(after), rules, within=["corrected"])
+        _across_feeds(stores, rules, within=["corrected"])
         .selectExpr(
             *PAIR_IDS,
             f"{haversine_km(DECLARED.of('th'), DECLARED.of('gi'))} AS declared_km",

@@ -51,6 +51,7 @@ def crowded_dir(tmp_path_factory) -> str:
         "publish_monitoring_views",
         "resume_stopped_daily_run",
         "stream_cross_feed_matches",
+        "gps_correction_effect_on_pairs",
     ],
 )
 def test_matching_shuffles_a_shop_once_per_cell(spark, crowded_dir, monkeypatch, name):
