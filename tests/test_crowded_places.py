@@ -52,6 +52,7 @@ def crowded_dir(tmp_path_factory) -> str:
         "resume_stopped_daily_run",
         "stream_cross_feed_matches",
         "gps_correction_effect_on_pairs",
+        "manual_review_queue",
     ],
 )
 def test_matching_shuffles_a_shop_once_per_cell(spark, crowded_dir, monkeypatch, name):
