@@ -42,29 +42,46 @@ def _searcher(entries: pa.Table, above: float) -> Callable[[pa.StructArray], pa.
     return search
 
 
-def _result_type(texts: DataFrame, entries: DataFrame) -> StructType:
+def _shortlist_type(entries: DataFrame) -> ArrayType:
     """Places lose their column descriptions, which Arrow would not hand back."""
     fields = (StructField(field.name, field.dataType) for field in entries.schema["place"].dataType)
-    asked = texts.select("spelling").schema.toNullable()
-    return asked.add("shortlist", ArrayType(StructType(list(fields))))
+    return ArrayType(StructType(list(fields)))
+
+
+def _result_type(texts: DataFrame, entries: DataFrame) -> StructType:
+    return texts.select("spelling").schema.toNullable().add("shortlist", _shortlist_type(entries))
 
 
 def shortlists_by_broadcast(
     texts: DataFrame, entries: DataFrame, fetched: pa.Table, above: float
 ) -> DataFrame:
-    """Fill in every null `shortlist`, from entries few enough to have been `fetched`."""
+    """Fill in each text's null `shortlist`, from entries few enough to have been `fetched`.
+
+    Texts may repeat and have other columns. A task searches for its equal texts together.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(fetched)
 
-    def shortlists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shortlists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         search = _searcher(shared.value, above)
-        for batch in batches:
-            searched = search(batch["spelling"].filter(batch["shortlist"].is_null()))
-            yield searched
-            yield batch.filter(batch["shortlist"].is_valid()).cast(searched.schema)
-
-    # Equally long texts are measured together, hence the sort.
-    in_order = texts.sortWithinPartitions("spelling.width")
-    return in_order.mapInArrow(shortlists, _result_type(texts, entries))
+        for spellings in batches:
+            folded, _, letters = _unpack(spellings)
+            is_asked = spellings.field("folded").is_valid().to_numpy(zero_copy_only=False)
+            is_first = is_asked.copy()
+            is_first[1:] &= (folded[1:] != folded[:-1]) | (letters[1:] != letters[:-1])
+            found = search(spellings.filter(is_first))["shortlist"]
+            yield found.take(pa.array(np.cumsum(is_first) - 1, mask=~is_asked))
+
+    # The optimizer would otherwise be free to drop the sort and to repeat the search.
+    searched = F.arrow_udf(shortlists, _shortlist_type(entries)).asNondeterministic()
+    unasked = "struct(string(NULL) AS folded, 0 AS width, 0 AS letters)"
+    is_open = "shortlist IS NULL AND spelling.folded IS NOT NULL"
+    return (
+        texts.selectExpr("*", f"if({is_open}, spelling, {unasked}) AS _asked")
+        # Equally long texts are measured together, and equal ones once.
+        .sortWithinPartitions("_asked.width", "_asked.folded", "_asked.letters")
+        .withColumn("shortlist", F.coalesce("shortlist", searched("_asked")))
+        .drop("_asked")
+    )
 
 
 def shortlists_in_shards(

@@ -1,8 +1,7 @@
 """Matching rows against a list of named places, by distance or by name.
 
 The list is checked for size once. A small one is broadcast, and a larger one is matched through
-shuffles with the same results. By name, each distinct text is searched once, however many rows
-have it.
+shuffles with the same results. By name, rows that have the same text share one search.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from storeatlas.functions.sql import literal, struct
 from storeatlas.functions.text import similarity, spelling, spelling_similarity, words_of
 from storeatlas.operators.grid import MARGIN_KM, cell_of, with_cells_in_reach
 from storeatlas.operators.name_search import shortlists_by_broadcast, shortlists_in_shards
-from storeatlas.operators.skew import MAX_BROADCAST_ROWS, fetch_if_small, lookup
+from storeatlas.operators.skew import MAX_BROADCAST_ROWS, fetch_if_small, lookup, spread_by
 from storeatlas.session import materialize, task_count
 
 # The search for the nearest place starts where a list spread over this area has about one.
@@ -84,11 +83,8 @@ class PlaceList:
         With `settled_above` the result is approximate: a text that names a place more alike than
         this is searched no further. The rows are read twice, so they should be stored.
         """
-        asking = rows.selectExpr("*", f"{spelling(text)} AS spelling")
-        texts = asking.select("spelling").where("spelling.folded IS NOT NULL").distinct()
-        shortlists = self._shortlists(texts, above, settled_above)
-        named = lookup(asking, shortlists, ["spelling"]).selectExpr(
-            *asking.columns, f"{self.best('shortlist', text, above)} AS {out}"
+        named = self._with_shortlist(rows, text, above, settled_above).selectExpr(
+            *rows.columns, "spelling", f"{self.best('shortlist', text, above)} AS {out}"
         )
         if not or_within_km:
             return named.drop("spelling")
@@ -185,6 +181,21 @@ class PlaceList:
             .selectExpr("spelling", "if(size(named) > 0, named, NULL) AS shortlist")
         )
 
+    def _with_shortlist(
+        self, rows: DataFrame, text: str, above: float, settled_above: float | None
+    ) -> DataFrame:
+        """Add the `spelling` of `text`, and the `shortlist` of the places closest to it.
+
+        Shortlists weigh more than their rows, so where it can, the search goes to the rows.
+        """
+        spelt = f"{spelling(text)} AS spelling"
+        if self._local is not None and settled_above is None:
+            tried = self._with_namesakes(spread_by(rows, f"upper({text})").selectExpr("*", spelt))
+            return shortlists_by_broadcast(tried, self._entries, self._local, above)
+        asking = rows.selectExpr("*", spelt)
+        texts = asking.select("spelling").where("spelling.folded IS NOT NULL").distinct()
+        return lookup(asking, self._shortlists(texts, above, settled_above), ["spelling"])
+
     def _shortlists(self, texts: DataFrame, above: float, settled_above: float | None) -> DataFrame:
         """Each text's closest places: those that a hash join settles on, or else by a search."""
         # Distinct texts hash evenly, and all later steps keep this partitioning. With the key

@@ -37,6 +37,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession))
 
 
+def spread_by(rows: DataFrame, key: str) -> DataFrame:
+    """Like `spread`, but rows with the same `key` stay together as far as even tasks allow.
+
+    The rows are read twice, first to sample where the tasks' shares end.
+    """
+    order = F.xxhash64(F.expr(key)), F.xxhash64(*rows.columns)
+    return rows.repartitionByRange(task_count(rows.sparkSession), *order)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, where a key may be hot, to a `table` of few rows per key; null matches null.
 

@@ -15,7 +15,7 @@ from storeatlas.rules import Rules
 from storeatlas.session import materialize
 from storeatlas.sources.inputs import Inputs
 from storeatlas.sources.warehouse import Warehouse
-from storeatlas.stores.successors import link_successors
+from storeatlas.stores.successors import CANDIDATE, link_successors
 
 RESTORE_POINT = datetime(2025, 10, 1, tzinfo=UTC)
 FIRST_RUN_TIME = datetime(2025, 10, 10, 6, tzinfo=UTC)
@@ -127,7 +127,7 @@ def link_store_successors(
 ) -> DataFrame:
     """For each vanished store, the one of today's stores that continues it under another id."""
     chain = chain_of(spark, input_dir, output_dir=output_dir)
-    stores = materialize(chain.table("enriched"))
+    stores = materialize(chain.table("enriched").select(*CANDIDATE))
     vanished = versioning.vanished(dimension_of(spark, input_dir, output_dir), stores)
     return link_successors(vanished, stores, chain.merge.members())
 

@@ -16,6 +16,9 @@ from storeatlas.stores.staging import STORE_KEY
 
 LOOK = ("name", *POSITION)
 
+# All that linking reads of today's stores.
+CANDIDATE = (*STORE_KEY, "nom_magasin", *POSITION)
+
 
 def link_successors(
     vanished: DataFrame, stores: DataFrame, members: DataFrame, rules: Rules = DEFAULT_RULES
@@ -52,21 +55,21 @@ def _best(store: str) -> str:
 
 
 def _by_record(versions: DataFrame, stores: DataFrame, members: DataFrame) -> DataFrame:
-    heirs = feed_records(members, stores, *POSITION).selectExpr(
-        "feed",
-        "string(feed_id) AS feed_id",
-        f"{struct([f'{struct(STORE_KEY)} AS store', 'nom_magasin', *POSITION])} AS heir",
+    """Versions find their feed records first, so that only those go on to meet their stores."""
+    records = versions.selectExpr(
+        "magasin_key", "source_system AS feed", "magasin_id AS feed_id", f"{struct(LOOK)} AS gone"
     )
-    records = versions.withColumnsRenamed({"source_system": "feed", "magasin_id": "feed_id"})
+    listed = members.selectExpr(*STORE_KEY, "nom_magasin", "feed", "string(feed_id) AS feed_id")
+    heirs = lookup(records, listed, ["feed", "feed_id"], "inner")
     return (
-        lookup(records, heirs, ["feed", "feed_id"], "inner")
+        feed_records(heirs, stores, *POSITION)
         .selectExpr(
             "*",
-            f"{similarity('name', 'heir.nom_magasin')} AS name_similarity",
-            f"{haversine_km(POSITION, POSITION.of('heir'))} AS distance_km",
+            f"{similarity('gone.name', 'nom_magasin')} AS name_similarity",
+            f"{haversine_km(POSITION.of('gone'), POSITION)} AS distance_km",
         )
         .groupBy("magasin_key")
-        .agg(*exprs(f"{_best('heir.store')} AS by_record"))
+        .agg(*exprs(f"{_best(struct(STORE_KEY))} AS by_record"))
     )
 
 

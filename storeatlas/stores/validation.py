@@ -14,7 +14,6 @@ from storeatlas.functions.text import city_in
 from storeatlas.operators.places import PlaceList
 from storeatlas.operators.skew import spread
 from storeatlas.rules import DEFAULT_RULES, Rules
-from storeatlas.session import materialize
 from storeatlas.stores.communes import CENTRE, as_places
 from storeatlas.stores.staging import STORE_KEY
 
@@ -112,7 +111,7 @@ def _with_communes(
     For a store without a city all communes tie on their name, which leaves the nearest.
     """
     city = f"{city_in('nom_magasin')} AS ville_extraite"
-    named = materialize(spread(stores).selectExpr("*", city))
+    named = stores.selectExpr("*", city)
     matched = communes.with_best_by_name(
         named, "by_name", "ville_extraite", rules.city_similarity, rules.city_radius_km
     )
