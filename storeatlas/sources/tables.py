@@ -29,6 +29,7 @@ Partition = tuple[str, ...]
 class TableSpec:
     """What a table is for, which columns identify a row, and how rows are laid out.
 
+    `partition_by` is for columns with few values, and each file is sorted by `cluster_by`.
     `derived` defines partition columns that readers do not see. In these, `{buckets}` stands for
     a number that suits the cluster on which the table is first written.
     """
@@ -183,8 +184,11 @@ class Table:
     def _write(self, rows: DataFrame) -> list[str]:
         """Write rows where no reader looks yet, and name the folders that hold them."""
         write, layout = _new_write(), [*self._levels, *self.spec.cluster_by]
+        if self.spec.derived:
+            # These partitions are many, and every task would otherwise leave a file in each.
+            rows = self._with_derived(rows).hint("rebalance", *layout)
         if layout:
-            rows = self._with_derived(rows).hint("rebalance", *layout).sortWithinPartitions(*layout)
+            rows = rows.sortWithinPartitions(*layout)
         rows.write.partitionBy(*self._levels).parquet(f"{self.path}/{write}")
         leaves = Location(self.spark, f"{self.path}/{write}" + "/*=*" * len(self._levels)).matches()
         return [leaf[leaf.rindex(write) :] for leaf in leaves]

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
+
 from storeatlas.functions.geo import Position
 from storeatlas.operators.places import PlaceList
 from storeatlas.operators.skew import spread_by
 from storeatlas.queries.catalog import QUERIES
 from storeatlas.session import task_count
-from tests.support import assert_same_rows, frame, shuffled_rows
+from storeatlas.sources.schemas import DIMENSION
+from storeatlas.sources.warehouse import Warehouse
+from tests.support import assert_same_rows, frame, shuffled_rows, version
 
 
 def calls_of(monkeypatch, owner, method: str) -> list:
@@ -42,3 +46,15 @@ def test_linking_successors_keeps_no_commune_data_per_store(spark, odd_dir, monk
     QUERIES["link_store_successors"](spark, odd_dir)
     columns = {column for rows in kept for column in rows.columns}
     assert "nom_magasin" in columns and not columns & {"commune_nom", "ville_extraite"}
+
+
+def test_the_dimension_is_written_in_sorted_files_without_a_shuffle(spark, tmp_path, monkeypatch):
+    ends = [None, "2025-01-01"] * 30
+    versions = [version(f"k{n}", str(n * 7 % 60), end=end) for n, end in enumerate(ends)]
+    ordered = calls_of(monkeypatch, type(spark.range(0)), "sortWithinPartitions")
+    stored = Warehouse(spark, str(tmp_path))["dimension"].replace(frame(spark, versions, DIMENSION))
+    assert list(map(shuffled_rows, ordered)) == [0]
+    assert_same_rows(stored, versions)
+    files = map(pq.ParquetFile, tmp_path.rglob("*.parquet"))
+    per_file = [file.read()["magasin_id"].to_pylist() for file in files]
+    assert per_file and all(ids == sorted(ids) for ids in per_file)
