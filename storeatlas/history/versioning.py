@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from storeatlas.functions.keys import version_key
 from storeatlas.functions.sql import exprs, literal
-from storeatlas.operators.skew import lookup
+from storeatlas.operators.skew import HotKeys, lookup
 from storeatlas.rules import DEFAULT_RULES, Rules
 from storeatlas.session import materialize
 from storeatlas.sources.schemas import DIMENSION
@@ -119,6 +119,14 @@ def change_set(
 
 
 def merge(dimension: DataFrame, changes: DataFrame) -> DataFrame:
-    """The dimension with `changes` replacing the rows of the same key and adding the others."""
-    untouched = dimension.join(changes.selectExpr("magasin_key"), "magasin_key", "left_anti")
-    return untouched.unionByName(changes)
+    """The dimension with `changes` replacing the rows of the same key and adding the others.
+
+    Closed versions pile up and are hardly ever replaced, so only their keys are shuffled.
+    """
+    keys = changes.select("magasin_key")
+    closed = dimension.where("is_current IS NOT TRUE")
+    if not closed.isEmpty():
+        replaced = closed.select("magasin_key").join(keys, "magasin_key", "left_semi")
+        closed = HotKeys(replaced).without(closed)
+    untouched = current(dimension).join(keys, "magasin_key", "left_anti")
+    return untouched.unionByName(closed).unionByName(changes)

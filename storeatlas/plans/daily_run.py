@@ -16,7 +16,7 @@ from storeatlas.plans.chain import StoreChain
 from storeatlas.plans.maintenance import latest_communes, latest_dimension
 from storeatlas.plans.release_gate import SUITES, GateResult, run_checks
 from storeatlas.rules import DEFAULT_RULES, Rules
-from storeatlas.session import materialize
+from storeatlas.session import as_table
 from storeatlas.sources.inputs import Inputs
 from storeatlas.sources.warehouse import CLOSED_VERSIONS, CURRENT_VERSIONS, Warehouse
 from storeatlas.stores import duplicates, lineage, merging
@@ -141,7 +141,7 @@ class DailyRun:
             target.replace(versions, stamp)
             return
         before = latest_dimension(chain.inputs, self.warehouse)
-        changes = materialize(versioning.change_set(stores, before, chain.run_time, chain.rules))
+        changes = as_table(versioning.change_set(stores, before, chain.run_time, chain.rules))
         self._record_origins(versioning.current(changes))
         touched = [CURRENT_VERSIONS]
         if target.exists():

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pyarrow.parquet as pq
+import pytest
 
 from storeatlas.functions.geo import Position
+from storeatlas.history import versioning
 from storeatlas.operators.places import PlaceList
 from storeatlas.operators.skew import spread_by
 from storeatlas.queries.catalog import QUERIES
@@ -12,6 +14,9 @@ from storeatlas.session import task_count
 from storeatlas.sources.schemas import DIMENSION
 from storeatlas.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, shuffled_rows, version
+from tests.test_plans import configured
+
+NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def calls_of(monkeypatch, owner, method: str) -> list:
@@ -58,3 +63,16 @@ def test_the_dimension_is_written_in_sorted_files_without_a_shuffle(spark, tmp_p
     files = map(pq.ParquetFile, tmp_path.rglob("*.parquet"))
     per_file = [file.read()["magasin_id"].to_pylist() for file in files]
     assert per_file and all(ids == sorted(ids) for ids in per_file)
+
+
+@pytest.mark.parametrize("reopened", [0, 2])
+def test_merging_changes_leaves_closed_versions_unshuffled(spark, reopened):
+    closed = [version(f"k{n}", str(n), end="2025-01-01") for n in range(200)]
+    kept = [version("same", "a"), version("unflagged", "b", is_current=None)]
+    changes = [version("old", "c", end="2025-02-01"), version("new", "c", "2025-02-01")]
+    changes += [version(f"k{n}", str(n)) for n in range(reopened)]
+    dimension = frame(spark, [*closed, *kept, version("old", "c")], DIMENSION)
+    with configured(spark, NOTHING_IS_SMALL):
+        merged = versioning.merge(dimension, frame(spark, changes, DIMENSION))
+        assert 0 < shuffled_rows(merged) < 10
+    assert_same_rows(merged, [*closed[reopened:], *kept, *changes])
