@@ -81,9 +81,7 @@ class Table:
         while not is_missing(beyond):
             beyond *= 2
         latest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
-        if not latest:
-            return Commit(buckets=task_count(self.spark))
-        return Commit(**json.loads(self._commit_file(latest).read_text()))
+        return self._read_commit(latest)
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -102,12 +100,17 @@ class Table:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The table, or some of its partitions, as they are now, whatever is written later."""
-        commit = self.commit()
-        if not commit.number:
-            raise FileNotFoundError(f"table {self.path} has not been written")
+        commit = self._written_commit()
         wanted = [f for f in commit.folders if partitions is None or _partition(f) in partitions]
         return self._scan(wanted, StructType.fromJson(commit.schema))
 
+    def last_written(self) -> DataFrame:
+        """The rows that the latest write stored."""
+        commit = self._written_commit()
+        earlier = set(self._read_commit(commit.number - 1).folders)
+        added = [folder for folder in commit.folders if folder not in earlier]
+        return self._scan(added, StructType.fromJson(commit.schema))
+
     def live_sql(self) -> str:
         """A SELECT that reads whichever commit is the latest when it runs, to build views on."""
         rows = self.read()
@@ -211,6 +214,17 @@ class Table:
         description = self.spec.description
         return Commit(last.number + 1, tag, description, schema.jsonValue(), last.buckets, folders)
 
+    def _written_commit(self) -> Commit:
+        commit = self.commit()
+        if not commit.number:
+            raise FileNotFoundError(f"table {self.path} has not been written")
+        return commit
+
+    def _read_commit(self, number: int) -> Commit:
+        if not number:
+            return Commit(buckets=task_count(self.spark))
+        return Commit(**json.loads(self._commit_file(number).read_text()))
+
     def _commit_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/_commits/{number:012d}.json")
 

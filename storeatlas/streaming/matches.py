@@ -39,8 +39,9 @@ def cross_feed_matches(
     seen, matches = warehouse["store_sightings"], warehouse["cross_feed_matches"]
 
     def write(batch: DataFrame, number: int) -> None:
-        new, tag = materialize(sightings(batch)), batch_tag(number)
-        seen.append(new, tag)
+        tag = batch_tag(number)
+        seen.append(sightings(batch), tag)
+        new = seen.last_written()
         if not matches.exists():
             first = new.selectExpr("*", "true AS th_is_new")
             matches.replace(_earliest(_matches(first, rules)), tag)
@@ -88,11 +89,10 @@ def _matches(sides: DataFrame, rules: Rules) -> DataFrame:
     # A TH sighting that matches begins at most one period before or after the GI one's period.
     period = floor_div("min_micros", MAX_LAG)
     before, own, after = (floor_div(f"{period} + {n}", STRETCH // MAX_LAG) for n in (-1, 0, 1))
+    th, gi = (from_source(sides, source).drop("source_system") for source in ("TH", "GI"))
     pairs = lookalike_pairs(
-        from_source(sides, "TH").selectExpr("*", f"{own} AS stretch"),
-        from_source(sides, "GI").selectExpr(
-            "*", f"explode(sequence({before}, {after})) AS stretch"
-        ),
+        th.selectExpr("*", f"{own} AS stretch"),
+        gi.selectExpr("*", f"explode(sequence({before}, {after})) AS stretch"),
         rules.duplicate_similarity,
         rules.duplicate_radius_km,
         within=["stretch", "th_is_new"],

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from storeatlas.functions.geo import Position
 from storeatlas.history import versioning
@@ -12,8 +15,9 @@ from storeatlas.operators.skew import spread_by
 from storeatlas.queries.catalog import QUERIES
 from storeatlas.session import task_count
 from storeatlas.sources.schemas import DIMENSION
+from storeatlas.sources.tables import Table
 from storeatlas.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, frame, shuffled_rows, version
+from tests.support import assert_same_rows, frame, shuffled_rows, utc, version, write_inputs
 from tests.test_plans import configured
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -76,3 +80,19 @@ def test_merging_changes_leaves_closed_versions_unshuffled(spark, reopened):
         merged = versioning.merge(dimension, frame(spark, changes, DIMENSION))
         assert 0 < shuffled_rows(merged) < 10
     assert_same_rows(merged, [*closed[reopened:], *kept, *changes])
+
+
+def test_sightings_are_stored_once_even_across_a_stop(spark, tmp_path, monkeypatch):
+    sent, output = utc("2025-10-01"), str(tmp_path / "out")
+    shop = ("ZORVA BELMIRE", 47.0, 2.0, sent, sent)
+    records = {"feed_updates": [(1, "TH", 10, *shop), (2, "GI", 20, *shop)]}
+    folder = write_inputs(tmp_path / "in", records)
+    kept = calls_of(monkeypatch, type(spark.range(0)), "checkpoint")
+    with (
+        patch.object(Table, "replace", side_effect=OSError("disk lost")),
+        pytest.raises(StreamingQueryException, match="disk lost"),
+    ):
+        QUERIES["stream_cross_feed_matches"](spark, folder, output)
+    assert_same_rows(QUERIES["stream_cross_feed_matches"](spark, folder, output), [(10, 20, sent)])
+    assert Warehouse(spark, output)["store_sightings"].read().count() == 2
+    assert not any("name" in rows.columns for rows in kept)
