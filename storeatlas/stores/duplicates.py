@@ -102,10 +102,10 @@ def expanded_pairs(duplicates: ProfileLinks) -> DataFrame:
 
     The TH copies are dealt over all tasks before each of them meets the GI copies.
     """
-    ids = duplicates.members.select("profile", "magasin_id")
+    th, gi = (from_source(duplicates.members, s).select("profile", "magasin_id") for s in SOURCES)
     links = duplicates.links.selectExpr("th.profile AS th", "gi.profile AS gi", *MEASURES)
-    with_th = spread(lookup(ids.toDF("th", "th_id"), links, ["th"], "inner"))
-    return lookup(with_th, ids.toDF("gi", "gi_id"), ["gi"], "inner").select(
+    with_th = spread(lookup(th.toDF("th", "th_id"), links, ["th"], "inner"))
+    return lookup(with_th, gi.toDF("gi", "gi_id"), ["gi"], "inner").select(
         "th_id", "gi_id", *MEASURES
     )
 

@@ -17,6 +17,7 @@ from storeatlas.session import task_count
 from storeatlas.sources.schemas import DIMENSION
 from storeatlas.sources.tables import Table
 from storeatlas.sources.warehouse import Warehouse
+from storeatlas.stores.duplicates import ProfileLinks, expanded_pairs
 from tests.support import assert_same_rows, frame, shuffled_rows, utc, version, write_inputs
 from tests.test_plans import configured
 
@@ -96,3 +97,16 @@ def test_sightings_are_stored_once_even_across_a_stop(spark, tmp_path, monkeypat
     assert_same_rows(QUERIES["stream_cross_feed_matches"](spark, folder, output), [(10, 20, sent)])
     assert Warehouse(spark, output)["store_sightings"].read().count() == 2
     assert not any("name" in rows.columns for rows in kept)
+
+
+def test_listing_pairs_shuffles_each_store_once(spark):
+    members = spark.range(400).selectExpr(
+        "if(id < 300, 'TH', 'GI') AS source_system", "id AS magasin_id", "'p' || id AS profile"
+    )
+    sides = "th struct<profile string>, gi struct<profile string>"
+    link = ({"profile": "p1"}, {"profile": "p301"}, 0.9, 0.1)
+    links = frame(spark, [link], f"{sides}, name_similarity double, distance_km double")
+    with configured(spark, NOTHING_IS_SMALL):
+        pairs = expanded_pairs(ProfileLinks(members, links))
+        assert 400 <= shuffled_rows(pairs) < 410
+    assert_same_rows(pairs, [(1, 301, 0.9, 0.1)])
