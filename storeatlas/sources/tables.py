@@ -192,7 +192,7 @@ class Table:
             rows = self._with_derived(rows).hint("rebalance", *layout)
         if layout:
             rows = rows.sortWithinPartitions(*layout)
-        rows.write.partitionBy(*self._levels).parquet(f"{self.path}/{write}")
+        rows.write.partitionBy(*self._levels).parquet(f"{self.path}/{write}", compression="zstd")
         leaves = Location(self.spark, f"{self.path}/{write}" + "/*=*" * len(self._levels)).matches()
         return [leaf[leaf.rindex(write) :] for leaf in leaves]
 

@@ -110,3 +110,14 @@ def test_listing_pairs_shuffles_each_store_once(spark):
         pairs = expanded_pairs(ProfileLinks(members, links))
         assert 400 <= shuffled_rows(pairs) < 410
     assert_same_rows(pairs, [(1, 301, 0.9, 0.1)])
+
+
+def test_stored_keys_take_well_under_their_32_characters(spark, tmp_path):
+    versions = spark.range(0, 20_000, 1, 1).selectExpr(
+        "md5(string(id)) AS magasin_key",
+        "'1' AS magasin_id",
+        "'TH' AS source_system",
+        "true AS is_current",
+    )
+    assert_same_rows(Warehouse(spark, str(tmp_path))["dimension"].replace(versions), versions)
+    assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 20 * 20_000
